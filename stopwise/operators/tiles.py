@@ -1,0 +1,43 @@
+"""An equi-join for keys that may be hot on both sides."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stopwise.workspace import materialize, spread_by
+
+TILE_ROWS = 512
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], row_weight: int = 1) -> DataFrame:
+    """Inner-join two tables so that the matches of a crowded key are shared among many tasks.
+
+    Spark's own skew handling goes by input bytes and misses a key whose few rows match each other
+    many times. Here each side of a crowded key is salted into slices of about TILE_ROWS rows, and
+    every pair of slices becomes a join key of its own. `row_weight` says how many ordinary rows one
+    row stands for. Both inputs are read twice, so they should be cheap or stored.
+    """
+    tile = max(1, TILE_ROWS // row_weight)
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    crowded = (
+        sides.groupBy(*keys)
+        .agg(
+            F.ceil(F.count_if("_left") / tile).alias("_rows"),
+            F.ceil(F.count_if(~F.col("_left")) / tile).alias("_columns"),
+        )
+        .where("_rows * _columns > 1")
+    )
+    if crowded.isEmpty():
+        return spread_by(left, *keys).join(right, list(keys))
+    crowded = materialize(crowded)
+
+    def salted(side: DataFrame, own: str, other: str) -> DataFrame:
+        sized = side.join(crowded, list(keys), "left").fillna(1, ["_rows", "_columns"])
+        own_slice = F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s"))
+        other_slices = F.sequence(F.lit(0), F.col(f"{other}s") - 1)
+        tiles = sized.select(*side.columns, own_slice.alias(own), F.explode(other_slices).alias(other))
+        return spread_by(tiles, *keys, "_row", "_column")
+
+    joined = salted(left, "_row", "_column").join(salted(right, "_column", "_row"), [*keys, "_row", "_column"])
+    return joined.drop("_row", "_column")
