@@ -10,6 +10,7 @@ BOARD_LENGTH = 8
 
 SERVICE_DAY = date(2024, 1, 8)
 LOCAL_MOMENT = datetime(2024, 1, 8, 8, 0, 0)
+LOCAL_DEADLINE = datetime(2024, 1, 8, 23, 0, 0)
 REPORT_DAY = date(2024, 1, 29)
 FORECAST_START = date(2024, 1, 22)
 

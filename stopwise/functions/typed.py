@@ -1,48 +1,44 @@
-"""Strict reading of the typed values that feeds deliver as text."""
+"""Strict reading of the typed values that feeds deliver as text.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+The functions return Spark SQL text, so a whole table is checked and typed in two calls to the JVM.
+"""
 
 from stopwise.schema import KIND_TYPES
 
 # The written form of each kind of value. Spaces may surround it; any other text is malformed.
 FORMS = {
-    "int": r"[+-]?[0-9]{1,9}",
-    "number": r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?",
-    "flag": r"(?i:1|true|t|yes|y|0|false|f|no|n)",
-    "date": r"(?!0000)[0-9]{8}",
-    "clock": r"[0-9]{1,3}:[0-9]{1,2}:[0-9]{1,2}",
+    "int": "[+-]?[0-9]{1,9}",
+    "number": "[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?",
+    "flag": "(?i:1|true|t|yes|y|0|false|f|no|n)",
+    "date": "(?!0000)[0-9]{8}",
+    "clock": "[0-9]{1,3}:[0-9]{1,2}:[0-9]{1,2}",
 }
 
 
-def _clock_seconds(text: Column) -> Column:
-    hours = F.substring_index(text, ":", 1)
-    minutes = F.substring_index(F.substring_index(text, ":", 2), ":", -1)
-    seconds = F.substring_index(text, ":", -1)
-    h, m, s = (part.try_cast("smallint") for part in (hours, minutes, seconds))
-    return h * 3600 + m * 60 + s
+def _clock_seconds(column: str) -> str:
+    hours = f"substring_index({column}, ':', 1)"
+    minutes = f"substring_index(substring_index({column}, ':', 2), ':', -1)"
+    seconds = f"substring_index({column}, ':', -1)"
+    h, m, s = (f"try_cast({part} AS SMALLINT)" for part in (hours, minutes, seconds))
+    return f"{h} * 3600 + {m} * 60 + {s}"
 
 
-def _compact_date(text: Column) -> Column:
-    return F.regexp_replace(text, "([0-9]{4})([0-9]{2})([0-9]{2})", "$1-$2-$3").try_cast("date")
-
-
-def typed_value(text: Column, kind: str) -> Column:
-    """The value of well-formed text. Never fails, but means nothing where the text is malformed."""
+def typed_value(column: str, kind: str) -> str:
+    """The value of a column's well-formed text. Never fails, but means nothing where the text is malformed."""
     if kind == "text":
-        return text
+        return column
     if kind == "clock":
-        return _clock_seconds(text)
+        return _clock_seconds(column)
     if kind == "date":
-        return _compact_date(text)
-    return text.try_cast(KIND_TYPES[kind])
+        return f"try_cast(regexp_replace({column}, '([0-9]{{4}})([0-9]{{2}})([0-9]{{2}})', '$1-$2-$3') AS DATE)"
+    return f"try_cast({column} AS {KIND_TYPES[kind]})"
 
 
-def is_well_formed(text: Column, kind: str) -> Column:
-    """Whether the text is null or has its kind's form. Dates must exist and numbers must be finite."""
-    matches = text.rlike(rf"\A *{FORMS[kind]} *\z")
+def is_well_formed(column: str, kind: str) -> str:
+    """Whether a column's text is null or has its kind's form. Dates must exist and numbers must be finite."""
+    matches = rf"{column} RLIKE r'\A *{FORMS[kind]} *\z'"
     if kind == "date":
-        matches &= typed_value(text, kind).isNotNull()
+        matches += f" AND {typed_value(column, kind)} IS NOT NULL"
     elif kind == "number":
-        matches &= F.abs(typed_value(text, kind)) < float("inf")
-    return text.isNull() | matches
+        matches += f" AND abs({typed_value(column, kind)}) < double('infinity')"
+    return f"({column} IS NULL OR {matches})"

@@ -23,5 +23,9 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         for package in (plans, streaming)
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
     )
-    functions = (member for module in modules for member in inspect.getmembers(module, inspect.isfunction))
-    return {name: function for name, function in functions if _is_job(function)}
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and _is_job(function)
+    }

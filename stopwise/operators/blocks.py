@@ -6,12 +6,15 @@ each change of block along a path, instead of one for each edge.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.operators.components import NODE
+from stopwise.operators.joins import balanced_join
 from stopwise.workspace import materialize, spread_by
 
 BLOCK = ["graph", "block"]
@@ -20,26 +23,30 @@ BLOCK = ["graph", "block"]
 BLOCK_EDGES = 500_000
 
 
-class BlockedGraph:
-    """Directed edges in blocks. Edges with the same `locality` stay together, so each value must be rare."""
+def number_nodes(*columns: pa.ChunkedArray) -> tuple[pa.Array, list[np.ndarray]]:
+    """The distinct names in some columns of nodes, and each column as positions in that list."""
+    names = pa.chunked_array([chunk for column in columns for chunk in column.chunks], columns[0].type)
+    coded = names.combine_chunks().dictionary_encode()
+    return coded.dictionary, np.split(coded.indices.to_numpy(), np.cumsum([len(column) for column in columns[:-1]]))
 
-    def __init__(self, edges: DataFrame):
-        edges = materialize(edges)
-        sizes = edges.groupBy("graph").agg(F.ceil(F.count("*") / BLOCK_EDGES).alias("blocks"))
-        self.is_cut = not sizes.where("blocks > 1").isEmpty()
-        if self.is_cut:
-            block = F.pmod(F.xxhash64("locality"), F.col("blocks"))
-            self.edges = materialize(edges.join(sizes, "graph").withColumn("block", block).drop("blocks", "locality"))
-        else:
-            self.edges = edges.withColumn("block", F.lit(0).cast("long")).drop("locality")
+
+@dataclass(frozen=True)
+class Blocks:
+    """Directed edges with their `block`. `exits` lists the blocks that leave each node, if any graph has several."""
+
+    edges: DataFrame
+    exits: DataFrame | None = None
+
+    @property
+    def is_cut(self) -> bool:
+        return self.exits is not None
 
     def address(self, values: DataFrame) -> DataFrame:
-        """Copy each node's row to every `block` that holds edges leaving the node."""
-        exits = self.edges.select(*BLOCK, F.col("src").alias("node")).distinct()
-        return values.join(exits, NODE)
+        """Copy each node's row to every `block` that needs it."""
+        return balanced_join(values, self.exits, NODE) if self.is_cut else values.selectExpr("*", "0L AS block")
 
     def spread(self, seeds: DataFrame, solve: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Call `solve(seeds, edges)` for each block that has seeds; its rows gain `graph` and `block`."""
+        """Call `solve(seeds, edges)` for each block that has addressed seeds; its rows gain `graph` and `block`."""
 
         def solve_block(key: tuple, block_seeds: pa.Table, block_edges: pa.Table) -> pa.Table:
             result = solve(block_seeds, block_edges)
@@ -47,8 +54,35 @@ class BlockedGraph:
                 result = result.append_column(name, pa.repeat(value, result.num_rows))
             return result
 
-        seeded = self.edges.join(seeds.select(*BLOCK).distinct(), BLOCK, "left_semi")
+        edges = self.edges
+        if self.is_cut:
+            edges = edges.join(seeds.select(*BLOCK).distinct(), BLOCK, "left_semi")
         # Seeds may stem from the edges, and a cogroup needs columns of their own on each side.
         seeds = seeds.toDF(*seeds.columns)
-        both = spread_by(seeds, *BLOCK).groupBy(*BLOCK).cogroup(spread_by(seeded, *BLOCK).groupBy(*BLOCK))
+        both = spread_by(seeds, *BLOCK).groupBy(*BLOCK).cogroup(spread_by(edges, *BLOCK).groupBy(*BLOCK))
         return both.applyInArrow(solve_block, f"{schema}, graph string, block bigint")
+
+
+def run_in_blocks(edges: DataFrame, seeds: DataFrame, run: Callable[[Blocks, DataFrame], DataFrame]) -> DataFrame:
+    """Call `run(blocks, seeds)` for the small graphs and again for the large, so only those pay for more passes.
+
+    Edges with the same `locality` stay in one block, so each value must be rare. `edges` is read
+    twice and should be cheap or stored.
+    """
+
+    def whole(small: DataFrame) -> Blocks:
+        return Blocks(small.selectExpr("* EXCEPT (locality)", "0L AS block"))
+
+    large = edges.groupBy("graph").agg(F.ceil(F.count("*") / BLOCK_EDGES).alias("blocks")).where("blocks > 1")
+    if large.isEmpty():
+        return run(whole(edges), seeds)
+    large = materialize(large)
+    small_edges, small_seeds = (balanced_join(rows, large, ["graph"], "left_anti") for rows in (edges, seeds))
+    cut_edges = materialize(
+        balanced_join(edges, large, ["graph"]).selectExpr(
+            "* EXCEPT (locality, blocks)", "pmod(xxhash64(locality), blocks) AS block"
+        )
+    )
+    cut = Blocks(cut_edges, materialize(cut_edges.selectExpr(*BLOCK, "src AS node").distinct()))
+    large_seeds = balanced_join(seeds, large, ["graph"], "left_semi")
+    return run(whole(small_edges), small_seeds).unionByName(run(cut, large_seeds))

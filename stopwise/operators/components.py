@@ -8,9 +8,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stopwise.operators.joins import balanced_join
 from stopwise.workspace import materialize
 
 NODE = ["graph", "node"]
@@ -59,16 +60,18 @@ def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
 def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """Give each node a label from its component, and return the smaller graph that connects the labels."""
     size = CHUNK_EDGES
+    # A node has one row for each chunk that it appears in.
+    lowest_first = Window.partitionBy(*NODE).orderBy(F.xxhash64(F.lit(seed), "root"), "root")
     stars = materialize(
         edges.select("graph", "src", "dst")
         .repartitionByRange("graph", "src", "dst")
         .sortWithinPartitions("graph", "src")
         .withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")})
         .mapInArrow(lambda batches: map(_stars, _chunks(batches, size)), "graph string, node string, root string")
+        .withColumns({"label": F.first("root").over(lowest_first), "place": F.row_number().over(lowest_first)})
     )
-    labels = stars.groupBy(*NODE).agg(F.min(F.struct(F.xxhash64(F.lit(seed), "root"), "root"))["root"].alias("label"))
-    seams = stars.join(labels, NODE).where("root != label").selectExpr("graph", "label AS src", "root AS dst")
-    return labels, materialize(seams.distinct())
+    seams = stars.where("root != label").selectExpr("graph", "label AS src", "root AS dst")
+    return stars.where("place = 1").select(*NODE, "label"), seams
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -80,16 +83,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     levels = []
     while not levels or not edges.isEmpty():
-        labels, edges = _contract(edges, seed=len(levels))
+        labels, edges = _contract(edges.distinct() if levels else edges, seed=len(levels))
         levels.append(labels)
     labels = levels.pop()
     for finer in reversed(levels):
         merged = labels.selectExpr("graph", "node AS label", "label AS merged")
-        relabelled = finer.join(merged, ["graph", "label"], "left")
-        labels = materialize(relabelled.select(*NODE, F.coalesce("merged", "label").alias("label")))
+        relabelled = balanced_join(finer, merged, ["graph", "label"], "left")
+        labels = relabelled.select(*NODE, F.coalesce("merged", "label").alias("label"))
     return labels.withColumnRenamed("label", "component")
 
 
 def with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """Add `component` to rows that name a node; a node without edges is a component of its own."""
-    return nodes.join(components, NODE, "left").withColumn("component", F.coalesce("component", "node"))
+    return balanced_join(nodes, components, NODE, "left").withColumn("component", F.coalesce("component", "node"))

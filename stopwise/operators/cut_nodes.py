@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.operators.components import NODE, connected_components, with_component
+from stopwise.operators.joins import balanced_join
 from stopwise.operators.shortest_paths import shortest_paths
 from stopwise.workspace import materialize, spread_by
 
@@ -63,7 +64,7 @@ def _jumps(tree: DataFrame) -> list[DataFrame]:
     while not jump.isEmpty():
         jumps.append(jump)
         first, second = jump.withColumnRenamed("ancestor", "middle"), jump.withColumnRenamed("node", "middle")
-        jump = materialize(first.join(second, ["graph", "middle"]).drop("middle"))
+        jump = materialize(balanced_join(first, second, ["graph", "middle"]).drop("middle"))
     return jumps
 
 
@@ -71,7 +72,7 @@ def _cross_links(links: DataFrame, tree: DataFrame, jumps: list[DataFrame]) -> D
     """The links outside the tree, each with `low`, the depth at which its ends' paths to the root meet."""
     for end in ("src", "dst"):
         placed = tree.selectExpr("graph", f"node AS {end}", f"via AS {end}_via", f"steps AS {end}_depth")
-        links = links.join(placed, ["graph", end])
+        links = balanced_join(links, placed, ["graph", end])
     # In a breadth-first tree the ends of a link are at most one level apart.
     climbing = links.where("src_via != dst AND dst_via != src").selectExpr(
         "graph", "src", "dst",
@@ -82,7 +83,7 @@ def _cross_links(links: DataFrame, tree: DataFrame, jumps: list[DataFrame]) -> D
     for level, jump in reversed(list(enumerate(jumps))):
         for side in "ab":
             above = jump.selectExpr("graph", f"node AS {side}", f"ancestor AS above_{side}")
-            climbing = climbing.join(above, ["graph", side], "left")
+            climbing = balanced_join(climbing, above, ["graph", side], "left")
         climbing = materialize(
             climbing.selectExpr(
                 "graph", "src", "dst",
@@ -111,7 +112,7 @@ def _pieces_by_joins(links: DataFrame) -> DataFrame:
     components = materialize(connected_components(links))
     sizes = components.groupBy("graph", "component").agg(F.count("*").alias("component_size"))
     both_ways = links.union(links.select("graph", "dst", "src", "locality")).withColumn("cost", F.lit(1))
-    tree = shortest_paths(both_ways, sizes.selectExpr("graph", "component AS node", "0 AS cost"))
+    tree = materialize(shortest_paths(both_ways, sizes.selectExpr("graph", "component AS node", "0 AS cost")))
     jumps = _jumps(tree)
     cross = _cross_links(links, tree, jumps)
     subtrees = _subtrees(tree, cross, jumps)
@@ -122,12 +123,12 @@ def _pieces_by_joins(links: DataFrame) -> DataFrame:
     ringed = materialize(with_component(subtrees, rings).withColumnRenamed("component", "ring"))
     children = ringed.selectExpr("graph", "via AS node", "ring AS child_ring", "size")
     return (
-        children.join(ringed.select(*NODE, "ring"), NODE)
+        balanced_join(children, ringed.select(*NODE, "ring"), NODE)
         .where("child_ring != ring")
         .groupBy(*NODE, "child_ring")
         .agg(F.sum("size").alias("piece"))
         .join(components, NODE)
-        .join(sizes, ["graph", "component"])
+        .transform(balanced_join, sizes, ["graph", "component"])
         .select(*_PIECES.names)
     )
 
@@ -140,12 +141,12 @@ def cut_nodes(links: DataFrame) -> DataFrame:
     links = materialize(links.select("graph", "src", "dst", "locality"))
     large = links.groupBy("graph").count().where(F.col("count") > SEARCH_LINKS)
     pieces = (
-        spread_by(links.join(large, "graph", "left_anti"), "graph")
+        spread_by(balanced_join(links, large, ["graph"], "left_anti"), "graph")
         .groupBy("graph")
         .applyInArrow(_pieces_by_search, "graph string, node string, component_size bigint, piece bigint")
     )
     if not large.isEmpty():
-        pieces = pieces.unionByName(_pieces_by_joins(materialize(links.join(large, "graph", "left_semi"))))
+        pieces = pieces.unionByName(_pieces_by_joins(materialize(balanced_join(links, large, ["graph"], "left_semi"))))
     remainder = F.col("component_size") - 1 - F.sum("piece")
     return (
         pieces.groupBy(*NODE, "component_size")

@@ -28,9 +28,14 @@ class Carry:
         return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def sum_before(value: Column) -> Carry:
+    """The sum over the earlier rows; 0 for the first."""
+    return Carry(value, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
+
+
 def count_before() -> Carry:
     """The number of earlier rows."""
-    return Carry(F.lit(1), F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
+    return sum_before(F.lit(1))
 
 
 def greatest_before(value: Column) -> Carry:
@@ -43,6 +48,12 @@ def least_after(value: Column) -> Carry:
     return Carry(value, F.min, F.least, backwards=True)
 
 
+def block_of(order: str) -> Column:
+    """The block that a value of an integer column falls in."""
+    # A block number that cannot be null keeps the plans of two branches alike, so they share a shuffle.
+    return F.coalesce(F.shiftright(order, BLOCK_BITS), F.lit(0))
+
+
 def carry_along(rows: DataFrame, keys: Sequence[str], order: str, **carries: Carry) -> DataFrame:
     """Add a column for each carry. Keys must not be null, and `order` is an integer unique in its group.
 
@@ -50,8 +61,7 @@ def carry_along(rows: DataFrame, keys: Sequence[str], order: str, **carries: Car
     runs over one summary row per block, so both are bounded by the range of an integer and not by the data.
     """
     block = [*keys, "_block"]
-    # A block number that cannot be null keeps both branches' plans alike, so they share this shuffle.
-    blocked = rows.withColumn("_block", F.coalesce(F.shiftright(order, BLOCK_BITS), F.lit(0))).repartition(*block)
+    blocked = rows.withColumn("_block", block_of(order)).repartition(*block)
     near = blocked.withColumns(
         {name: carry.fold(carry.value).over(carry.frame(block, order)) for name, carry in carries.items()}
     )

@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.operators.blocks import BlockedGraph
+from stopwise.operators.blocks import Blocks, number_nodes, run_in_blocks
 from stopwise.operators.components import NODE
+from stopwise.operators.joins import balanced_join
 from stopwise.workspace import materialize
 
 # Every node starts with a mass of 1, so these bound the relative error of a score.
@@ -16,53 +17,55 @@ TOLERANCE = 1e-10
 _BLOCK_TOLERANCE = 1e-15
 
 # A node with more links than this has them dealt out over several blocks.
-LINKS_KEPT_TOGETHER = 1024
+LINKS_KEPT_TOGETHER = 256
 
 
 def _pass_on(damping: float, seeds: pa.Table, links: pa.Table) -> pa.Table:
     """Pass mass along one block's links until it fades or waits at a node with links in other blocks."""
-    ends = pa.chunked_array([*links["src"].chunks, *links["dst"].chunks, *seeds["node"].chunks])
-    coded = ends.combine_chunks().dictionary_encode()
-    nodes = len(coded.dictionary)
-    src, dst, seeded = np.split(coded.indices.to_numpy(), [links.num_rows, 2 * links.num_rows])
+    names, (src, dst, seeded) = number_nodes(links["src"], links["dst"], seeds["node"])
     out_links = links["out_links"].to_numpy()
     share = damping / out_links
-    is_local = np.zeros(nodes, bool)
+    is_local = np.zeros(len(names), bool)
     is_local[src] = np.bincount(src)[src] == out_links
 
-    moving = np.bincount(seeded, seeds["waiting"].to_numpy(), nodes)
-    received = np.zeros(nodes)
+    moving = np.bincount(seeded, seeds["waiting"].to_numpy(), len(names))
+    received = np.zeros(len(names))
     while moving.max() > _BLOCK_TOLERANCE:
-        arrived = np.bincount(dst, moving[src] * share, nodes)
+        arrived = np.bincount(dst, moving[src] * share, len(names))
         received += arrived
         moving = arrived * is_local
-    return pa.table({"node": coded.dictionary, "mass": received, "waiting": received * ~is_local})
+    return pa.table({"node": names, "mass": received, "waiting": received * ~is_local})
 
 
-def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85) -> DataFrame:
-    """Each node's `out_links` and `score`; a graph's scores sum to 1. Nodes and links must be distinct.
-
-    A node without links shares its score among all nodes of its graph. That scales all of a graph's
-    scores alike, so such mass is let go here and the scores are normalised once at the end.
-    """
-    degrees = links.groupBy("graph", "src").agg(F.count("*").alias("out_links"))
-    deal = F.pmod(F.xxhash64("dst"), F.ceil(F.col("out_links") / LINKS_KEPT_TOGETHER))
-    graph = BlockedGraph(links.join(degrees, ["graph", "src"]).withColumn("locality", F.xxhash64("src", deal)))
-
+def _gather_mass(damping: float, blocks: Blocks, nodes: DataFrame) -> DataFrame:
+    """Each node's `mass`: its own unit and all that ever reaches it."""
     state = nodes.selectExpr(*NODE, "1D AS mass", "1D AS waiting")
-    frontier = materialize(graph.address(state))
+    due = blocks.address(state)
     is_due = F.col("waiting") > TOLERANCE
-    while not frontier.isEmpty():
-        passed = graph.spread(frontier, partial(_pass_on, damping), "node string, mass double, waiting double")
+    while True:
+        passed = blocks.spread(due, partial(_pass_on, damping), "node string, mass double, waiting double")
         kept = state.withColumn("waiting", F.when(is_due, 0.0).otherwise(F.col("waiting")))
         totals = kept.unionByName(passed.drop("block")).groupBy(*NODE)
         state = materialize(totals.agg(F.sum("mass").alias("mass"), F.sum("waiting").alias("waiting")))
-        if not graph.is_cut:
-            break
-        frontier = materialize(graph.address(state.where(is_due)))
+        if not blocks.is_cut or (due := materialize(blocks.address(state.where(is_due)))).isEmpty():
+            return state.drop("waiting")
+
 
+def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85) -> DataFrame:
+    """Each node's `out_links` and `score`; a graph's scores sum to 1.
+
+    Nodes and links (graph, src, dst, locality) must be distinct. A node without links shares its score
+    among all nodes of its graph. That scales all of a graph's scores alike, so such mass is let go
+    here and the scores are normalised once at the end.
+    """
+    degrees = links.groupBy("graph", "src").agg(F.count("*").alias("out_links"), F.min("locality").alias("home"))
+    deal = f"pmod(xxhash64(dst), ceil(out_links / {LINKS_KEPT_TOGETHER}))"
+    edges = balanced_join(links, degrees, ["graph", "src"]).selectExpr(
+        "graph", "src", "dst", "out_links", f"xxhash64(home, {deal}) AS locality"
+    )
+    masses = run_in_blocks(materialize(edges), nodes, partial(_gather_mass, damping))
     return (
-        state.join(state.groupBy("graph").agg(F.sum("mass").alias("total")), "graph")
+        balanced_join(masses, masses.groupBy("graph").agg(F.sum("mass").alias("total")), ["graph"])
         .join(degrees.withColumnRenamed("src", "node"), NODE, "left")
         .selectExpr(*NODE, "coalesce(out_links, 0) AS out_links", "mass / total AS score")
     )

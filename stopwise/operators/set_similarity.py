@@ -5,8 +5,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stopwise.operators.joins import balanced_join, join_in_tiles
 from stopwise.operators.ordering import number_rows
-from stopwise.operators.tiles import join_in_tiles
 from stopwise.workspace import materialize
 
 
@@ -24,8 +24,9 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     members = materialize(members.select("owner", "item").distinct())
     sizes = members.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
     holders = members.groupBy("item").agg(F.count("*").alias("holders")).where("holders > 1")
+    counted = balanced_join(members, holders, ["item"]).transform(balanced_join, sizes, ["owner"])
     # Numbered from the commonest, an item's number is the most that its set can share from that item on.
-    ranked = number_rows(members.join(holders, "item").join(sizes, "owner"), ["owner"], [F.desc("holders"), "item"], "most")
+    ranked = number_rows(counted, ["owner"], [F.desc("holders"), "item"], "most")
     rarest = materialize(ranked.where(is_enough(F.col("most"), F.col("size"))))
 
     left, right = (
@@ -40,7 +41,7 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     )
     either = F.col("total") - F.col("shared")
     return (
-        candidates.join(members.withColumnRenamed("owner", "a"), "a")
+        balanced_join(candidates, members.withColumnRenamed("owner", "a"), ["a"])
         .join(members.withColumnRenamed("owner", "b"), ["b", "item"])
         .groupBy("a", "b", "total")
         .agg(F.count("*").alias("shared"))

@@ -1,70 +1,81 @@
 """Least-cost paths from given sources, over plain edges and over edges that open on a timetable."""
 
 import heapq
-from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.operators.blocks import BlockedGraph
+from stopwise.operators.blocks import BLOCK, Blocks, number_nodes, run_in_blocks
 from stopwise.operators.components import NODE
 from stopwise.workspace import materialize
 
-# An edge that has these columns can be entered only at first_entry + n * period, up to last_entry.
-TIMETABLE = ("first_entry", "last_entry", "period")
+# An edge can be entered at first_entry + n * period, up to last_entry. These values stand for "at any time".
+_ALWAYS_OPEN = {"first_entry": -(2**60), "last_entry": 2**60, "period": 1}
 
-_LABELS = pa.schema({"node": pa.string(), "cost": pa.int64(), "steps": pa.int64(), "via": pa.string()})
+_LABEL_SCHEMA = "node string, cost bigint, steps bigint, via string"
 
 
-def _rows(table: pa.Table, *columns: str) -> zip:
-    return zip(*(table[column].to_pylist() for column in columns))
+def _settle(labels: pa.Table, edges: pa.Table) -> pa.Table:
+    """Dijkstra's search through one block: the labels marked `is_new`, and all that they improve."""
+    names, (src, dst, labelled) = number_nodes(edges["src"], edges["dst"], labels["node"])
+    by_src = np.argsort(src)
+    bounds = np.searchsorted(src[by_src], np.arange(len(names) + 1)).tolist()
+    details = [dst, *(edges[column].to_numpy() for column in ("cost", *_ALWAYS_OPEN))]
+    leaving = list(zip(*(column[by_src].tolist() for column in details)))
 
-
-def _settle(seeds: pa.Table, edges: pa.Table) -> pa.Table:
-    """Dijkstra's search through one block."""
-    timetable = [column for column in TIMETABLE if column in edges.column_names]
-    leaving = defaultdict(list)
-    for src, *edge in _rows(edges, "src", "dst", "cost", *timetable):
-        leaving[src].append(edge)
-    queue = sorted(_rows(seeds, "cost", "steps", "node", "via"))
-    settled = {}
+    best = dict(zip(labelled.tolist(), zip(labels["cost"].to_pylist(), labels["steps"].to_pylist())))
+    via = dict.fromkeys(labelled[labels["is_new"].to_numpy()].tolist())
+    queue = sorted((*best[node], node) for node in via)
     while queue:
-        cost, steps, node, via = heapq.heappop(queue)
-        if node in settled:
+        cost, steps, node = heapq.heappop(queue)
+        if best[node] < (cost, steps):
             continue
-        settled[node] = {"node": node, "cost": cost, "steps": steps, "via": via}
-        for dst, length, *openings in leaving[node]:
-            first, last, period = openings or (cost, cost, 1)
+        for other, length, first, last, period in leaving[bounds[node] : bounds[node + 1]]:
             entry = max(first, cost + (first - cost) % period)
-            if entry <= last and dst not in settled:
-                heapq.heappush(queue, (entry + length, steps + 1, dst, node))
-    return pa.Table.from_pylist(list(settled.values()), _LABELS)
+            label = (entry + length, steps + 1)
+            if entry <= last and (other not in best or label < best[other]):
+                best[other], via[other] = label, node
+                heapq.heappush(queue, (*label, other))
 
+    nodes, before = (names.take(pa.array(list(numbers), pa.int64())) for numbers in (via, via.values()))
+    costs, step_counts = (pa.array([best[node][part] for node in via], pa.int64()) for part in range(2))
+    return pa.table({"node": nodes, "cost": costs, "steps": step_counts, "via": before})
 
-def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """The least `cost` of reaching each reachable node, the fewest `steps` at that cost, and `via` which node.
 
-    `edges` has graph, src, dst, a `cost` that is not negative, `locality` and optionally the TIMETABLE
-    columns. `sources` has graph, node and the `cost` at the start; `via` is null there.
-    """
-    graph = BlockedGraph(edges)
-    best = materialize(
-        sources.selectExpr(*NODE, "CAST(cost AS BIGINT) AS cost", "0L AS steps", "CAST(NULL AS STRING) AS via")
-    )
-    frontier = graph.address(best)
+def _search(blocks: Blocks, sources: DataFrame) -> DataFrame:
+    best = sources.selectExpr(*NODE, "CAST(cost AS BIGINT) AS cost", "0L AS steps", "CAST(NULL AS STRING) AS via")
+    seeds = blocks.address(best).withColumn("is_new", F.lit(True))
+    if not blocks.is_cut:
+        return blocks.spread(seeds, _settle, _LABEL_SCHEMA).select(*best.columns)
     while True:
-        found = graph.spread(frontier, _settle, "node string, cost bigint, steps bigint, via string")
+        found = blocks.spread(seeds, _settle, _LABEL_SCHEMA).withColumnRenamed("block", "found_in")
         # A known label has no block and so wins ties; a label that keeps its block is an improvement.
         labels = materialize(
-            best.unionByName(found.withColumnRenamed("block", "found_in"), allowMissingColumns=True)
+            best.unionByName(found, allowMissingColumns=True)
             .groupBy(*NODE)
             .agg(F.min(F.struct("cost", "steps", "found_in", "via")).alias("label"))
             .select(*NODE, "label.*")
         )
         best = labels.drop("found_in")
-        if not graph.is_cut:
-            return best
-        frontier = materialize(graph.address(labels).where("block != found_in").drop("found_in"))
-        if frontier.isEmpty():
+        is_new = "coalesce(block != found_in, false) AS is_new"
+        addressed = materialize(blocks.address(labels).selectExpr(*BLOCK, "node", "cost", "steps", is_new))
+        news = addressed.where("is_new").select(*BLOCK)
+        if news.isEmpty():
             return best
+        seeds = addressed.join(news.distinct(), BLOCK, "left_semi")
+
+
+def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """The least `cost` of reaching each reachable node, the fewest `steps` at that cost, and `via` which node.
+
+    `edges` has graph, src, dst, a `cost` that is not negative and `locality`; it should be cheap or
+    stored. An edge with first_entry, last_entry and period can be entered only at those times.
+    `sources` has distinct graph and node, and the `cost` at the start; `via` is null there.
+    """
+    openings = {
+        column: F.coalesce(column, F.lit(always)) if column in edges.columns else F.lit(always)
+        for column, always in _ALWAYS_OPEN.items()
+    }
+    return run_in_blocks(edges.withColumns(openings), sources, _search)

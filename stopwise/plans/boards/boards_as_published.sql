@@ -1,4 +1,5 @@
--- uses: local_requests, raw_rows, typed_routes, typed_stops, typed_trips, typed_stop_times, typed_frequencies, typed_calendar
+-- uses: local_requests, raw_rows
+-- uses: typed_routes, typed_stops, typed_trips, typed_stop_times, typed_frequencies, typed_calendar
 WITH known AS (
     SELECT table_name, source_category, batch_id, min(loaded_at) AS known_at FROM raw_rows GROUP BY ALL
 ), asked AS (

@@ -6,6 +6,7 @@ with each other.
 """
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from stopwise import defaults
 from stopwise.functions.clock import minute_label, seconds_after_midnight
 from stopwise.functions.keys import nulls_last
+from stopwise.operators.joins import balanced_join
 from stopwise.plans.schedule.bands import SERIES, first_run_from, run_series, runs_between
 from stopwise.plans.schedule.services import covers, service_periods
 from stopwise.plans.schedule.timetables import departure_series
@@ -32,23 +34,35 @@ class UnknownStation(LookupError):
     """A board was asked for a station that no feed lists."""
 
 
+class BoardSchedule(NamedTuple):
+    """All that boards are read from.
+
+    `stations` has each listed station once. `series` has, for each stop, the series of departures
+    with their line, their service period and their `copies`.
+    """
+
+    stations: DataFrame
+    series: DataFrame
+
+
 def _counted(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").cast("double").alias(name))
 
 
-def board_series(tables: Tables) -> DataFrame:
-    """For each stop, the series of departures with their line, their service period and their `copies`."""
+def board_schedule(tables: Tables) -> BoardSchedule:
+    """Join the typed BOARD_TABLES into the form that boards are read from."""
     routes = tables["routes"].selectExpr(*LINE, "short_name AS line_short_name", "long_name AS line_long_name", "color")
     trip_series = (
         _counted(tables["trips"].select(*TRIP, "route_id", "service_id", "headsign"), "trip_rows")
-        .join(_counted(routes, "route_rows"), LINE)
-        .join(_counted(service_periods(tables["calendar"]), "calendar_rows"), SERVICE)
-        .join(_counted(run_series(tables["frequencies"]), "band_rows"), TRIP)
+        .transform(balanced_join, _counted(routes, "route_rows"), LINE)
+        .transform(balanced_join, _counted(service_periods(tables["calendar"]), "calendar_rows"), SERVICE)
+        .transform(balanced_join, _counted(run_series(tables["frequencies"]), "band_rows"), TRIP)
         .withColumn("copies", F.expr("trip_rows * route_rows * calendar_rows * band_rows"))
     )
-    return departure_series(trip_series, tables["stop_times"]).select(
+    series = departure_series(trip_series, tables["stop_times"]).select(
         *STATION, *SERIES, *TIE_BREAKS, "start_date", "end_date", "weekdays", "copies"
     )
+    return BoardSchedule(tables["stops"].select(*STATION).distinct(), series)
 
 
 def upcoming(series: DataFrame, earliest: Column, latest: Column, limit: Column) -> DataFrame:
@@ -70,12 +84,12 @@ def time_fields(seconds: Column, now: Column, shown_seconds: Column | None = Non
 
 
 def boards_at(
-    tables: Tables, moment: datetime, limit: int = defaults.BOARD_LENGTH, stop_id: str | None = None
+    schedule: BoardSchedule, moment: datetime, limit: int = defaults.BOARD_LENGTH, stop_id: str | None = None
 ) -> DataFrame:
     """The board of every listed station, or of those with one `stop_id`, at a local wall-clock moment."""
     if limit < 0:
         raise ValueError(f"A board cannot have {limit} rows.")
-    stations, series = tables["stops"], board_series(tables).where(covers(F.lit(moment.date())))
+    stations, series = schedule.stations, schedule.series.where(covers(F.lit(moment.date())))
     if stop_id is not None:
         stations, series = (rows.where(F.col("stop_id") == stop_id) for rows in (stations, series))
         if stations.isEmpty():
@@ -84,7 +98,7 @@ def boards_at(
     # With a constant limit, every task cuts its own rows down to `limit` per station before the shuffle.
     in_order = Window.partitionBy(*STATION).orderBy("seconds", *nulls_last(TIE_BREAKS))
     return (
-        upcoming(series.join(stations.select(*STATION).distinct(), STATION), now, now, F.lit(limit))
+        upcoming(balanced_join(series, stations, STATION), now, now, F.lit(limit))
         .withColumn("position", F.row_number().over(in_order))
         .where(F.col("position") <= limit)
         .select(*STATION, "position", *SHOWN, *time_fields(F.col("seconds"), now))
@@ -99,4 +113,4 @@ def next_departures(
     stop_id: str | None = None,
 ) -> DataFrame:
     """Show the next departures at every station, or at one, from the service of the moment's own date."""
-    return boards_at(read_current(spark, data_dir, *BOARD_TABLES), moment, limit, stop_id)
+    return boards_at(board_schedule(read_current(spark, data_dir, *BOARD_TABLES)), moment, limit, stop_id)

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from stopwise import defaults
 from stopwise.functions.clock import DAY, local_date, local_second
 from stopwise.functions.keys import nulls_last
-from stopwise.plans.boards.candidates import SHOWN, TIE_BREAKS, board_series, time_fields, upcoming
+from stopwise.operators.joins import balanced_join
+from stopwise.plans.boards.candidates import SHOWN, TIE_BREAKS, BoardSchedule, time_fields, upcoming
 from stopwise.plans.schedule.bands import shift_series
 from stopwise.plans.schedule.services import covers
-from stopwise.schema import STATION, Tables
+from stopwise.schema import STATION
 
 _STATION_DAY = [*STATION, "local_date"]
 _MOMENT = [*_STATION_DAY, "now"]
@@ -32,15 +33,15 @@ def localize(requests: DataFrame, zone: Column | str = defaults.LOCAL_ZONE) -> D
     )
 
 
-def _departures(tables: Tables, asked: DataFrame, days_back: int) -> DataFrame:
+def _departures(schedule: BoardSchedule, asked: DataFrame, days_back: int) -> DataFrame:
     """The departures that some request may be shown, with `tie` ordering those of the same second."""
     spans = (
         asked.groupBy(*_STATION_DAY)
         .agg(F.min("now").alias("earliest"), F.max("now").alias("latest"), F.max("length").alias("longest"))
-        .join(tables["stops"].select(*STATION).distinct(), STATION)
+        .join(schedule.stations, STATION)
         .withColumn("days_back", F.explode(F.sequence(F.lit(0), F.lit(days_back))))
     )
-    running = spans.join(board_series(tables), STATION).where(covers(F.date_sub("local_date", "days_back")))
+    running = balanced_join(schedule.series, spans, STATION).where(covers(F.date_sub("local_date", "days_back")))
     series = shift_series(running, F.col("days_back") * -DAY).where("last_seconds >= earliest")
     # No board shows more than `longest` departures of one second, or of all those after the last request.
     rivals = Window.partitionBy(*_STATION_DAY, F.least("seconds", "latest"))
@@ -80,15 +81,15 @@ def _moment_boards(departures: DataFrame, asked: DataFrame) -> DataFrame:
     )
 
 
-def attach_boards(tables: Tables, requests: DataFrame, days_back: int = 0) -> DataFrame:
+def attach_boards(schedule: BoardSchedule, requests: DataFrame, days_back: int = 0) -> DataFrame:
     """Each distinct localized request with its `board`, a list that is empty if there is nothing to show.
 
     `days_back` adds the runs that the service of so many earlier dates still has after midnight.
     """
     asked = requests.where("length > 0")
-    boards = _moment_boards(_departures(tables, asked, days_back), asked)
+    boards = _moment_boards(_departures(schedule, asked, days_back), asked)
     own_board = F.expr("coalesce(slice(board, 1, greatest(length, 0)), array())")
-    return requests.distinct().join(boards, _MOMENT, "left").withColumn("board", own_board)
+    return balanced_join(requests.distinct(), boards, _MOMENT, "left").withColumn("board", own_board)
 
 
 def board_rows(answered: DataFrame, *leading: str) -> DataFrame:

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from stopwise import defaults
 from stopwise.functions.clock import local_date
-from stopwise.plans.boards.candidates import BOARD_TABLES
+from stopwise.operators.joins import balanced_join
+from stopwise.plans.boards.candidates import BOARD_TABLES, board_schedule
 from stopwise.plans.boards.lookup import attach_boards, board_rows, localize
 from stopwise.plans.boards.requests import questions
-from stopwise.plans.snapshot.batches import TABLE_BATCH, keep_batches, with_lineage_names
+from stopwise.plans.snapshot.batches import TABLE_BATCH, keep_batches, lineage
 from stopwise.plans.snapshot.typed_tables import conform
 from stopwise.schema import BATCH, FEED, Tables
-from stopwise.sources.tables import read_history, read_requests, stack_tables
+from stopwise.sources.tables import read_history, read_requests
 from stopwise.workspace import materialize
 
 
@@ -25,8 +26,7 @@ def feed_editions(history: Tables) -> DataFrame:
     A batch is known from its first load, and a table shows the greatest batch known. There is no
     edition until every table has one.
     """
-    loads = stack_tables({table: with_lineage_names(raw).select(*BATCH, "_loaded_at") for table, raw in history.items()})
-    arrivals = loads.groupBy(*TABLE_BATCH).agg(F.min("_loaded_at").alias("known_at"))
+    arrivals = lineage(history).groupBy(*TABLE_BATCH).agg(F.min("_loaded_at").alias("known_at"))
     so_far = Window.partitionBy(FEED).orderBy("known_at")
     in_force = [F.max(F.when(F.col("table_name") == table, F.col("batch_id"))).over(so_far) for table in history]
     return (
@@ -51,7 +51,7 @@ def replay(history: Tables, requests: DataFrame, zone: str = defaults.LOCAL_ZONE
     requests = requests.withColumn("utc_date", local_date("as_of", "UTC"))
     editions = materialize(feed_editions(history))
     placed = materialize(
-        requests.join(_editions_by_day(editions, requests), [FEED, "utc_date"])
+        balanced_join(requests, _editions_by_day(editions, requests), [FEED, "utc_date"])
         .where("as_of >= valid_from AND (valid_to IS NULL OR as_of < valid_to)")
         .selectExpr(
             "request_id", f"edition AS {FEED}", "stop_id", "as_of", "row_limit", "stop_times AS stop_times_batch_id"
@@ -61,11 +61,11 @@ def replay(history: Tables, requests: DataFrame, zone: str = defaults.LOCAL_ZONE
     used = materialize(asked.unpivot([FEED, "edition"], list(history), "table_name", "batch_id"))
     tables = {
         table: conform(table, raw, keep=["batch_id"])
-        .join(used.where(F.col("table_name") == table), BATCH)
+        .transform(balanced_join, used.where(F.col("table_name") == table), BATCH)
         .withColumn(FEED, F.col("edition"))
         for table, raw in keep_batches(history, used.drop("edition").distinct()).items()
     }
-    return board_rows(attach_boards(tables, localize(placed, zone)), "stop_times_batch_id")
+    return board_rows(attach_boards(board_schedule(tables), localize(placed, zone)), "stop_times_batch_id")
 
 
 def boards_as_published(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from stopwise import defaults
 from stopwise.functions.clock import is_named_zone, second_label
-from stopwise.plans.boards.candidates import BOARD_TABLES
+from stopwise.operators.joins import balanced_join
+from stopwise.plans.boards.candidates import BOARD_TABLES, BoardSchedule, board_schedule
 from stopwise.plans.boards.lookup import attach_boards, board_rows, localize, shown_fields
 from stopwise.plans.snapshot.batches import with_lineage_names
 from stopwise.plans.snapshot.typed_tables import read_current, read_current_table
@@ -23,26 +24,22 @@ def questions(request_log: DataFrame) -> DataFrame:
     return request_log.select("request_id", F.col("category").alias(FEED), "stop_id", "as_of", "row_limit")
 
 
-def _at_unlisted_stations(requests: DataFrame, stops: DataFrame) -> DataFrame:
-    return requests.join(stops.select(*STATION).distinct(), STATION, "left_anti")
-
-
 def refused_requests(requests: DataFrame, stops: DataFrame) -> DataFrame:
     """The requests that cannot be answered, with the `reason`: 'unknown_station' or 'negative_limit'."""
     listed = stops.select(*STATION, F.lit(True).alias("is_listed")).distinct()
     reason = F.when(F.col("is_listed").isNull(), "unknown_station").when(F.col("row_limit") < 0, "negative_limit")
-    judged = requests.join(listed, STATION, "left").select(*requests.columns, reason.alias("reason"))
+    judged = balanced_join(requests, listed, STATION, "left").select(*requests.columns, reason.alias("reason"))
     return judged.where("reason IS NOT NULL").distinct()
 
 
-def answer(tables: Tables, requests: DataFrame, zone: str = defaults.LOCAL_ZONE) -> DataFrame:
+def answer(schedule: BoardSchedule, requests: DataFrame, zone: str = defaults.LOCAL_ZONE) -> DataFrame:
     """Each request's board as rows. Only the service of the request's own local date is searched."""
-    return board_rows(attach_boards(tables, localize(requests, zone)))
+    return board_rows(attach_boards(schedule, localize(requests, zone)))
 
 
-def answer_overnight(tables: Tables, requests: DataFrame, zone: str = defaults.LOCAL_ZONE) -> DataFrame:
+def answer_overnight(schedule: BoardSchedule, requests: DataFrame, zone: str = defaults.LOCAL_ZONE) -> DataFrame:
     """Each request's board with the previous date's runs past midnight, timed by the wall clock."""
-    answered = attach_boards(tables, localize(requests, zone), days_back=1)
+    answered = attach_boards(schedule, localize(requests, zone), days_back=1)
     return answered.select("*", F.posexplode("board").alias("place", "departure")).select(
         "request_id",
         (F.col("place") + 1).alias("position"),
@@ -59,15 +56,17 @@ def answer_in_feed_zones(tables: Tables, requests: DataFrame, fallback_zone: str
         .groupBy(FEED)
         .agg(F.min("agency_timezone").alias("time_zone"))
     )
-    zoned = requests.join(materialize(zones), FEED, "left").fillna({"time_zone": fallback_zone})
-    return board_rows(attach_boards(tables, localize(zoned, F.col("time_zone"))), "time_zone")
+    zoned = balanced_join(requests, zones, [FEED], "left").fillna({"time_zone": fallback_zone})
+    # Looking up a zone row by row is slow, so it is done once.
+    local = materialize(localize(zoned, F.col("time_zone")))
+    return board_rows(attach_boards(board_schedule(tables), local), "time_zone")
 
 
 def answer_as_documents(tables: Tables, requests: DataFrame, zone: str = defaults.LOCAL_ZONE) -> DataFrame:
     """One nested record per answerable request: the station, the local time and the list of departures."""
     names = tables["stops"].groupBy(*STATION).agg(F.min("name").alias("name"))
-    answered = attach_boards(tables, localize(requests, zone).where("length >= 0")).join(names, STATION)
-    return answered.select(
+    answered = attach_boards(board_schedule(tables), localize(requests, zone).where("length >= 0"))
+    return balanced_join(answered, names, STATION).select(
         "request_id",
         *STATION,
         "name",
@@ -78,9 +77,9 @@ def answer_as_documents(tables: Tables, requests: DataFrame, zone: str = default
     )
 
 
-def waits_by_station(tables: Tables, requests: DataFrame, zone: str = defaults.LOCAL_ZONE) -> DataFrame:
+def waits_by_station(schedule: BoardSchedule, requests: DataFrame, zone: str = defaults.LOCAL_ZONE) -> DataFrame:
     """Per listed station, how long its requests had until the next departure, whatever limit they named."""
-    answered = attach_boards(tables, localize(requests.withColumn("row_limit", F.lit(1)), zone))
+    answered = attach_boards(schedule, localize(requests.withColumn("row_limit", F.lit(1)), zone))
     wait = F.expr("get(board, 0).seconds - now")
     waits = answered.groupBy(*STATION).agg(
         F.count("*").alias("requests"),
@@ -89,7 +88,7 @@ def waits_by_station(tables: Tables, requests: DataFrame, zone: str = defaults.L
         F.avg(wait).alias("mean_wait_seconds"),
         F.max(wait).alias("max_wait_seconds"),
     )
-    return waits.join(tables["stops"].select(*STATION).distinct(), STATION)
+    return waits.join(schedule.stations, STATION)
 
 
 def explain_unknown(requests: DataFrame, stops: DataFrame, raw_stops: DataFrame) -> DataFrame:
@@ -97,44 +96,48 @@ def explain_unknown(requests: DataFrame, stops: DataFrame, raw_stops: DataFrame)
     ever = with_lineage_names(raw_stops)
     stations = ever.select(*STATION, F.lit("not_current").alias("station_reason")).distinct()
     feeds = ever.select(FEED, F.lit("never_listed").alias("feed_reason")).distinct()
-    unknown = _at_unlisted_stations(requests.drop("row_limit"), stops).distinct()
+    unknown = balanced_join(requests.drop("row_limit"), stops.select(*STATION).distinct(), STATION, "left_anti")
     reason = F.coalesce("station_reason", "feed_reason", F.lit("unknown_feed"))
     return (
-        unknown.join(stations, STATION, "left")
-        .join(feeds, FEED, "left")
+        balanced_join(unknown.distinct(), stations, STATION, "left")
+        .transform(balanced_join, feeds, [FEED], "left")
         .select("request_id", *STATION, "as_of", reason.alias("reason"))
     )
 
 
+def _read_inputs(spark: SparkSession, data_dir: str, *more_tables: str) -> tuple[Tables, DataFrame]:
+    return read_current(spark, data_dir, *BOARD_TABLES, *more_tables), questions(read_requests(spark, data_dir))
+
+
 def departure_boards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer every request with its own station, moment and limit, and set aside those that cannot be."""
-    tables, requests = read_current(spark, data_dir, *BOARD_TABLES), questions(read_requests(spark, data_dir))
+    tables, requests = _read_inputs(spark, data_dir)
     folder = output_folder(spark, "departure_boards", output_dir)
     set_aside(refused_requests(requests, tables["stops"]), f"{folder}/refused_requests", "unanswerable requests")
-    return answer(tables, requests)
+    return answer(board_schedule(tables), requests)
 
 
 def overnight_boards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request so that a rider at 00:05 also sees yesterday's 24:10 run."""
-    return answer_overnight(read_current(spark, data_dir, *BOARD_TABLES), questions(read_requests(spark, data_dir)))
+    tables, requests = _read_inputs(spark, data_dir)
+    return answer_overnight(board_schedule(tables), requests)
 
 
 def agency_time_boards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request in its feed's own time zone, daylight saving included, instead of one fixed offset."""
-    tables = read_current(spark, data_dir, "agency", *BOARD_TABLES)
-    return answer_in_feed_zones(tables, questions(read_requests(spark, data_dir)))
+    return answer_in_feed_zones(*_read_inputs(spark, data_dir, "agency"))
 
 
 def board_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one JSON document per request, ready for a display, that says its times are scheduled and not live."""
-    tables, requests = read_current(spark, data_dir, *BOARD_TABLES), questions(read_requests(spark, data_dir))
     folder = output_folder(spark, "board_documents", output_dir)
-    return write_json(answer_as_documents(tables, requests), f"{folder}/boards")
+    return write_json(answer_as_documents(*_read_inputs(spark, data_dir)), f"{folder}/boards")
 
 
 def request_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how long the people who asked had to wait at each station, and how often nothing more departed."""
-    return waits_by_station(read_current(spark, data_dir, *BOARD_TABLES), questions(read_requests(spark, data_dir)))
+    tables, requests = _read_inputs(spark, data_dir)
+    return waits_by_station(board_schedule(tables), requests)
 
 
 def unknown_stations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,4 +8,6 @@ SELECT
     row_number() OVER (
         PARTITION BY source_category ORDER BY mode, short_name, route_id, long_name, color, text_color, status
     )::INT AS list_position
-FROM (SELECT DISTINCT source_category, route_id, short_name, long_name, mode, color, text_color, status FROM silver_routes) line
+FROM (
+    SELECT DISTINCT source_category, route_id, short_name, long_name, mode, color, text_color, status FROM silver_routes
+) line

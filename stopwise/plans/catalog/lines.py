@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.functions.keys import nulls_last
+from stopwise.operators.joins import balanced_join
 from stopwise.operators.ordering import number_rows
 from stopwise.plans.snapshot.typed_tables import read_current
 from stopwise.schema import FEED
@@ -11,8 +12,7 @@ from stopwise.sources.sinks import write_json
 from stopwise.workspace import output_folder
 
 LINE_DETAILS = ["route_id", "short_name", "long_name", "mode", "color", "text_color", "status"]
-
-_LIST_ORDER = ["mode", "short_name", "route_id", "long_name", "color", "text_color", "status"]
+LINE_ORDER = ["mode", "short_name", "route_id", "long_name", "color", "text_color", "status"]
 
 
 def line_table(routes: DataFrame, stop_times: DataFrame, match_on: str = "short_name") -> DataFrame:
@@ -22,13 +22,13 @@ def line_table(routes: DataFrame, stop_times: DataFrame, match_on: str = "short_
     """
     served = stop_times.groupBy(FEED, F.col("route_id").alias(match_on))
     counts = served.agg(F.count_distinct("stop_id").alias("num_stations"))
-    lines = routes.select(FEED, *LINE_DETAILS).distinct().join(counts, [FEED, match_on], "left")
+    lines = balanced_join(routes.select(FEED, *LINE_DETAILS).distinct(), counts, [FEED, match_on], "left")
     return lines.select(FEED, *LINE_DETAILS, F.zeroifnull("num_stations").alias("num_stations"))
 
 
 def list_lines(lines: DataFrame) -> DataFrame:
     """Add each line's `list_position` in its feed: by mode, then short name."""
-    numbered = number_rows(lines, [FEED], nulls_last(_LIST_ORDER), "list_position")
+    numbered = number_rows(lines, [FEED], nulls_last(LINE_ORDER), "list_position")
     return numbered.withColumn("list_position", F.col("list_position").cast("int"))
 
 

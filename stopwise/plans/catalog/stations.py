@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.functions.keys import nulls_last
+from stopwise.operators.joins import balanced_join
 from stopwise.operators.ordering import number_rows
 from stopwise.plans.snapshot.typed_tables import read_current_table
 from stopwise.schema import FEED, LINE, STATION
@@ -13,8 +14,7 @@ from stopwise.sources.sinks import write_json
 from stopwise.workspace import output_folder
 
 STATION_DETAILS = ["stop_id", "name", "lat", "lon", "mode", "wheelchair_accessible", "status"]
-
-_LIST_ORDER = ["name", "stop_id", "lat", "lon", "mode", "wheelchair_accessible", "status"]
+STATION_ORDER = ["name", "stop_id", "lat", "lon", "mode", "wheelchair_accessible", "status"]
 
 
 def station_table(stops: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -28,7 +28,7 @@ def station_table(stops: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def _in_name_order(stations: DataFrame, within: Sequence[str]) -> DataFrame:
-    numbered = number_rows(stations, within, nulls_last(_LIST_ORDER), "list_position")
+    numbered = number_rows(stations, within, nulls_last(STATION_ORDER), "list_position")
     return numbered.withColumn("list_position", F.col("list_position").cast("int"))
 
 
@@ -44,12 +44,16 @@ def list_line_stations(stations: DataFrame, route_id: str | None = None) -> Data
     return _in_name_order(memberships.where(wanted), LINE).select(*LINE, "list_position", *STATION_DETAILS, "route_ids")
 
 
+def station_access(stops: DataFrame) -> DataFrame:
+    """Whether each station is `accessible` by wheelchair; null if no row says. One no outweighs any yes."""
+    return stops.groupBy(*STATION).agg(F.bool_and("wheelchair_accessible").alias("accessible"))
+
+
 def accessibility_by_line(stops: DataFrame) -> DataFrame:
-    """Split each line's stations by wheelchair access. One row saying no outweighs any that say yes."""
-    stations = stops.groupBy(*STATION).agg(F.bool_and("wheelchair_accessible").alias("accessible"))
+    """Split each line's stations by wheelchair access."""
     memberships = stops.selectExpr(*STATION, "primary_route_id AS route_id").dropna().distinct()
     accessible = F.col("accessible")
-    return memberships.join(stations, STATION).groupBy(*LINE).agg(
+    return balanced_join(memberships, station_access(stops), STATION).groupBy(*LINE).agg(
         F.count("*").alias("stations"),
         F.count_if(accessible).alias("accessible_stations"),
         F.count_if(~accessible).alias("inaccessible_stations"),

@@ -33,7 +33,10 @@ def _is_weekend(day: Column | str) -> Column:
 
 
 def _common_shape(training: DataFrame, first_day: date) -> Column:
-    """A constant list of the hours to forecast, each with its kind's weighted `total` and daily `rate` over all feeds."""
+    """A constant list of the hours to forecast, each with its `share` of all training requests.
+
+    `days` is the weighted number of training days of the hour's kind. At most 48 rows are collected.
+    """
     dates = training.select("is_weekend", "local_date", "weight").distinct()
     days_seen = dates.groupBy("is_weekend").agg(F.sum("weight").alias("days"))
     hours = training.groupBy("is_weekend", "local_hour").agg(F.sum("weighted").alias("total"))
@@ -46,14 +49,15 @@ def _common_shape(training: DataFrame, first_day: date) -> Column:
         kind = is_weekend if is_weekend in kinds_seen else not is_weekend
         row = pooled.get((kind, hour))
         share, days = (row.total / grand_total, row.days) if row else (0.0, 1.0)
-        return f"struct(DATE '{day}' AS local_date, {hour} AS local_hour, {kind} AS is_weekend, {share}D AS share, {days}D AS days)"
+        when = f"DATE '{day}' AS local_date, {hour} AS local_hour, {kind} AS is_weekend"
+        return f"struct({when}, {share}D AS share, {days}D AS days)"
 
     horizon = (first_day + timedelta(ahead) for ahead in range(HORIZON_DAYS))
     return F.expr(f"array({', '.join(entry(day, hour) for day in horizon for hour in _HOURS)})")
 
 
 def forecast_requests(request_log: DataFrame, first_day: date, zone: str = defaults.LOCAL_ZONE) -> DataFrame:
-    """Each feed's predicted and actual requests for every hour of the week from `first_day`, learnt from earlier ones."""
+    """Each feed's predicted and actual hourly requests in the week from `first_day`, learnt from earlier ones."""
     hour = [FEED, "local_date", "local_hour"]
     counts = materialize(
         request_log.groupBy(

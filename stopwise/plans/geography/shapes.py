@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.functions.geo import distance_m, is_usable
+from stopwise.operators.joins import balanced_join
+from stopwise.operators.nearest import nearest_points
 from stopwise.operators.ordering import carry_along, least_after
 from stopwise.operators.polylines import simplify
-from stopwise.operators.proximity import nearest_candidates
-from stopwise.plans.geography.stations import station_positions
+from stopwise.plans.geography.stations import TIE_M, station_positions
 from stopwise.plans.snapshot.typed_tables import read_current, read_current_table
 from stopwise.schema import SHAPE, STATION, TRIP, Tables
 from stopwise.workspace import materialize
@@ -15,9 +16,6 @@ from stopwise.workspace import materialize
 OFF_SHAPE_M = 100.0
 MAP_TOLERANCE_M = 25.0
 
-# Shape points this much further from a stop than the nearest count as equally near.
-_TIE_M = 0.001
-_SEARCH_CELL_M = 2000.0
 _METRES_PER_DEGREE = 111_195.0
 
 
@@ -57,7 +55,7 @@ def thin_shapes(shapes: DataFrame, tolerance_m: float = MAP_TOLERANCE_M) -> Data
     """The points needed to draw each shape within a tolerance, on a plane scaled at its first latitude."""
     points = materialize(shape_points(shapes).select(*SHAPE, "pt_sequence", "position.*"))
     scales = points.groupBy(*SHAPE).agg(F.cos(F.radians(F.min_by("lat", "pt_sequence"))).alias("scale"))
-    flat = points.join(scales, SHAPE).select(
+    flat = balanced_join(points, scales, SHAPE).select(
         *points.columns,
         (F.col("lon") * _METRES_PER_DEGREE * F.col("scale")).alias("x"),
         (F.col("lat") * _METRES_PER_DEGREE).alias("y"),
@@ -69,13 +67,11 @@ def place_stops(tables: Tables) -> DataFrame:
     """For each shape and each stop that its trips serve, the shape's nearest point; the earliest of equals."""
     pair = [*SHAPE, "stop_id"]
     trip_shapes = tables["trips"].select(*TRIP, "shape_id").dropna().distinct()
-    served = tables["stop_times"].join(trip_shapes, TRIP).select(*pair).distinct()
-    stops = served.join(station_positions(tables["stops"]).where("position IS NOT NULL"), STATION)
-    candidates = nearest_candidates(stops, shape_points(tables["shapes"]), SHAPE, _SEARCH_CELL_M)
-    nearest = candidates.groupBy(*pair).agg(F.min("distance_m").alias("least"))
+    served = balanced_join(tables["stop_times"], trip_shapes, TRIP).select(*pair).distinct()
+    stops = balanced_join(served, station_positions(tables["stops"]).where("position IS NOT NULL"), STATION)
+    spots = shape_points(tables["shapes"]).groupBy(*SHAPE, "position").agg(F.min("pt_sequence").alias("pt_sequence"))
     return (
-        candidates.join(nearest, pair)
-        .where(F.col("distance_m") <= F.col("least") + _TIE_M)
+        nearest_points(stops, spots, SHAPE, TIE_M)
         .groupBy(*pair)
         .agg(F.min("point.pt_sequence").alias("pt_sequence"), F.min("distance_m").alias("distance_m"))
         .withColumn("off_shape", F.col("distance_m") > OFF_SHAPE_M)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.clock import batch_label
-from stopwise.plans.snapshot.batches import TABLE_BATCH, with_lineage_names
+from stopwise.plans.snapshot.batches import TABLE_BATCH, lineage, with_lineage_names
 from stopwise.schema import BATCH, FEED, TABLES, Tables
 from stopwise.sources.tables import read_history, stack_tables
 
@@ -25,10 +25,10 @@ def row_contents(history: Tables, *keep: str) -> DataFrame:
 
 def audit_loads(history: Tables) -> DataFrame:
     """Each batch's size, its distinct rows, how often it was loaded, and whether a newer one came before it."""
-    lineage = stack_tables({table: with_lineage_names(raw).select(*BATCH, "_loaded_at") for table, raw in history.items()})
     newer = Window.partitionBy("table_name", FEED).orderBy(F.desc("batch_id"))
     loads = (
-        lineage.groupBy(*TABLE_BATCH)
+        lineage(history)
+        .groupBy(*TABLE_BATCH)
         .agg(F.count_distinct("_loaded_at").alias("loads"), F.min("_loaded_at").alias("first_load"))
         .select(
             *TABLE_BATCH,
@@ -48,10 +48,12 @@ def compare_batches(history: Tables) -> DataFrame:
     """
     identity = ["table_name", FEED, *_CONTENT]
     # The leading hash changes no group; it lets the sort compare numbers instead of long rows.
-    sightings = Window.partitionBy(F.xxhash64(*identity), *identity).orderBy("batch_id")
+    sightings = Window.partitionBy("digest", *identity).orderBy("batch_id")
     carried = (
         row_contents(history)
-        .withColumns({"last_seen": F.lag("batch_id").over(sightings), "last_copies": F.lag("copies", 1, 0).over(sightings)})
+        .withColumn("digest", F.xxhash64(*identity))
+        .withColumn("last_seen", F.lag("batch_id").over(sightings))
+        .withColumn("last_copies", F.lag("copies", 1, 0).over(sightings))
         .groupBy(*TABLE_BATCH, "last_seen")
         .agg(F.sum("copies").alias("size"), F.sum(F.least("copies", "last_copies")).alias("shared"))
         .groupBy(*TABLE_BATCH)

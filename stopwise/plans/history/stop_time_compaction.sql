@@ -3,7 +3,8 @@ WITH sightings AS (
     SELECT source_category, fields, batch_id, batch_number, count(*) AS copies
     FROM raw_rows NATURAL JOIN batch_order WHERE table_name = 'stop_times' GROUP BY ALL
 ), numbered AS (
-    SELECT *, batch_number - row_number() OVER (PARTITION BY source_category, fields, copies ORDER BY batch_id) AS missed
+    SELECT
+        *, batch_number - row_number() OVER (PARTITION BY source_category, fields, copies ORDER BY batch_id) AS missed
     FROM sightings
 )
 SELECT

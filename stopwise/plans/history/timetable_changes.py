@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stopwise.operators.joins import balanced_join
 from stopwise.plans.schedule.bands import distinct_runs
 from stopwise.plans.schedule.calls import numbered_calls
 from stopwise.plans.snapshot.batches import batch_order, keep_batches
 from stopwise.plans.snapshot.typed_tables import conform
 from stopwise.schema import BATCH, FEED, TRIP
 from stopwise.sources.tables import read_raw
-from stopwise.workspace import materialize
+from stopwise.workspace import materialize, use_all_cores
 
 
 def compare_timetables(raw_stop_times: DataFrame) -> DataFrame:
@@ -20,14 +21,16 @@ def compare_timetables(raw_stop_times: DataFrame) -> DataFrame:
         .groupBy(FEED)
         .agg(F.max("batch_id").alias("old_batch_id"), F.max("next_batch_id").alias("new_batch_id"))
     )
-    chosen = pairs.selectExpr("'stop_times' AS table_name", FEED, "explode(array(old_batch_id, new_batch_id)) AS batch_id")
+    chosen = pairs.selectExpr(
+        "'stop_times' AS table_name", FEED, "explode(array(old_batch_id, new_batch_id)) AS batch_id"
+    )
     both = conform("stop_times", keep_batches({"stop_times": raw_stop_times}, chosen)["stop_times"], keep=["batch_id"])
 
     trip = [*TRIP, "old_batch_id", "new_batch_id"]
     call = F.struct("stop_id", "arrival_seconds", "departure_seconds")
     places = (
         numbered_calls(both, [*TRIP, "batch_id"])
-        .join(pairs, FEED)
+        .transform(balanced_join, pairs, [FEED])
         .groupBy(*trip, "place")
         .agg(*(F.max(F.when(F.expr(f"batch_id = {age}_batch_id"), call)).alias(age) for age in ("old", "new")))
     )
@@ -62,12 +65,13 @@ def runs_by_batch(raw_trips: DataFrame, raw_frequencies: DataFrame) -> DataFrame
         .withColumn("trips_batch_id", F.max("trips_batch_id").over(Window.partitionBy(FEED).orderBy("batch_id")))
         .where("batch_number IS NOT NULL")
     )
-    trip_runs = distinct_runs(conform("frequencies", raw_frequencies, keep=["batch_id"]), trip=[*TRIP, "batch_id"])
+    bands = conform("frequencies", use_all_cores(raw_frequencies), keep=["batch_id"])
+    trip_runs = distinct_runs(bands, trip=[*TRIP, "batch_id"])
     trips = conform("trips", raw_trips, keep=["batch_id"]).selectExpr(*TRIP, "batch_id AS trips_batch_id", "route_id")
     line_runs = (
         trip_runs.select(*TRIP, "batch_id", F.size("run_origins").alias("runs"))
-        .join(paired, BATCH)
-        .join(trips.dropna().distinct(), [*TRIP, "trips_batch_id"])
+        .transform(balanced_join, paired, BATCH)
+        .transform(balanced_join, trips.dropna().distinct(), [*TRIP, "trips_batch_id"])
         .groupBy(*BATCH, "next_batch_id", "route_id")
         .agg(F.sum("runs").alias("total"))
     )
@@ -78,7 +82,7 @@ def runs_by_batch(raw_trips: DataFrame, raw_frequencies: DataFrame) -> DataFrame
     return (
         filed.groupBy(*BATCH, "route_id")
         .agg(F.sum("runs").alias("runs"), F.sum("previous_runs").alias("previous_runs"))
-        .join(paired, BATCH)
+        .transform(balanced_join, paired, BATCH)
         .withColumn("previous_runs", F.when(F.col("batch_number") > 1, F.col("previous_runs")))
         .selectExpr(*BATCH, "route_id", "runs", "previous_runs", "runs - previous_runs AS change")
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stopwise.operators.joins import balanced_join
 from stopwise.plans.catalog.stations import STATION_DETAILS
 from stopwise.plans.snapshot.batches import batch_order, with_lineage_names
 from stopwise.plans.snapshot.typed_tables import conform
@@ -21,7 +22,7 @@ def unbroken_series(sightings: DataFrame, content: Sequence[str], batches: DataF
     """
     # The leading hash changes no group; it lets the sorts compare numbers instead of long rows.
     identity = ["digest", FEED, *content]
-    numbered = sightings.join(batches, BATCH).withColumn("digest", F.xxhash64(FEED, *content))
+    numbered = balanced_join(sightings, batches, BATCH).withColumn("digest", F.xxhash64(FEED, *content))
     batches_missed = F.col("batch_number") - F.row_number().over(Window.partitionBy(*identity).orderBy("batch_number"))
     return (
         numbered.withColumn("batches_missed", batches_missed)
@@ -59,7 +60,7 @@ def restore(compacted: DataFrame, batches: DataFrame) -> DataFrame:
     """The rows that the given (source_category, batch_id) held before `compact`, apart from load times."""
     columns = compacted.drop(FEED, "copies", "first_batch_id", "last_batch_id").columns
     return (
-        compacted.join(batches.select(*BATCH), FEED)
+        balanced_join(compacted, batches.select(*BATCH), [FEED])
         .where("batch_id BETWEEN first_batch_id AND last_batch_id")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .select(*BATCH, *columns)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.functions.clock import DAY
+from stopwise.operators.joins import balanced_join
 from stopwise.plans.geography.stations import with_distance
 from stopwise.plans.models.training import is_held_out
 from stopwise.plans.quality.faults import TOP_SPEED_KMH
@@ -21,6 +22,7 @@ from stopwise.workspace import materialize
 # Assumed when there is nothing to learn from.
 FALLBACK_SPEED_M_S = 7.0
 
+FEATURES = ["log_metres", "mode", "route_type"]
 _FEATURE_SLOTS = 512
 
 
@@ -30,8 +32,9 @@ def predict_hop_times(tables: Tables) -> DataFrame:
     kinds = tables["routes"].groupBy(*LINE).agg(
         F.min(F.upper(F.trim("mode"))).alias("mode"), F.min("route_type").cast("string").alias("route_type")
     )
+    trip_kinds = balanced_join(trip_lines, kinds, LINE, "left")
     hops = materialize(
-        with_distance(trip_hops(tables["stop_times"]).join(trip_lines.join(kinds, LINE, "left"), TRIP), tables["stops"])
+        with_distance(balanced_join(trip_hops(tables["stop_times"]), trip_kinds, TRIP), tables["stops"])
         .where("distance_m IS NOT NULL")
         .select(*TRIP, "stop_sequence", "route_id", "hop_seconds", "distance_m", "mode", "route_type")
     ).withColumns({"is_test": is_held_out(), "log_metres": F.log1p("distance_m"), "log_seconds": F.log("hop_seconds")})
@@ -41,8 +44,7 @@ def predict_hop_times(tables: Tables) -> DataFrame:
     if hops.where(is_example).isEmpty():
         estimated = hops.withColumn("estimate", F.col("distance_m") / FALLBACK_SPEED_M_S)
     else:
-        hasher = FeatureHasher(inputCols=["log_metres", "mode", "route_type"], outputCol="features", numFeatures=_FEATURE_SLOTS)
-        featured = hasher.transform(hops)
+        featured = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=_FEATURE_SLOTS).transform(hops)
         model = LinearRegression(labelCol="log_seconds", solver="normal", regParam=1e-4).fit(featured.where(is_example))
         estimated = model.transform(featured).withColumn("estimate", F.exp("prediction"))
     return estimated.selectExpr(

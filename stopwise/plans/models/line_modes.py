@@ -5,6 +5,7 @@ from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopwise.operators.joins import balanced_join
 from stopwise.plans.geography.stations import with_distance
 from stopwise.plans.models.training import SEED, in_fixed_layout, is_held_out
 from stopwise.plans.schedule.bands import run_series
@@ -28,13 +29,13 @@ def line_features(tables: Tables) -> DataFrame:
     """Each listed line with its `known_mode`, if it states one, and the FEATURES of its service."""
     trip_lines = tables["trips"].select(*TRIP, "route_id").distinct()
     hops = with_distance(trip_hops(tables["stop_times"]).where("hop_seconds > 0"), tables["stops"])
-    movement = hops.join(trip_lines, TRIP).groupBy(*LINE).agg(
+    movement = balanced_join(hops, trip_lines, TRIP).groupBy(*LINE).agg(
         _typical(F.col("distance_m")).alias("spacing_m"),
         _typical(F.try_divide(F.col("distance_m") * 100, "hop_seconds")).alias("speed_cm_s"),
         _typical(F.col("hop_seconds")).alias("hop_seconds"),
         _typical(F.col("dwell_seconds")).alias("dwell_seconds"),
     )
-    service = run_series(tables["frequencies"]).distinct().join(trip_lines, TRIP).groupBy(*LINE).agg(
+    service = balanced_join(run_series(tables["frequencies"]).distinct(), trip_lines, TRIP).groupBy(*LINE).agg(
         _typical(F.col("headway_secs")).alias("headway_seconds"),
         (F.max("last_seconds") - F.min("first_seconds")).cast("double").alias("span_seconds"),
     )

@@ -8,7 +8,8 @@ WITH names AS (
     QUALIFY size >= 3
 )
 SELECT
-    a.source_category AS category_a, a.route_id AS route_id_a, b.source_category AS category_b, b.route_id AS route_id_b,
+    a.source_category AS category_a, a.route_id AS route_id_a,
+    b.source_category AS category_b, b.route_id AS route_id_b,
     count(*) AS shared_names, count(*) / (any_value(a.size + b.size) - count(*)) AS similarity
 FROM names a JOIN names b USING (plain_name)
 WHERE (a.source_category, a.route_id) < (b.source_category, b.route_id)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.geo import distance_m, is_usable
 from stopwise.operators.components import connected_components, with_component
+from stopwise.operators.joins import balanced_join
 from stopwise.operators.proximity import close_pairs
 from stopwise.plans.schedule.calls import trip_hops
 from stopwise.plans.snapshot.typed_tables import conform, read_current_table
@@ -51,27 +52,29 @@ def _word_weights(versions: DataFrame) -> DataFrame:
     words = versions.select("text", F.explode(F.split("text", " ")).alias("word")).distinct()
     weights = words.groupBy("word").agg((1 / F.log1p(F.count("*"))).alias("weight"))
     entries = F.sort_array(F.collect_list(F.struct("word", "weight")))
-    return words.join(weights, "word").groupBy("text").agg(F.map_from_entries(entries).alias("words"))
+    return balanced_join(words, weights, ["word"]).groupBy("text").agg(F.map_from_entries(entries).alias("words"))
 
 
 def _surroundings(links: DataFrame, latest: DataFrame) -> DataFrame:
     """For each stop id, a MinHash of its neighbours' names, which has the same size for a hub as for a terminus."""
     both_ways = links.selectExpr(FEED, "stack(2, from_stop_id, to_stop_id, to_stop_id, from_stop_id) AS (own, stop_id)")
     minima = [F.min(F.xxhash64(F.lit(seed), "text")) for seed in range(_NEIGHBOUR_HASHES)]
-    named = both_ways.join(latest.where("text IS NOT NULL"), STATION)
+    named = balanced_join(both_ways, latest.where("text IS NOT NULL"), STATION)
     return named.groupBy(FEED, F.col("own").alias("stop_id")).agg(F.array(*minima).alias("neighbours"))
 
 
 def _pairs(rows: DataFrame, one: str, other: str, label: str = "NULL") -> DataFrame:
-    ordered = rows.where(f"{one} != {other}")
-    return ordered.selectExpr(f"least({one}, {other}) AS a", f"greatest({one}, {other}) AS b", f"CAST({label} AS INT) AS label")
+    return rows.where(f"{one} != {other}").selectExpr(
+        f"least({one}, {other}) AS a", f"greatest({one}, {other}) AS b", f"CAST({label} AS INT) AS label"
+    )
 
 
 def _labelled_pairs(versions: DataFrame, links: DataFrame, latest: DataFrame) -> DataFrame:
     """Each version with its id's latest, labelled 1, and the two ends of each hop, labelled 0."""
-    same = versions.join(latest.selectExpr(*STATION, "version AS latest"), STATION)
+    same = balanced_join(versions, latest.selectExpr(*STATION, "version AS latest"), STATION)
     for end in ("from", "to"):
-        links = links.join(latest.selectExpr(FEED, f"stop_id AS {end}_stop_id", f"version AS {end}_version"), [FEED, f"{end}_stop_id"])
+        named = latest.selectExpr(FEED, f"stop_id AS {end}_stop_id", f"version AS {end}_version")
+        links = balanced_join(links, named, [FEED, f"{end}_stop_id"])
     return _pairs(same, "version", "latest", "1").union(_pairs(links, "from_version", "to_version", "0"))
 
 
@@ -79,9 +82,12 @@ def _nearby_pairs(described: DataFrame) -> DataFrame:
     """Close versions that share the start or the end of a word, or a neighbour. Exact twins take part only once."""
     placed = described.where("position IS NOT NULL").withColumn("twins", F.struct("text", "position"))
     leaders = placed.groupBy("twins").agg(F.min("version").alias("leader"))
-    led = materialize(placed.join(leaders, "twins").select("version", "leader", "text", "position", "neighbours"))
+    led = materialize(
+        balanced_join(placed, leaders, ["twins"]).select("version", "leader", "text", "position", "neighbours")
+    )
+    word_ends = f"word -> array(left(word, {_CLUE_LETTERS}), right(word, {_CLUE_LETTERS}))"
     clues = f"""concat(
-        flatten(transform(split(coalesce(text, ''), ' '), word -> array(left(word, {_CLUE_LETTERS}), right(word, {_CLUE_LETTERS})))),
+        flatten(transform(split(coalesce(text, ''), ' '), {word_ends})),
         coalesce(CAST(slice(neighbours, 1, 2) AS array<string>), array())
     )"""
     clued = led.selectExpr("leader", "position", f"explode({clues}) AS clue").where("clue != ''").distinct()
@@ -92,7 +98,7 @@ def _nearby_pairs(described: DataFrame) -> DataFrame:
 def _measure(pairs: DataFrame, described: DataFrame) -> DataFrame:
     for side in "ab":
         facts = F.struct("text", "words", "position", "neighbours").alias(f"of_{side}")
-        pairs = pairs.join(described.select(F.col("version").alias(side), facts), side)
+        pairs = balanced_join(pairs, described.select(F.col("version").alias(side), facts), [side])
 
     def weight(words: str) -> str:
         return f"aggregate(map_values({words}), 0D, (sum, weight) -> sum + weight)"
@@ -132,8 +138,10 @@ def _stations(versions: DataFrame, matches: DataFrame) -> DataFrame:
     )
     ends = matches.selectExpr("explode(array(src, dst)) AS version", "probability")
     strongest = ends.groupBy("version").agg(F.max("probability").alias("match_probability"))
-    return members.join(stations, "component").join(strongest, "version", "left").select(
-        *_VERSION, "first_batch_id", "last_batch_id", "station_id", "station_name", "versions", "feeds", "match_probability"
+    return (
+        balanced_join(members, stations, ["component"])
+        .join(strongest, "version", "left")
+        .select(*_VERSION, "first_batch_id", "last_batch_id", *stations.drop("component").columns, "match_probability")
     )
 
 
@@ -148,7 +156,8 @@ def match_stations(raw_stops: DataFrame, stop_times: DataFrame) -> DataFrame:
     newest = F.max(F.struct("last_batch_id", "version", "text"))
     latest = materialize(versions.groupBy(*STATION).agg(newest.alias("newest")).select(*STATION, "newest.*"))
     described = materialize(
-        versions.join(_word_weights(versions), "text", "left").join(_surroundings(links, latest), STATION, "left")
+        balanced_join(versions, _word_weights(versions), ["text"], "left")
+        .transform(balanced_join, _surroundings(links, latest), STATION, "left")
     )
     pairs = union_all([_labelled_pairs(versions, links, latest), _nearby_pairs(described)])
     measured = materialize(_measure(pairs.groupBy("a", "b").agg(F.min("label").alias("label")), described))

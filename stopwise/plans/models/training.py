@@ -16,5 +16,6 @@ def is_held_out() -> Column:
 
 
 def in_fixed_layout(rows: DataFrame, *key: str) -> DataFrame:
-    """Partition and order rows by content alone. MLlib draws its random numbers per partition, so a fit then repeats."""
-    return rows.repartition(max(1, math.ceil(rows.count() / _ROWS_PER_PARTITION)), *key).sortWithinPartitions(*key)
+    """Partition and order rows by content alone. MLlib draws random numbers per partition, so a fit then repeats."""
+    partitions = max(1, math.ceil(rows.count() / _ROWS_PER_PARTITION))
+    return rows.repartition(partitions, *key).sortWithinPartitions(*key)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopwise.operators.joins import balanced_join, join_in_tiles
 from stopwise.operators.ordering import number_rows
-from stopwise.operators.tiles import join_in_tiles
 from stopwise.plans.geography.stations import with_distance
 from stopwise.plans.schedule.calls import numbered_calls, trip_calls, trip_hops
 from stopwise.plans.snapshot.typed_tables import read_current, read_current_table
@@ -38,7 +38,7 @@ def rank_patterns(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
         trip_calls(stop_times)
         .groupBy(*TRIP)
         .agg(stop_list.alias("stop_ids"))
-        .join(trips.where("route_id IS NOT NULL").select(*direction, "trip_id").distinct(), TRIP)
+        .transform(balanced_join, trips.where("route_id IS NOT NULL").select(*direction, "trip_id").distinct(), TRIP)
         .groupBy(*direction, "stop_ids")
         .agg(F.count("*").alias("trips"), F.min("trip_id").alias("first_trip_id"))
     )
@@ -53,7 +53,7 @@ def _ride_sections(stop_times: DataFrame) -> DataFrame:
     An ordinary trip is a single section paired with itself, and merges with all trips that differ from
     it only in their start. The sections of a longer trip keep its id, so that it is counted once.
     """
-    call = F.struct("place", "stop_id", F.col("arrival_seconds").alias("arrival"), F.col("departure_seconds").alias("departure"))
+    call = F.expr("struct(place, stop_id, arrival_seconds AS arrival, departure_seconds AS departure)")
     sections = materialize(
         numbered_calls(stop_times)
         .groupBy(*TRIP, F.floor(F.col("place") / SECTION_CALLS).alias("section"))
@@ -66,8 +66,8 @@ def _ride_sections(stop_times: DataFrame) -> DataFrame:
         .selectExpr(
             *TRIP,
             f"if(section = 0 AND size(calls) < {SECTION_CALLS}, NULL, trip_id) AS long_trip_id",
-            "transform(early, c -> struct(c.place AS place, c.stop_id AS stop_id, c.departure - base AS time)) AS boarding",
-            "transform(calls, c -> struct(c.place AS place, c.stop_id AS stop_id, c.arrival - base AS time)) AS alighting",
+            "transform(early, c -> struct(c.place, c.stop_id, c.departure - base AS time)) AS boarding",
+            "transform(calls, c -> struct(c.place, c.stop_id, c.arrival - base AS time)) AS alighting",
         )
         .groupBy(FEED, "long_trip_id", "boarding", "alighting")
         .agg(F.min("trip_id").alias("trip_id"), F.count("*").alias("trips"))
@@ -93,7 +93,8 @@ def direct_rides(stop_times: DataFrame) -> DataFrame:
     )
     extremes = [F.expr(f"{name[:3]}({name}) AS {name}") for name in ("min_seconds", "max_seconds", "min_hops")]
     # A loop offers the same pair more than once, so pairs are first merged within their trip.
-    return rides.groupBy(*LINK, "trip_id", "trips").agg(*extremes).groupBy(*LINK).agg(F.sum("trips").alias("trips"), *extremes)
+    by_trip = rides.groupBy(*LINK, "trip_id", "trips").agg(*extremes)
+    return by_trip.groupBy(*LINK).agg(F.sum("trips").alias("trips"), *extremes)
 
 
 def network_hops(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stopwise.operators.components import connected_components, with_component
 from stopwise.operators.cut_nodes import cut_nodes
+from stopwise.operators.joins import balanced_join
 from stopwise.operators.page_rank import page_rank
 from stopwise.plans.schedule.calls import calls_with_hops
 from stopwise.plans.snapshot.typed_tables import read_current_table
@@ -20,10 +21,10 @@ TRIP_LOCALITY = "xxhash64(trip_id, shiftright(stop_sequence, 10))"
 class StopGraph:
     """Every feed as a graph whose nodes are the stops that have a call, and whose edges are hops."""
 
-    def __init__(self, calls: DataFrame):
-        """`calls` is the result of `calls_with_hops`."""
+    def __init__(self, stop_times: DataFrame):
         self._moves = materialize(
-            calls.selectExpr(
+            calls_with_hops(stop_times)
+            .selectExpr(
                 f"{FEED} AS graph",
                 "from_stop_id AS src",
                 "to_stop_id AS dst",
@@ -43,37 +44,31 @@ class StopGraph:
         """Each ordered pair of different stops joined by a hop, with its least plausible `seconds`."""
         return self._moves.where("src != dst")
 
-    @property
-    def hubs(self) -> DataFrame:
-        """Each feed's node with links to the most other stops; of equals, the least."""
-        degrees = self.links.groupBy("graph", "src").count()
-        return degrees.groupBy("graph").agg(F.min(F.struct(-F.col("count"), "src"))["src"].alias("node"))
-
 
 def split_networks(stop_times: DataFrame) -> DataFrame:
     """Each stop with its connected piece, named after the least member, and whether that is the feed's largest."""
-    graph = StopGraph(calls_with_hops(stop_times))
+    graph = StopGraph(stop_times)
     members = materialize(with_component(graph.nodes, connected_components(graph.links)))
     pieces = members.groupBy("graph", "component").agg(
         F.min("node").alias("component_id"), F.count("*").alias("component_size")
     )
     largest = F.min(F.struct(-F.col("component_size"), "component_id"))["component_id"]
-    described = pieces.join(pieces.groupBy("graph").agg(largest.alias("main_id")), "graph")
-    return members.join(described, ["graph", "component"]).selectExpr(
+    described = balanced_join(pieces, pieces.groupBy("graph").agg(largest.alias("main_id")), ["graph"])
+    return balanced_join(members, described, ["graph", "component"]).selectExpr(
         *AS_STATION, "component_id", "component_size", "component_id = main_id AS is_main"
     )
 
 
 def rank_stations(stop_times: DataFrame) -> DataFrame:
     """Each stop's PageRank within its feed, over unweighted directed links."""
-    graph = StopGraph(calls_with_hops(stop_times))
-    return page_rank(graph.nodes, graph.links.select("graph", "src", "dst")).selectExpr(*AS_STATION, "out_links", "score")
+    graph = StopGraph(stop_times)
+    return page_rank(graph.nodes, graph.links).selectExpr(*AS_STATION, "out_links", "score")
 
 
 def find_weak_points(stop_times: DataFrame) -> DataFrame:
     """The stops whose loss splits their piece of the network, with the stops left outside its largest part."""
     undirected = (
-        StopGraph(calls_with_hops(stop_times))
+        StopGraph(stop_times)
         .links.groupBy("graph", F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
         .agg(F.min("locality").alias("locality"))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stopwise.operators.joins import balanced_join
 from stopwise.plans.geography.stations import with_distance
 from stopwise.plans.schedule.calls import trip_hops
 from stopwise.plans.snapshot.typed_tables import read_current, read_current_table
@@ -50,8 +51,8 @@ def find_band_faults(frequencies: DataFrame) -> DataFrame:
     successors = starts.selectExpr(*TRIP, "start_seconds AS end_seconds", "bands AS bands_from_end")
     faults = F.array(*(F.when(F.expr(test), fault) for fault, test in _BAND_FAULTS.items()))
     return (
-        bands.join(surroundings, [*TRIP, "start_seconds"], "left")
-        .join(successors, [*TRIP, "end_seconds"], "left")
+        balanced_join(bands, surroundings, [*TRIP, "start_seconds"], "left")
+        .transform(balanced_join, successors, [*TRIP, "end_seconds"], "left")
         .select(*_BAND, F.explode(faults).alias("fault"))
         .where("fault IS NOT NULL")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopwise.operators.joins import balanced_join
 from stopwise.plans.history.loads import row_contents
 from stopwise.plans.snapshot.batches import current_rows
 from stopwise.plans.snapshot.typed_tables import read_current
@@ -67,16 +68,17 @@ def reconcile_station_counts(tables: Tables) -> DataFrame:
     routes, stop_times = tables["routes"], tables["stop_times"]
     labelled = stop_times.selectExpr(FEED, "route_id AS label", "stop_id").distinct()
     labels = routes.selectExpr(*LINE, "stack(2, 'by_short_name', short_name, 'by_route_id', route_id) AS (way, label)")
-    trip_stops = stop_times.select(*TRIP, "stop_id").join(tables["trips"].select(*TRIP, "route_id").distinct(), TRIP)
+    trip_stops = balanced_join(stop_times.drop("route_id"), tables["trips"].select(*TRIP, "route_id").distinct(), TRIP)
     sightings = union_all(
         [
-            labels.distinct().join(labelled, [FEED, "label"]).select(*LINE, "stop_id", "way"),
+            balanced_join(labels.distinct(), labelled, [FEED, "label"]).select(*LINE, "stop_id", "way"),
             trip_stops.selectExpr(*LINE, "stop_id", "'by_trips' AS way"),
             tables["stops"].selectExpr(FEED, "primary_route_id AS route_id", "stop_id", "'by_stop_list' AS way"),
         ]
     )
     ways = ["by_short_name", "by_route_id", "by_trips", "by_stop_list"]
-    counts = sightings.dropna().distinct().groupBy(*LINE).agg(*(F.count_if(F.col("way") == way).alias(way) for way in ways))
+    tallies = [F.count_if(F.col("way") == way).alias(way) for way in ways]
+    counts = sightings.dropna().distinct().groupBy(*LINE).agg(*tallies)
     lines = routes.select(*LINE).dropna().distinct().join(counts, LINE, "left").fillna(0, ways)
     return lines.withColumn("agrees", F.expr("by_short_name = by_trips AND by_trips = by_stop_list"))
 

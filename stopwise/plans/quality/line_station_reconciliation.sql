@@ -11,7 +11,8 @@ WITH counts AS (
             WHERE s.source_category = line.source_category AND s.route_id = line.route_id
         ) AS by_route_id,
         (
-            SELECT count(DISTINCT s.stop_id) FROM silver_trips t JOIN silver_stop_times s USING (source_category, trip_id)
+            SELECT count(DISTINCT s.stop_id)
+            FROM silver_trips t JOIN silver_stop_times s USING (source_category, trip_id)
             WHERE t.source_category = line.source_category AND t.route_id = line.route_id
         ) AS by_trips,
         (

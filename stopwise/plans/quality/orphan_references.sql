@@ -1,4 +1,5 @@
--- uses: silver_agency, silver_routes, silver_stops, silver_trips, silver_stop_times, silver_calendar, silver_frequencies, silver_shapes
+-- uses: silver_agency, silver_routes, silver_stops, silver_trips
+-- uses: silver_stop_times, silver_calendar, silver_frequencies, silver_shapes
 WITH used(source_category, table_name, column_name, missing_value, target) AS (
     SELECT source_category, 'routes', 'agency_id', agency_id, 'agency' FROM silver_routes
     UNION ALL SELECT source_category, 'stops', 'route_id', primary_route_id, 'route' FROM silver_stops

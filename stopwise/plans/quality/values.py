@@ -1,31 +1,33 @@
 """Raw values that strict typing rejects."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.functions.typed import is_well_formed
-from stopwise.plans.snapshot.batches import TABLE_BATCH, batch_sizes, newest, with_lineage_names
+from stopwise.operators.joins import balanced_join
+from stopwise.plans.snapshot.batches import TABLE_BATCH, current_batches, with_lineage_names
 from stopwise.plans.snapshot.typed_tables import is_sound_row
 from stopwise.schema import BATCH, TABLES, Tables
 from stopwise.sources.tables import read_history, stack_tables
 
 
-def _finding(column: str, kind: str) -> Column:
-    found = F.struct(F.lit(column).alias("column_name"), F.col(column).alias("raw_value"), F.lit(kind).alias("expected_type"))
-    return F.when(~is_well_formed(F.col(column), kind), found)
+def _finding(column: str, kind: str) -> str:
+    found = f"struct('{column}' AS column_name, {column} AS raw_value, '{kind}' AS expected_type)"
+    return f"if({is_well_formed(column, kind)}, NULL, {found})"
 
 
 def _findings(table: str, raw: DataFrame) -> DataFrame:
-    found = F.array(*(_finding(column, kind) for column, kind in TABLES[table].kinds.items()))
-    return with_lineage_names(raw).where(~is_sound_row(table)).select(*BATCH, F.inline(F.array_compact(found)))
+    found = ", ".join(_finding(column, kind) for column, kind in TABLES[table].kinds.items())
+    unsound = with_lineage_names(raw).where(~is_sound_row(table))
+    return unsound.selectExpr(*BATCH, f"inline(array_compact(array({found})))")
 
 
 def find_malformed(history: Tables) -> DataFrame:
     """Each malformed value of each batch, how many rows hold it, and whether that batch is the current one."""
     found = stack_tables({table: _findings(table, raw) for table, raw in history.items()})
     counted = found.groupBy(*found.columns).agg(F.count("*").alias("row_count"))
-    current = newest(batch_sizes(history)).withColumn("in_latest", F.lit(True))
-    return counted.join(current, TABLE_BATCH, "left").fillna({"in_latest": False})
+    current = current_batches(history).withColumn("in_latest", F.lit(True))
+    return balanced_join(counted, current, TABLE_BATCH, "left").fillna({"in_latest": False})
 
 
 def malformed_values(spark: SparkSession, data_dir: str) -> DataFrame:

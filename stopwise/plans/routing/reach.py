@@ -2,27 +2,54 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stopwise import defaults
 from stopwise.functions.clock import seconds_after_midnight
 from stopwise.operators.components import NODE
-from stopwise.operators.ordering import carry_along, greatest_before, least_after
+from stopwise.operators.joins import balanced_join
+from stopwise.operators.ordering import carry_along, greatest_before, least_after, sum_before
 from stopwise.operators.shortest_paths import shortest_paths
-from stopwise.operators.tiles import join_in_tiles
 from stopwise.plans.network.structure import AS_STATION, TRIP_LOCALITY, StopGraph
-from stopwise.plans.schedule.bands import run_series
-from stopwise.plans.schedule.calls import calls_with_hops, timed_calls, trip_calls
-from stopwise.plans.schedule.services import running_trips
+from stopwise.plans.schedule.bands import shift_series
+from stopwise.plans.schedule.calls import trip_calls, trip_extents
+from stopwise.plans.schedule.services import day_series
 from stopwise.plans.schedule.timetables import TIMETABLE_TABLES
 from stopwise.plans.snapshot.typed_tables import read_current, read_current_table
 from stopwise.schema import FEED, TRIP, Tables
 from stopwise.workspace import materialize
 
+# Sets the nodes that are stops apart from those that stand for being aboard.
+_STOP = "stop "
+
+
+def find_hubs(links: DataFrame) -> DataFrame:
+    """Each graph's `node` with links (graph, src, dst) to the most other nodes; of equals, the least."""
+    degrees = links.where("src != dst").groupBy("graph", "src").agg(F.count_distinct("dst").alias("degree"))
+    return materialize(degrees.groupBy("graph").agg(F.min(F.struct(-F.col("degree"), "src"))["src"].alias("node")))
+
 
 def _with_hub(rows: DataFrame, hubs: DataFrame) -> DataFrame:
-    return rows.join(hubs.withColumnRenamed("node", "hub_stop_id"), "graph")
+    return balanced_join(rows, hubs.withColumnRenamed("node", "hub_stop_id"), ["graph"])
+
+
+def _linked_calls(stop_times: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every call with the `following` one and with the last one `before` it that has an arrival; and the hubs."""
+    call = F.struct("stop_sequence", "stop_id", "arrival_seconds")
+    carries = {"following": least_after(call), "before": greatest_before(F.when(F.isnotnull("arrival_seconds"), call))}
+    linked = carry_along(trip_calls(stop_times).drop("departure_seconds"), TRIP, "stop_sequence", **carries)
+    calls = materialize(linked).selectExpr(
+        "*", f"{FEED} AS graph", f"{TRIP_LOCALITY} AS locality", f"concat('{_STOP}', stop_id) AS stop"
+    )
+    return calls, find_hubs(calls.selectExpr("graph", "stop_id AS src", "following.stop_id AS dst"))
+
+
+def _stop_costs(edges: DataFrame, hubs: DataFrame, start_cost: int) -> DataFrame:
+    """The least `cost` from the hub to each reachable stop, which is named by its plain id as `node`."""
+    sources = hubs.selectExpr("graph", f"concat('{_STOP}', node) AS node", f"{start_cost} AS cost")
+    stops = shortest_paths(edges, sources).where(F.col("node").startswith(_STOP))
+    return stops.selectExpr("graph", f"substr(node, {len(_STOP) + 1}) AS node", "cost")
 
 
 def count_rides(stop_times: DataFrame) -> DataFrame:
@@ -31,86 +58,106 @@ def count_rides(stop_times: DataFrame) -> DataFrame:
     Every call is a node beside the stops. Boarding costs 1 and riding on or getting off costs nothing,
     so the graph grows with the number of calls and not with their pairs.
     """
-    graph = StopGraph(calls_with_hops(stop_times))
-    hubs = materialize(graph.hubs)
-    calls = carry_along(trip_calls(stop_times), TRIP, "stop_sequence", onward=least_after(F.col("stop_sequence")))
-    named = calls.selectExpr(
-        f"{FEED} AS graph",
-        f"{TRIP_LOCALITY} AS locality",
-        "concat('stop ', stop_id) AS stop",
-        "concat('call ', stop_sequence, ' of ', trip_id) AS call",
-        "concat('call ', onward, ' of ', trip_id) AS next_call",
-    )
-    edges = named.selectExpr(
-        "graph", "locality", "stack(3, stop, call, 1, call, stop, 0, call, next_call, 0) AS (src, dst, cost)"
-    )
-    reached = shortest_paths(edges.dropna(), hubs.selectExpr("graph", "concat('stop ', node) AS node", "0 AS cost"))
-    stops = _with_hub(graph.nodes, hubs).withColumns({"stop_id": F.col("node"), "node": F.expr("concat('stop ', node)")})
-    return stops.join(reached, NODE, "left").selectExpr(
-        f"graph AS {FEED}", "stop_id", "hub_stop_id", "CAST(cost AS INT) AS rides"
+    calls, hubs = _linked_calls(stop_times)
+    call, onward = (f"concat({number}, ' of ', trip_id)" for number in ("stop_sequence", "following.stop_sequence"))
+    edges = calls.selectExpr(
+        "graph", "locality", f"stack(3, stop, {call}, 1, {call}, stop, 0, {call}, {onward}, 0) AS (src, dst, cost)"
     )
+    stops = _with_hub(calls.selectExpr("graph", "stop_id AS node").distinct(), hubs)
+    counted = stops.join(_stop_costs(edges.dropna(), hubs, 0), NODE, "left")
+    return counted.selectExpr(*AS_STATION, "hub_stop_id", "CAST(cost AS INT) AS rides")
 
 
 def least_running_times(stop_times: DataFrame) -> DataFrame:
     """The least sum of hop times from the hub to each reachable stop, and the fewest hops that achieve it."""
-    graph = StopGraph(calls_with_hops(stop_times))
-    hubs = materialize(graph.hubs)
-    reached = shortest_paths(graph.links.withColumnRenamed("seconds", "cost").dropna(), hubs.withColumn("cost", F.lit(0)))
-    return _with_hub(reached, hubs).selectExpr(*AS_STATION, "hub_stop_id", "cost AS ride_seconds", "CAST(steps AS INT) AS hops")
+    links = StopGraph(stop_times).links
+    hubs = find_hubs(links)
+    reached = shortest_paths(links.withColumnRenamed("seconds", "cost").dropna(), hubs.withColumn("cost", F.lit(0)))
+    return _with_hub(reached, hubs).selectExpr(
+        *AS_STATION, "hub_stop_id", "cost AS ride_seconds", "CAST(steps AS INT) AS hops"
+    )
 
 
-def _elementary_rides(stop_times: DataFrame) -> DataFrame:
-    """Rides from an `early` to a `late` call out of which every possible ride can be put together.
+def _ladders(timed: DataFrame) -> DataFrame:
+    """The calls of trips whose times step back, each on a `rung` of a few ladders.
 
-    Where a trip's times only go forward these are its consecutive calls. A trip that steps back in time
-    also needs each longer ride that cannot be completed by way of the call before its end.
+    Such a trip falls into forward stretches, and a rider may stay aboard from one into any later one
+    as long as time does not go back. The stretches are halved again and again, and each halving gets a
+    ladder with a rung for each time: calls of the first half step onto it and those of the second off.
+    That gives every such ride without pairing the calls.
     """
-    call = F.struct("stop_sequence", "stop_id", "offset_seconds")
-    calls = materialize(
-        carry_along(timed_calls(stop_times), TRIP, "stop_sequence", before=greatest_before(call)).select(
-            *TRIP, "before", call.alias("late")
+    flagged = timed.withColumn("setback", F.expr("if(before.arrival_seconds > arrival_seconds, 1, 0)"))
+    irregular = flagged.where("setback = 1").groupBy(*TRIP).agg(F.count("*").alias("setbacks"))
+    calls = balanced_join(flagged.drop("before", "following"), irregular, TRIP)
+    ladder = "concat_ws(' ', level, shiftright(earlier + setback, level + 1), trip_id)"
+    return materialize(
+        carry_along(calls, TRIP, "stop_sequence", earlier=sum_before(F.col("setback")))
+        .withColumn("level", F.explode(F.expr("sequence(0, length(bin(setbacks)) - 1)")))
+        .selectExpr(
+            *calls.columns,
+            f"{ladder} AS ladder",
+            f"concat(arrival_seconds, ' on ', {ladder}) AS rung",
+            "getbit(earlier + setback, level) = 1 AS steps_off",
         )
     )
-    steps = calls.where("before.offset_seconds <= late.offset_seconds").withColumnRenamed("before", "early")
-    irregular = calls.join(calls.where("before.offset_seconds > late.offset_seconds").select(*TRIP).distinct(), TRIP)
-    leaps = join_in_tiles(irregular.selectExpr(*TRIP, "late AS early"), irregular, TRIP).where(
-        """early.stop_sequence < late.stop_sequence AND early.offset_seconds <= late.offset_seconds
-        AND before.offset_seconds NOT BETWEEN early.offset_seconds AND late.offset_seconds"""
-    )
-    return steps.unionByName(leaps.drop("before"))
 
 
-def day_series(tables: Tables, day: date) -> DataFrame:
-    """The distinct series of run origins of the trips that run on a date."""
-    return run_series(tables["frequencies"]).distinct().join(running_trips(tables, day).select(*TRIP).distinct(), TRIP)
+def _timetable_edges(calls: DataFrame, tables: Tables, day: date) -> DataFrame:
+    """The rides of a day as edges. Those that leave a stop open whenever a run of their trip is there."""
+    timed = calls.where("arrival_seconds IS NOT NULL")
+    ladders = _ladders(timed)
+    hops = timed.where("before.arrival_seconds <= arrival_seconds").selectExpr(
+        *TRIP, "locality", f"concat('{_STOP}', before.stop_id) AS src", "stop AS dst",
+        "arrival_seconds - before.arrival_seconds AS cost", "before.arrival_seconds",
+    )
+    steps_on = ladders.where("NOT steps_off").selectExpr(*TRIP, "locality", "stop", "rung", "0", "arrival_seconds")
+    series = balanced_join(day_series(tables, day), trip_extents(tables["stop_times"]), TRIP)
+    boardings = balanced_join(hops.union(steps_on), series, TRIP)
+    scheduled = shift_series(boardings, F.expr("arrival_seconds - origin_seconds")).selectExpr(
+        f"{FEED} AS graph", "src", "dst", "cost", "xxhash64(locality, first_seconds) AS locality",
+        "first_seconds AS first_entry", "last_seconds AS last_entry", "headway_secs AS period",
+    )
+
+    above = F.lead(F.struct("rung", "arrival_seconds"))
+    climbs = (
+        ladders.select("graph", "ladder", "rung", "arrival_seconds")
+        .distinct()
+        .withColumn("above", above.over(Window.partitionBy("graph", "ladder").orderBy("arrival_seconds")))
+        .where("above IS NOT NULL")
+        .selectExpr("graph", "rung", "above.rung", "above.arrival_seconds - arrival_seconds", "xxhash64(ladder)")
+    )
+    steps_off = ladders.where("steps_off").selectExpr("graph", "rung AS src", "stop AS dst", "0 AS cost", "locality")
+    return scheduled.unionByName(steps_off.union(climbs), allowMissingColumns=True)
 
 
 def arrive_earliest(tables: Tables, moment: datetime) -> DataFrame:
     """The earliest time at which a rider who is at the hub at a local moment can be at each stop."""
     start = seconds_after_midnight(moment)
-    hubs = materialize(StopGraph(calls_with_hops(tables["stop_times"])).hubs)
-    edges = (
-        _elementary_rides(tables["stop_times"])
-        .join(day_series(tables, moment.date()), TRIP)
-        .withColumn("stop_sequence", F.col("late.stop_sequence"))
-        .selectExpr(
-            f"{FEED} AS graph",
-            "early.stop_id AS src",
-            "late.stop_id AS dst",
-            "late.offset_seconds - early.offset_seconds AS cost",
-            "first_seconds + early.offset_seconds AS first_entry",
-            "last_seconds + early.offset_seconds AS last_entry",
-            "headway_secs AS period",
-            f"xxhash64({TRIP_LOCALITY}, first_seconds) AS locality",
-        )
-        .where(F.col("last_entry") >= start)
-    )
-    reached = shortest_paths(edges, hubs.withColumn("cost", F.lit(start)))
-    return _with_hub(reached, hubs).selectExpr(
+    calls, hubs = _linked_calls(tables["stop_times"])
+    edges = _timetable_edges(calls, tables, moment.date()).where(f"last_entry IS NULL OR last_entry >= {start}")
+    return _with_hub(_stop_costs(materialize(edges), hubs, start), hubs).selectExpr(
         *AS_STATION, "hub_stop_id", "cost AS arrival_seconds", f"cost - {start} AS travel_seconds"
     )
 
 
+def leave_latest(tables: Tables, deadline: datetime) -> DataFrame:
+    """The latest time at which a rider can leave each stop and still be at the hub by a local moment.
+
+    This is the search for earliest arrivals with every ride turned round and time running backwards.
+    """
+    end = seconds_after_midnight(deadline)
+    calls, hubs = _linked_calls(tables["stop_times"])
+    edges = _timetable_edges(calls, tables, deadline.date()).where(f"first_entry IS NULL OR first_entry <= {end}")
+    # An edge onto a ladder takes no time, so turned round it still opens just when a run is at its stop.
+    turned = edges.selectExpr(
+        "graph", "dst AS src", "src AS dst", "cost", "locality", "period",
+        "-last_entry - cost AS first_entry", "-first_entry - cost AS last_entry",
+    )
+    return _with_hub(_stop_costs(materialize(turned), hubs, -end), hubs).selectExpr(
+        *AS_STATION, "hub_stop_id", "-cost AS departure_seconds", f"cost + {end} AS lead_seconds"
+    )
+
+
 def fewest_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how many vehicles a rider must board to reach each station from the feed's hub."""
     return count_rides(read_current_table(spark, data_dir, "stop_times"))
@@ -124,3 +171,8 @@ def shortest_ride_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def earliest_arrivals(spark: SparkSession, data_dir: str, moment: datetime = defaults.LOCAL_MOMENT) -> DataFrame:
     """Find when a rider leaving each feed's hub at one moment reaches every station, waits included."""
     return arrive_earliest(read_current(spark, data_dir, *TIMETABLE_TABLES), moment)
+
+
+def last_connections(spark: SparkSession, data_dir: str, deadline: datetime = defaults.LOCAL_DEADLINE) -> DataFrame:
+    """Find the last departure from every station that still reaches the feed's hub by a deadline, changes included."""
+    return leave_latest(read_current(spark, data_dir, *TIMETABLE_TABLES), deadline)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopwise.operators.joins import balanced_join
 from stopwise.operators.ordering import carry_along, count_before, greatest_before, least_after
 from stopwise.plans.snapshot.typed_tables import read_current_table
 from stopwise.schema import TRIP
@@ -24,7 +25,8 @@ def trip_extents(stop_times: DataFrame) -> DataFrame:
 def with_offsets(rows: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Add `offset_seconds`, how long after its trip's origin each row's arrival lies."""
     origins = trip_extents(stop_times).drop("duration")
-    return rows.join(origins, TRIP).selectExpr(*rows.columns, "arrival_seconds - origin_seconds AS offset_seconds")
+    offset = "arrival_seconds - origin_seconds AS offset_seconds"
+    return balanced_join(rows, origins, TRIP).selectExpr(*rows.columns, offset)
 
 
 def trip_calls(stop_times: DataFrame, trip: Sequence[str] = tuple(TRIP)) -> DataFrame:

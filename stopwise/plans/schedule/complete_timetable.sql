@@ -6,7 +6,8 @@ WITH bases AS (
     SELECT source_category, trip_id, unnest(range(start_seconds, end_seconds, headway_secs)), 'headway'
     FROM silver_frequencies WHERE headway_secs > 0
     UNION
-    SELECT source_category, trip_id, base, 'fixed' FROM bases ANTI JOIN silver_frequencies USING (source_category, trip_id)
+    SELECT source_category, trip_id, base, 'fixed'
+    FROM bases ANTI JOIN silver_frequencies USING (source_category, trip_id)
 )
 SELECT
     source_category, trip_id, run_start_seconds, stop_sequence, stop_id, kind,

@@ -9,14 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise import defaults
+from stopwise.operators.joins import balanced_join
+from stopwise.plans.schedule.bands import run_series
 from stopwise.plans.snapshot.typed_tables import read_current_table
-from stopwise.schema import SERVICE, WEEKDAYS, Tables
+from stopwise.schema import SERVICE, TRIP, WEEKDAYS, Tables
 
 
 def service_periods(calendar: DataFrame) -> DataFrame:
     """Calendar rows with their seven flags packed into `weekdays`, Monday as bit 0."""
     bits = " + ".join(f"if({weekday}, {1 << number}, 0)" for number, weekday in enumerate(WEEKDAYS))
-    return calendar.where("start_date <= end_date").selectExpr(*SERVICE, "start_date", "end_date", f"{bits} AS weekdays")
+    periods = calendar.where("start_date <= end_date")
+    return periods.selectExpr(*SERVICE, "start_date", "end_date", f"{bits} AS weekdays")
 
 
 def covers(day: Column) -> Column:
@@ -38,12 +41,28 @@ def service_dates(calendar: DataFrame, first_day: date, last_day: date) -> DataF
     )
 
 
+def with_service_dates(tables: Tables, first_day: date, last_day: date) -> DataFrame:
+    """The trip rows that run in a period, each with the list of its `service_dates` there."""
+    dates = service_dates(tables["calendar"], first_day, last_day)
+    date_lists = dates.groupBy(*SERVICE).agg(F.collect_list("service_date").alias("service_dates"))
+    return balanced_join(tables["trips"], date_lists, SERVICE)
+
+
 def running_trips(tables: Tables, day: date) -> DataFrame:
     """The trip rows whose service runs on a date."""
-    return tables["trips"].join(service_periods(tables["calendar"]).where(covers(F.lit(day))), SERVICE, "left_semi")
+    services = service_periods(tables["calendar"]).where(covers(F.lit(day))).select(*SERVICE).distinct()
+    return balanced_join(tables["trips"], services, SERVICE)
+
+
+def day_series(tables: Tables, day: date) -> DataFrame:
+    """The distinct series of run origins of the trips that run on a date."""
+    trips = running_trips(tables, day).select(*TRIP).distinct()
+    return balanced_join(run_series(tables["frequencies"]).distinct(), trips, TRIP)
 
 
-def active_services(spark: SparkSession, data_dir: str, period: tuple[date, date] = defaults.CALENDAR_YEAR) -> DataFrame:
+def active_services(
+    spark: SparkSession, data_dir: str, period: tuple[date, date] = defaults.CALENDAR_YEAR
+) -> DataFrame:
     """Spell out the dates of a period on which each service runs; `weekday` is 0 for Monday."""
     dates = service_dates(read_current_table(spark, data_dir, "calendar"), *period)
     return dates.select(*SERVICE, "service_date", F.weekday("service_date").alias("weekday"), "calendar_rows")

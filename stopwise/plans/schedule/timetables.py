@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from stopwise import defaults
 from stopwise.functions.clock import service_instant
+from stopwise.operators.joins import balanced_join
 from stopwise.plans.schedule.bands import distinct_runs, each_run, report_bad_headways, run_series, shift_series
 from stopwise.plans.schedule.calls import trip_calls, trip_extents
-from stopwise.plans.schedule.services import service_dates
+from stopwise.plans.schedule.services import with_service_dates
 from stopwise.plans.snapshot.typed_tables import read_current
-from stopwise.schema import FEED, SERVICE, TRIP, Tables
+from stopwise.schema import FEED, TRIP, Tables
 from stopwise.sources.sinks import replace_partitions
-from stopwise.workspace import output_folder
+from stopwise.workspace import output_folder, spread_by
 
 TIMETABLE_TABLES = ("trips", "stop_times", "frequencies", "calendar")
 
@@ -21,10 +22,9 @@ TIMETABLE_TABLES = ("trips", "stop_times", "frequencies", "calendar")
 def series_at_stops(trip_series: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Repeat each series of run origins for every stop time of its trip, with that stop's `offset_seconds`."""
     visits = stop_times.select(*TRIP, "stop_id", "stop_sequence", "arrival_seconds")
-    return (
-        trip_series.join(trip_extents(stop_times), TRIP)
-        .join(visits, TRIP)
-        .selectExpr(*trip_series.columns, "stop_id", "stop_sequence", "arrival_seconds - origin_seconds AS offset_seconds")
+    timed = balanced_join(trip_series, trip_extents(stop_times), TRIP)
+    return balanced_join(timed, visits, TRIP).selectExpr(
+        *trip_series.columns, "stop_id", "stop_sequence", "arrival_seconds - origin_seconds AS offset_seconds"
     )
 
 
@@ -40,7 +40,7 @@ def expand_departures(tables: Tables, end_inclusive: bool = True) -> DataFrame:
     Times are arrivals, last stops are included, and nothing is deduplicated. `predicted_seconds`
     is null where the stop has no arrival.
     """
-    trip_series = tables["trips"].join(run_series(tables["frequencies"], end_inclusive), TRIP)
+    trip_series = balanced_join(tables["trips"], run_series(tables["frequencies"], end_inclusive), TRIP)
     runs = series_at_stops(trip_series, tables["stop_times"]).withColumn("run_origin", each_run())
     return runs.selectExpr(
         *TRIP, "route_id", "service_id", "direction_id", "headsign", "stop_id", "stop_sequence",
@@ -50,11 +50,10 @@ def expand_departures(tables: Tables, end_inclusive: bool = True) -> DataFrame:
 
 def date_departures(tables: Tables, first_day: date, last_day: date, zone: str = defaults.LOCAL_ZONE) -> DataFrame:
     """The departures of each service date as instants. One past midnight keeps the date that its service began."""
-    dates = service_dates(tables["calendar"], first_day, last_day)
-    date_lists = dates.groupBy(*SERVICE).agg(F.collect_list("service_date").alias("service_dates"))
-    trip_series = tables["trips"].join(date_lists, SERVICE).join(run_series(tables["frequencies"]), TRIP)
+    trips = with_service_dates(tables, first_day, last_day)
     departures = (
-        departure_series(trip_series, tables["stop_times"])
+        departure_series(balanced_join(trips, run_series(tables["frequencies"]), TRIP), tables["stop_times"])
+        .transform(spread_by, *TRIP, "stop_sequence", "first_seconds")
         .withColumn("service_date", F.explode("service_dates"))
         .withColumn("seconds", each_run())
     )
@@ -94,7 +93,7 @@ def expand_all_trips(stop_times: DataFrame, frequencies: DataFrame) -> DataFrame
         .join(distinct_runs(frequencies, end_inclusive=False), TRIP, "left")
         .selectExpr(*TRIP, "base", "coalesce(kind, 'fixed') AS kind", "nvl2(kind, run_origins, array(base)) AS starts")
     )
-    runs = calls.join(trips, TRIP).withColumn("run_start_seconds", F.explode("starts"))
+    runs = balanced_join(calls, trips, TRIP).withColumn("run_start_seconds", F.explode("starts"))
     return runs.selectExpr(
         *TRIP, "run_start_seconds", "stop_sequence", "stop_id", "kind",
         "run_start_seconds + departure_seconds - base AS departure_seconds",

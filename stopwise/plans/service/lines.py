@@ -9,34 +9,31 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stopwise import defaults
+from stopwise.operators.joins import balanced_join
 from stopwise.plans.geography.shapes import shape_lengths
 from stopwise.plans.schedule.bands import distinct_runs
 from stopwise.plans.schedule.calls import trip_extents
-from stopwise.plans.schedule.services import running_trips, service_dates
+from stopwise.plans.schedule.services import running_trips, with_service_dates
 from stopwise.plans.schedule.timetables import TIMETABLE_TABLES
 from stopwise.plans.snapshot.typed_tables import read_current
-from stopwise.schema import FEED, LINE, SERVICE, SHAPE, TRIP, Tables
+from stopwise.schema import FEED, LINE, SHAPE, TRIP, Tables
 
 
 def daily_service(tables: Tables, first_day: date, last_day: date) -> DataFrame:
     """Each line's runs and vehicle time on every date of a period. Runs are summed per trip before dates come in."""
-    dates = service_dates(tables["calendar"], first_day, last_day)
-    date_lists = dates.groupBy(*SERVICE).agg(F.collect_list("service_date").alias("dates"))
     trip_dates = (
-        tables["trips"]
+        with_service_dates(tables, first_day, last_day)
         .where("route_id IS NOT NULL")
-        .join(date_lists, SERVICE)
-        .withColumn("service_date", F.explode("dates"))
+        .withColumn("service_date", F.explode("service_dates"))
         .groupBy(*TRIP, "route_id")
         .agg(F.collect_set("service_date").alias("dates"))
     )
-    trip_totals = (
-        distinct_runs(tables["frequencies"])
-        .selectExpr(*TRIP, "size(run_origins) AS runs", "array_min(run_origins) AS first", "array_max(run_origins) AS last")
-        .join(trip_extents(tables["stop_times"]).where("duration IS NOT NULL"), TRIP)
+    trip_runs = distinct_runs(tables["frequencies"]).selectExpr(
+        *TRIP, "size(run_origins) AS runs", "array_min(run_origins) AS first", "array_max(run_origins) AS last"
     )
+    trip_totals = trip_runs.join(trip_extents(tables["stop_times"]).where("duration IS NOT NULL"), TRIP)
     return (
-        trip_dates.join(trip_totals, TRIP)
+        balanced_join(trip_dates, trip_totals, TRIP)
         .withColumn("service_date", F.explode("dates"))
         .groupBy(*LINE, "service_date")
         .agg(
@@ -54,9 +51,9 @@ def fleet_peaks(tables: Tables, day: date) -> DataFrame:
     Starts and ends are netted per second first, so a line's sweep has at most one row for each second.
     """
     trips = running_trips(tables, day).select(*TRIP, "route_id").dropna().distinct()
+    runs = distinct_runs(tables["frequencies"]).join(trip_extents(tables["stop_times"]).where("duration > 0"), TRIP)
     changes = (
-        trips.join(trip_extents(tables["stop_times"]).where("duration > 0"), TRIP)
-        .join(distinct_runs(tables["frequencies"]), TRIP)
+        balanced_join(trips, runs, TRIP)
         .withColumn("origin", F.explode("run_origins"))
         .selectExpr(*LINE, "stack(2, origin, 1, origin + duration, -1) AS (second, change)")
         .groupBy(*LINE, "second")
@@ -76,11 +73,11 @@ def distance_rollup(tables: Tables, day: date) -> DataFrame:
     modes = tables["routes"].groupBy(*LINE).agg(F.min("mode").alias("mode"))
     shape_runs = (
         trips.agg(F.min("shape_id").alias("shape_id"))
-        .join(trip_runs, TRIP)
+        .transform(balanced_join, trip_runs, TRIP)
         .groupBy(*LINE, "shape_id")
         .agg(F.sum("runs").alias("runs"))
-        .join(shape_lengths(tables["shapes"]), SHAPE, "left")
-        .join(modes, LINE, "left")
+        .transform(balanced_join, shape_lengths(tables["shapes"]), SHAPE, "left")
+        .transform(balanced_join, modes, LINE, "left")
         .fillna({"mode": "unknown"})
     )
     level = F.element_at(F.lit(["line", "mode", "feed", "all"]), F.bit_count(F.grouping_id()) + 1)
@@ -93,7 +90,9 @@ def distance_rollup(tables: Tables, day: date) -> DataFrame:
     return totals.select("level", FEED, "mode", "route_id", "runs", "unmeasured_runs", "vehicle_km")
 
 
-def line_daily_service(spark: SparkSession, data_dir: str, period: tuple[date, date] = defaults.REPORT_MONTH) -> DataFrame:
+def line_daily_service(
+    spark: SparkSession, data_dir: str, period: tuple[date, date] = defaults.REPORT_MONTH
+) -> DataFrame:
     """Report each line's scheduled runs, vehicle time and operating hours for every date of a period."""
     return daily_service(read_current(spark, data_dir, *TIMETABLE_TABLES), *period)
 

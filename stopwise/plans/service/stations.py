@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stopwise import defaults
 from stopwise.functions.clock import hour_of, minute_label
-from stopwise.operators.tiles import join_in_tiles
+from stopwise.operators.joins import balanced_join, join_in_tiles
 from stopwise.plans.schedule.bands import distinct_runs
 from stopwise.plans.schedule.services import running_trips
 from stopwise.plans.schedule.timetables import TIMETABLE_TABLES, series_at_stops
@@ -32,7 +32,7 @@ _PLATFORM = [*STATION, "route_id", "direction_id"]
 def day_departures(tables: Tables, day: date) -> DataFrame:
     """The departures of the trips that run on a date, as `seconds`. Some may repeat."""
     trips = running_trips(tables, day).select(*TRIP, "route_id", "direction_id").distinct()
-    at_stops = series_at_stops(trips.join(distinct_runs(tables["frequencies"]), TRIP), tables["stop_times"])
+    at_stops = series_at_stops(balanced_join(trips, distinct_runs(tables["frequencies"]), TRIP), tables["stop_times"])
     return (
         at_stops.where("stop_id IS NOT NULL AND offset_seconds IS NOT NULL")
         .withColumn("origin", F.explode("run_origins"))
@@ -99,7 +99,7 @@ def headway_quantiles(tables: Tables, day: date) -> DataFrame:
         gaps.where("gap IS NOT NULL")
         .groupBy(FEED, hour_of(F.col("times")).alias("service_hour"))
         .agg(F.count("*").alias("gaps"), quantiles.alias("at"))
-        .selectExpr(FEED, "service_hour", "gaps", "at[0] AS p50_seconds", "at[1] AS p90_seconds", "at[2] AS p99_seconds")
+        .selectExpr("* EXCEPT (at)", "at[0] AS p50_seconds", "at[1] AS p90_seconds", "at[2] AS p99_seconds")
     )
 
 
@@ -112,10 +112,9 @@ def change_waits(tables: Tables, day: date) -> DataFrame:
     arriving = lines.selectExpr(*STATION, "route_id AS from_route_id", "times AS arriving")
     leaving = lines.selectExpr(*STATION, "route_id AS to_route_id", "times AS leaving")
     # An event is twice its second, plus 1 for a departure: latest first, a departure precedes a rider ready then.
-    events = f"""sort_array(
-        concat(transform(arriving, time -> 2 * (time + {SHORTEST_CHANGE_SECONDS})), transform(leaving, time -> 2 * time + 1)),
-        false
-    )"""
+    ready = f"transform(arriving, time -> 2 * (time + {SHORTEST_CHANGE_SECONDS}))"
+    events = f"sort_array(concat({ready}, transform(leaving, time -> 2 * time + 1)), false)"
+    layout = "struct<next: bigint, count: bigint, total: bigint, longest: bigint>"
 
     def tally(seen: Column, event: Column) -> Column:
         second = F.shiftright(event, 1)
@@ -127,7 +126,6 @@ def change_waits(tables: Tables, day: date) -> DataFrame:
             .otherwise(seen)
         )
 
-    layout = "struct<next: bigint, count: bigint, total: bigint, longest: bigint>"
     nothing_yet = F.expr("struct(NULL, 0, 0, NULL)").cast(layout)
     return (
         join_in_tiles(arriving, leaving, STATION, row_weight=8)

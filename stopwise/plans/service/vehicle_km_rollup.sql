@@ -8,7 +8,9 @@ WITH runs AS (
     WHERE route_id IS NOT NULL
 )
 SELECT
-    CASE grouping(source_category, mode, route_id) WHEN 0 THEN 'line' WHEN 1 THEN 'mode' WHEN 3 THEN 'feed' ELSE 'all' END
+    CASE grouping(source_category, mode, route_id)
+        WHEN 0 THEN 'line' WHEN 1 THEN 'mode' WHEN 3 THEN 'feed' ELSE 'all'
+    END
         AS level,
     source_category, mode, route_id, count(*) AS runs, count(*) - count(length_m) AS unmeasured_runs,
     coalesce(sum(length_m), 0) / 1000 AS vehicle_km

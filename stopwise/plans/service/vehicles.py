@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from stopwise import defaults
 from stopwise.functions.clock import seconds_after_midnight
+from stopwise.operators.joins import balanced_join
 from stopwise.plans.geography.stations import with_positions
-from stopwise.plans.schedule.bands import run_series, runs_between
+from stopwise.plans.schedule.bands import runs_between
 from stopwise.plans.schedule.calls import timed_calls
-from stopwise.plans.schedule.services import running_trips
+from stopwise.plans.schedule.services import day_series
 from stopwise.plans.schedule.timetables import TIMETABLE_TABLES
 from stopwise.plans.snapshot.typed_tables import read_current
 from stopwise.schema import TRIP, Tables
@@ -31,12 +32,11 @@ def _stretches(stop_times: DataFrame) -> DataFrame:
 def vehicles_at(tables: Tables, moment: datetime) -> DataFrame:
     """Every run under way at a local moment, placed on the straight line between its last and its next stop."""
     now = F.lit(seconds_after_midnight(moment))
-    started = run_series(tables["frequencies"]).where(F.col("first_seconds") <= now).distinct()
-    series = started.join(running_trips(tables, moment.date()).select(*TRIP).distinct(), TRIP)
+    series = day_series(tables, moment.date()).where(F.col("first_seconds") <= now)
     origins = runs_between(now - F.col("next_offset") + 1, now - F.col("offset_seconds"))
     progress = (now - F.expr("run_origin_seconds + offset_seconds")) / F.expr("next_offset - offset_seconds")
     runs = (
-        series.join(_stretches(tables["stop_times"]), TRIP)
+        balanced_join(series, _stretches(tables["stop_times"]), TRIP)
         .withColumn("run_origin_seconds", origins)
         .select(*TRIP, "run_origin_seconds", "last_stop_id", "next_stop_id", progress.alias("progress"))
         .distinct()

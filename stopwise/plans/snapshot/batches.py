@@ -7,9 +7,10 @@ and a table missing from the newest delivery falls back to an older one.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stopwise.functions.keys import is_listed, scoped_key, scoped_key_sql
+from stopwise.functions.keys import is_listed, scoped_key
+from stopwise.operators.joins import balanced_join
 from stopwise.schema import BATCH, FEED, Tables
-from stopwise.sources.tables import read_history, stack_tables
+from stopwise.sources.tables import read_history, union_all
 from stopwise.workspace import materialize
 
 TABLE_BATCH = ["table_name", *BATCH]
@@ -17,16 +18,25 @@ TABLE_BATCH = ["table_name", *BATCH]
 # Up to this many chosen batches are written into the scans as filters; more are joined.
 MAX_LISTED_BATCHES = 10_000
 
+_LINEAGE = ["_category", "_batch_id"]
+
 
 def with_lineage_names(raw: DataFrame) -> DataFrame:
     """Raw rows with their feed and batch under the names that results use."""
     return raw.withColumnsRenamed({"_category": FEED, "_batch_id": "batch_id"})
 
 
+def lineage(history: Tables) -> DataFrame:
+    """The table, feed, batch and `_loaded_at` of every raw row. No other column is read."""
+    return union_all(
+        raw.selectExpr(f"'{table}' AS table_name", f"_category AS {FEED}", "_batch_id AS batch_id", "_loaded_at")
+        for table, raw in history.items()
+    )
+
+
 def batch_sizes(history: Tables) -> DataFrame:
-    """The `row_count` of every batch of every table. Only the lineage columns are read."""
-    lineage = stack_tables({table: with_lineage_names(raw).select(*BATCH) for table, raw in history.items()})
-    return lineage.groupBy(*TABLE_BATCH).agg(F.count("*").alias("row_count"))
+    """The `row_count` of every batch of every table."""
+    return lineage(history).groupBy(*TABLE_BATCH).agg(F.count("*").alias("row_count"))
 
 
 def newest(batches: DataFrame) -> DataFrame:
@@ -34,6 +44,12 @@ def newest(batches: DataFrame) -> DataFrame:
     return batches.groupBy("table_name", FEED).agg(F.max("batch_id").alias("batch_id"))
 
 
+def current_batches(history: Tables) -> DataFrame:
+    """The current batch id of each table and feed."""
+    # Were the counts unused, Spark would take the maximum straight from the rows, and for text that sorts them all.
+    return newest(batch_sizes(history).where("row_count > 0"))
+
+
 def batch_order(raw: DataFrame) -> DataFrame:
     """A table's batches, each with its `batch_number` from 1 within the feed and the `next_batch_id`."""
     in_order = Window.partitionBy(FEED).orderBy("batch_id")
@@ -49,27 +65,27 @@ def keep_batches(history: Tables, chosen: DataFrame) -> Tables:
     A short list becomes a filter. It reaches the Parquet reader, which then skips superseded
     batches unread, and it costs no shuffle however large a feed is.
     """
-    wanted = chosen.select("table_name", "batch_id", scoped_key(FEED, "batch_id").alias("key"))
+    wanted = chosen.selectExpr("table_name", "batch_id", f"{scoped_key(FEED, 'batch_id')} AS key")
     listed = wanted.limit(MAX_LISTED_BATCHES + 1).collect()
     if len(listed) > MAX_LISTED_BATCHES:
         stored = materialize(chosen.selectExpr("table_name", f"{FEED} AS _category", "batch_id AS _batch_id"))
         return {
-            table: raw.join(stored.where(F.col("table_name") == table), ["_category", "_batch_id"], "left_semi")
+            table: balanced_join(raw, stored.where(F.col("table_name") == table), _LINEAGE, "left_semi")
             for table, raw in history.items()
         }
 
     def filtered(table: str) -> DataFrame:
         rows = [row for row in listed if row.table_name == table]
         in_batch = is_listed("_batch_id", (row.batch_id for row in rows))
-        in_feed_batch = is_listed(scoped_key_sql("_category", "_batch_id"), (row.key for row in rows))
-        return history[table].where("_category IS NOT NULL").where(in_batch).where(in_feed_batch)
+        in_feed_batch = is_listed(scoped_key(*_LINEAGE), (row.key for row in rows))
+        return history[table].where(f"_category IS NOT NULL AND {in_batch} AND {in_feed_batch}")
 
     return {table: filtered(table) for table in history}
 
 
 def current_rows(history: Tables) -> Tables:
     """The raw rows of each table's current batches."""
-    return keep_batches(history, newest(batch_sizes(history)))
+    return keep_batches(history, current_batches(history))
 
 
 def describe_snapshot(history: Tables) -> DataFrame:

@@ -11,5 +11,6 @@ SELECT
     _batch_id = max(_batch_id) OVER (PARTITION BY _category) AS in_latest,
     (headway_secs IS NULL OR regexp_full_match(headway_secs, ' *[+-]?[0-9]{1,9} *'))
         AND (start_time IS NULL OR regexp_full_match(start_time, ' *[0-9]{1,3}:[0-9]{1,2}:[0-9]{1,2} *'))
-        AND (end_time IS NULL OR regexp_full_match(end_time, ' *[0-9]{1,3}:[0-9]{1,2}:[0-9]{1,2} *')) AS is_sound
+        AND (end_time IS NULL OR regexp_full_match(end_time, ' *[0-9]{1,3}:[0-9]{1,2}:[0-9]{1,2} *'))
+        AS is_sound
 FROM gtfs_frequencies

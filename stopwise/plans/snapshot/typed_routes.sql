@@ -13,5 +13,6 @@ SELECT
     status,
     _batch_id AS batch_id,
     _batch_id = max(_batch_id) OVER (PARTITION BY _category) AS in_latest,
-    (route_type IS NULL OR regexp_full_match(route_type, ' *[+-]?[0-9]{1,9} *')) AS is_sound
+    (route_type IS NULL OR regexp_full_match(route_type, ' *[+-]?[0-9]{1,9} *'))
+        AS is_sound
 FROM gtfs_routes

@@ -8,6 +8,9 @@ SELECT
     _batch_id AS batch_id,
     _batch_id = max(_batch_id) OVER (PARTITION BY _category) AS in_latest,
     (shape_pt_sequence IS NULL OR regexp_full_match(shape_pt_sequence, ' *[+-]?[0-9]{1,9} *'))
-        AND (shape_pt_lat IS NULL OR regexp_full_match(shape_pt_lat, ' *[0-9.eE+-]+ *') AND coalesce(isfinite(try_cast(shape_pt_lat AS DOUBLE)), false))
-        AND (shape_pt_lon IS NULL OR regexp_full_match(shape_pt_lon, ' *[0-9.eE+-]+ *') AND coalesce(isfinite(try_cast(shape_pt_lon AS DOUBLE)), false)) AS is_sound
+        AND (shape_pt_lat IS NULL OR regexp_full_match(shape_pt_lat, ' *[0-9.eE+-]+ *')
+            AND coalesce(isfinite(try_cast(shape_pt_lat AS DOUBLE)), false))
+        AND (shape_pt_lon IS NULL OR regexp_full_match(shape_pt_lon, ' *[0-9.eE+-]+ *')
+            AND coalesce(isfinite(try_cast(shape_pt_lon AS DOUBLE)), false))
+        AS is_sound
 FROM gtfs_shapes

@@ -15,5 +15,6 @@ SELECT
     (direction_id IS NULL OR regexp_full_match(direction_id, ' *[+-]?[0-9]{1,9} *'))
         AND (stop_sequence IS NULL OR regexp_full_match(stop_sequence, ' *[+-]?[0-9]{1,9} *'))
         AND (arrival_time IS NULL OR regexp_full_match(arrival_time, ' *[0-9]{1,3}:[0-9]{1,2}:[0-9]{1,2} *'))
-        AND (departure_time IS NULL OR regexp_full_match(departure_time, ' *[0-9]{1,3}:[0-9]{1,2}:[0-9]{1,2} *')) AS is_sound
+        AND (departure_time IS NULL OR regexp_full_match(departure_time, ' *[0-9]{1,3}:[0-9]{1,2}:[0-9]{1,2} *'))
+        AS is_sound
 FROM gtfs_stop_times

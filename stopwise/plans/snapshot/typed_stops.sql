@@ -11,7 +11,10 @@ SELECT
     status,
     _batch_id AS batch_id,
     _batch_id = max(_batch_id) OVER (PARTITION BY _category) AS in_latest,
-    (stop_lat IS NULL OR regexp_full_match(stop_lat, ' *[0-9.eE+-]+ *') AND coalesce(isfinite(try_cast(stop_lat AS DOUBLE)), false))
-        AND (stop_lon IS NULL OR regexp_full_match(stop_lon, ' *[0-9.eE+-]+ *') AND coalesce(isfinite(try_cast(stop_lon AS DOUBLE)), false))
-        AND (isoku IS NULL OR lower(trim(isoku, ' ')) IN ('1', 'true', 't', 'yes', 'y', '0', 'false', 'f', 'no', 'n')) AS is_sound
+    (stop_lat IS NULL OR regexp_full_match(stop_lat, ' *[0-9.eE+-]+ *')
+            AND coalesce(isfinite(try_cast(stop_lat AS DOUBLE)), false))
+        AND (stop_lon IS NULL OR regexp_full_match(stop_lon, ' *[0-9.eE+-]+ *')
+            AND coalesce(isfinite(try_cast(stop_lon AS DOUBLE)), false))
+        AND (isoku IS NULL OR regexp_full_match(lower(isoku), ' *(1|true|t|yes|y|0|false|f|no|n) *'))
+        AS is_sound
 FROM gtfs_stops

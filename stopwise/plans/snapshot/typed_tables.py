@@ -5,8 +5,6 @@ text is never changed.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +19,14 @@ from stopwise.workspace import output_folder
 
 def is_sound_row(table: str) -> Column:
     """Whether every typed value of a raw row is well formed."""
-    checks = (is_well_formed(F.col(column), kind) for column, kind in TABLES[table].kinds.items())
-    return reduce(and_, checks, F.lit(True))
+    checks = (is_well_formed(column, kind) for column, kind in TABLES[table].kinds.items())
+    return F.expr(" AND ".join(checks) or "true")
 
 
 def conform(table: str, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type and rename the sound rows of a raw table. `keep` names more columns to carry, such as batch_id."""
-    fields = [typed_value(F.col(field.source), field.kind).alias(field.name) for field in TABLES[table].fields]
-    return with_lineage_names(raw).where(is_sound_row(table)).select(FEED, *keep, *fields)
+    fields = [f"{typed_value(field.source, field.kind)} AS {field.name}" for field in TABLES[table].fields]
+    return with_lineage_names(raw).where(is_sound_row(table)).selectExpr(FEED, *keep, *fields)
 
 
 def read_current(spark: SparkSession, data_dir: str, *tables: str) -> Tables:

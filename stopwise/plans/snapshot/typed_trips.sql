@@ -9,5 +9,6 @@ SELECT
     shape_id,
     _batch_id AS batch_id,
     _batch_id = max(_batch_id) OVER (PARTITION BY _category) AS in_latest,
-    (direction_id IS NULL OR regexp_full_match(direction_id, ' *[+-]?[0-9]{1,9} *')) AS is_sound
+    (direction_id IS NULL OR regexp_full_match(direction_id, ' *[+-]?[0-9]{1,9} *'))
+        AS is_sound
 FROM gtfs_trips

@@ -1,6 +1,6 @@
 """The append-only raw layer.
 
-Each load writes a new folder of its own under every table and then a marker under `commits`. Readers
+Each load writes a new partition of its own in every table and then a marker under `commits`. Readers
 see marked loads only, so a load that stops midway leaves no trace, and nothing stored is ever rewritten.
 Beside the eight tables lie two ledgers: `inventory`, the batches stored, and `verdicts`, the deliveries seen.
 """
@@ -9,6 +9,8 @@ import io
 import uuid
 from datetime import UTC, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,14 @@ _BYTES_PER_TASK = 32 << 20
 _ROWS_PER_TASK = 5_000_000
 
 
+def _file_without_rows(table: str) -> io.BytesIO:
+    """A Parquet file that declares a raw table's columns."""
+    text = dict.fromkeys([*TABLES[table].columns, "_category", "_batch_id"], pa.string())
+    content = io.BytesIO()
+    pq.write_table(pa.schema({**text, "_loaded_at": pa.timestamp("us", "UTC")}).empty_table(), content)
+    return io.BytesIO(content.getvalue())
+
+
 class Bronze:
     """The raw tables under one folder. One writer at a time may load into it."""
 
@@ -40,15 +50,18 @@ class Bronze:
         """Create the tables if they are absent. A data folder's history is adopted where it lies, not copied."""
         if self._committed():
             return
-        parts = {name: empty_table(self.spark, schema) for name, schema in _SCHEMAS.items()}
-        if history_dir:
-            parts["inventory"] = batch_sizes(read_history(self.spark, history_dir)).withColumn("is_adopted", F.lit(True))
+        for table in TABLES:
+            files.publish_file(f"{self.root}/{table}/load=none/columns.parquet", _file_without_rows(table))
         files.publish_file(f"{self.root}/adopted_history", io.BytesIO((history_dir or "").encode()))
-        self._commit(parts)
+        if history_dir:
+            sizes = batch_sizes(read_history(self.spark, history_dir))
+            self._commit({"inventory": sizes.withColumn("is_adopted", F.lit(True))})
 
     def appended(self, table: str) -> DataFrame:
         """The rows that loads have added to a table or a ledger."""
         folders = {entry.base_name for entry in files.list_folder(f"{self.root}/{table}")} & self._committed()
+        if not folders:
+            return empty_table(self.spark, _SCHEMAS[table])
         return self.spark.read.schema(_SCHEMAS[table]).parquet(*(f"{self.root}/{table}/{load}" for load in folders))
 
     def adopted(self, table: str) -> DataFrame:
@@ -85,14 +98,15 @@ class Bronze:
             "verdicts": judged.select(*BATCH, "size_bytes", "status", now.alias("judged_at")),
         }
         for table, rows in wanted.groupBy("table_name").sum("row_count").collect():
-            holders = wanted.where(F.col("table_name") == table).repartition(task_count(self.spark, rows, _ROWS_PER_TASK))
-            parts[table] = read_table(holders, table).withColumn("_loaded_at", now)
+            holders = wanted.where(F.col("table_name") == table)
+            tasks = task_count(self.spark, rows, _ROWS_PER_TASK)
+            parts[table] = read_table(holders.repartition(tasks), table).withColumn("_loaded_at", now)
         self._commit(parts)
 
     def _committed(self) -> set[str]:
         return {entry.base_name for entry in files.list_folder(f"{self.root}/commits") if entry.extension != "tmp"}
 
     def _commit(self, parts: Tables) -> None:
-        load = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex}"
+        load = f"load={datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex}"
         side_by_side(self.spark, lambda name: parts[name].write.parquet(f"{self.root}/{name}/{load}"), parts)
         files.publish_file(f"{self.root}/commits/{load}", io.BytesIO())

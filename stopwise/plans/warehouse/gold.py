@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopwise.operators.joins import balanced_join
 from stopwise.plans.catalog.lines import line_table
 from stopwise.plans.catalog.stations import station_table
 from stopwise.plans.schedule.timetables import expand_departures
@@ -40,7 +41,8 @@ class Gold:
 
     def offer_departures(self) -> DataFrame:
         """Register the departures view over the typed tables as they are now, and return it."""
-        expand_departures(self.silver.read("trips", "stop_times", "frequencies")).createOrReplaceTempView(DEPARTURES_VIEW)
+        departures = expand_departures(self.silver.read("trips", "stop_times", "frequencies"))
+        departures.createOrReplaceTempView(DEPARTURES_VIEW)
         return self.spark.table(DEPARTURES_VIEW)
 
     def replace(self, checks: DataFrame) -> None:
@@ -53,13 +55,15 @@ class Gold:
             return passed.select(FEED, *(F.col("tables")[name]["batch_id"].alias(f"{name}_batch_id") for name in names))
 
         catalogs = {
-            "dim_lines": line_table(routes, stop_times).join(batches("routes", "stop_times"), FEED),
-            "dim_stations": station_table(stops).join(batches("stops"), FEED),
+            "dim_lines": balanced_join(line_table(routes, stop_times), batches("routes", "stop_times"), [FEED]),
+            "dim_stations": balanced_join(station_table(stops), batches("stops"), [FEED]),
         }
         side_by_side(self.spark, lambda name: replace_feeds(catalogs[name], f"{self.root}/{name}"), catalogs)
 
     def row_counts(self) -> DataFrame:
         """Each served feed's number of lines, stations and scheduled departures."""
-        served = {"line_count": self.lines(), "station_count": self.stations(), "departure_count": self.offer_departures()}
-        lines, stations, departures = (rows.groupBy(FEED).agg(F.count("*").alias(name)) for name, rows in served.items())
+        served = {"line": self.lines(), "station": self.stations(), "departure": self.offer_departures()}
+        lines, stations, departures = (
+            rows.groupBy(FEED).agg(F.count("*").alias(f"{name}_count")) for name, rows in served.items()
+        )
         return lines.join(stations, FEED, "full").join(departures, FEED, "full").fillna(0)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from stopwise.plans.snapshot.batches import TABLE_BATCH, with_lineage_names
 from stopwise.plans.warehouse.bronze import Bronze
-from stopwise.schema import BATCH, FEED, TABLES
+from stopwise.schema import BATCH, FEED, TABLES, Tables
 from stopwise.sources.deliveries import archives_among, judge_deliveries
-from stopwise.sources.landing import land_archives, list_deliveries, unpack_archives
+from stopwise.sources.landing import land_archives, list_deliveries
 from stopwise.sources.tables import read_downloads, stack_tables
 from stopwise.workspace import output_folder, use_all_cores
 
@@ -45,7 +45,8 @@ def stored_batches(bronze: Bronze) -> DataFrame:
     )
 
 
-def _judged_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+def judged_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's downloaded archives as deliveries, each with its `status` and `records`."""
     return judge_deliveries(use_all_cores(archives_among(read_downloads(spark, data_dir))))
 
 
@@ -55,6 +56,16 @@ def _open_bronze(spark: SparkSession, folder: str, history_dir: str | None = Non
     return bronze
 
 
+def ingest_folders(spark: SparkSession, folders_dir: str, output_dir: str | None = None) -> Tables:
+    """Load feeds delivered as folders FEED/BATCH of CSV files into eight raw tables, and return their stored rows.
+
+    Each file is read by its own header. Absent and unknown files are skipped.
+    """
+    bronze = _open_bronze(spark, output_folder(spark, "ingest_folders", output_dir))
+    bronze.load(list_deliveries(spark, folders_dir, unpacked=True))
+    return {name: with_lineage_names(bronze.appended(name)).select(*BATCH, *TABLES[name].columns) for name in TABLES}
+
+
 def archive_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every downloaded archive unmodified by feed and batch, so that any load can be redone, and list them."""
     land_downloads(spark, data_dir, output_folder(spark, "archive_landing", output_dir))
@@ -62,8 +73,8 @@ def archive_landing(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def archive_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of each archive whether it can be loaded and why not; if it can, which tables it lacks and how large it is."""
-    return _judged_archives(spark, data_dir).select(
+    """Say of each archive whether it can be loaded and why not; if it can, which tables it lacks and its size."""
+    return judged_archives(spark, data_dir).select(
         *BATCH,
         "status",
         F.array_except(F.lit(sorted(TABLES)), F.map_keys("records")).alias("absent_tables"),
@@ -83,15 +94,6 @@ def feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return stack_tables(listed).select(*BATCH, "table_name", "fields")
 
 
-def feed_folder_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Unpack the sound archives, load the folders by each file's own header, and return the raw stop times."""
-    folder = output_folder(spark, "feed_folder_ingest", output_dir)
-    unpack_archives(_judged_archives(spark, data_dir).where("status = 'ok'"), f"{folder}/unpacked")
-    bronze = _open_bronze(spark, folder)
-    bronze.load(list_deliveries(spark, f"{folder}/unpacked", unpacked=True))
-    return with_lineage_names(bronze.appended("stop_times")).select(*BATCH, *TABLES["stop_times"].columns)
-
-
 def bronze_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the landed archives to the history and count what is stored.
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopwise.operators.joins import balanced_join
 from stopwise.plans.snapshot.batches import current_rows, keep_batches, newest
 from stopwise.plans.warehouse.bronze import Bronze
 from stopwise.plans.warehouse.gold import Gold
@@ -55,7 +56,7 @@ class Warehouse:
         """
         inventory = self.bronze.inventory()
         sizes = inventory.groupBy(FEED).agg(F.sum("row_count").alias("bronze_rows"))
-        pending = materialize(sizes.join(self.checks(), [FEED, "bronze_rows"], "left_anti"))
+        pending = sizes.join(self.checks(), [FEED, "bronze_rows"], "left_anti")
         if pending.isEmpty():
             return
         history = self.bronze.history()
@@ -84,9 +85,18 @@ class Warehouse:
         return union_all(counted).groupBy("subject", "item").agg(F.sum("n").alias("total"))
 
 
-def refresh(spark: SparkSession, landing_dir: str, warehouse_dir: str, feeds: Sequence[str] | None = None) -> Warehouse:
-    """Bring a warehouse up to date with a landing folder, for the named feeds or for all, and log its totals."""
-    deliveries = list_deliveries(spark, landing_dir, feeds)
+def refresh(
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str,
+    feeds: Sequence[str] | None = None,
+    unpacked: bool = False,
+) -> Warehouse:
+    """Bring a warehouse up to date with a landing folder, for the named feeds or for all, and log its totals.
+
+    The folder holds FEED/BATCH.zip or, if `unpacked`, folders FEED/BATCH of CSV files.
+    """
+    deliveries = list_deliveries(spark, landing_dir, feeds, unpacked)
     if feeds is not None:
         missing = set(feeds) - {row[FEED] for row in deliveries.select(FEED).distinct().collect()}
         if missing:
@@ -99,12 +109,18 @@ def refresh(spark: SparkSession, landing_dir: str, warehouse_dir: str, feeds: Se
     return warehouse
 
 
-def silver_rebuild(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the typed tables of every feed that is complete and well formed, and account for each feed and table."""
+def _rebuild_typed(spark: SparkSession, data_dir: str, folder: str) -> tuple[Silver, DataFrame]:
+    """The typed layer rewritten from a data folder's history, and the checks that decided which feeds it got."""
     history = read_history(spark, data_dir)
     checks = materialize(check_feeds(current_rows(history)))
-    silver = Silver(spark, f"{output_folder(spark, 'silver_rebuild', output_dir)}/warehouse/silver")
+    silver = Silver(spark, f"{folder}/warehouse/silver")
     silver.replace(history, checks)
+    return silver, checks
+
+
+def silver_rebuild(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild the typed tables of every feed that is complete and well formed, and account for each feed and table."""
+    silver, checks = _rebuild_typed(spark, data_dir, output_folder(spark, "silver_rebuild", output_dir))
     return (
         checks.withColumn("table_name", F.explode(F.lit(list(TABLES))))
         .withColumn("figures", F.try_element_at("tables", "table_name"))
@@ -115,10 +131,12 @@ def silver_rebuild(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def gold_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the serving layer of every publishable feed, and count its lines, stations and departures."""
-    warehouse = Warehouse(spark, f"{output_folder(spark, 'gold_build', output_dir)}/warehouse", history_dir=data_dir)
-    warehouse.publish()
-    return warehouse.gold.row_counts()
+    """Rebuild the serving layer of every publishable feed, and count its lines, stations and departures."""
+    folder = output_folder(spark, "gold_build", output_dir)
+    silver, checks = _rebuild_typed(spark, data_dir, folder)
+    gold = Gold(silver, f"{folder}/warehouse/gold")
+    gold.replace(checks)
+    return checks.where("status = 'published'").select(FEED).join(gold.row_counts(), FEED, "left").fillna(0)
 
 
 def feed_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -135,6 +153,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str, output_dir: str | No
     folder = output_folder(spark, "incremental_refresh", output_dir)
     Warehouse(spark, f"{folder}/warehouse", history_dir=data_dir)
     warehouse = refresh(spark, land_downloads(spark, data_dir, folder), f"{folder}/warehouse")
-    adopted = warehouse.bronze.inventory().where("is_adopted").groupBy(FEED).agg(F.sum("row_count").alias("adopted_rows"))
+    adopted = warehouse.bronze.inventory().where("is_adopted").groupBy(FEED).agg(F.sum("row_count").alias("old_rows"))
     feeds = warehouse.feed_states().join(adopted, FEED, "left")
-    return warehouse.gold.stations().join(feeds.selectExpr(FEED, "served_rows > zeroifnull(adopted_rows) AS refreshed"), FEED)
+    flags = feeds.selectExpr(FEED, "served_rows > zeroifnull(old_rows) AS refreshed")
+    return balanced_join(warehouse.gold.stations(), flags, [FEED])

@@ -11,7 +11,8 @@ from stopwise.sources.tables import read_by_feed, stack_tables
 from stopwise.workspace import side_by_side
 
 CHECK_SCHEMA = (
-    f"{FEED} string, status string, tables map<string, struct<batch_id: string, source_rows: bigint, malformed_rows: bigint>>"
+    f"{FEED} string, status string,"
+    " tables map<string, struct<batch_id: string, source_rows: bigint, malformed_rows: bigint>>"
 )
 
 

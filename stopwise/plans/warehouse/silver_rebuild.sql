@@ -1,4 +1,5 @@
--- uses: typed_agency, typed_routes, typed_stops, typed_trips, typed_stop_times, typed_calendar, typed_frequencies, typed_shapes
+-- uses: typed_agency, typed_routes, typed_stops, typed_trips
+-- uses: typed_stop_times, typed_calendar, typed_frequencies, typed_shapes
 WITH loaded(table_name, source_category, batch_id, is_sound) AS (
     SELECT 'agency', source_category, batch_id, is_sound FROM typed_agency WHERE in_latest
     UNION ALL SELECT 'routes', source_category, batch_id, is_sound FROM typed_routes WHERE in_latest
@@ -9,7 +10,9 @@ WITH loaded(table_name, source_category, batch_id, is_sound) AS (
     UNION ALL SELECT 'frequencies', source_category, batch_id, is_sound FROM typed_frequencies WHERE in_latest
     UNION ALL SELECT 'shapes', source_category, batch_id, is_sound FROM typed_shapes WHERE in_latest
 ), expected AS (
-    SELECT source_category, unnest(['agency', 'routes', 'stops', 'trips', 'stop_times', 'calendar', 'frequencies', 'shapes'])
+    SELECT
+        source_category,
+        unnest(['agency', 'routes', 'stops', 'trips', 'stop_times', 'calendar', 'frequencies', 'shapes'])
         AS table_name
     FROM (SELECT DISTINCT source_category FROM loaded)
 ), figures AS (

@@ -1,10 +1,12 @@
-"""A Spark session with the settings that suit this library's jobs."""
+"""A Spark session with the settings that suit this library's jobs.
+
+None of the settings changes a result; jobs give the same answers in a session built elsewhere.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# None of these changes a result; jobs give the same answers in a session built elsewhere.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -14,13 +16,25 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Headway bands grow many times over after a shuffle, so small partitions are still worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Jobs, and the passes of one job, repeat the same stages; let them share the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine tables are a few small files, and opening a file costs next to nothing.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit is used."""
-    builder = SparkSession.builder.appName("stopwise").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("stopwise").config(map=SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()

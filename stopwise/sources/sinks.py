@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stopwise.schema import FEED
+from stopwise.workspace import full_width
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +30,8 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
 
 def replace_feeds(rows: DataFrame, path: str) -> None:
     """Replace these feeds' rows in a table partitioned by feed: one file for a small feed, many for a large one."""
-    replace_partitions(rows.hint("rebalance", FEED), path, FEED)
+    ranges = rows.repartitionByRange(full_width(rows.sparkSession), FEED, F.xxhash64(*rows.columns))
+    replace_partitions(ranges, path, FEED)
 
 
 def set_aside(rows: DataFrame, path: str, what: str) -> None:

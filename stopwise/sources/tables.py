@@ -9,7 +9,6 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -61,8 +60,8 @@ def stream_requests(spark: SparkSession, data_dir: str, files_per_trigger: int |
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table with no rows that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
-    return spark.range(0).select(*columns).limit(0)
+    columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in StructType.fromDDL(schema)]
+    return spark.range(0).selectExpr(*columns).limit(0)
 
 
 def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -84,4 +83,4 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 def stack_tables(tables: Tables) -> DataFrame:
     """Tables of one layout as a single one, with each row's origin in `table_name`."""
-    return union_all(rows.select(F.lit(table).alias("table_name"), "*") for table, rows in tables.items())
+    return union_all(rows.selectExpr(f"'{table}' AS table_name", "*") for table, rows in tables.items())

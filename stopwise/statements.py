@@ -1,14 +1,15 @@
 """Plain SQL statements of what the jobs return, kept as .sql files beside the jobs' code.
 
 They are written for DuckDB over the raw tables, as simply as possible and with no thought for scale.
-The tests hold each job to its statement. A file whose first line is `-- uses: a, b` may read the
+The tests hold each job to its statement. A file with a line `-- uses: a, b` may read the
 results of `a.sql` and `b.sql` as tables.
 """
 
+import re
 from functools import cache
 from pathlib import Path
 
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses:(.*)", re.MULTILINE)
 
 
 @cache
@@ -18,8 +19,7 @@ def _texts() -> dict[str, str]:
 
 def _needed(name: str) -> list[str]:
     """The statement and all that it builds on, each after the ones it needs."""
-    first_line = _texts()[name].partition("\n")[0]
-    used = first_line.removeprefix(_USES).split(",") if first_line.startswith(_USES) else []
+    used = [other for line in _USES.findall(_texts()[name]) for other in line.split(",")]
     return list(dict.fromkeys([*(step for other in used for step in _needed(other.strip())), name]))
 
 

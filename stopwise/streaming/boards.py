@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stopwise.plans.boards.candidates import BOARD_TABLES
+from stopwise.plans.boards.candidates import BOARD_TABLES, BoardSchedule, board_schedule
 from stopwise.plans.boards.requests import answer, questions
 from stopwise.plans.snapshot.typed_tables import read_current
 from stopwise.schema import Tables
 from stopwise.sources.tables import stream_requests
 from stopwise.streaming.runner import BatchLog, first_deliveries, start
-from stopwise.workspace import output_folder
+from stopwise.workspace import materialize, output_folder, side_by_side
 
 _ANSWER_SCHEMA = (
     "request_id bigint, position int, route_id string, line_short_name string, line_long_name string,"
@@ -24,11 +24,15 @@ def answer_table(spark: SparkSession, root: str) -> BatchLog:
 def start_boards(
     requests: DataFrame, tables: Tables, root: str, every: str | None = None, horizon: str | None = None
 ) -> StreamingQuery:
-    """Answer each request once, for its own moment and never for the time at which it happens to be processed."""
+    """Answer each request once, for its own moment and never for the time at which it happens to be processed.
+
+    The schedule is joined and stored once, at the start; restart the stream to serve a newer one.
+    """
     answers = answer_table(requests.sparkSession, root)
+    schedule = BoardSchedule(*side_by_side(requests.sparkSession, materialize, board_schedule(tables)))
 
     def answer_batch(new_requests: DataFrame, number: int) -> None:
-        answers.write(number, answer(tables, questions(new_requests)))
+        answers.write(number, answer(schedule, questions(new_requests)))
 
     return start(first_deliveries(requests, ["request_id"], horizon), root, answer_batch, every)
 

@@ -42,10 +42,9 @@ def start_station_demand(
     Once repeated facts are dropped, both counts are plain sums, and a busy station needs no state of its own.
     """
     late, increments = late_requests(requests.sparkSession, root), _increments(requests.sparkSession, root)
-    windowed = requests.select("*", F.window("as_of", WINDOW)["start"].alias("window_start"), is_late().alias("is_late"))
-    facts = windowed.selectExpr(
-        "*", "stack(2, request_id, NULL, if(is_late, NULL, viewer_id), struct(category, stop_id, window_start)) AS (id, visit)"
-    ).where("id IS NOT NULL")
+    windowed = requests.withColumns({"window_start": F.window("as_of", WINDOW)["start"], "is_late": is_late()})
+    seen_there = "if(is_late, NULL, viewer_id), struct(category, stop_id, window_start)"
+    facts = windowed.selectExpr("*", f"stack(2, request_id, NULL, {seen_there}) AS (id, visit)").where("id IS NOT NULL")
 
     def count(new_facts: DataFrame, number: int) -> None:
         late.write(number, new_facts.where("is_late").select(*requests.columns))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stopwise.operators.joins import balanced_join
 from stopwise.plans.snapshot.batches import batch_sizes
 from stopwise.plans.warehouse.ingest import land_downloads
 from stopwise.plans.warehouse.refresh import Warehouse
@@ -29,8 +30,8 @@ def start_ingest(
 def current_lines(warehouse: Warehouse) -> DataFrame:
     """The served lines of the feeds whose newest batches passed their check, with each feed's stored raw rows."""
     sizes = batch_sizes(warehouse.bronze.history()).groupBy(FEED).agg(F.sum("row_count").alias("bronze_rows"))
-    in_order = warehouse.feed_states().where("status = 'published'")
-    return warehouse.gold.lines().join(in_order, FEED, "left_semi").join(sizes, FEED)
+    published = warehouse.feed_states().where("status = 'published'")
+    return balanced_join(warehouse.gold.lines(), sizes.join(published, FEED, "left_semi"), [FEED])
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

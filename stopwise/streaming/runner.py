@@ -11,7 +11,11 @@ from stopwise.sources.tables import read_stored
 from stopwise.workspace import materialize, short_lived_scratch
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ROCKSDB_SETTINGS = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def first_deliveries(requests: DataFrame, key: Sequence[str], horizon: str | None = None) -> DataFrame:
@@ -28,14 +32,14 @@ def first_deliveries(requests: DataFrame, key: Sequence[str], horizon: str | Non
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Have a query started in the block keep its state in RocksDB, off the heap, unless the session chose a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    unset = [name for name in _ROCKSDB_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _ROCKSDB_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def start(

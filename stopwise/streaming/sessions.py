@@ -40,11 +40,12 @@ def stored_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _spans(requests: DataFrame) -> DataFrame:
-    """Requests summed per slot of one gap's length, which no session can end inside. A chatty device shrinks to its slots."""
+    """Requests summed per slot of one gap's length, which no session can end inside, to shrink a chatty device."""
     slot = F.floor(F.unix_seconds("as_of") / GAP_SECONDS)
     slots = requests.withColumnRenamed("category", FEED).groupBy(*_WATCHER, slot)
-    spans = slots.agg(F.min("as_of").alias("started_at"), F.max("as_of").alias("ended_at"), F.count("*").alias("requests"))
-    return spans.select(*_SESSION)
+    return slots.agg(
+        F.min("as_of").alias("started_at"), F.max("as_of").alias("ended_at"), F.count("*").alias("requests")
+    ).select(*_SESSION)
 
 
 def merge_spans(spans: DataFrame) -> DataFrame:
@@ -55,7 +56,11 @@ def merge_spans(spans: DataFrame) -> DataFrame:
         spans.withColumn("after_gap", F.unix_micros("started_at") - F.unix_micros(reached) > _GAP_MICROS)
         .withColumn("session", F.count_if("after_gap").over(in_order))
         .groupBy(*_WATCHER, "session")
-        .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("requests").alias("requests"))
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("requests").alias("requests"),
+        )
         .select(*_SESSION)
     )
 
@@ -72,7 +77,8 @@ def start_viewer_sessions(
             return
         # Only sessions near this micro-batch in time can change, and the filter lets the scan skip the rest.
         near = changes.read(before=number).where(
-            f"ended_at >= timestamp_micros({earliest - _GAP_MICROS}) AND started_at <= timestamp_micros({latest + _GAP_MICROS})"
+            f"ended_at >= timestamp_micros({earliest - _GAP_MICROS})"
+            f" AND started_at <= timestamp_micros({latest + _GAP_MICROS})"
         )
         spans = _spans(new_requests)
         reopened = materialize(_standing(near.join(spans.select(*_WATCHER).distinct(), _WATCHER, "left_semi")))

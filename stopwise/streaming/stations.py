@@ -33,8 +33,10 @@ def start_station_catalog(raw_stops: DataFrame, root: str, every: str | None = N
         pieces.write(number, keep_batches({"stops": arrived}, touched)["stops"])
 
         whole = conform("stops", keep_batches({"stops": pieces.read()}, touched)["stops"], keep=["batch_id"])
+        stations = materialize(station_table(whole, ["batch_id"]))
         # A batch without a sound row leaves one blank row, so that the feed's old stations are still replaced.
-        replace_feeds(touched.select(*BATCH).join(station_table(whole, ["batch_id"]), BATCH, "left"), f"{root}/stations")
+        blanks = touched.select(*BATCH).join(stations.select(FEED).distinct(), FEED, "left_anti")
+        replace_feeds(stations.unionByName(blanks, allowMissingColumns=True), f"{root}/stations")
 
     return start(raw_stops.drop("geometry", "search"), root, update, every)
 

@@ -85,7 +85,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """
     spark = reader or rows.sparkSession
     path = f"{_block_scratch.get() or _process_scratch(shared_folder(spark))}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -101,11 +101,14 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def full_width(spark: SparkSession) -> int:
+    """The number of partitions that keeps the whole cluster busy."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by key at full width. Spark would merge small partitions, though the work on them is large."""
-    spark = rows.sparkSession
-    width = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(width, *keys)
+    return rows.repartition(full_width(rows.sparkSession), *keys)
 
 
 def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:

@@ -2,45 +2,66 @@ import os
 
 import pytest
 
-from stopwise.operators import blocks, components, cut_nodes, ordering, page_rank, tiles
+from stopwise.operators import blocks, components, cut_nodes, joins, nearest, ordering, page_rank
 from stopwise.plans.network import links
+from stopwise.plans.snapshot import batches
 from stopwise.session import build_session
 from tests.support import small_feed
-from tests.support.folders import as_history, write_data_folder
+from tests.support.folders import as_history, merge_folders, write_data_folder
 from tests.support.messy_feeds import write_messy_folder
 
 
 def pytest_addoption(parser):
     parser.addoption(
         "--data-sets",
-        default="sf0.001,messy1",
-        help="Comma-separated folders under TEST_DATA_DIR; messyN is a generated folder with seed N.",
+        default="sf0.001+messy1",
+        help="Comma-separated folders under TEST_DATA_DIR. messyN is generated with seed N, and a+b merges two.",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        metafunc.parametrize("data_dir", metafunc.config.getoption("data_sets").split(","), indirect=True)
+        data_sets = metafunc.config.getoption("data_sets").split(",")
+        metafunc.parametrize("data_dir", data_sets, indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")
 def spark():
     # An odd session zone shows that no result depends on it.
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[3]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the test ends."""
+    before = {}
+
+    def change(values):
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def data_dir(request, tmp_path_factory):
-    if request.param.startswith("messy"):
-        return write_messy_folder(tmp_path_factory.mktemp(request.param), int(request.param.removeprefix("messy")))
-    return f"{os.environ['TEST_DATA_DIR']}/{request.param}"
+    def folder(name: str) -> str:
+        if name.startswith("messy"):
+            return write_messy_folder(tmp_path_factory.mktemp(name), int(name.removeprefix("messy")))
+        return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+    folders = [folder(name) for name in request.param.split("+")]
+    return merge_folders(tmp_path_factory.mktemp("merged"), folders) if len(folders) > 1 else folders[0]
 
 
 @pytest.fixture(scope="session")
@@ -63,8 +84,10 @@ def small_dir(tmp_path_factory):
 def tiny_groups(monkeypatch):
     """Make a handful of rows count as a hot group, so that small inputs are split the way huge ones are."""
     monkeypatch.setattr(ordering, "BLOCK_BITS", 1)
-    monkeypatch.setattr(tiles, "TILE_ROWS", 4)
+    monkeypatch.setattr(joins, "TILE_ROWS", 4)
     monkeypatch.setattr(links, "SECTION_CALLS", 3)
+    monkeypatch.setattr(nearest, "FAN_OUT", 3)
+    monkeypatch.setattr(batches, "MAX_LISTED_BATCHES", 2)
 
 
 @pytest.fixture

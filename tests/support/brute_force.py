@@ -89,19 +89,24 @@ def _unpack(content: bytes) -> tuple[str, dict[str, list[list]] | None]:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         raw = {table: archive.read(f"{table}.txt") for table in TABLES if f"{table}.txt" in archive.namelist()}
-        texts = {table: data.decode("utf-8-sig") for table, data in raw.items()}
-        parsed = {table: filter(None, csv.reader(io.StringIO(text, newline=""), strict=True)) for table, text in texts.items()}
+        texts = {table: io.StringIO(data.decode("utf-8-sig"), newline="") for table, data in raw.items()}
+        parsed = {table: filter(None, csv.reader(text, strict=True)) for table, text in texts.items()}
         headers = {table: [name.lower() for name in next(records, [])] for table, records in parsed.items()}
         if any(column not in header for table, header in headers.items() for column in TABLES[table].columns):
             return "missing_column", None
-        named = {table: [dict(zip(headers[table][::-1], row[::-1], strict=True)) for row in parsed[table]] for table in raw}
+        named = {
+            table: [dict(zip(header[::-1], row[::-1], strict=True)) for row in parsed[table]]
+            for table, header in headers.items()
+        }
     except (zipfile.BadZipFile, zlib.error):
         return "bad_zip", None
     except UnicodeDecodeError:
         return "bad_encoding", None
     except (csv.Error, ValueError):
         return "bad_record", None
-    return "ok", {table: [[row[name] or None for name in TABLES[table].columns] for row in named[table]] for table in raw}
+    return "ok", {
+        table: [[row[name] or None for name in TABLES[table].columns] for row in rows] for table, rows in named.items()
+    }
 
 
 def unpacked_archives(data_dir: str) -> dict[tuple[str, str], tuple[str, dict[str, list[list]] | None]]:

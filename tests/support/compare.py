@@ -1,20 +1,42 @@
 """Comparing results as bags of rows, and running the plain SQL statements."""
 
+import io
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stopwise.schema import TABLES
 from stopwise.statements import statement
 
 
+def table_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], layout))
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def tuples_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """Some columns of a result, or all, as sorted tuples."""
+    return sorted(tuple(row.values()) for row in rows_of(result.select(*columns) if columns else result))
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; once the result has been collected, the one that ran."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def stated(name: str, data_dir: str) -> list[dict]:
     """The rows that a plain SQL statement gives on a data folder."""
     with duckdb.connect() as database:

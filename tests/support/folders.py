@@ -56,13 +56,25 @@ def write_data_folder(
     return str(folder)
 
 
+def merge_folders(folder: Path, data_dirs: Sequence[str]) -> str:
+    """One data folder with the rows of several that have different feeds. Request ids are made distinct."""
+
+    def merged(name: str) -> list[tuple[int, tuple]]:
+        return [(part, row) for part, source in enumerate(data_dirs) for row in read_rows(f"{source}/{name}.parquet")]
+
+    return write_data_folder(
+        folder,
+        {table: [row for _, row in merged(f"gtfs_{table}")] for table in TABLES},
+        [(row[0] * len(data_dirs) + part, *row[1:]) for part, row in merged("board_requests")],
+        {path: content for _, (path, _, content) in merged("feed_archives")},
+    )
+
+
 def as_history(files: Mapping[str, str], feed: str, batch_id: str) -> dict[str, list[tuple]]:
     """The raw rows that loading CSV files, with their columns in declared order, would give."""
     lineage = (feed, batch_id, datetime.strptime(batch_id, "%Y%m%dT%H%M%S%z"))
-    return {
-        name.removesuffix(".txt"): [(*(field or None for field in row), *lineage) for row in csv.reader(text.splitlines()[1:])]
-        for name, text in files.items()
-    }
+    records = {name.removesuffix(".txt"): csv.reader(text.splitlines()[1:]) for name, text in files.items()}
+    return {table: [(*(field or None for field in row), *lineage) for row in rows] for table, rows in records.items()}
 
 
 def zipped(files: Mapping[str, str | bytes], method: int = zipfile.ZIP_DEFLATED) -> bytes:
@@ -71,3 +83,9 @@ def zipped(files: Mapping[str, str | bytes], method: int = zipfile.ZIP_DEFLATED)
         for name, text in files.items():
             archive.writestr(name, text)
     return content.getvalue()
+
+
+def land(landing: Path, feed: str, day: int, files: Mapping[str, str]) -> None:
+    """Put a feed's archive of some day in January 2024 into a landing folder."""
+    (landing / feed).mkdir(parents=True, exist_ok=True)
+    (landing / feed / f"202401{day:02}T000000Z.zip").write_bytes(zipped(files))

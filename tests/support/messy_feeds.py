@@ -49,38 +49,43 @@ def _spot(rng: random.Random, feed: str) -> tuple[str, str]:
 def _trip_rows(rng: random.Random, trip: str, rows: dict[str, list]) -> None:
     route = rng.choice(ROUTES)
     for _ in range(rng.choice([1, 1, 1, 2])):
-        rows["trips"].append([route, rng.choice(SERVICES), trip, rng.choice(NAMES), rng.choice("01"), rng.choice(SHAPES)])
+        rows["trips"].append([route, rng.choice(SERVICES), trip, *map(rng.choice, (NAMES, "01", SHAPES))])
         route = rng.choice([route, *ROUTES[:2]])
     now, sequence = 21600, rng.choice([-3, 0, 1, 99_990])
     for stop in rng.choices(STOPS, k=rng.randint(1, 7)):
         leaves = now + rng.choice([0, 0, 30])
         label = rng.choice([route, route.replace("R", "L"), "L1"])
         rows["stop_times"].append([label, "0", trip, _clock(rng, now), _clock(rng, leaves), stop, str(sequence)])
-        now, sequence = leaves + rng.choice([0, 3, 60, 90, 150, 300, -120]), sequence + rng.choice([0, 1, 1, 1, 2, 20_000])
+        now = leaves + rng.choice([0, 3, 60, 90, 150, 300, -120])
+        sequence += rng.choice([0, 1, 1, 1, 2, 20_000])
     for _ in range(rng.randint(0, 4)):
         start = rng.choice([7, 7, 8, 8, 9, 23, 24, 100]) * 3600
         end = start + rng.choice([-600, 0, 1500, 3600, 3600, 7200])
-        rows["frequencies"].append([trip, _clock(rng, start), _clock(rng, end), str(rng.choice([-60, 0, 120, 600, 900, 1100]))])
+        times = _clock(rng, start), _clock(rng, end)
+        rows["frequencies"].append([trip, *times, str(rng.choice([-60, 0, 120, 600, 900, 1100]))])
 
 
 def _clean_feed(rng: random.Random, feed: str) -> dict[str, list]:
     rows = defaultdict(list)
-    rows["agency"] = [[f"A{number}", "Agency", None, zone, None, "en"] for number, zone in enumerate(rng.sample(ZONES, 2))]
+    rows["agency"] = [[f"A{n}", "Agency", None, zone, None, "en"] for n, zone in enumerate(rng.sample(ZONES, 2))]
     for route in [*ROUTES, "R1"]:
         mode = rng.choice(["BUS", " bus", "MRT", ""])
-        rows["routes"].append([route, "A1", route.replace("R", "L"), rng.choice(NAMES), None, "3", "F00", "FFF", mode, "ok"])
+        names = route.replace("R", "L"), rng.choice(NAMES)
+        rows["routes"].append([route, "A1", *names, None, "3", "F00", "FFF", mode, "ok"])
     for stop in [*STOPS[1:], "S2", "S3"]:
         details = [stop, rng.choice(NAMES), *_spot(rng, feed), "BUS"]
         lift = rng.choice(["1", "0", "Yes", "F"])
         rows["stops"] += [[*details, route, None, lift, "ok", None] for route in rng.sample(ROUTES, 2)]
     for service in [*SERVICES, "ALL", "WK"]:
-        period = rng.choice(["20231201", "20240101", "20240108"]), rng.choice(["20240107", "20240205", "20991231", "20241231"])
-        rows["calendar"].append([service, *rng.choices(["1", "y", "TRUE", "0"], k=7), *period])
+        start = rng.choice(["20231201", "20240101", "20240108"])
+        end = rng.choice(["20240107", "20240205", "20991231", "20241231"])
+        rows["calendar"].append([service, *rng.choices(["1", "y", "TRUE", "0"], k=7), start, end])
     for trip in TRIPS:
         _trip_rows(rng, trip, rows)
     rows["stop_times"] += [[*row[:2], "twin", *row[3:]] for row in rows["stop_times"] if row[2] == "T1"]
     for shape in SHAPES:
-        rows["shapes"] += [[shape, *_spot(rng, feed)[::-1], str(rng.randint(-2, 25))] for _ in range(rng.choice([1, 9, 30]))]
+        for _ in range(rng.choice([1, 9, 30])):
+            rows["shapes"].append([shape, *_spot(rng, feed)[::-1], str(rng.randint(-2, 25))])
     return rows
 
 
@@ -106,7 +111,7 @@ def _archive(rng: random.Random, rows: dict[str, list], malformed_rate: float) -
         text = io.StringIO(newline="")
         writer = csv.writer(text, lineterminator=rng.choice(["\n", "\r\n"]))
         writer.writerows([record[place] for place in order] for record in [[*map(str.title, header)], *records])
-        files[f"{table}.txt"] = rng.choice(["", "﻿"]) + text.getvalue()
+        files[f"{table}.txt"] = rng.choice(["", "\ufeff"]) + text.getvalue()
     return zipped(files)
 
 
@@ -114,10 +119,13 @@ def _requests(rng: random.Random) -> list[tuple]:
     requests = []
     for _ in range(160):
         day = datetime(2024, 1, 1, tzinfo=UTC) + timedelta(rng.choice([0, 5, 6, 7, 7, 14, 25, 69, 90]))
-        as_of = day + timedelta(hours=rng.choice([0, 0, 1, 8, 15.75, 16, 23]), seconds=rng.choice([0, 0, 29.5, 150, 899]))
-        station, viewer = (rng.choice([*PLACES, "nobody"]), rng.choice(["S1", "S2", "gone", *STOPS])), rng.choice([1, 2, 3, None])
+        hours, seconds = rng.choice([0, 0, 1, 8, 15.75, 16, 23]), rng.choice([0, 0, 29.5, 150, 899])
+        as_of = day + timedelta(hours=hours, seconds=seconds)
+        station = rng.choice([*PLACES, "nobody"]), rng.choice(["S1", "S2", "gone", *STOPS])
+        viewer = rng.choice([1, 2, 3, None])
         for _ in range(rng.randint(1, 4)):
-            limit, delay = rng.choice([None, None, -1, 0, 1, 3, 40]), timedelta(seconds=rng.choice([1, 1, 1, 3600, 3600.5]))
+            limit = rng.choice([None, None, -1, 0, 1, 3, 40])
+            delay = timedelta(seconds=rng.choice([1, 1, 1, 3600, 3600.5]))
             requests += [(len(requests), *station, as_of, limit, viewer, as_of + delay)] * rng.choice([1, 1, 1, 2])
             as_of += timedelta(seconds=rng.choice([0, 30, 90, 90.001, 700]))
     rng.shuffle(requests)
@@ -138,6 +146,7 @@ def write_messy_folder(folder: Path, seed: int) -> str:
                     history[table] += [(*row, *lineage) for row in batch]
         for batch_id in rng.sample(["20240101T000000Z", "20240201T000000Z", "20240202T000000Z"], 2):
             downloads[f"gtfs_static/{feed}/{batch_id}.zip"] = _archive(rng, rows, rng.choice([0, 0, 0, 0.02]))
-        downloads[f"gtfs_static/{feed}/20240203T000000Z.zip"] = rng.choice([b"", b"not a zip", _archive(rng, rows, 0)[:-30]])
+        damaged = [b"", b"not a zip", _archive(rng, rows, 0)[:-30]]
+        downloads[f"gtfs_static/{feed}/20240203T000000Z.zip"] = rng.choice(damaged)
         downloads[f"gtfs_static/{feed}/latest.zip"] = _archive(rng, rows, 0)
     return write_data_folder(folder, history, _requests(rng), downloads)
