@@ -43,9 +43,11 @@ def _refresh(
     warehouse_dir: str,
     feeds: Sequence[str] | None = None,
     unpacked: bool = False,
+    allow_missing: bool = False,
 ) -> DataFrame:
     """Bring a warehouse up to date with a landing folder, and show its totals."""
-    return refresh(spark, landing_dir, warehouse_dir, feeds, unpacked).summary().orderBy("subject", "item")
+    warehouse = refresh(spark, landing_dir, warehouse_dir, feeds, unpacked, allow_missing)
+    return warehouse.summary().orderBy("subject", "item")
 
 
 def _watch(spark: SparkSession, landing_dir: str, warehouse_dir: str, every: str = "1 minute") -> None:

@@ -60,14 +60,16 @@ def carry_along(rows: DataFrame, keys: Sequence[str], order: str, **carries: Car
     Groups are cut into blocks by the value of `order`. One window runs inside each block, and a second
     runs over one summary row per block, so both are bounded by the range of an integer and not by the data.
     """
-    block = [*keys, "_block"]
-    blocked = rows.withColumn("_block", block_of(order)).repartition(*block)
+    # The leading hash changes no group; it lets the sorts compare numbers instead of keys that begin alike.
+    group = ["_key_hash", *keys]
+    block = [*group, "_block"]
+    blocked = rows.withColumns({"_key_hash": F.xxhash64(*keys), "_block": block_of(order)}).repartition(*block)
     near = blocked.withColumns(
         {name: carry.fold(carry.value).over(carry.frame(block, order)) for name, carry in carries.items()}
     )
     totals = blocked.groupBy(*block).agg(*(carry.fold(carry.value).alias(name) for name, carry in carries.items()))
     inherited = F.struct(
-        *(carry.fold(F.col(name)).over(carry.frame(keys, "_block")).alias(name) for name, carry in carries.items())
+        *(carry.fold(F.col(name)).over(carry.frame(group, "_block")).alias(name) for name, carry in carries.items())
     )
     far = totals.select(*block, inherited.alias("_far")).where(
         reduce(or_, (F.col("_far")[name].isNotNull() for name in carries))

@@ -6,7 +6,7 @@ WITH days AS (
 ), supply AS (
     SELECT source_category, stop_id, local_date, count(*) AS runs
     FROM days JOIN board_candidates USING (source_category, stop_id)
-    WHERE iso_weekday = isodow(local_date) AND local_date BETWEEN start_date AND end_date
+    WHERE iso_weekday = isodow(local_date) AND local_date BETWEEN start_date AND end_date AND seconds IS NOT NULL
     GROUP BY ALL
 )
 SELECT days.*, coalesce(runs, 0) AS departures, viewers / runs AS viewers_per_departure

@@ -43,7 +43,8 @@ def busiest_stations(request_log: DataFrame, share: float = BUSY_SHARE) -> DataF
         F.expr(f"approx_top_k_accumulate(to_json(array(category, stop_id)), {STATION_COUNTERS})").alias("sketch"),
     )
     most_possible = int(1 / share) + 1
-    leaders = partial.agg(
+    # Spark cannot merge zero sketches. Under a constant key, an empty log or task has no group to merge.
+    leaders = partial.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(sketch, {STATION_COUNTERS})").alias("sketch")
     ).selectExpr("rows", f"inline(approx_top_k_estimate(sketch, {most_possible}))")
     station = F.from_json("item", "array<string>")

@@ -35,9 +35,10 @@ def cluster_profiles(hourly: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     model = KMeans(k=clusters, weightCol="count", predictionCol="cluster", seed=SEED).fit(profiles)
     assigned = model.transform(stations.withColumn("features", features))
     # The fitted centres lag one step behind the last assignment, so the members' means are taken afresh.
+    # There is one row per cluster, which bounds the broadcast.
     centres = assigned.groupBy("cluster").agg(F.expr(_for_each_hour("avg(profile[{hour}])")).alias("centre"))
     squares = "zip_with(profile, centre, (own, mean) -> (own - mean) * (own - mean))"
-    return assigned.join(materialize(centres), "cluster").selectExpr(
+    return assigned.join(F.broadcast(centres), "cluster").selectExpr(
         *STATION, "departures", "cluster", f"sqrt(aggregate({squares}, 0D, (sum, square) -> sum + square)) AS distance"
     )
 

@@ -9,6 +9,7 @@ from stopwise.plans.snapshot.batches import current_rows
 from stopwise.plans.snapshot.typed_tables import read_current
 from stopwise.schema import FEED, LINE, TABLES, TRIP, Tables
 from stopwise.sources.tables import read_history, union_all
+from stopwise.workspace import materialize
 
 # Referring table, its raw column, the table pointed to, and the typed column there.
 FOREIGN_KEYS = (
@@ -64,23 +65,35 @@ def find_duplicates(raw_tables: Tables) -> DataFrame:
 
 
 def reconcile_station_counts(tables: Tables) -> DataFrame:
-    """Each line's number of stations by four routes through the data, and whether the three main ones agree."""
-    routes, stop_times = tables["routes"], tables["stop_times"]
-    labelled = stop_times.selectExpr(FEED, "route_id AS label", "stop_id").distinct()
-    labels = routes.selectExpr(*LINE, "stack(2, 'by_short_name', short_name, 'by_route_id', route_id) AS (way, label)")
-    trip_stops = balanced_join(stop_times.drop("route_id"), tables["trips"].select(*TRIP, "route_id").distinct(), TRIP)
-    sightings = union_all(
-        [
-            balanced_join(labels.distinct(), labelled, [FEED, "label"]).select(*LINE, "stop_id", "way"),
-            trip_stops.selectExpr(*LINE, "stop_id", "'by_trips' AS way"),
-            tables["stops"].selectExpr(FEED, "primary_route_id AS route_id", "stop_id", "'by_stop_list' AS way"),
-        ]
+    """Each line's number of stations by four ways through the data, and whether the three main ones agree."""
+    routes, stop_times = tables["routes"].where("route_id IS NOT NULL"), tables["stop_times"]
+    # Lines with just one short name take that name's count, so any number of them can share it at no cost.
+    lines = routes.groupBy(*LINE).agg(F.expr("if(min(short_name) = max(short_name), min(short_name), NULL) AS name"))
+    aliases = balanced_join(routes.select(*LINE, "short_name").distinct(), lines.where("name IS NULL"), LINE)
+    labelled = materialize(stop_times.selectExpr(FEED, "route_id AS short_name", "stop_id").distinct())
+    trips = tables["trips"].select(*TRIP, "route_id").distinct()
+    sightings = {
+        "by_label": labelled.withColumnRenamed("short_name", "route_id"),
+        "by_aliases": balanced_join(labelled, aliases, [FEED, "short_name"]),
+        "by_trips": balanced_join(stop_times.drop("route_id"), trips, TRIP),
+        "by_stop_list": tables["stops"].withColumnRenamed("primary_route_id", "route_id"),
+    }
+    counts = materialize(
+        union_all(rows.selectExpr(*LINE, "stop_id", f"'{way}' AS way") for way, rows in sightings.items())
+        .dropna()
+        .distinct()
+        .groupBy(*LINE)
+        .agg(*(F.count_if(F.col("way") == way).alias(way) for way in sightings))
+    )
+    name_counts = counts.selectExpr(FEED, "route_id AS name", "by_label AS by_name")
+    return (
+        balanced_join(lines.join(counts, LINE, "left"), name_counts, [FEED, "name"], "left")
+        .fillna(0)
+        .selectExpr(
+            *LINE, "by_name + by_aliases AS by_short_name", "by_label AS by_route_id", "by_trips", "by_stop_list"
+        )
+        .withColumn("agrees", F.expr("by_short_name = by_trips AND by_trips = by_stop_list"))
     )
-    ways = ["by_short_name", "by_route_id", "by_trips", "by_stop_list"]
-    tallies = [F.count_if(F.col("way") == way).alias(way) for way in ways]
-    counts = sightings.dropna().distinct().groupBy(*LINE).agg(*tallies)
-    lines = routes.select(*LINE).dropna().distinct().join(counts, LINE, "left").fillna(0, ways)
-    return lines.withColumn("agrees", F.expr("by_short_name = by_trips AND by_trips = by_stop_list"))
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ TIMETABLE_TABLES = ("trips", "stop_times", "frequencies", "calendar")
 def series_at_stops(trip_series: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Repeat each series of run origins for every stop time of its trip, with that stop's `offset_seconds`."""
     visits = stop_times.select(*TRIP, "stop_id", "stop_sequence", "arrival_seconds")
-    timed = balanced_join(trip_series, trip_extents(stop_times), TRIP)
+    # If the stop times are small enough to be broadcast, these few rows decide how many tasks make all the runs.
+    timed = spread_by(balanced_join(trip_series, trip_extents(stop_times), TRIP))
     return balanced_join(timed, visits, TRIP).selectExpr(
         *trip_series.columns, "stop_id", "stop_sequence", "arrival_seconds - origin_seconds AS offset_seconds"
     )

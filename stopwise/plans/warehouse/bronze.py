@@ -79,17 +79,25 @@ class Bronze:
         return self.appended("inventory")
 
     def rejected(self) -> DataFrame:
-        """The deliveries that could not be loaded, with the reason as `status`."""
-        return self.appended("verdicts").where("status != 'ok'")
-
-    def load(self, deliveries: DataFrame) -> None:
-        """Append the sound deliveries not seen before. A table that already holds a batch gains nothing from it."""
-        fresh = materialize(deliveries.join(self.appended("verdicts"), [*BATCH, "size_bytes"], "left_anti"))
+        """The deliveries that could not be loaded when last tried, with the reason as `status`."""
+        verdicts = self.appended("verdicts").groupBy(*BATCH).agg(F.max_by("status", "judged_at").alias("status"))
+        return verdicts.where("status != 'ok'")
+
+    def load(self, deliveries: DataFrame, allow_missing: bool = False) -> None:
+        """Append the sound deliveries not seen before. A table that already holds a batch gains nothing from it.
+
+        `allow_missing` fills absent columns with nulls, also in deliveries that were once rejected for them.
+        """
+        settled = self.appended("verdicts")
+        if allow_missing:
+            settled = settled.where("status != 'missing_column'")
+        fresh = materialize(deliveries.join(settled, [*BATCH, "size_bytes"], "left_anti"))
         size = fresh.agg(F.sum("size_bytes")).first()[0]
         if size is None:
             return
         now = F.lit(datetime.now(UTC))
-        judged = materialize(judge_deliveries(fresh.repartition(task_count(self.spark, size, _BYTES_PER_TASK))))
+        spread = fresh.repartition(task_count(self.spark, size, _BYTES_PER_TASK))
+        judged = materialize(judge_deliveries(spread, allow_missing))
         members = judged.select(*BATCH, "delivery", F.explode("records").alias("table_name", "row_count"))
         wanted = materialize(members.where("row_count > 0").join(self.inventory(), TABLE_BATCH, "left_anti"))
 

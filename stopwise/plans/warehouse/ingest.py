@@ -45,9 +45,9 @@ def stored_batches(bronze: Bronze) -> DataFrame:
     )
 
 
-def judged_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A data folder's downloaded archives as deliveries, each with its `status` and `records`."""
-    return judge_deliveries(use_all_cores(archives_among(read_downloads(spark, data_dir))))
+def judge_downloads(downloads: DataFrame) -> DataFrame:
+    """The archives among downloaded files as deliveries, each with its `status` and `records`."""
+    return judge_deliveries(use_all_cores(archives_among(downloads)))
 
 
 def _open_bronze(spark: SparkSession, folder: str, history_dir: str | None = None) -> Bronze:
@@ -74,7 +74,7 @@ def archive_landing(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def archive_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each archive whether it can be loaded and why not; if it can, which tables it lacks and its size."""
-    return judged_archives(spark, data_dir).select(
+    return judge_downloads(read_downloads(spark, data_dir)).select(
         *BATCH,
         "status",
         F.array_except(F.lit(sorted(TABLES)), F.map_keys("records")).alias("absent_tables"),

@@ -66,11 +66,11 @@ class Warehouse:
         self.gold.replace(checks)
         checks.write.mode("append").parquet(self._check_log)
 
-    def take_in(self, deliveries: DataFrame) -> None:
+    def take_in(self, deliveries: DataFrame, allow_missing: bool = False) -> None:
         """Load new deliveries and publish what they change."""
         # An interrupted publication is finished first: were the new batch refused, it would stay half done.
         self.publish()
-        self.bronze.load(deliveries)
+        self.bronze.load(deliveries, allow_missing)
         self.publish()
 
     def summary(self) -> DataFrame:
@@ -91,10 +91,12 @@ def refresh(
     warehouse_dir: str,
     feeds: Sequence[str] | None = None,
     unpacked: bool = False,
+    allow_missing: bool = False,
 ) -> Warehouse:
     """Bring a warehouse up to date with a landing folder, for the named feeds or for all, and log its totals.
 
     The folder holds FEED/BATCH.zip or, if `unpacked`, folders FEED/BATCH of CSV files.
+    `allow_missing` accepts files that lack declared columns, and fills those with nulls.
     """
     deliveries = list_deliveries(spark, landing_dir, feeds, unpacked)
     if feeds is not None:
@@ -102,7 +104,7 @@ def refresh(
         if missing:
             raise FileNotFoundError(f"No archive has landed in {landing_dir} for: {', '.join(sorted(missing))}")
     warehouse = Warehouse(spark, warehouse_dir)
-    warehouse.take_in(deliveries)
+    warehouse.take_in(deliveries, allow_missing)
     warehouse.gold.offer_departures()
     for subject, item, total in sorted(warehouse.summary().collect()):
         log.info("%s, %s: %d", subject, item, total)

@@ -5,7 +5,6 @@ A delivery is one batch of one feed. A table of deliveries has `source_category`
 """
 
 from collections.abc import Iterator
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +17,6 @@ BATCH_ID_FORM = "[0-9]{8}T[0-9]{6}Z"
 
 _ARCHIVE_PATH = rf"\Agtfs_static/([^/]+)/({BATCH_ID_FORM})\.zip\z"
 _VERDICT = pa.struct([("status", pa.string()), ("records", pa.map_(pa.string(), pa.int64()))])
-_RECORDS_PER_BATCH = 20_000
 
 
 def archives_among(downloads: DataFrame) -> DataFrame:
@@ -31,12 +29,15 @@ def archives_among(downloads: DataFrame) -> DataFrame:
     )
 
 
-def judge_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Add each delivery's `status` and, where it is 'ok', the `records` that it holds for each table."""
+def judge_deliveries(deliveries: DataFrame, allow_missing: bool = False) -> DataFrame:
+    """Add each delivery's `status` and, where it is 'ok', the `records` that it holds for each table.
+
+    With `allow_missing`, a file may lack declared columns, as those of plain GTFS feeds do.
+    """
 
     @F.arrow_udf("struct<status: string, records: map<string, bigint>>")
     def verdict(delivery: pa.Array) -> pa.Array:
-        return pa.array([members.judge(one.as_py()) for one in delivery], _VERDICT)
+        return pa.array([members.judge(one.as_py(), allow_missing) for one in delivery], _VERDICT)
 
     # Marked so that a later filter on the status cannot make Spark unpack everything twice.
     judged = deliveries.withColumn("verdict", verdict.asNondeterministic()("delivery"))
@@ -45,17 +46,12 @@ def judge_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def read_table(deliveries: DataFrame, table: str) -> DataFrame:
     """One table's raw rows, with feed and batch id, from deliveries that are sound and hold its file."""
-    names = [*TABLES[table].columns, "_category", "_batch_id"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            [*record, one[FEED], one["batch_id"]]
-            for batch in batches
-            for one in batch.to_pylist()
-            for record in members.table_records(one["delivery"], table)
-        )
-        while chunk := list(islice(rows, _RECORDS_PER_BATCH)):
-            yield pa.record_batch([pa.array(column, pa.string()) for column in zip(*chunk)], names=names)
+        for one in (one for batch in batches for one in batch.to_pylist()):
+            for rows in members.table_batches(one["delivery"], table):
+                feed, batch_id = (pa.repeat(one[column], rows.num_rows) for column in BATCH)
+                yield rows.append_column("_category", feed).append_column("_batch_id", batch_id)
 
     schema = f"{TABLES[table].text_schema}, _category string, _batch_id string"
     return deliveries.select(*BATCH, "delivery").mapInArrow(read, schema)

@@ -12,8 +12,12 @@ import zlib
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
+from itertools import chain, groupby, islice
 from typing import BinaryIO
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from stopwise.schema import TABLES
 from stopwise.sources import files
 
@@ -24,6 +28,7 @@ FAULTS = ("bad_zip", "bad_encoding", "missing_column", "bad_record")
 _UNPACK_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError, OSError)
 _LONGEST_FIELD = 2**31 - 1
 _CHUNK = 1 << 20
+_RECORDS_PER_BATCH = 10_000
 
 # For each table that a delivery holds, a function that opens its file.
 Members = dict[str, Callable[[], BinaryIO]]
@@ -79,72 +84,64 @@ def open_members(delivery: str | bytes) -> Iterator[Members]:
         yield {table: partial(archive.open, f"{table}.txt") for table in TABLES if f"{table}.txt" in names}
 
 
-def _as_text(stream: BinaryIO) -> io.TextIOWrapper:
-    return io.TextIOWrapper(stream, encoding="utf-8-sig", newline="")
-
-
-def _records(text: io.TextIOWrapper) -> Iterator[list[str]]:
-    """The header and the records of a CSV file. A quote that never closes adds a last record of no fields."""
-    ended = False
-
-    def lines() -> Iterator[str]:
-        nonlocal ended
-        yield from iter(text.readline, "")
-        ended = True
+def _records(stream: BinaryIO) -> Iterator[list[str]]:
+    """The records of a CSV file, a blank line being one of no fields.
 
+    One more blank line is added at the end. Only a quote that never closes can swallow it.
+    """
     csv.field_size_limit(_LONGEST_FIELD)
-    for record in filter(None, csv.reader(lines())):
-        yield record
-        if ended:
-            yield []
+    return csv.reader(chain(io.TextIOWrapper(stream, encoding="utf-8-sig", newline=""), ["\n"]))
 
 
 def _header(records: Iterator[list[str]]) -> list[str]:
-    return [name.lower() for name in next(records, [])]
+    return [name.lower() for name in next(filter(None, records), [])]
 
 
-def _drain(stream: io.IOBase) -> None:
-    while stream.read(_CHUNK):
-        pass
-
-
-def _judge_member(stream: BinaryIO, columns: Sequence[str]) -> tuple[set[str], int]:
+def _judge_member(stream: BinaryIO, required: Sequence[str]) -> tuple[set[str], int]:
     """A table file's faults and its number of records. It is read to the end, where a ZIP checks its sum."""
-    text = _as_text(stream)
+    records = _records(stream)
     try:
-        records = _records(text)
         header = _header(records)
-        faults = set() if set(columns) <= set(header) else {"missing_column"}
-        count = 0
-        for record in records:
-            count += 1
-            if len(record) != len(header):
+        faults = set() if set(required) <= set(header) else {"missing_column"}
+        count = width = 0
+        for width, alike in groupby(map(len, records)):
+            if width:
+                count += sum(alike) // width
+            if width not in (0, len(header)):
                 faults.add("bad_record")
-        return faults, count
+        ends_inside_quote = width > 0
+        return (faults | {"bad_record"} if ends_inside_quote else faults), count
     except UnicodeDecodeError:
-        _drain(stream)
+        while not stream.closed and stream.read(_CHUNK):
+            pass
         return {"bad_encoding"}, 0
 
 
-def judge(delivery: str | bytes) -> tuple[str, dict[str, int] | None]:
+def judge(delivery: str | bytes, allow_missing: bool = False) -> tuple[str, dict[str, int] | None]:
     """A delivery's status and, if that is 'ok', the number of records in each table file it holds."""
     faults, counts = set(), {}
     try:
         with open_members(delivery) as members:
             for table, open_member in members.items():
                 with open_member() as stream:
-                    found, counts[table] = _judge_member(stream, TABLES[table].columns)
+                    found, counts[table] = _judge_member(stream, () if allow_missing else TABLES[table].columns)
                 faults |= found
     except _UNPACK_ERRORS:
         faults.add("bad_zip")
     return (min(faults, key=FAULTS.index), None) if faults else ("ok", counts)
 
 
-def table_records(delivery: str | bytes, table: str) -> Iterator[list[str | None]]:
-    """One table's records from a sound delivery: its declared columns in order, with empty fields null."""
+def table_batches(delivery: str | bytes, table: str) -> Iterator[pa.RecordBatch]:
+    """One table's records from a sound delivery, in its declared columns. Empty fields and absent columns are null."""
     with open_members(delivery) as members, members[table]() as stream:
-        records = _records(_as_text(stream))
+        records = filter(None, _records(stream))
         header = _header(records)
-        places = [header.index(column) for column in TABLES[table].columns]
-        for record in records:
-            yield [record[place] or None for place in places]
+
+        def column(rows: pa.ListArray, name: str) -> pa.Array:
+            if name not in header:
+                return pa.nulls(len(rows), pa.string())
+            fields = pc.list_element(rows, header.index(name))
+            return pc.if_else(pc.equal(fields, ""), None, fields)
+
+        while rows := pa.array(list(islice(records, _RECORDS_PER_BATCH)), pa.list_(pa.string())):
+            yield pa.record_batch({name: column(rows, name) for name in TABLES[table].columns})

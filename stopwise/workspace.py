@@ -107,7 +107,7 @@ def full_width(spark: SparkSession) -> int:
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by key at full width. Spark would merge small partitions, though the work on them is large."""
+    """Shuffle at full width, by key or else evenly. Spark would merge small partitions, though their work is large."""
     return rows.repartition(full_width(rows.sparkSession), *keys)
 
 

@@ -13,12 +13,13 @@ from stopwise.plans.warehouse.ingest import (
     archive_validation,
     feed_ingest,
     ingest_folders,
-    judged_archives,
+    judge_downloads,
 )
 from stopwise.plans.warehouse.refresh import Warehouse
 from stopwise.schema import TABLES
 from stopwise.sources import members
 from stopwise.sources.landing import unpack_archives
+from stopwise.sources.tables import read_downloads
 from tests.support import small_feed
 from tests.support.brute_force import unpacked_archives
 from tests.support.compare import assert_same_rows, tuples_of
@@ -68,7 +69,8 @@ def test_any_fields_come_back_exactly_in_any_order_of_columns(records, order):
     content = bands(text.getvalue())
     assert members.judge(content) == ("ok", {"frequencies": len(records)})
     expected = [[field or None for field in record[:4]] for record in records]
-    assert list(members.table_records(content, "frequencies")) == expected
+    batches = members.table_batches(content, "frequencies")
+    assert [list(row.values()) for batch in batches for row in batch.to_pylist()] == expected
 
 
 def test_failing_storage_is_not_blamed_on_the_archive(tmp_path):
@@ -117,7 +119,7 @@ def test_archives_are_loaded_field_for_field_or_recorded_as_rejected(spark, data
 
 
 def test_folders_give_the_same_rows_as_their_archives(spark, data_dir, tmp_path):
-    unpack_archives(judged_archives(spark, data_dir).where("status = 'ok'"), f"{tmp_path}/folders")
+    unpack_archives(judge_downloads(read_downloads(spark, data_dir)).where("status = 'ok'"), f"{tmp_path}/folders")
     archives = unpacked_archives(data_dir)
     for table, rows in ingest_folders(spark, f"{tmp_path}/folders", f"{tmp_path}/out").items():
         expected = [

@@ -24,9 +24,10 @@ WELL_FORMED = {
 @pytest.mark.parametrize("kind", WELL_FORMED)
 def test_only_well_formed_text_is_typed(spark, kind):
     texts = table_of(spark, [(text,) for text in [None, *WELL_FORMED[kind], *MALFORMED[kind]]], "text string")
-    judged = texts.selectExpr("text", typed_value("text", kind), is_well_formed("text", kind)).collect()
-    assert {text: value for text, value, is_sound in judged if is_sound} == {None: None, **WELL_FORMED[kind]}
-    assert all(is_sound is not None for _, _, is_sound in judged)
+    is_sound, value = F.expr(is_well_formed("text", kind)), F.expr(typed_value("text", kind))
+    assert dict(texts.where(is_sound).select("text", value).collect()) == {None: None, **WELL_FORMED[kind]}
+    refused = texts.where(~is_sound).select("text", value.cast("string")).collect()
+    assert sorted(text for text, _ in refused) == sorted(MALFORMED[kind])
 
 
 def test_listed_values_are_never_taken_for_sql(spark):

@@ -8,8 +8,9 @@ from stopwise.plans.history.versions import restore, stop_time_compaction
 from stopwise.plans.snapshot.batches import with_lineage_names
 from stopwise.plans.warehouse.gold import Gold
 from stopwise.plans.warehouse.ingest import bronze_append
-from stopwise.plans.warehouse.refresh import feed_refresh, incremental_refresh, refresh
+from stopwise.plans.warehouse.refresh import Warehouse, feed_refresh, incremental_refresh, refresh
 from stopwise.sources import files
+from stopwise.sources.landing import list_deliveries
 from stopwise.sources.tables import read_raw
 from stopwise.streaming.ingest import stream_ingest
 from tests.support import small_feed
@@ -120,6 +121,16 @@ def test_a_refresh_that_crashes_at_each_stage_is_finished_by_the_next(spark, tmp
     assert station_names(warehouse) == [("demo", "Alder")]
 
 
+def test_a_feed_rejected_for_a_missing_column_can_be_let_in(spark, tmp_path):
+    land(tmp_path / "landing", "demo", 1, small_feed.edited("stops.txt", "isOKU", "lift"))
+    deliveries, bronze = list_deliveries(spark, f"{tmp_path}/landing"), Warehouse(spark, str(tmp_path)).bronze
+    bronze.load(deliveries)
+    assert tuples_of(bronze.rejected(), "status") == [("missing_column",)]
+    bronze.load(deliveries, allow_missing=True)
+    assert bronze.rejected().isEmpty()
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/bronze/stops"), "isoku") == [(None,)] * 4
+
+
 def test_a_named_feed_must_have_an_archive(spark, tmp_path):
     land(tmp_path / "landing", "demo", 1, small_feed.FILES)
     with pytest.raises(FileNotFoundError, match="for: elsewhere$"):
