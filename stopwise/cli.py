@@ -13,6 +13,7 @@ from stopwise.jobs import all_jobs
 from stopwise.plans.boards.candidates import UnknownStation
 from stopwise.plans.warehouse.refresh import Warehouse, refresh
 from stopwise.plans.warehouse.serving import served_board, served_lines, served_stations
+from stopwise.schema import BATCH
 from stopwise.session import build_session
 from stopwise.sources import files
 from stopwise.streaming.ingest import start_ingest
@@ -55,6 +56,11 @@ def _watch(spark: SparkSession, landing_dir: str, warehouse_dir: str, every: str
     start_ingest(Warehouse(spark, warehouse_dir), landing_dir, f"{warehouse_dir}/stream", every).awaitTermination()
 
 
+def _problems(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """List the archives that a warehouse rejected and the feeds that it refused, with the reason."""
+    return _existing(spark, warehouse_dir).problems().orderBy(*BATCH)
+
+
 def _lines(spark: SparkSession, warehouse_dir: str, feed: str | None = None) -> DataFrame:
     """List the lines that a warehouse serves."""
     return served_lines(_existing(spark, warehouse_dir), feed)
@@ -95,11 +101,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stopwise", description=__doc__)
     parser.add_argument("--master", help="a Spark master such as local[8]; leave it out under spark-submit")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    on_warehouse = {
-        "refresh": _refresh, "watch": _watch, "lines": _lines, "stations": _stations, "departures": _departures
-    }
-    for name, function in [*on_warehouse.items(), *sorted(all_jobs().items())]:
-        purpose = inspect.getdoc(function)
+    jobs = [job for _, job in sorted(all_jobs().items())]
+    for function in [_refresh, _watch, _problems, _lines, _stations, _departures, *jobs]:
+        name, purpose = function.__name__.lstrip("_"), inspect.getdoc(function)
         _add_arguments(commands.add_parser(name, help=purpose.splitlines()[0], description=purpose), function)
     return parser
 

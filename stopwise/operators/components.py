@@ -65,7 +65,8 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     stars = materialize(
         edges.select("graph", "src", "dst")
         .repartitionByRange("graph", "src", "dst")
-        .sortWithinPartitions("graph", "src")
+        # In a total order, a task that is run again cuts the very same chunks.
+        .sortWithinPartitions("graph", "src", "dst")
         .withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")})
         .mapInArrow(lambda batches: map(_stars, _chunks(batches, size)), "graph string, node string, root string")
         .withColumns({"label": F.first("root").over(lowest_first), "place": F.row_number().over(lowest_first)})

@@ -16,10 +16,10 @@ from stopwise.functions.clock import minute_label, seconds_after_midnight
 from stopwise.functions.keys import nulls_last
 from stopwise.operators.joins import balanced_join
 from stopwise.plans.schedule.bands import SERIES, first_run_from, run_series, runs_between
-from stopwise.plans.schedule.services import covers, service_periods
+from stopwise.plans.schedule.services import PERIOD, covers, service_periods
 from stopwise.plans.schedule.timetables import departure_series
 from stopwise.plans.snapshot.typed_tables import read_current
-from stopwise.schema import LINE, SERVICE, STATION, TRIP, Tables
+from stopwise.schema import FEED, LINE, SERVICE, STATION, TRIP, Tables
 
 BOARD_TABLES = ("routes", "stops", "trips", "stop_times", "frequencies", "calendar")
 
@@ -37,11 +37,12 @@ class UnknownStation(LookupError):
 class BoardSchedule(NamedTuple):
     """All that boards are read from.
 
-    `stations` has each listed station once. `series` has, for each stop, the series of departures
-    with their line, their service period and their `copies`.
+    `stations` has each listed station once and `periods` each feed's different service periods.
+    `series` has, for each stop, the series of departures with their line, period and `copies`.
     """
 
     stations: DataFrame
+    periods: DataFrame
     series: DataFrame
 
 
@@ -52,17 +53,19 @@ def _counted(rows: DataFrame, name: str) -> DataFrame:
 def board_schedule(tables: Tables) -> BoardSchedule:
     """Join the typed BOARD_TABLES into the form that boards are read from."""
     routes = tables["routes"].selectExpr(*LINE, "short_name AS line_short_name", "long_name AS line_long_name", "color")
+    periods = service_periods(tables["calendar"])
     trip_series = (
         _counted(tables["trips"].select(*TRIP, "route_id", "service_id", "headsign"), "trip_rows")
         .transform(balanced_join, _counted(routes, "route_rows"), LINE)
-        .transform(balanced_join, _counted(service_periods(tables["calendar"]), "calendar_rows"), SERVICE)
+        .transform(balanced_join, _counted(periods, "calendar_rows"), SERVICE)
         .transform(balanced_join, _counted(run_series(tables["frequencies"]), "band_rows"), TRIP)
         .withColumn("copies", F.expr("trip_rows * route_rows * calendar_rows * band_rows"))
     )
-    series = departure_series(trip_series, tables["stop_times"]).select(
-        *STATION, *SERIES, *TIE_BREAKS, "start_date", "end_date", "weekdays", "copies"
+    return BoardSchedule(
+        tables["stops"].select(*STATION).distinct(),
+        periods.select(FEED, *PERIOD).distinct(),
+        departure_series(trip_series, tables["stop_times"]).select(*STATION, *SERIES, *TIE_BREAKS, *PERIOD, "copies"),
     )
-    return BoardSchedule(tables["stops"].select(*STATION).distinct(), series)
 
 
 def upcoming(series: DataFrame, earliest: Column, latest: Column, limit: Column) -> DataFrame:

@@ -1,9 +1,9 @@
 """Answering many board requests at once: a forward as-of join that keeps the next k rows.
 
 Requests never meet the schedule one by one. They are reduced to the distinct seconds asked for at each
-station and date, merged with that day's departures into one timeline, and the boards read off it are
-joined back. The work is the sum of requests and departures, not their product, and a station that
-draws most of the traffic costs at most one row for each second of its day.
+station on each kind of day, merged with such a day's departures into one timeline, and the boards read
+off it are joined back. The work is the sum of requests and departures, not their product, and a station
+that draws most of the traffic costs at most one board for each second of its day.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,10 +15,12 @@ from stopwise.functions.keys import nulls_last
 from stopwise.operators.joins import balanced_join
 from stopwise.plans.boards.candidates import SHOWN, TIE_BREAKS, BoardSchedule, time_fields, upcoming
 from stopwise.plans.schedule.bands import shift_series
-from stopwise.plans.schedule.services import covers
-from stopwise.schema import STATION
+from stopwise.plans.schedule.services import PERIOD, covers
+from stopwise.schema import FEED, STATION
+from stopwise.workspace import materialize
 
-_STATION_DAY = [*STATION, "local_date"]
+_FEED_DATE = [FEED, "local_date"]
+_STATION_DAY = [*STATION, "model_date"]
 _MOMENT = [*_STATION_DAY, "now"]
 
 
@@ -33,7 +35,24 @@ def localize(requests: DataFrame, zone: Column | str = defaults.LOCAL_ZONE) -> D
     )
 
 
-def _departures(schedule: BoardSchedule, asked: DataFrame, days_back: int) -> DataFrame:
+def _model_dates(periods: DataFrame, requests: DataFrame, days_back: int) -> DataFrame:
+    """Each feed's dates that have requests and service, with the `longest` board wanted and a `model_date`.
+
+    Dates covered by the same service periods have the same timetable, so the first stands for them all.
+    """
+    dates = requests.groupBy(*_FEED_DATE).agg(F.max("length").alias("longest"))
+    digests = (F.bit_xor(F.xxhash64(F.lit(seed), *PERIOD, "days_back")) for seed in range(2))
+    return (
+        balanced_join(periods, dates, [FEED])
+        .withColumn("days_back", F.explode(F.sequence(F.lit(0), F.lit(days_back))))
+        .where(covers(F.date_sub("local_date", "days_back")))
+        .groupBy(*_FEED_DATE, "longest")
+        .agg(F.struct(*digests).alias("kind"))
+        .select(*_FEED_DATE, "longest", F.min("local_date").over(Window.partitionBy(FEED, "kind")).alias("model_date"))
+    )
+
+
+def _departures(schedule: BoardSchedule, asked: DataFrame, days_back: int, longest_of_all: int) -> DataFrame:
     """The departures that some request may be shown, with `tie` ordering those of the same second."""
     spans = (
         asked.groupBy(*_STATION_DAY)
@@ -41,13 +60,12 @@ def _departures(schedule: BoardSchedule, asked: DataFrame, days_back: int) -> Da
         .join(schedule.stations, STATION)
         .withColumn("days_back", F.explode(F.sequence(F.lit(0), F.lit(days_back))))
     )
-    running = balanced_join(schedule.series, spans, STATION).where(covers(F.date_sub("local_date", "days_back")))
+    running = balanced_join(schedule.series, spans, STATION).where(covers(F.date_sub("model_date", "days_back")))
     series = shift_series(running, F.col("days_back") * -DAY).where("last_seconds >= earliest")
     # No board shows more than `longest` departures of one second, or of all those after the last request.
     rivals = Window.partitionBy(*_STATION_DAY, F.least("seconds", "latest"))
     tie = F.row_number().over(rivals.orderBy("seconds", F.desc("days_back"), *nulls_last(TIE_BREAKS)))
     # The same bound as a constant lets Spark apply it before the shuffle as well.
-    longest_of_all = asked.agg(F.max("length")).first()[0] or 0
     return (
         upcoming(series, F.col("earliest"), F.col("latest"), F.col("longest"))
         .withColumn("tie", tie)
@@ -86,10 +104,13 @@ def attach_boards(schedule: BoardSchedule, requests: DataFrame, days_back: int =
 
     `days_back` adds the runs that the service of so many earlier dates still has after midnight.
     """
-    asked = requests.where("length > 0")
-    boards = _moment_boards(_departures(schedule, asked, days_back), asked)
+    dates = materialize(_model_dates(schedule.periods, requests, days_back))
+    longest = dates.select("longest").orderBy(F.desc("longest")).first()
+    modelled = balanced_join(requests, dates.drop("longest"), _FEED_DATE, "left")
+    asked = modelled.where("length > 0 AND model_date IS NOT NULL")
+    boards = _moment_boards(_departures(schedule, asked, days_back, longest[0] if longest else 0), asked)
     own_board = F.expr("coalesce(slice(board, 1, greatest(length, 0)), array())")
-    return balanced_join(requests.distinct(), boards, _MOMENT, "left").withColumn("board", own_board)
+    return balanced_join(modelled.distinct(), boards, _MOMENT, "left").withColumn("board", own_board)
 
 
 def board_rows(answered: DataFrame, *leading: str) -> DataFrame:

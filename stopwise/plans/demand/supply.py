@@ -7,7 +7,7 @@ from stopwise import defaults
 from stopwise.functions.clock import local_date
 from stopwise.operators.joins import balanced_join
 from stopwise.plans.boards.candidates import BOARD_TABLES, BoardSchedule, board_schedule
-from stopwise.plans.schedule.services import covers
+from stopwise.plans.schedule.services import PERIOD, covers
 from stopwise.plans.snapshot.typed_tables import read_current
 from stopwise.schema import FEED, STATION
 from stopwise.sources.tables import read_requests
@@ -19,7 +19,7 @@ def compare_with_supply(schedule: BoardSchedule, request_log: DataFrame, zone: s
     Departures are counted per service period from the length of each series, and are never made.
     """
     runs = "CAST(copies AS BIGINT) * ((last_seconds - first_seconds) div headway_secs + 1)"
-    supply = schedule.series.groupBy(*STATION, "start_date", "end_date", "weekdays").agg(F.expr(f"sum({runs}) AS runs"))
+    supply = schedule.series.groupBy(*STATION, *PERIOD).agg(F.expr(f"sum({runs}) AS runs"))
     days = request_log.groupBy(F.col("category").alias(FEED), "stop_id", local_date("as_of", zone).alias("local_date"))
     return (
         days.agg(F.count_distinct("viewer_id").alias("viewers"))

@@ -4,28 +4,39 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.clock import batch_label
-from stopwise.plans.snapshot.batches import TABLE_BATCH, lineage, with_lineage_names
+from stopwise.operators.joins import balanced_join
+from stopwise.plans.snapshot.batches import TABLE_BATCH, batch_sizes, lineage, with_lineage_names
 from stopwise.schema import BATCH, FEED, TABLES, Tables
 from stopwise.sources.tables import read_history, stack_tables
+from stopwise.workspace import materialize
 
+# So many consecutive batches are compared with their predecessors in one row of counters.
+PAGE_BATCHES = 12
+
+_TABLE_FEED = ["table_name", FEED]
 _CONTENT = [f"field_{number}" for number in range(max(len(table.columns) for table in TABLES.values()))]
 
 
-def row_contents(history: Tables, *keep: str) -> DataFrame:
-    """The distinct rows of every batch with their `copies`, for all tables in one layout and one shuffle."""
+def _in_one_layout(history: Tables, *keep: str) -> DataFrame:
+    """The rows of all tables as one table, so that they share a shuffle."""
 
     def padded(table: str, raw: DataFrame) -> DataFrame:
         columns = [*TABLES[table].columns, *["CAST(NULL AS STRING)"] * len(_CONTENT)]
         fields = (f"{column} AS {field}" for field, column in zip(_CONTENT, columns))
         return with_lineage_names(raw).selectExpr(*BATCH, *keep, *fields)
 
-    rows = stack_tables({table: padded(table, raw) for table, raw in history.items()})
+    return stack_tables({table: padded(table, raw) for table, raw in history.items()})
+
+
+def row_contents(history: Tables, *keep: str) -> DataFrame:
+    """The distinct rows of every batch of every table, with their `copies`. `keep` names more columns to carry."""
+    rows = _in_one_layout(history, *keep)
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
 def audit_loads(history: Tables) -> DataFrame:
     """Each batch's size, its distinct rows, how often it was loaded, and whether a newer one came before it."""
-    newer = Window.partitionBy("table_name", FEED).orderBy(F.desc("batch_id"))
+    newer = Window.partitionBy(*_TABLE_FEED).orderBy(F.desc("batch_id"))
     loads = (
         lineage(history)
         .groupBy(*TABLE_BATCH)
@@ -41,38 +52,49 @@ def audit_loads(history: Tables) -> DataFrame:
     return batches.agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows")).join(loads, TABLE_BATCH)
 
 
-def compare_batches(history: Tables) -> DataFrame:
-    """The rows that each batch added, removed and kept against the one before it, repeats counted.
+def _kept_rows(history: Tables, batches: DataFrame) -> DataFrame:
+    """The `kept_rows` that each numbered batch shares with the one before, found in a single shuffle.
 
-    Batches are never joined with each other: each distinct row looks back at the last batch that held it.
+    Batches are dealt onto pages that overlap by one, and each distinct row counts its copies in every
+    batch of a page at once. A row that never changes therefore shrinks to one row per page.
     """
-    identity = ["table_name", FEED, *_CONTENT]
-    # The leading hash changes no group; it lets the sort compare numbers instead of long rows.
-    sightings = Window.partitionBy("digest", *identity).orderBy("batch_id")
-    carried = (
-        row_contents(history)
-        .withColumn("digest", F.xxhash64(*identity))
-        .withColumn("last_seen", F.lag("batch_id").over(sightings))
-        .withColumn("last_copies", F.lag("copies", 1, 0).over(sightings))
-        .groupBy(*TABLE_BATCH, "last_seen")
-        .agg(F.sum("copies").alias("size"), F.sum(F.least("copies", "last_copies")).alias("shared"))
-        .groupBy(*TABLE_BATCH)
-        .agg(F.sum("size").alias("size"), F.max(F.struct("last_seen", "shared")).alias("nearest"))
-    )
-    in_order = Window.partitionBy("table_name", FEED).orderBy("batch_id")
+    page, slot = f"batch_number div {PAGE_BATCHES}", f"batch_number % {PAGE_BATCHES}"
+    places = batches.selectExpr(
+        *TABLE_BATCH, f"stack(2, {page}, {slot}, {page} - 1, {slot} + {PAGE_BATCHES}) AS (page, slot)"
+    ).where(F.col("slot") <= PAGE_BATCHES)
+    copies = (F.expr(f"count_if(slot = {slot}) AS copies_{slot}") for slot in range(PAGE_BATCHES + 1))
+    shared = ", ".join(f"sum(least(copies_{slot}, copies_{slot + 1}))" for slot in range(PAGE_BATCHES))
     return (
-        carried.withColumn("previous_batch_id", F.lag("batch_id").over(in_order))
-        .withColumn("previous_size", F.lag("size", 1, 0).over(in_order))
-        .withColumn("kept_rows", F.expr("if(nearest.last_seen = previous_batch_id, nearest.shared, 0)"))
-        .selectExpr(
-            *TABLE_BATCH,
-            "previous_batch_id",
-            "size - kept_rows AS added_rows",
-            "previous_size - kept_rows AS removed_rows",
-            "kept_rows",
-            "size = kept_rows AND previous_size = kept_rows AS unchanged",
+        balanced_join(_in_one_layout(history), places, TABLE_BATCH)
+        .groupBy(*_TABLE_FEED, "page", *_CONTENT)
+        .agg(*copies)
+        .groupBy(*_TABLE_FEED, "page")
+        .agg(F.expr(f"array({shared}) AS shared"))
+        .selectExpr(*_TABLE_FEED, "page", "posexplode(shared) AS (slot, kept_rows)")
+        .selectExpr(*_TABLE_FEED, f"page * {PAGE_BATCHES} + slot + 1 AS batch_number", "kept_rows")
+    )
+
+
+def compare_batches(history: Tables) -> DataFrame:
+    """The rows that each batch added, removed and kept against the one before it, repeats counted."""
+    in_order = Window.partitionBy(*_TABLE_FEED).orderBy("batch_id")
+    batches = materialize(
+        batch_sizes(history).withColumns(
+            {
+                "batch_number": F.row_number().over(in_order),
+                "previous_batch_id": F.lag("batch_id").over(in_order),
+                "previous_rows": F.lag("row_count", 1, 0).over(in_order),
+            }
         )
     )
+    return batches.join(_kept_rows(history, batches), [*_TABLE_FEED, "batch_number"]).selectExpr(
+        *TABLE_BATCH,
+        "previous_batch_id",
+        "row_count - kept_rows AS added_rows",
+        "previous_rows - kept_rows AS removed_rows",
+        "kept_rows",
+        "row_count = kept_rows AND previous_rows = kept_rows AS unchanged",
+    )
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,11 +47,27 @@ def rank_patterns(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     )
 
 
-def _ride_sections(stop_times: DataFrame) -> DataFrame:
-    """Pairs of `boarding` and `alighting` call lists, each standing for a number of `trips` timed alike.
+def _rides_by_trip(call_lists: DataFrame) -> DataFrame:
+    """The rides from a row's `early` calls to its later `calls`, merged so that a loop offers each pair only once."""
+    seconds = F.expr("finish.arrival - start.departure")
+    return (
+        call_lists.withColumn("start", F.explode("early"))
+        .withColumn("finish", F.explode("calls"))
+        .where("start.place < finish.place AND start.stop_id != finish.stop_id AND start.departure <= finish.arrival")
+        .groupBy(*TRIP, "trips", F.expr("start.stop_id AS from_stop_id"), F.expr("finish.stop_id AS to_stop_id"))
+        .agg(
+            F.min(seconds).alias("min_seconds"),
+            F.max(seconds).alias("max_seconds"),
+            F.min(F.expr("finish.place - start.place")).cast("int").alias("min_hops"),
+        )
+    )
+
+
+def direct_rides(stop_times: DataFrame) -> DataFrame:
+    """For each ordered pair of stops on a common trip: how many trips connect them, how fast, in how few hops.
 
-    An ordinary trip is a single section paired with itself, and merges with all trips that differ from
-    it only in their start. The sections of a longer trip keep its id, so that it is counted once.
+    An ordinary trip is one section, and merges with all `trips` that differ from it only in their start
+    before its calls are paired. The sections of a longer trip are paired in tiles, by many tasks.
     """
     call = F.expr("struct(place, stop_id, arrival_seconds AS arrival, departure_seconds AS departure)")
     sections = materialize(
@@ -59,42 +75,25 @@ def _ride_sections(stop_times: DataFrame) -> DataFrame:
         .groupBy(*TRIP, F.floor(F.col("place") / SECTION_CALLS).alias("section"))
         .agg(F.sort_array(F.collect_list(call)).alias("calls"))
     )
-    first = sections.selectExpr(*TRIP, "section AS first", "calls AS early", "array_min(calls.departure) AS base")
-    return (
-        join_in_tiles(first, sections, TRIP, row_weight=SECTION_CALLS)
-        .where("first <= section")
-        .selectExpr(
-            *TRIP,
-            f"if(section = 0 AND size(calls) < {SECTION_CALLS}, NULL, trip_id) AS long_trip_id",
-            "transform(early, c -> struct(c.place, c.stop_id, c.departure - base AS time)) AS boarding",
-            "transform(calls, c -> struct(c.place, c.stop_id, c.arrival - base AS time)) AS alighting",
-        )
-        .groupBy(FEED, "long_trip_id", "boarding", "alighting")
+    is_whole_trip = F.expr(f"section = 0 AND size(calls) < {SECTION_CALLS}")
+    from_start = "struct(c.place, c.stop_id, c.arrival - base AS arrival, c.departure - base AS departure)"
+    templates = (
+        sections.where(is_whole_trip)
+        .withColumn("base", F.array_min("calls.departure"))
+        .groupBy(FEED, F.expr(f"transform(calls, c -> {from_start}) AS early"))
         .agg(F.min("trip_id").alias("trip_id"), F.count("*").alias("trips"))
     )
-
-
-def direct_rides(stop_times: DataFrame) -> DataFrame:
-    """For each ordered pair of stops on a common trip: how many trips connect them, how fast, in how few hops."""
-    rides = (
-        spread_by(_ride_sections(stop_times), *TRIP, "boarding", "alighting")
-        .withColumn("on", F.explode("boarding"))
-        .withColumn("off", F.explode("alighting"))
-        .where("`on`.place < off.place AND `on`.stop_id != off.stop_id AND `on`.time <= off.time")
-        .selectExpr(
-            *TRIP,
-            "trips",
-            "`on`.stop_id AS from_stop_id",
-            "off.stop_id AS to_stop_id",
-            "off.time - `on`.time AS min_seconds",
-            "off.time - `on`.time AS max_seconds",
-            "CAST(off.place - `on`.place AS INT) AS min_hops",
-        )
+    ordinary = spread_by(templates, *TRIP).withColumn("calls", F.col("early"))
+
+    parts = sections.where(~is_whole_trip).withColumn("trips", F.lit(1))
+    tiles = join_in_tiles(parts.selectExpr(*TRIP, "section AS first", "calls AS early"), parts, TRIP, SECTION_CALLS)
+    rides = _rides_by_trip(ordinary).union(_rides_by_trip(tiles.where("first <= section")))
+    return rides.groupBy(*LINK).agg(
+        F.sum("trips").alias("trips"),
+        F.min("min_seconds").alias("min_seconds"),
+        F.max("max_seconds").alias("max_seconds"),
+        F.min("min_hops").alias("min_hops"),
     )
-    extremes = [F.expr(f"{name[:3]}({name}) AS {name}") for name in ("min_seconds", "max_seconds", "min_hops")]
-    # A loop offers the same pair more than once, so pairs are first merged within their trip.
-    by_trip = rides.groupBy(*LINK, "trip_id", "trips").agg(*extremes)
-    return by_trip.groupBy(*LINK).agg(F.sum("trips").alias("trips"), *extremes)
 
 
 def network_hops(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,17 +89,14 @@ def _ladders(timed: DataFrame) -> DataFrame:
     flagged = timed.withColumn("setback", F.expr("if(before.arrival_seconds > arrival_seconds, 1, 0)"))
     irregular = flagged.where("setback = 1").groupBy(*TRIP).agg(F.count("*").alias("setbacks"))
     calls = balanced_join(flagged.drop("before", "following"), irregular, TRIP)
-    ladder = "concat_ws(' ', level, shiftright(earlier + setback, level + 1), trip_id)"
+    ladder = F.expr("concat_ws(' ', level, shiftright(earlier + setback, level + 1), trip_id) AS ladder")
+    steps_off = F.expr("getbit(earlier + setback, level) = 1 AS steps_off")
     return materialize(
         carry_along(calls, TRIP, "stop_sequence", earlier=sum_before(F.col("setback")))
         .withColumn("level", F.explode(F.expr("sequence(0, length(bin(setbacks)) - 1)")))
-        .selectExpr(
-            *calls.columns,
-            f"{ladder} AS ladder",
-            f"concat(arrival_seconds, ' on ', {ladder}) AS rung",
-            "getbit(earlier + setback, level) = 1 AS steps_off",
-        )
-    )
+        .groupBy(*TRIP, "graph", "stop", "arrival_seconds", ladder, steps_off)
+        .agg(F.min("locality").alias("locality"))
+    ).withColumn("rung", F.expr("concat(arrival_seconds, ' on ', ladder)"))
 
 
 def _timetable_edges(calls: DataFrame, tables: Tables, day: date) -> DataFrame:
@@ -143,12 +140,12 @@ def arrive_earliest(tables: Tables, moment: datetime) -> DataFrame:
 def leave_latest(tables: Tables, deadline: datetime) -> DataFrame:
     """The latest time at which a rider can leave each stop and still be at the hub by a local moment.
 
-    This is the search for earliest arrivals with every ride turned round and time running backwards.
+    This is the search for earliest arrivals with every ride reversed and time running backwards.
     """
     end = seconds_after_midnight(deadline)
     calls, hubs = _linked_calls(tables["stop_times"])
     edges = _timetable_edges(calls, tables, deadline.date()).where(f"first_entry IS NULL OR first_entry <= {end}")
-    # An edge onto a ladder takes no time, so turned round it still opens just when a run is at its stop.
+    # An edge onto a ladder takes no time, so reversed it still opens just when a run is at its stop.
     turned = edges.selectExpr(
         "graph", "dst AS src", "src AS dst", "cost", "locality", "period",
         "-last_entry - cost AS first_entry", "-first_entry - cost AS last_entry",

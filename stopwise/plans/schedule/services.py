@@ -14,6 +14,8 @@ from stopwise.plans.schedule.bands import run_series
 from stopwise.plans.snapshot.typed_tables import read_current_table
 from stopwise.schema import SERVICE, TRIP, WEEKDAYS, Tables
 
+PERIOD = ["start_date", "end_date", "weekdays"]
+
 
 def service_periods(calendar: DataFrame) -> DataFrame:
     """Calendar rows with their seven flags packed into `weekdays`, Monday as bit 0."""

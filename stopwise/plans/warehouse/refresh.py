@@ -49,6 +49,11 @@ class Warehouse:
             F.max(F.when(F.col("status") == "published", F.col("bronze_rows"))).alias("served_rows"),
         )
 
+    def problems(self) -> DataFrame:
+        """What is not being served: each rejected archive, and each refused feed with no batch id, and the `status`."""
+        refused = self.feed_states().where("status != 'published'").drop("served_rows")
+        return self.bronze.rejected().unionByName(refused, allowMissingColumns=True)
+
     def publish(self) -> None:
         """Check the feeds that gained raw rows, and replace the typed and serving rows of those that pass.
 
@@ -107,7 +112,8 @@ def refresh(
     warehouse.take_in(deliveries, allow_missing)
     warehouse.gold.offer_departures()
     for subject, item, total in sorted(warehouse.summary().collect()):
-        log.info("%s, %s: %d", subject, item, total)
+        is_problem = subject in ("rejected archives", "feeds") and item != "published"
+        log.log(logging.WARNING if is_problem else logging.INFO, "%s, %s: %d", subject, item, total)
     return warehouse
 
 

@@ -103,7 +103,7 @@ def _judge_member(stream: BinaryIO, required: Sequence[str]) -> tuple[set[str],
     try:
         header = _header(records)
         faults = set() if set(required) <= set(header) else {"missing_column"}
-        count = width = 0
+        count, width = 0, len(header)
         for width, alike in groupby(map(len, records)):
             if width:
                 count += sum(alike) // width
@@ -112,7 +112,7 @@ def _judge_member(stream: BinaryIO, required: Sequence[str]) -> tuple[set[str],
         ends_inside_quote = width > 0
         return (faults | {"bad_record"} if ends_inside_quote else faults), count
     except UnicodeDecodeError:
-        while not stream.closed and stream.read(_CHUNK):
+        while stream.read(_CHUNK):
             pass
         return {"bad_encoding"}, 0
 

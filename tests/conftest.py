@@ -3,6 +3,7 @@ import os
 import pytest
 
 from stopwise.operators import blocks, components, cut_nodes, joins, nearest, ordering, page_rank
+from stopwise.plans.history import loads
 from stopwise.plans.network import links
 from stopwise.plans.snapshot import batches
 from stopwise.session import build_session
@@ -86,6 +87,7 @@ def tiny_groups(monkeypatch):
     monkeypatch.setattr(ordering, "BLOCK_BITS", 1)
     monkeypatch.setattr(joins, "TILE_ROWS", 4)
     monkeypatch.setattr(links, "SECTION_CALLS", 3)
+    monkeypatch.setattr(loads, "PAGE_BATCHES", 2)
     monkeypatch.setattr(nearest, "FAN_OUT", 3)
     monkeypatch.setattr(batches, "MAX_LISTED_BATCHES", 2)
 

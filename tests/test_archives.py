@@ -48,8 +48,9 @@ def bands(text):
         pytest.param(bands(HEADER + "T1,a,b\n"), "bad_record", id="too few fields"),
         pytest.param(bands(HEADER + "T1,a,b,c,d\n"), "bad_record", id="too many fields"),
         pytest.param(bands(HEADER + 'T1,a,b,"c\n'), "bad_record", id="a quote that never closes"),
+        pytest.param(bands(HEADER.replace("\n", ',"extra\n')), "bad_record", id="the same in the header"),
         pytest.param(bands(HEADER + 'T1,a,b,"c"'), "ok", id="no line end"),
-        pytest.param(bands(f"﻿\r\n{HEADER.upper()}\n\n"), "ok", id="mark, blank lines and capitals"),
+        pytest.param(bands(f"\ufeff\r\n{HEADER.upper()}\n\n"), "ok", id="mark, blank lines and capitals"),
         pytest.param(zipped({"__MACOSX/stops.txt": b"\xff", "Stops.txt": "", "a/": ""}), "ok", id="other members"),
     ],
 )

@@ -31,8 +31,12 @@ def test_from_landed_archives_to_a_board(tmp_path, capsys):
 
     for feed in ("demo", "other"):
         land(tmp_path / "landing", feed, 1, small_feed.FILES)
+    land(tmp_path / "landing", "partial", 1, small_feed.without("trips.txt"))
+    land(tmp_path / "landing", "partial", 2, {"trips.txt": "trip_id"})
     warehouse = f"{tmp_path}/warehouse"
-    assert "published" in printed("refresh", f"{tmp_path}/landing", warehouse, "--feeds", "demo")
+    assert "published" in printed("refresh", f"{tmp_path}/landing", warehouse, "--feeds", "demo", "partial")
+    problems = printed("problems", warehouse)
+    assert "missing_table" in problems and "missing_column" in problems and "demo" not in problems
     lines = printed("lines", warehouse)
     assert lines.index("Amber") < lines.index("Blue") < lines.index("Coral") and "other" not in lines
     stations = printed("stations", warehouse, "--feed", "demo", "--route-id", "RB")
