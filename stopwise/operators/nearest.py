@@ -27,8 +27,10 @@ def _cell(level: Column) -> Column:
 
 def _useful_levels(points: DataFrame, keys: Sequence[str]) -> range:
     """From the finest level at which every key has few cells, down to the coarsest whose cells have few points."""
+    crowded = points.groupBy(*keys).count().where(F.col("count") > FAN_OUT)
     figures = (
-        points.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_TOP_LEVEL))))
+        balanced_join(points, crowded, keys, "left_semi")
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_TOP_LEVEL))))
         .groupBy("level", *keys, _cell(F.col("level")))
         .count()
         .groupBy("level", *keys)
@@ -37,7 +39,9 @@ def _useful_levels(points: DataFrame, keys: Sequence[str]) -> range:
         .agg(F.max("cells").alias("cells"), F.max("points").alias("points"))
         .collect()
     )
-    first = min((row.level for row in figures if row.cells <= FAN_OUT), default=0)
+    if not figures:
+        return range(0)
+    first = min(row.level for row in figures if row.cells <= FAN_OUT)
     last = max((row.level for row in figures if row.points <= FAN_OUT), default=0)
     return range(max(first, last), last - 1, -1)
 

@@ -32,11 +32,13 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     left, right = (
         rarest.selectExpr("item", f"owner AS {side}", f"size AS size_{side}", f"most AS most_{side}") for side in "ab"
     )
+    # The smaller set of a pair faces one at least its own size, so even fewer of its items need be joined.
+    smaller = left.where(is_enough(F.col("most_a"), F.expr("2 * size_a - most_a")))
     total, at_best = F.col("size_a") + F.col("size_b"), F.least("most_a", "most_b")
     candidates = (
-        join_in_tiles(left, right, ["item"])
-        .where((F.col("a") < F.col("b")) & is_enough(at_best, total - at_best))
-        .select("a", "b", total.alias("total"))
+        join_in_tiles(smaller, right, ["item"])
+        .where(F.expr("size_a < size_b OR (size_a = size_b AND a < b)") & is_enough(at_best, total - at_best))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), total.alias("total"))
         .distinct()
     )
     either = F.col("total") - F.col("shared")

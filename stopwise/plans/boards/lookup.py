@@ -6,7 +6,7 @@ off it are joined back. The work is the sum of requests and departures, not thei
 that draws most of the traffic costs at most one board for each second of its day.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from stopwise import defaults
@@ -104,11 +104,11 @@ def attach_boards(schedule: BoardSchedule, requests: DataFrame, days_back: int =
 
     `days_back` adds the runs that the service of so many earlier dates still has after midnight.
     """
-    dates = materialize(_model_dates(schedule.periods, requests, days_back))
-    longest = dates.select("longest").orderBy(F.desc("longest")).first()
-    modelled = balanced_join(requests, dates.drop("longest"), _FEED_DATE, "left")
+    seen = Observation()
+    dates = _model_dates(schedule.periods, requests, days_back).observe(seen, F.max("longest").alias("longest"))
+    modelled = balanced_join(requests, materialize(dates).drop("longest"), _FEED_DATE, "left")
     asked = modelled.where("length > 0 AND model_date IS NOT NULL")
-    boards = _moment_boards(_departures(schedule, asked, days_back, longest[0] if longest else 0), asked)
+    boards = _moment_boards(_departures(schedule, asked, days_back, seen.get["longest"] or 0), asked)
     own_board = F.expr("coalesce(slice(board, 1, greatest(length, 0)), array())")
     return balanced_join(modelled.distinct(), boards, _MOMENT, "left").withColumn("board", own_board)
 

@@ -29,20 +29,17 @@ QUANTILE_ACCURACY = 1000
 _PLATFORM = [*STATION, "route_id", "direction_id"]
 
 
-def day_departures(tables: Tables, day: date) -> DataFrame:
-    """The departures of the trips that run on a date, as `seconds`. Some may repeat."""
-    trips = running_trips(tables, day).select(*TRIP, "route_id", "direction_id").distinct()
+def _day_visits(tables: Tables, trips: DataFrame) -> DataFrame:
+    """The timed stop times of some trips, each with its `offset_seconds` and its trip's distinct `run_origins`."""
     at_stops = series_at_stops(balanced_join(trips, distinct_runs(tables["frequencies"]), TRIP), tables["stop_times"])
-    return (
-        at_stops.where("stop_id IS NOT NULL AND offset_seconds IS NOT NULL")
-        .withColumn("origin", F.explode("run_origins"))
-        .selectExpr(*_PLATFORM, "trip_id", "origin + offset_seconds AS seconds")
-    )
+    return at_stops.where("stop_id IS NOT NULL AND offset_seconds IS NOT NULL")
 
 
 def _line_times(tables: Tables, day: date, group: Sequence[str]) -> DataFrame:
-    departures = day_departures(tables, day).where("route_id IS NOT NULL")
-    return departures.groupBy(*group).agg(F.sort_array(F.collect_set("seconds")).alias("times"))
+    """The distinct `times` at which each group departs on a date."""
+    trips = running_trips(tables, day).where("route_id IS NOT NULL").select(*TRIP, "route_id", "direction_id")
+    departures = _day_visits(tables, trips.distinct()).withColumn("origin", F.explode("run_origins"))
+    return departures.groupBy(*group).agg(F.expr("sort_array(collect_set(origin + offset_seconds)) AS times"))
 
 
 def _gaps() -> Column:
@@ -64,10 +61,24 @@ def service_span(tables: Tables, day: date) -> DataFrame:
 
 
 def hourly_departures(tables: Tables, day: date) -> DataFrame:
-    """The distinct departures and lines of each station in each hour that has any, marking its busiest."""
-    departures = day_departures(tables, day).withColumn("service_hour", hour_of(F.col("seconds")))
-    hours = departures.groupBy(*STATION, "service_hour").agg(
-        F.count_distinct("trip_id", "seconds").alias("departures"), F.count_distinct("route_id").alias("line_count")
+    """The distinct departures and lines of each station in each hour that has any, marking its busiest.
+
+    A trip's times at a stop are made distinct inside one row, so single departures are counted and never
+    shuffled. A trip listed under several lines is counted under the first.
+    """
+    lines = running_trips(tables, day).select(*TRIP, "route_id").distinct()
+    trips = balanced_join(lines, lines.groupBy(*TRIP).agg(F.min("route_id").alias("first_line")), TRIP)
+    add_visit = "(times, offset) -> array_union(times, transform(run_origins, origin -> origin + offset))"
+    hours = (
+        _day_visits(tables, trips)
+        .groupBy(*STATION, "trip_id", "route_id", "first_line")
+        .agg(F.collect_set("offset_seconds").alias("offsets"), F.any_value("run_origins").alias("run_origins"))
+        .withColumn("times", F.expr(f"aggregate(offsets, CAST(array() AS array<bigint>), {add_visit})"))
+        .withColumn("seconds", F.explode_outer("times"))
+        .groupBy(*STATION, hour_of(F.col("seconds")).alias("service_hour"), "route_id")
+        .agg(F.expr("count_if(route_id <=> first_line) AS departures"))
+        .groupBy(*STATION, "service_hour")
+        .agg(F.sum("departures").alias("departures"), F.count("route_id").alias("line_count"))
     )
     busiest_first = Window.partitionBy(*STATION).orderBy(F.desc("departures"), "service_hour")
     return hours.withColumn("is_peak", F.row_number().over(busiest_first) == 1)

@@ -5,11 +5,14 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from stopwise.operators.joins import balanced_join
 from stopwise.schema import FEED
-from stopwise.workspace import full_width
+from stopwise.workspace import spread_by
 
 log = logging.getLogger(__name__)
 
+ROWS_PER_FILE = 5_000_000
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet table and return it as stored."""
@@ -30,8 +33,9 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
 
 def replace_feeds(rows: DataFrame, path: str) -> None:
     """Replace these feeds' rows in a table partitioned by feed: one file for a small feed, many for a large one."""
-    ranges = rows.repartitionByRange(full_width(rows.sparkSession), FEED, F.xxhash64(*rows.columns))
-    replace_partitions(ranges, path, FEED)
+    sizes = rows.groupBy(FEED).agg(F.ceil(F.count("*") / ROWS_PER_FILE).alias("_files"))
+    dealt = balanced_join(rows, sizes, [FEED]).withColumn("_file", F.pmod(F.xxhash64(*rows.columns), "_files"))
+    replace_partitions(spread_by(dealt, FEED, "_file").select(*rows.columns), path, FEED)
 
 
 def set_aside(rows: DataFrame, path: str, what: str) -> None:

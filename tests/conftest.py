@@ -33,6 +33,7 @@ def spark():
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
     }
     session = build_session("local[3]", settings)
     session.sparkContext.setLogLevel("ERROR")

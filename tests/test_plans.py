@@ -10,6 +10,7 @@ from stopwise.jobs import all_jobs
 from stopwise.operators.joins import balanced_join
 from stopwise.plans.schedule.timetables import scheduled_departures
 from stopwise.plans.snapshot.typed_tables import read_current_table
+from stopwise.sources import sinks
 from stopwise.workspace import materialize, shared_folder, short_lived_scratch
 from tests.support.compare import plan_of
 from tests.support.folders import write_data_folder
@@ -69,6 +70,15 @@ def test_departures_are_made_after_the_last_shuffle(spark, small_dir, settings):
     assert "Exchange" not in above_runs and "Exchange" in below_runs and "Generate" not in below_runs
 
 
+def test_a_small_feed_is_stored_as_one_file_and_a_large_one_as_several(spark, tmp_path, settings, monkeypatch):
+    settings({"spark.sql.shuffle.partitions": "32"})
+    monkeypatch.setattr(sinks, "ROWS_PER_FILE", 100)
+    rows = spark.range(500).selectExpr("if(id < 90, 'small', 'large') AS source_category", "id")
+    sinks.replace_feeds(rows, str(tmp_path))
+    small, large = (len(list(tmp_path.glob(f"source_category={feed}/*.parquet"))) for feed in ("small", "large"))
+    assert small == 1 and 1 < large <= 5
+
+
 @pytest.mark.parametrize("name", STEERED_JOBS)
 def test_empty_tables_give_no_rows(spark, tmp_path, name):
     assert all_jobs()[name](spark, write_data_folder(tmp_path)).collect() == []
