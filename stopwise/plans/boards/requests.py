@@ -124,7 +124,7 @@ def overnight_boards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agency_time_boards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every request in its feed's own time zone, daylight saving included, instead of one fixed offset."""
+    """Read each request by the wall clock where its feed runs; one fixed offset would be hours off abroad."""
     return answer_in_feed_zones(*_read_inputs(spark, data_dir, "agency"))
 
 
@@ -135,7 +135,7 @@ def board_documents(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def request_waits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how long the people who asked had to wait at each station, and how often nothing more departed."""
+    """Judge each station's service by the moments at which riders really looked: their waits and blank boards."""
     tables, requests = _read_inputs(spark, data_dir)
     return waits_by_station(board_schedule(tables), requests)
 

@@ -33,6 +33,6 @@ def list_lines(lines: DataFrame) -> DataFrame:
 
 
 def line_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List every line with its colours, mode, status and number of stations, and export the list as JSON."""
+    """Export the line list of a rider-facing application as JSON: names, colours and station counts, in order."""
     lines = list_lines(line_table(**read_current(spark, data_dir, "routes", "stop_times")))
     return write_json(lines, f"{output_folder(spark, 'line_catalog', output_dir)}/lines")

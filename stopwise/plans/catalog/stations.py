@@ -63,7 +63,7 @@ def accessibility_by_line(stops: DataFrame) -> DataFrame:
 
 
 def station_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List every station with its position, accessibility and lines, and export the list as JSON."""
+    """Export the station list of a rider-facing application as JSON, with an interchange as one entry."""
     stations = list_stations(station_table(read_current_table(spark, data_dir, "stops")))
     return write_json(stations, f"{output_folder(spark, 'station_catalog', output_dir)}/stations")
 

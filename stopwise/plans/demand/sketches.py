@@ -54,10 +54,10 @@ def busiest_stations(request_log: DataFrame, share: float = BUSY_SHARE) -> DataF
 
 
 def approx_daily_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different devices look at each feed's boards per day and over the trailing week."""
+    """Size each feed's daily and weekly audience in devices, without shuffling a single device id."""
     return daily_viewers(read_requests(spark, data_dir))
 
 
 def approx_busiest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stations that draw a large share of all board traffic, whose boards are worth caching."""
+    """Pick out the few stations whose boards are asked for so often that they are worth caching."""
     return busiest_stations(read_requests(spark, data_dir))

@@ -79,15 +79,15 @@ def place_stops(tables: Tables) -> DataFrame:
 
 
 def shape_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assemble shape points into lines that a map can draw, with their length and bounding box."""
+    """Turn each shape into one record that a map can draw, measure and zoom to."""
     return assemble_shapes(read_current_table(spark, data_dir, "shapes"))
 
 
 def simplified_shapes(spark: SparkSession, data_dir: str, tolerance_m: float = MAP_TOLERANCE_M) -> DataFrame:
-    """Thin out shapes so that maps load faster, while staying within a tolerance of the drawn path."""
+    """Drop the shape points that make no visible difference, so that maps load faster."""
     return thin_shapes(read_current_table(spark, data_dir, "shapes"), tolerance_m)
 
 
 def stop_shape_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place each stop on the path of its trips, and flag those so far off that the stop or the path is wrong."""
+    """Snap stops to the shapes of their trips. A large distance means that the stop or the shape is wrong."""
     return place_stops(read_current(spark, data_dir, "stops", "trips", "stop_times", "shapes"))

@@ -89,10 +89,10 @@ def runs_by_batch(raw_trips: DataFrame, raw_frequencies: DataFrame) -> DataFrame
 
 
 def trip_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the trips that each feed's newest timetable added, removed, rerouted or retimed."""
+    """Write the release notes of each feed's newest timetable: which trips differ, and in what way."""
     return compare_timetables(read_raw(spark, data_dir, "stop_times"))
 
 
 def service_level_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track how many runs each line offers from one publication to the next, so that service cuts show."""
+    """Set each line's runs in every publication against the one before, so that service cuts show."""
     return runs_by_batch(read_raw(spark, data_dir, "trips"), read_raw(spark, data_dir, "frequencies"))

@@ -68,7 +68,7 @@ def restore(compacted: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the stop snapshots into validity ranges that show openings, renamings, moves, closures and new lifts."""
+    """Date every version of every station, so that one can ask what it was called or where it stood back then."""
     return station_versions(read_raw(spark, data_dir, "stops"))
 
 

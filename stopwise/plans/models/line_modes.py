@@ -68,6 +68,6 @@ def predict_modes(lines: DataFrame) -> DataFrame:
 
 
 def line_mode_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell bus from tram from rail by stop spacing, speed and headways, to fill in the lines that state no mode."""
+    """Tell bus from tram from rail by how a line runs, so that lines with no stated mode can still be shown."""
     tables = read_current(spark, data_dir, "routes", "stops", "trips", "stop_times", "frequencies")
     return predict_modes(line_features(tables))

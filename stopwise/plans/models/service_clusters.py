@@ -44,5 +44,5 @@ def cluster_profiles(hourly: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
 
 
 def station_service_clusters(spark: SparkSession, data_dir: str, day: date = defaults.SERVICE_DAY) -> DataFrame:
-    """Group the stations of all feeds into kinds of service, such as peak-only, all-day and night."""
+    """Sort stations into a few daily rhythms, so that a commuter stop is compared only with its like."""
     return cluster_profiles(hourly_departures(read_current(spark, data_dir, *TIMETABLE_TABLES), day))

@@ -97,15 +97,15 @@ def direct_rides(stop_times: DataFrame) -> DataFrame:
 
 
 def network_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the links between neighbouring stations, with their length and scheduled run times."""
+    """Reduce all trips to the edges of a network, each with its metres and its usual and extreme seconds."""
     return describe_links(**read_current(spark, data_dir, "stops", "stop_times"))
 
 
 def stop_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each line's stations in travel order: the main pattern for a line diagram, and its variants."""
+    """Recover the order of stops that a line diagram needs, telling the usual route from short turns and detours."""
     return rank_patterns(**read_current(spark, data_dir, "trips", "stop_times"))
 
 
 def direct_ride_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the table of scheduled ride times between all stations that need no change."""
+    """Tabulate how long it takes from any station to any other on one vehicle, for posters and quick lookups."""
     return direct_rides(read_current_table(spark, data_dir, "stop_times"))

@@ -81,15 +81,15 @@ def find_weak_points(stop_times: DataFrame) -> DataFrame:
 
 
 def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each feed's network into connected pieces, revealing stations cut off from the main one."""
+    """Label the islands of each feed's network. A small one often means a mistyped stop id or a missing trip."""
     return split_networks(read_current_table(spark, data_dir, "stop_times"))
 
 
 def station_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how central each station is in its feed's network; a feed's scores sum to 1."""
+    """Weigh stations by how much of their feed's network leads to them; a feed's scores sum to 1."""
     return rank_stations(read_current_table(spark, data_dir, "stop_times"))
 
 
 def critical_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stations whose blockage would split a network, and how many stations each would cut off."""
+    """Rank the single points of failure: stations with no way around them, and the stations that depend on each."""
     return find_weak_points(read_current_table(spark, data_dir, "stop_times"))

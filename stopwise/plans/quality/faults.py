@@ -73,7 +73,7 @@ def find_hop_faults(stops: DataFrame, stop_times: DataFrame) -> DataFrame:
 
 
 def band_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the headway bands that give no runs, overlap, or put the same run on a board twice."""
+    """Check headway bands for the mistakes that leave holes in a board or show one train twice."""
     return find_band_faults(read_current_table(spark, data_dir, "frequencies"))
 
 

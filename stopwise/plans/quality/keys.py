@@ -97,7 +97,7 @@ def reconcile_station_counts(tables: Tables) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ids that point to nothing in their feed; joins drop their rows without a word."""
+    """List the ids that are used but never defined; joins drop their rows without a word."""
     return find_orphans(read_current(spark, data_dir))
 
 

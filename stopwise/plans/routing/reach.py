@@ -156,12 +156,12 @@ def leave_latest(tables: Tables, deadline: datetime) -> DataFrame:
 
 
 def fewest_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find how many vehicles a rider must board to reach each station from the feed's hub."""
+    """Count the vehicles between each feed's hub and its stations, since riders mind changes more than minutes."""
     return count_rides(read_current_table(spark, data_dir, "stop_times"))
 
 
 def shortest_ride_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the least running time from each feed's hub to every station: the best any timetable could offer."""
+    """Time each station from its feed's hub as if no rider ever waited: the best any timetable could offer."""
     return least_running_times(read_current_table(spark, data_dir, "stop_times"))
 
 

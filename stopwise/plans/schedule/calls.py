@@ -97,7 +97,7 @@ def fill_arrivals(stop_times: DataFrame) -> DataFrame:
 
 
 def stop_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each stop time its seconds after the trip's start, which turns the trip into a reusable template."""
+    """Restate stop times relative to the start of their trip, which makes the trip a template for any run."""
     stop_times = read_current_table(spark, data_dir, "stop_times")
     return with_offsets(stop_times, stop_times).select(
         *TRIP, "stop_id", "stop_sequence", "route_id", "direction_id", "offset_seconds"
@@ -105,5 +105,5 @@ def stop_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interpolated_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the arrivals that feeds leave empty, since a stop without one never appears on a board."""
+    """Fill the gaps between timed stops, since a stop without an arrival never appears on a board."""
     return fill_arrivals(read_current_table(spark, data_dir, "stop_times"))

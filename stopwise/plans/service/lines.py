@@ -93,15 +93,15 @@ def distance_rollup(tables: Tables, day: date) -> DataFrame:
 def line_daily_service(
     spark: SparkSession, data_dir: str, period: tuple[date, date] = defaults.REPORT_MONTH
 ) -> DataFrame:
-    """Report each line's scheduled runs, vehicle time and operating hours for every date of a period."""
+    """Lay out, date by date, the work that each line's schedule commits to, as a basis for costing it."""
     return daily_service(read_current(spark, data_dir, *TIMETABLE_TABLES), *period)
 
 
 def peak_vehicles(spark: SparkSession, data_dir: str, day: date = defaults.SERVICE_DAY) -> DataFrame:
-    """Find how many vehicles each line needs at its busiest moment, the floor on its fleet size."""
+    """Work out the floor on each line's fleet: the most runs that are ever under way together."""
     return fleet_peaks(read_current(spark, data_dir, *TIMETABLE_TABLES), day)
 
 
 def vehicle_km_rollup(spark: SparkSession, data_dir: str, day: date = defaults.SERVICE_DAY) -> DataFrame:
-    """Total a day's scheduled runs and vehicle kilometres at every level of reporting."""
+    """Add up how far vehicles travel in a day, from single lines to a grand total, for operating statistics."""
     return distance_rollup(read_current(spark, data_dir, "routes", "trips", "calendar", "frequencies", "shapes"), day)

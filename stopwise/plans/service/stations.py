@@ -155,17 +155,17 @@ def change_waits(tables: Tables, day: date) -> DataFrame:
 
 
 def station_service_span(spark: SparkSession, data_dir: str, day: date = defaults.SERVICE_DAY) -> DataFrame:
-    """Give the first and last departure of a day at every station, by line and direction."""
+    """Tell when service starts and ends on each platform, as first-and-last-train signs do."""
     return service_span(read_current(spark, data_dir, *TIMETABLE_TABLES), day)
 
 
 def station_hourly_departures(spark: SparkSession, data_dir: str, day: date = defaults.SERVICE_DAY) -> DataFrame:
-    """Count departures and lines at every station for each hour of a service day, and find its peak."""
+    """Profile each station's day hour by hour, to show its peak and its thin hours."""
     return hourly_departures(read_current(spark, data_dir, *TIMETABLE_TABLES), day)
 
 
 def station_headways(spark: SparkSession, data_dir: str, day: date = defaults.SERVICE_DAY) -> DataFrame:
-    """Measure the scheduled gaps and a rider's expected wait at every station, by line and direction."""
+    """Describe how frequent and how regular each platform's service is, as a rider without a timetable meets it."""
     return headways(read_current(spark, data_dir, *TIMETABLE_TABLES), day)
 
 

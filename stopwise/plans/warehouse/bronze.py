@@ -7,6 +7,7 @@ Beside the eight tables lie two ledgers: `inventory`, the batches stored, and `v
 
 import io
 import uuid
+from collections.abc import Collection
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -21,9 +22,12 @@ from stopwise.sources.deliveries import judge_deliveries, read_table
 from stopwise.sources.tables import empty_table, read_history, read_raw
 from stopwise.workspace import materialize, side_by_side, task_count
 
+# The `load` of the batches that were there before the first one.
+ADOPTED = "adopted"
+
 _SCHEMAS = {
     **{name: table.raw_schema for name, table in TABLES.items()},
-    "inventory": f"table_name string, {FEED} string, batch_id string, row_count bigint, is_adopted boolean",
+    "inventory": f"table_name string, {FEED} string, batch_id string, row_count bigint, load string",
     "verdicts": f"{FEED} string, batch_id string, size_bytes bigint, status string, judged_at timestamp",
 }
 
@@ -31,6 +35,10 @@ _BYTES_PER_TASK = 32 << 20
 _ROWS_PER_TASK = 5_000_000
 
 
+def _new_load() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex}"
+
+
 def _file_without_rows(table: str) -> io.BytesIO:
     """A Parquet file that declares a raw table's columns."""
     text = dict.fromkeys([*TABLES[table].columns, "_category", "_batch_id"], pa.string())
@@ -51,31 +59,34 @@ class Bronze:
         if self._committed():
             return
         for table in TABLES:
-            files.publish_file(f"{self.root}/{table}/load=none/columns.parquet", _file_without_rows(table))
+            files.publish_file(f"{self._folder(table, 'none')}/columns.parquet", _file_without_rows(table))
         files.publish_file(f"{self.root}/adopted_history", io.BytesIO((history_dir or "").encode()))
         if history_dir:
             sizes = batch_sizes(read_history(self.spark, history_dir))
-            self._commit({"inventory": sizes.withColumn("is_adopted", F.lit(True))})
+            self._commit(_new_load(), {"inventory": sizes.withColumn("load", F.lit(ADOPTED))})
 
-    def appended(self, table: str) -> DataFrame:
-        """The rows that loads have added to a table or a ledger."""
-        folders = {entry.base_name for entry in files.list_folder(f"{self.root}/{table}")} & self._committed()
-        if not folders:
+    def appended(self, table: str, loads: Collection[str] | None = None) -> DataFrame:
+        """The rows that the named loads, or all, have added to a table or a ledger."""
+        written = {entry.base_name.removeprefix("load=") for entry in files.list_folder(f"{self.root}/{table}")}
+        wanted = written.intersection(self._committed() if loads is None else loads)
+        if not wanted:
             return empty_table(self.spark, _SCHEMAS[table])
-        return self.spark.read.schema(_SCHEMAS[table]).parquet(*(f"{self.root}/{table}/{load}" for load in folders))
+        return self.spark.read.schema(_SCHEMAS[table]).parquet(*(self._folder(table, load) for load in wanted))
 
     def adopted(self, table: str) -> DataFrame:
         """The rows that a table had before the first load."""
-        with files.open_file(f"{self.root}/adopted_history") as note:
-            history_dir = note.read().decode()
+        history_dir = self._history_dir()
         return read_raw(self.spark, history_dir, table) if history_dir else empty_table(self.spark, _SCHEMAS[table])
 
-    def history(self) -> Tables:
-        """Every stored row of the eight tables."""
-        return {table: self.adopted(table).unionByName(self.appended(table)) for table in TABLES}
+    def history(self, loads: Collection[str] | None = None) -> Tables:
+        """The stored rows of the eight tables. If `loads` are named, no file of any other is even listed."""
+        tables = {table: self.appended(table, loads) for table in TABLES}
+        if self._history_dir() and (loads is None or ADOPTED in loads):
+            return {table: self.adopted(table).unionByName(rows) for table, rows in tables.items()}
+        return tables
 
     def inventory(self) -> DataFrame:
-        """The `row_count` of every stored batch of every table, known without scanning them."""
+        """The `row_count` and the `load` of every stored batch of every table, known without scanning them."""
         return self.appended("inventory")
 
     def rejected(self) -> DataFrame:
@@ -101,20 +112,27 @@ class Bronze:
         members = judged.select(*BATCH, "delivery", F.explode("records").alias("table_name", "row_count"))
         wanted = materialize(members.where("row_count > 0").join(self.inventory(), TABLE_BATCH, "left_anti"))
 
+        load = _new_load()
         parts = {
-            "inventory": wanted.select(*TABLE_BATCH, "row_count", F.lit(False).alias("is_adopted")),
+            "inventory": wanted.select(*TABLE_BATCH, "row_count", F.lit(load).alias("load")),
             "verdicts": judged.select(*BATCH, "size_bytes", "status", now.alias("judged_at")),
         }
         for table, rows in wanted.groupBy("table_name").sum("row_count").collect():
             holders = wanted.where(F.col("table_name") == table)
             tasks = task_count(self.spark, rows, _ROWS_PER_TASK)
             parts[table] = read_table(holders.repartition(tasks), table).withColumn("_loaded_at", now)
-        self._commit(parts)
+        self._commit(load, parts)
 
     def _committed(self) -> set[str]:
         return {entry.base_name for entry in files.list_folder(f"{self.root}/commits") if entry.extension != "tmp"}
 
-    def _commit(self, parts: Tables) -> None:
-        load = f"load={datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex}"
-        side_by_side(self.spark, lambda name: parts[name].write.parquet(f"{self.root}/{name}/{load}"), parts)
+    def _commit(self, load: str, parts: Tables) -> None:
+        side_by_side(self.spark, lambda name: parts[name].write.parquet(self._folder(name, load)), parts)
         files.publish_file(f"{self.root}/commits/{load}", io.BytesIO())
+
+    def _folder(self, table: str, load: str) -> str:
+        return f"{self.root}/{table}/load={load}"
+
+    def _history_dir(self) -> str:
+        with files.open_file(f"{self.root}/adopted_history") as note:
+            return note.read().decode()

@@ -67,7 +67,7 @@ def ingest_folders(spark: SparkSession, folders_dir: str, output_dir: str | None
 
 
 def archive_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep every downloaded archive unmodified by feed and batch, so that any load can be redone, and list them."""
+    """File downloads away byte for byte, so that any load can be redone, and show which ones brought nothing new."""
     land_downloads(spark, data_dir, output_folder(spark, "archive_landing", output_dir))
     return describe_archives(archives_among(read_downloads(spark, data_dir)))
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.operators.joins import balanced_join
-from stopwise.plans.snapshot.batches import current_rows, keep_batches, newest
-from stopwise.plans.warehouse.bronze import Bronze
+from stopwise.plans.snapshot.batches import current_rows, keep_batches
+from stopwise.plans.warehouse.bronze import ADOPTED, Bronze
 from stopwise.plans.warehouse.gold import Gold
 from stopwise.plans.warehouse.ingest import land_downloads
 from stopwise.plans.warehouse.silver import CHECK_SCHEMA, Silver, check_feeds
@@ -62,11 +62,16 @@ class Warehouse:
         inventory = self.bronze.inventory()
         sizes = inventory.groupBy(FEED).agg(F.sum("row_count").alias("bronze_rows"))
         pending = sizes.join(self.checks(), [FEED, "bronze_rows"], "left_anti")
-        if pending.isEmpty():
+        batches = (
+            inventory.join(pending, FEED, "left_semi")
+            .groupBy("table_name", FEED)
+            .agg(F.max("batch_id").alias("batch_id"), F.max_by("load", "batch_id").alias("load"))
+        )
+        loads = [row.load for row in batches.select("load").distinct().collect()]
+        if not loads:
             return
-        history = self.bronze.history()
-        current = keep_batches(history, newest(inventory.join(pending, FEED, "left_semi")))
-        checks = materialize(check_feeds(current).join(pending, FEED))
+        history = self.bronze.history(loads)
+        checks = materialize(check_feeds(keep_batches(history, batches)).join(pending, FEED))
         self.silver.replace(history, checks)
         self.gold.replace(checks)
         checks.write.mode("append").parquet(self._check_log)
@@ -148,7 +153,7 @@ def gold_build(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def feed_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the whole refresh from the downloaded archives alone, and return the line catalog that it serves."""
+    """Take the downloaded archives through every layer of a warehouse, and return the lines that it then serves."""
     folder = output_folder(spark, "feed_refresh", output_dir)
     return refresh(spark, land_downloads(spark, data_dir, folder), f"{folder}/warehouse").gold.lines()
 
@@ -159,9 +164,9 @@ def incremental_refresh(spark: SparkSession, data_dir: str, output_dir: str | No
     Returns the served stations, with `refreshed` marking the feeds that the archives replaced or inserted.
     """
     folder = output_folder(spark, "incremental_refresh", output_dir)
-    Warehouse(spark, f"{folder}/warehouse", history_dir=data_dir)
+    Bronze(spark, f"{folder}/warehouse/bronze").create(history_dir=data_dir)
     warehouse = refresh(spark, land_downloads(spark, data_dir, folder), f"{folder}/warehouse")
-    adopted = warehouse.bronze.inventory().where("is_adopted").groupBy(FEED).agg(F.sum("row_count").alias("old_rows"))
-    feeds = warehouse.feed_states().join(adopted, FEED, "left")
+    adopted = warehouse.bronze.inventory().where(F.col("load") == ADOPTED).groupBy(FEED)
+    feeds = warehouse.feed_states().join(adopted.agg(F.sum("row_count").alias("old_rows")), FEED, "left")
     flags = feeds.selectExpr(FEED, "served_rows > zeroifnull(old_rows) AS refreshed")
     return balanced_join(warehouse.gold.stations(), flags, [FEED])

@@ -45,7 +45,7 @@ def start_load_alerts(raw: DataFrame, root: str, every: str | None = None) -> St
 
 
 def stream_load_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream the stop-time loads and flag batches that shrink or swell sharply: cut-off files and doubled loads."""
+    """Raise the alarm while stop times arrive if a batch's size jumps, as with cut-off files and doubled loads."""
     root = output_folder(spark, "stream_load_alerts", output_dir)
     raw = stream_raw(spark, data_dir, "stop_times")
     start_load_alerts(raw, root).awaitTermination()
