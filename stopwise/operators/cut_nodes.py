@@ -112,7 +112,8 @@ def _pieces_by_joins(links: DataFrame) -> DataFrame:
     components = materialize(connected_components(links))
     sizes = components.groupBy("graph", "component").agg(F.count("*").alias("component_size"))
     both_ways = links.union(links.select("graph", "dst", "src", "locality")).withColumn("cost", F.lit(1))
-    tree = materialize(shortest_paths(both_ways, sizes.selectExpr("graph", "component AS node", "0 AS cost")))
+    roots = sizes.selectExpr("graph", "component AS node", "0 AS cost")
+    tree = materialize(shortest_paths(both_ways, roots, count_steps=True))
     jumps = _jumps(tree)
     cross = _cross_links(links, tree, jumps)
     subtrees = _subtrees(tree, cross, jumps)

@@ -1,6 +1,7 @@
 """Least-cost paths from given sources, over plain edges and over edges that open on a timetable."""
 
 import heapq
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ _ALWAYS_OPEN = {"first_entry": -(2**60), "last_entry": 2**60, "period": 1}
 _LABEL_SCHEMA = "node string, cost bigint, steps bigint, via string"
 
 
-def _settle(labels: pa.Table, edges: pa.Table) -> pa.Table:
+def _settle(step: int, labels: pa.Table, edges: pa.Table) -> pa.Table:
     """Dijkstra's search through one block: the labels marked `is_new`, and all that they improve."""
     names, (src, dst, labelled) = number_nodes(edges["src"], edges["dst"], labels["node"])
     by_src = np.argsort(src)
@@ -34,7 +35,7 @@ def _settle(labels: pa.Table, edges: pa.Table) -> pa.Table:
             continue
         for other, length, first, last, period in leaving[bounds[node] : bounds[node + 1]]:
             entry = max(first, cost + (first - cost) % period)
-            label = (entry + length, steps + 1)
+            label = (entry + length, steps + step)
             if entry <= last and (other not in best or label < best[other]):
                 best[other], via[other] = label, node
                 heapq.heappush(queue, (*label, other))
@@ -44,13 +45,14 @@ def _settle(labels: pa.Table, edges: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "cost": costs, "steps": step_counts, "via": before})
 
 
-def _search(blocks: Blocks, sources: DataFrame) -> DataFrame:
+def _search(step: int, blocks: Blocks, sources: DataFrame) -> DataFrame:
+    settle = partial(_settle, step)
     best = sources.selectExpr(*NODE, "CAST(cost AS BIGINT) AS cost", "0L AS steps", "CAST(NULL AS STRING) AS via")
     seeds = blocks.address(best).withColumn("is_new", F.lit(True))
     if not blocks.is_cut:
-        return blocks.spread(seeds, _settle, _LABEL_SCHEMA).select(*best.columns)
+        return blocks.spread(seeds, settle, _LABEL_SCHEMA).select(*best.columns)
     while True:
-        found = blocks.spread(seeds, _settle, _LABEL_SCHEMA).withColumnRenamed("block", "found_in")
+        found = blocks.spread(seeds, settle, _LABEL_SCHEMA).withColumnRenamed("block", "found_in")
         # A known label has no block and so wins ties; a label that keeps its block is an improvement.
         labels = materialize(
             best.unionByName(found, allowMissingColumns=True)
@@ -67,15 +69,17 @@ def _search(blocks: Blocks, sources: DataFrame) -> DataFrame:
         seeds = addressed.join(news.distinct(), BLOCK, "left_semi")
 
 
-def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """The least `cost` of reaching each reachable node, the fewest `steps` at that cost, and `via` which node.
+def shortest_paths(edges: DataFrame, sources: DataFrame, count_steps: bool = False) -> DataFrame:
+    """The least `cost` of reaching each reachable node, and `via` which node.
 
     `edges` has graph, src, dst, a `cost` that is not negative and `locality`; it should be cheap or
     stored. An edge with first_entry, last_entry and period can be entered only at those times.
     `sources` has distinct graph and node, and the `cost` at the start; `via` is null there.
+    `count_steps` adds the fewest `steps` at the least cost, which can take a large graph more passes.
     """
     openings = {
         column: F.coalesce(column, F.lit(always)) if column in edges.columns else F.lit(always)
         for column, always in _ALWAYS_OPEN.items()
     }
-    return run_in_blocks(edges.withColumns(openings), sources, _search)
+    labels = run_in_blocks(edges.withColumns(openings), sources, partial(_search, int(count_steps)))
+    return labels if count_steps else labels.drop("steps")

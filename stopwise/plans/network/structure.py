@@ -15,7 +15,7 @@ from stopwise.workspace import materialize
 AS_STATION = [f"graph AS {FEED}", "node AS stop_id"]
 
 # Keeps the edges of a trip in one block of a large graph, unless the trip is very long.
-TRIP_LOCALITY = "xxhash64(trip_id, shiftright(stop_sequence, 10))"
+TRIP_LOCALITY = "xxhash64(trip_id, shiftright(stop_sequence, 14))"
 
 
 class StopGraph:
@@ -91,5 +91,5 @@ def station_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def critical_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the single points of failure: stations with no way around them, and the stations that depend on each."""
+    """Name the single points of failure: stations with no way around them, and how many others depend on each."""
     return find_weak_points(read_current_table(spark, data_dir, "stop_times"))

@@ -72,7 +72,8 @@ def least_running_times(stop_times: DataFrame) -> DataFrame:
     """The least sum of hop times from the hub to each reachable stop, and the fewest hops that achieve it."""
     links = StopGraph(stop_times).links
     hubs = find_hubs(links)
-    reached = shortest_paths(links.withColumnRenamed("seconds", "cost").dropna(), hubs.withColumn("cost", F.lit(0)))
+    edges = links.withColumnRenamed("seconds", "cost").dropna()
+    reached = shortest_paths(edges, hubs.withColumn("cost", F.lit(0)), count_steps=True)
     return _with_hub(reached, hubs).selectExpr(
         *AS_STATION, "hub_stop_id", "cost AS ride_seconds", "CAST(steps AS INT) AS hops"
     )

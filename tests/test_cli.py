@@ -12,11 +12,12 @@ from tests.support.folders import land, read_rows
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def test_every_job_is_in_the_help_and_in_the_readme(capsys):
+def test_every_job_is_in_the_help_and_in_the_documents(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
-    shown, readme = capsys.readouterr().out, (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
-    assert [name for name in all_jobs() if name not in shown or f"`{name}`" not in readme] == []
+    documents = [(Path(__file__).parents[1] / name).read_text("utf-8") for name in ("README.md", "docs/jobs.md")]
+    for text in [capsys.readouterr().out, *documents]:
+        assert [name for name in all_jobs() if name not in text] == []
 
 
 def test_a_job_takes_its_parameters_as_options(small_dir, tmp_path):

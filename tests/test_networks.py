@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import random
 from collections import Counter
 from datetime import datetime
 
@@ -10,8 +11,9 @@ import pytest
 from stopwise.plans.network.structure import critical_stations, network_components, station_rank
 from stopwise.plans.routing import journeys
 from stopwise.plans.routing.reach import earliest_arrivals, fewest_rides, last_connections, shortest_ride_times
-from tests.support import brute_force
+from tests.support import brute_force, small_feed
 from tests.support.compare import rows_of, stated, tuples_of
+from tests.support.folders import as_history, write_data_folder
 
 
 class Network:
@@ -48,6 +50,11 @@ class Network:
     def with_hubs(self, values: dict) -> list[tuple]:
         return sorted((*station, self.hubs[station[0]], *value) for station, value in values.items())
 
+    def earliest_arrivals(self, start: int) -> list[tuple]:
+        starts = dict.fromkeys(self.hubs.items(), start)
+        times = brute_force.relax(starts, self.rides(), lambda now, on, off: off if now <= on else None)
+        return self.with_hubs({station: (time, time - start) for station, time in times.items()})
+
 
 @pytest.fixture(scope="module")
 def network(data_dir):
@@ -97,10 +104,7 @@ def test_shortest_ride_times(spark, data_dir, network):
 
 
 def test_earliest_arrivals(spark, data_dir, network):
-    starts = dict.fromkeys(network.hubs.items(), 28800)
-    times = brute_force.relax(starts, network.rides(), lambda now, on, off: off if now <= on else None)
-    expected = {station: (time, time - 28800) for station, time in times.items()}
-    assert tuples_of(earliest_arrivals(spark, data_dir)) == network.with_hubs(expected)
+    assert tuples_of(earliest_arrivals(spark, data_dir)) == network.earliest_arrivals(28800)
 
 
 def test_last_connections(spark, data_dir, network):
@@ -112,6 +116,23 @@ def test_last_connections(spark, data_dir, network):
     assert tuples_of(last_connections(spark, data_dir, datetime(2024, 1, 8, 9))) == network.with_hubs(expected)
 
 
+@pytest.mark.parametrize("job", [fewest_rides, earliest_arrivals])
+def test_cutting_the_feeds_into_blocks_changes_nothing(spark, messy_dir, request, job):
+    whole = tuples_of(job(spark, messy_dir))
+    request.getfixturevalue("tiny_graphs")
+    assert tuples_of(job(spark, messy_dir)) == whole
+
+
+def test_a_rider_stays_aboard_through_any_number_of_steps_back_in_time(spark, tmp_path):
+    rng = random.Random(2)
+    header = small_feed.FILES["stop_times.txt"].splitlines()[0]
+    calls = [f"A,0,T1,6:{rng.randrange(60)}:00,,{rng.choice(['HUB', *[f'S{n}'] * 9])},{n}" for n in range(80)]
+    files = {**small_feed.FILES, "stop_times.txt": "\n".join([header, *calls])}
+    data_dir = write_data_folder(tmp_path, as_history(files, "demo", "20240101T000000Z"))
+    network = Network(data_dir)
+    assert tuples_of(earliest_arrivals(spark, data_dir)) == network.earliest_arrivals(28800)
+
+
 def best_trade_offs(runs, footpaths, origin, start):
     """(station, rides, arrival) for every number of rides that brings a station's arrival forward."""
     options, best, off = [], {origin: start}, {origin: start}

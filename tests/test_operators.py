@@ -102,6 +102,7 @@ def test_shortest_paths_through_several_blocks(spark, rng, tiny_graphs):
     found = shortest_paths(
         table_of(spark, edges, "graph string, src string, dst string, cost int, locality int"),
         table_of(spark, [(graph, "n3", 10) for graph in graphs], "graph string, node string, cost int"),
+        count_steps=True,
     )
     named = [((graph, src), (graph, dst), cost) for graph, src, dst, cost, _ in edges]
     starts = {(graph, "n3"): (10, 0) for graph in graphs}
