@@ -65,10 +65,10 @@ def _departures(schedule: BoardSchedule, asked: DataFrame, days_back: int, longe
     # No board shows more than `longest` departures of one second, or of all those after the last request.
     rivals = Window.partitionBy(*_STATION_DAY, F.least("seconds", "latest"))
     tie = F.row_number().over(rivals.orderBy("seconds", F.desc("days_back"), *nulls_last(TIE_BREAKS)))
-    # The same bound as a constant lets Spark apply it before the shuffle as well.
     return (
         upcoming(series, F.col("earliest"), F.col("latest"), F.col("longest"))
         .withColumn("tie", tie)
+        # Spark applies a constant bound before the shuffle as well.
         .where(f"tie <= {longest_of_all} AND tie <= longest")
         .select(*_STATION_DAY, "seconds", "tie", F.struct("seconds", "tie", "days_back", *SHOWN).alias("departure"))
     )

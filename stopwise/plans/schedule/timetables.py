@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise import defaults
@@ -13,7 +13,8 @@ from stopwise.plans.schedule.calls import trip_calls, trip_extents
 from stopwise.plans.schedule.services import with_service_dates
 from stopwise.plans.snapshot.typed_tables import read_current
 from stopwise.schema import FEED, TRIP, Tables
-from stopwise.sources.sinks import replace_partitions
+from stopwise.sources import files
+from stopwise.sources.sinks import replace_partitions, write_table
 from stopwise.workspace import output_folder, spread_by
 
 TIMETABLE_TABLES = ("trips", "stop_times", "frequencies", "calendar")
@@ -66,12 +67,13 @@ def date_departures(tables: Tables, first_day: date, last_day: date, zone: str =
 
 def publish_dates(departures: DataFrame, path: str, first_day: date, last_day: date) -> DataFrame:
     """Replace a period's dates in a timetable stored by service date, and return them as stored."""
-    written = Observation()
-    replace_partitions(departures.observe(written, F.collect_set("service_date").alias("dates")), path, "service_date")
-    asked = {first_day + timedelta(days) for days in range((last_day - first_day).days + 1)}
-    # A date that has lost all its service must lose its old rows too.
-    for day in sorted(asked - set(written.get["dates"])):
-        departures.drop("service_date").limit(0).write.mode("overwrite").parquet(f"{path}/service_date={day}")
+    asked = [f"{path}/service_date={first_day + timedelta(days)}" for days in range((last_day - first_day).days + 1)]
+    old_files = {partition: files.names_in(partition) for partition in asked}
+    replace_partitions(departures, path, "service_date")
+    # A date that has lost all its service was not replaced, but must lose its old rows too.
+    for partition, old in old_files.items():
+        if old & files.names_in(partition):
+            write_table(departures.drop("service_date").limit(0), partition)
     stored = departures.sparkSession.read.schema(departures.schema).parquet(path)
     return stored.where(F.col("service_date").between(first_day, last_day)).select(*departures.columns)
 

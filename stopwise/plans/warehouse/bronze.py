@@ -1,7 +1,7 @@
 """The append-only raw layer.
 
 Each load writes a new partition of its own in every table and then a marker under `commits`. Readers
-see marked loads only, so a load that stops midway leaves no trace, and nothing stored is ever rewritten.
+see marked loads only, so a load that stops midway counts for nothing, and nothing stored is ever rewritten.
 Beside the eight tables lie two ledgers: `inventory`, the batches stored, and `verdicts`, the deliveries seen.
 """
 
@@ -34,6 +34,9 @@ _SCHEMAS = {
 _BYTES_PER_TASK = 32 << 20
 _ROWS_PER_TASK = 5_000_000
 
+# Opening a delivery costs about as much as reading this many rows.
+_ROWS_PER_OPENING = 1000
+
 
 def _new_load() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex}"
@@ -67,7 +70,7 @@ class Bronze:
 
     def appended(self, table: str, loads: Collection[str] | None = None) -> DataFrame:
         """The rows that the named loads, or all, have added to a table or a ledger."""
-        written = {entry.base_name.removeprefix("load=") for entry in files.list_folder(f"{self.root}/{table}")}
+        written = {name.removeprefix("load=") for name in files.names_in(f"{self.root}/{table}")}
         wanted = written.intersection(self._committed() if loads is None else loads)
         if not wanted:
             return empty_table(self.spark, _SCHEMAS[table])
@@ -117,14 +120,14 @@ class Bronze:
             "inventory": wanted.select(*TABLE_BATCH, "row_count", F.lit(load).alias("load")),
             "verdicts": judged.select(*BATCH, "size_bytes", "status", now.alias("judged_at")),
         }
-        for table, rows in wanted.groupBy("table_name").sum("row_count").collect():
+        for table, work in wanted.groupBy("table_name").agg(F.sum(F.col("row_count") + _ROWS_PER_OPENING)).collect():
             holders = wanted.where(F.col("table_name") == table)
-            tasks = task_count(self.spark, rows, _ROWS_PER_TASK)
+            tasks = task_count(self.spark, work, _ROWS_PER_TASK)
             parts[table] = read_table(holders.repartition(tasks), table).withColumn("_loaded_at", now)
         self._commit(load, parts)
 
     def _committed(self) -> set[str]:
-        return {entry.base_name for entry in files.list_folder(f"{self.root}/commits") if entry.extension != "tmp"}
+        return {name for name in files.names_in(f"{self.root}/commits") if not name.endswith(".tmp")}
 
     def _commit(self, load: str, parts: Tables) -> None:
         side_by_side(self.spark, lambda name: parts[name].write.parquet(self._folder(name, load)), parts)

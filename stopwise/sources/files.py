@@ -41,6 +41,10 @@ def list_folder(location: str) -> list[fs.FileInfo]:
     return filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
 
 
+def names_in(location: str) -> set[str]:
+    return {entry.base_name for entry in list_folder(location)}
+
+
 def make_folder(location: str) -> None:
     filesystem, path = resolve(location)
     filesystem.create_dir(path)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stopwise.functions.keys import scoped_key
 from stopwise.schema import FEED, REQUEST_SCHEMA, STATION
 from stopwise.sources.tables import stream_requests
 from stopwise.streaming.runner import BatchLog, first_deliveries, start
@@ -43,8 +44,9 @@ def start_station_demand(
     """
     late, increments = late_requests(requests.sparkSession, root), _increments(requests.sparkSession, root)
     windowed = requests.withColumns({"window_start": F.window("as_of", WINDOW)["start"], "is_late": is_late()})
-    seen_there = "if(is_late, NULL, viewer_id), struct(category, stop_id, window_start)"
-    facts = windowed.selectExpr("*", f"stack(2, request_id, NULL, {seen_there}) AS (id, visit)").where("id IS NOT NULL")
+    visit = f"concat(unix_seconds(window_start), ' ', {scoped_key('category', 'stop_id')})"
+    both_facts = f"stack(2, request_id, NULL, if(is_late, NULL, viewer_id), {visit}) AS (id, visit)"
+    facts = windowed.selectExpr("*", both_facts).where("id IS NOT NULL")
 
     def count(new_facts: DataFrame, number: int) -> None:
         late.write(number, new_facts.where("is_late").select(*requests.columns))

@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,12 +20,27 @@ _ROCKSDB_SETTINGS = {
 }
 
 
+def _without_close_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep one row per key of each Arrow batch, so that a flood of copies is not shuffled to a single task.
+
+    A batch query would combine them before its shuffle, but deduplication in a stream has no such step.
+    """
+
+    def firsts(batch: pa.RecordBatch) -> pa.RecordBatch:
+        places = pa.table(batch.select(key)).append_column("place", pa.array(np.arange(batch.num_rows)))
+        kept = places.group_by(key, use_threads=False).aggregate([("place", "min")])
+        return batch.take(kept["place_min"].combine_chunks())
+
+    return rows.mapInArrow(lambda batches: map(firsts, batches), rows.schema)
+
+
 def first_deliveries(requests: DataFrame, key: Sequence[str], horizon: str | None = None) -> DataFrame:
     """Drop the rows of a request stream whose key was seen before.
 
     By default every key is remembered, which is exact in any order of arrival. Where the log is known to
     deliver rows within a `horizon` of their `logged_at`, such as "3 days", naming it bounds the state.
     """
+    requests = _without_close_repeats(requests, key)
     if horizon is None:
         return requests.dropDuplicates(list(key))
     return requests.withWatermark("logged_at", horizon).dropDuplicatesWithinWatermark(list(key))
