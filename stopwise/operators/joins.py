@@ -1,4 +1,4 @@
-"""Equi-joins for keys that may be hot."""
+"""Equi-joins and salting for keys that may be hot."""
 
 from collections.abc import Sequence
 
@@ -25,6 +25,14 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def with_salt(rows: DataFrame, keys: Sequence[str], lot_rows: int) -> DataFrame:
+    """Add a `salt` that deals each non-null key's rows into lots of about `lot_rows`. A smaller key has only salt 0."""
+    lots = rows.groupBy(*keys).agg(F.ceil(F.count("*") / lot_rows).alias("_lots"))
+    # The partition number spreads even identical rows, and stays the same when a task is run again.
+    chance = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    return balanced_join(rows, lots, keys).select(*rows.columns, F.pmod(chance, "_lots").alias("salt"))
+
+
 def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], row_weight: int = 1) -> DataFrame:
     """Inner-join two tables so that the matches of a key crowded on both sides are shared among many tasks.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stopwise import defaults
 from stopwise.functions.clock import seconds_after_midnight
 from stopwise.operators.components import NODE
-from stopwise.operators.joins import balanced_join
+from stopwise.operators.joins import balanced_join, with_salt
 from stopwise.operators.ordering import carry_along, greatest_before, least_after, sum_before
 from stopwise.operators.shortest_paths import shortest_paths
 from stopwise.plans.network.structure import AS_STATION, TRIP_LOCALITY, StopGraph
@@ -23,6 +23,10 @@ from stopwise.workspace import materialize
 # Sets the nodes that are stops apart from those that stand for being aboard.
 _STOP = "stop "
 
+# Up to so many bands of a trip, and so many calls on a ladder, stay in one block of a large graph.
+_BANDS_TOGETHER = 16
+_STEPS_TOGETHER = 16_384
+
 
 def find_hubs(links: DataFrame) -> DataFrame:
     """Each graph's `node` with links (graph, src, dst) to the most other nodes; of equals, the least."""
@@ -92,27 +96,32 @@ def _ladders(timed: DataFrame) -> DataFrame:
     calls = balanced_join(flagged.drop("before", "following"), irregular, TRIP)
     ladder = F.expr("concat_ws(' ', level, shiftright(earlier + setback, level + 1), trip_id) AS ladder")
     steps_off = F.expr("getbit(earlier + setback, level) = 1 AS steps_off")
-    return materialize(
+    steps = materialize(
         carry_along(calls, TRIP, "stop_sequence", earlier=sum_before(F.col("setback")))
         .withColumn("level", F.explode(F.expr("sequence(0, length(bin(setbacks)) - 1)")))
-        .groupBy(*TRIP, "graph", "stop", "arrival_seconds", ladder, steps_off)
-        .agg(F.min("locality").alias("locality"))
-    ).withColumn("rung", F.expr("concat(arrival_seconds, ' on ', ladder)"))
+        .select(*TRIP, "graph", "stop", "arrival_seconds", ladder, steps_off)
+        .distinct()
+    )
+    return steps.withColumn("rung", F.expr("concat(arrival_seconds, ' on ', ladder)"))
 
 
 def _timetable_edges(calls: DataFrame, tables: Tables, day: date) -> DataFrame:
     """The rides of a day as edges. Those that leave a stop open whenever a run of their trip is there."""
     timed = calls.where("arrival_seconds IS NOT NULL")
     ladders = _ladders(timed)
+    steps = with_salt(ladders, ["graph", "ladder"], _STEPS_TOGETHER).withColumn(
+        "locality", F.expr("xxhash64(ladder) ^ salt")
+    )
     hops = timed.where("before.arrival_seconds <= arrival_seconds").selectExpr(
         *TRIP, "locality", f"concat('{_STOP}', before.stop_id) AS src", "stop AS dst",
         "arrival_seconds - before.arrival_seconds AS cost", "before.arrival_seconds",
     )
-    steps_on = ladders.where("NOT steps_off").selectExpr(*TRIP, "locality", "stop", "rung", "0", "arrival_seconds")
-    series = balanced_join(day_series(tables, day), trip_extents(tables["stop_times"]), TRIP)
-    boardings = balanced_join(hops.union(steps_on), series, TRIP)
+    steps_on = steps.where("NOT steps_off").selectExpr(*TRIP, "locality", "stop", "rung", "0", "arrival_seconds")
+    series = with_salt(day_series(tables, day), TRIP, _BANDS_TOGETHER)
+    timed_series = balanced_join(series, trip_extents(tables["stop_times"]), TRIP)
+    boardings = balanced_join(hops.union(steps_on), timed_series, TRIP)
     scheduled = shift_series(boardings, F.expr("arrival_seconds - origin_seconds")).selectExpr(
-        f"{FEED} AS graph", "src", "dst", "cost", "xxhash64(locality, first_seconds) AS locality",
+        f"{FEED} AS graph", "src", "dst", "cost", "locality ^ salt AS locality",
         "first_seconds AS first_entry", "last_seconds AS last_entry", "headway_secs AS period",
     )
 
@@ -124,7 +133,7 @@ def _timetable_edges(calls: DataFrame, tables: Tables, day: date) -> DataFrame:
         .where("above IS NOT NULL")
         .selectExpr("graph", "rung", "above.rung", "above.arrival_seconds - arrival_seconds", "xxhash64(ladder)")
     )
-    steps_off = ladders.where("steps_off").selectExpr("graph", "rung AS src", "stop AS dst", "0 AS cost", "locality")
+    steps_off = steps.where("steps_off").selectExpr("graph", "rung AS src", "stop AS dst", "0 AS cost", "locality")
     return scheduled.unionByName(steps_off.union(climbs), allowMissingColumns=True)
 
 

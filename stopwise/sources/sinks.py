@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stopwise.operators.joins import balanced_join
+from stopwise.operators.joins import with_salt
 from stopwise.schema import FEED
 from stopwise.workspace import spread_by
 
@@ -33,11 +33,7 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
 
 def replace_feeds(rows: DataFrame, path: str) -> None:
     """Replace these feeds' rows in a table partitioned by feed: one file for a small feed, many for a large one."""
-    sizes = rows.groupBy(FEED).agg(F.ceil(F.count("*") / ROWS_PER_FILE).alias("_files"))
-    # The partition number spreads even identical rows, and stays the same when a task is run again.
-    lot = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    dealt = balanced_join(rows, sizes, [FEED]).withColumn("_file", F.pmod(lot, "_files"))
-    replace_partitions(spread_by(dealt, FEED, "_file").select(*rows.columns), path, FEED)
+    replace_partitions(spread_by(with_salt(rows, [FEED], ROWS_PER_FILE), FEED, "salt").drop("salt"), path, FEED)
 
 
 def set_aside(rows: DataFrame, path: str, what: str) -> None:
