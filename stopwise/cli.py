@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, time
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,7 @@ from stopwise import defaults
 from stopwise.jobs import all_jobs
 from stopwise.plans.boards.candidates import UnknownStation
 from stopwise.plans.warehouse.refresh import Warehouse, refresh
-from stopwise.plans.warehouse.serving import served_board, served_lines, served_stations
+from stopwise.plans.warehouse.serving import served_board, served_lines, served_stations, serving_layer
 from stopwise.schema import BATCH
 from stopwise.session import build_session
 from stopwise.sources import files
@@ -27,17 +27,10 @@ _READERS = {
     datetime: {"type": datetime.fromisoformat},
     datetime | None: {"type": datetime.fromisoformat},
     tuple[date, date]: {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST")},
-    Sequence[time]: {"type": time.fromisoformat, "nargs": "+"},
     Sequence[str] | None: {"nargs": "+"},
 }
 
 
-def _existing(spark: SparkSession, warehouse_dir: str) -> Warehouse:
-    if not files.exists(f"{warehouse_dir}/bronze"):
-        raise FileNotFoundError(f"There is no warehouse in {warehouse_dir}; run refresh first.")
-    return Warehouse(spark, warehouse_dir)
-
-
 def _refresh(
     spark: SparkSession,
     landing_dir: str,
@@ -58,17 +51,19 @@ def _watch(spark: SparkSession, landing_dir: str, warehouse_dir: str, every: str
 
 def _problems(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """List the archives that a warehouse rejected and the feeds that it refused, with the reason."""
-    return _existing(spark, warehouse_dir).problems().orderBy(*BATCH)
+    if not files.exists(f"{warehouse_dir}/bronze"):
+        raise FileNotFoundError(f"Nothing has been loaded into {warehouse_dir}; run refresh first.")
+    return Warehouse(spark, warehouse_dir).problems().orderBy(*BATCH)
 
 
 def _lines(spark: SparkSession, warehouse_dir: str, feed: str | None = None) -> DataFrame:
     """List the lines that a warehouse serves."""
-    return served_lines(_existing(spark, warehouse_dir), feed)
+    return served_lines(serving_layer(spark, warehouse_dir), feed)
 
 
 def _stations(spark: SparkSession, warehouse_dir: str, feed: str | None = None, route_id: str = "") -> DataFrame:
     """List the stations that a warehouse serves, or those of one line."""
-    return served_stations(_existing(spark, warehouse_dir), feed, route_id)
+    return served_stations(serving_layer(spark, warehouse_dir), feed, route_id)
 
 
 def _departures(
@@ -79,9 +74,8 @@ def _departures(
     moment: datetime | None = None,
     limit: int = defaults.BOARD_LENGTH,
 ) -> DataFrame:
-    """Show a station's next departures from a warehouse, now or at a local moment."""
-    now = datetime.now(datetime.strptime(defaults.LOCAL_ZONE, "%z").tzinfo)
-    return served_board(_existing(spark, warehouse_dir), stop_id, moment or now, feed, limit)
+    """Show a station's next departures from a warehouse, now or at a moment: local, unless it names a zone."""
+    return served_board(serving_layer(spark, warehouse_dir), stop_id, moment or datetime.now(UTC), feed, limit)
 
 
 def _add_arguments(command: argparse.ArgumentParser, function: Callable) -> None:

@@ -4,7 +4,8 @@ Schedule times are seconds after the service day's midnight and may pass 24 hour
 integers. Nothing here depends on the session's time zone.
 """
 
-from datetime import datetime, time
+from datetime import datetime, time, tzinfo
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,15 @@ HOUR = 3600
 DAY = 86400
 
 
+def _zone_info(zone: str) -> tzinfo:
+    return datetime.strptime(zone, "%z").tzinfo if zone.startswith(("+", "-")) else ZoneInfo(zone)
+
+
+def on_local_clock(moment: datetime, zone: str) -> datetime:
+    """A moment as the zone's wall clock reads it. One without a zone of its own is taken to be such a reading."""
+    return moment.replace(tzinfo=_zone_info(zone)) if moment.tzinfo is None else moment.astimezone(_zone_info(zone))
+
+
 def seconds_after_midnight(moment: datetime | time) -> int:
     """A wall-clock reading as whole seconds of its day."""
     return moment.hour * HOUR + moment.minute * 60 + moment.second

@@ -1,30 +1,16 @@
-"""Composite keys, list filters and null-aware ordering."""
+"""Composite keys and null-aware ordering."""
 
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NEEDS_ESCAPE = re.compile(r"[^A-Za-z0-9 .:_-]")
-
 
 def scoped_key(scope: str, name: str) -> str:
     """SQL for two text columns as one. Different pairs never give the same key, whatever characters they hold."""
     return f"concat(CAST(length({scope}) AS STRING), ':', {scope}, ':', {name})"
 
 
-def _literal(text: str) -> str:
-    """Text as a SQL literal in which nothing can be taken for a quote or a variable."""
-    return "'" + _NEEDS_ESCAPE.sub(lambda found: rf"\U{ord(found[0]):08X}", text) + "'"
-
-
-def is_listed(expression: str, values: Iterable[str]) -> str:
-    """SQL for whether a text expression equals one of the values. `Column.isin` calls the JVM once for each."""
-    literals = ", ".join(map(_literal, sorted(set(values))))
-    return f"{expression} IN ({literals})" if literals else "false"
-
-
 def nulls_last(columns: Iterable[str]) -> list[Column]:
     """Ascending order on the columns, with nulls after all values."""
     return [F.asc_nulls_last(column) for column in columns]

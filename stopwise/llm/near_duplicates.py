@@ -31,10 +31,10 @@ from stopwise.llm.batches import (
     stretches,
 )
 from stopwise.llm.minhash import Similarity, plausible_pairs
-from stopwise.llm.tables import DOCUMENT_KEY, boxed, document_key, store, unboxed
+from stopwise.llm.tables import boxed, document_key, store, unboxed
 from stopwise.operators.components import connected_components
 from stopwise.operators.joins import balanced_join
-from stopwise.workspace import spread_by
+from stopwise.workspace import task_count
 
 # The nodes in a slice of a bucket. A long text counts as one node for every NODE_BYTES, which bounds a tile's text.
 SLICE_NODES = 512
@@ -43,6 +43,7 @@ NODE_BYTES = 8192
 # One node in this many also visits the parent of its slice, so that the slices of a crowd overlap as a tree.
 _VISITOR_SHARE = 16
 _PAIRS_AT_ONCE = 100_000
+_SEATS_PER_TASK = 10_000
 
 
 def _sketch(texts: pa.Array, similarity: Similarity) -> pa.Array:
@@ -84,7 +85,7 @@ def _prune(batch: pa.RecordBatch, similarity: Similarity, bounds: dict[int, int]
         yield pa.record_batch(
             {
                 "tile": batch["tile"].take(tile_of[involved]),
-                "key": members.field("key").take(involved),
+                "band": band[tile_of[involved]],
                 "node": members.field("node").take(involved),
                 "place": involved.astype(np.int32),
                 "partners": as_lists(right.astype(np.int32), np.append(np.searchsorted(left, involved), len(left))),
@@ -106,22 +107,19 @@ def _confirm(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[pa.Recor
         yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["src", "dst"])
 
 
-def _links(seats: DataFrame, nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The confirmed links (`src`, `dst`) in tiles given as rows (`tile`, `band`, `node`, `rank`, `asks`, `answers`)."""
+def _links(seats: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The confirmed links in tiles that are stored as rows (`tile`, `band`, `node`, `rank`, `asks`, `answers`)."""
+    tasks = task_count(seats.sparkSession, seats.count(), _SEATS_PER_TASK)
+
+    def by_tile(rows: DataFrame, *member: str) -> DataFrame:
+        members = F.sort_array(F.collect_list(F.struct(*member))).alias("members")
+        return rows.repartition(tasks, "tile").groupBy("tile", "band").agg(members)
+
     prune = each_batch(partial(_prune, similarity=similarity, bounds=similarity.pruning_bounds()))
-    survivors = (
-        spread_by(seats.join(nodes, "node"), "tile")
-        .groupBy("tile", "band")
-        .agg(F.collect_list(F.struct("key", "node", "rank", "asks", "answers", "signature")).alias("members"))
-        .mapInArrow(prune, f"tile string, key {DOCUMENT_KEY}, node long, place int, partners array<int>")
-    )
-    with_texts = survivors.join(docs.select(document_key().alias("key"), "text"), "key")
-    return store(
-        spread_by(with_texts, "tile")
-        .groupBy("tile")
-        .agg(F.sort_array(F.collect_set(F.struct("place", "node", "partners", "text"))).alias("members"))
-        .mapInArrow(each_batch(partial(_confirm, similarity=similarity)), "src long, dst long")
-    )
+    with_signatures = by_tile(seats.join(candidates, "node"), "node", "rank", "asks", "answers", "signature")
+    survivors = with_signatures.mapInArrow(prune, "tile string, band int, node long, place int, partners array<int>")
+    with_texts = by_tile(survivors.join(candidates, "node"), "place", "node", "partners", "text")
+    return store(with_texts.mapInArrow(each_batch(partial(_confirm, similarity=similarity)), "src long, dst long"))
 
 
 def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -193,11 +191,13 @@ def _labels(links: DataFrame) -> DataFrame:
 def _connect(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
     """A common `label` for the nodes of each component that has more than one."""
     buckets = store(_shared_buckets(nodes, similarity))
-    links = _links(_seats_in_slices(buckets), nodes, docs, similarity)
+    texts = docs.select(document_key().alias("key"), "text")
+    candidates = store(nodes.join(buckets, "node", "left_semi").join(texts, "key").dropDuplicates(["key"]))
+    links = _links(store(_seats_in_slices(buckets)), candidates, similarity)
     labels, crowds = _labels(links), buckets.where("slices > 1")
-    if crowds.isEmpty() or (seats := _seats_across_slices(crowds, labels)).isEmpty():
+    if crowds.isEmpty():
         return labels
-    more = _links(seats, nodes, docs, similarity)
+    more = _links(_seats_across_slices(crowds, labels), candidates, similarity)
     return labels if more.isEmpty() else _labels(links.union(more))
 
 

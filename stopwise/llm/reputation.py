@@ -68,6 +68,13 @@ def _prior_strength(groups: DataFrame) -> float:
     return max(WEAKEST_PRIOR, 1 / max(correlation, 1 / (STRONGEST_PRIOR + 1)) - 1)
 
 
+def _parents(groups: DataFrame, strength: float) -> DataFrame:
+    """The next level up. Pages of one child are alike, so even a huge child counts for `strength` + 1 at most."""
+    discount = (strength + 1) / (F.col("pages") + strength)
+    one_up = map(F.expr, ["parent AS name", "get(forebears, 0) AS parent", "slice(forebears, 2, 1) AS forebears"])
+    return groups.groupBy(*one_up).agg(*(F.sum(F.col(count) * discount).alias(count) for count in ("bad", "pages")))
+
+
 def host_reputation(outcomes: DataFrame, compound_suffixes: Sequence[str] = COMPOUND_SUFFIXES) -> DataFrame:
     """From rows (`host`, `bad`), each host's labelled `pages`, the `bad` ones and its posterior `alpha` and `beta`.
 
@@ -75,17 +82,18 @@ def host_reputation(outcomes: DataFrame, compound_suffixes: Sequence[str] = COMP
     shuffle. The whole corpus has a uniform prior, so without any evidence every mean is one half.
     """
     counts = outcomes.groupBy("host").agg(F.count_if("bad").alias("bad"), F.count("bad").alias("pages"))
-    hosts = store(_with_lineage(counts, compound_suffixes).withColumn("corpus", F.lit("")))
-    totals = F.sum("bad").alias("bad"), F.sum("pages").alias("pages")
-    judged = hosts.groupBy("corpus").agg(*totals).selectExpr("corpus AS name", "(bad + 1) / (pages + 2) AS mean")
-    for parent, level in (("corpus", "suffix"), ("suffix", "domain"), ("domain", "host")):
-        groups = hosts.groupBy(F.col(level).alias("name")).agg(F.min(parent).alias("parent"), *totals)
-        strength = _prior_strength(groups)
+    lineage = _with_lineage(counts, compound_suffixes)
+    groups = lineage.selectExpr("host AS name", "domain AS parent", "array(suffix, '') AS forebears", "bad", "pages")
+    levels = []
+    for _ in ("host", "domain", "suffix"):
+        groups = store(groups)
+        levels.append((groups, _prior_strength(groups)))
+        groups = _parents(*levels[-1])
+    judged = groups.selectExpr("name", "(bad + 1) / (pages + 2) AS mean")
+    for groups, strength in reversed(levels):
         alpha, mass = F.col("bad") + strength * F.col("prior"), F.col("pages") + strength
-        priors = judged.selectExpr("name AS parent", "mean AS prior")
-        judged = balanced_join(groups, priors, ["parent"]).withColumns(
-            {"alpha": alpha, "beta": mass - alpha, "mean": alpha / mass}
-        )
+        with_priors = balanced_join(groups, judged.selectExpr("name AS parent", "mean AS prior"), ["parent"])
+        judged = with_priors.withColumns({"alpha": alpha, "beta": mass - alpha, "mean": alpha / mass})
     return store(judged.selectExpr("name AS host", "pages", "bad", "alpha", "beta"))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.llm.batches import PIECE_BYTES, as_binary, bytes_of, offsets_of, ranges, stretches
-from stopwise.llm.tables import DOCUMENT_KEY, boxed, document_key, store, unboxed
+from stopwise.llm.tables import boxed, document_key, store, unboxed
 from stopwise.llm.words import Words, scramble, window_hashes
 from stopwise.sources.tables import union_all
 from stopwise.workspace import spread_by, task_count
@@ -29,7 +29,7 @@ from stopwise.workspace import spread_by, task_count
 CHUNK_BYTES = 4 << 20
 BUCKET_BYTES = 8 << 20
 
-_PASSAGES = f"key {DOCUMENT_KEY}, first_word long, n_words long, text string"
+_PASSAGES = "key struct<doc_id: long, content: long>, first_word long, n_words long, text string"
 
 
 def _column(table: pa.Table, name: str) -> pa.Array:

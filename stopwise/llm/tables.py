@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from stopwise.workspace import materialize
 
-DOCUMENT_KEY = "struct<doc_id: long, content: long>"
-
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 

@@ -1,8 +1,8 @@
 """Graphs cut into blocks of bounded size, for algorithms that spread values along edges.
 
-Inside a block a task spreads values as far as they go; a shuffle then hands the changed ones to the
-other blocks. A small graph is one block and is done in a single pass. A large one needs a pass for
-each change of block along a path, instead of one for each edge.
+Inside a block a task spreads values as far as they go. Only those that reach a gate, a node at which
+another block goes on, are handed over, and passes repeat until none are. Blocks follow the network, so
+gates are few, and a graph that fits one block has none.
 """
 
 from collections.abc import Callable
@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from stopwise.operators.components import NODE
 from stopwise.operators.joins import balanced_join
-from stopwise.workspace import materialize, spread_by
+from stopwise.operators.ordering import number_rows
+from stopwise.workspace import materialize, release, spread_by
 
 BLOCK = ["graph", "block"]
 
-# The number of edges at which a graph is cut into more blocks.
+# The most edges in a block.
 BLOCK_EDGES = 500_000
 
+Solver = Callable[[pa.Table, pa.Table], pa.Table]
+
 
 def number_nodes(*columns: pa.ChunkedArray) -> tuple[pa.Array, list[np.ndarray]]:
     """The distinct names in some columns of nodes, and each column as positions in that list."""
@@ -30,59 +33,89 @@ def number_nodes(*columns: pa.ChunkedArray) -> tuple[pa.Array, list[np.ndarray]]
     return coded.dictionary, np.split(coded.indices.to_numpy(), np.cumsum([len(column) for column in columns[:-1]]))
 
 
-@dataclass(frozen=True)
-class Blocks:
-    """Directed edges with their `block`. `exits` lists the blocks that leave each node, if any graph has several."""
-
-    edges: DataFrame
-    exits: DataFrame | None = None
-
-    @property
-    def is_cut(self) -> bool:
-        return self.exits is not None
+def _borders(members: DataFrame, level: int) -> DataFrame:
+    """Of rows (graph, node, region), those of nodes in several regions, with the least `rank` drawn by any of them."""
+    rank = F.xxhash64(F.lit(level), "region")
+    nodes = members.groupBy(*NODE).agg(F.min(rank).alias("rank"), F.max(rank).alias("other_rank"))
+    return materialize(balanced_join(members.distinct(), nodes.where("rank != other_rank").drop("other_rank"), NODE))
 
-    def address(self, values: DataFrame) -> DataFrame:
-        """Copy each node's row to every `block` that needs it."""
-        return balanced_join(values, self.exits, NODE) if self.is_cut else values.selectExpr("*", "0L AS block")
 
-    def spread(self, seeds: DataFrame, solve: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Call `solve(seeds, edges)` for each block that has addressed seeds; its rows gain `graph` and `block`."""
+def _with_regions(edges: DataFrame) -> DataFrame:
+    """Add `regions`: ever smaller parts of the network that hold the edge, down to its locality.
 
-        def solve_block(key: tuple, block_seeds: pa.Table, block_edges: pa.Table) -> pa.Table:
-            result = solve(block_seeds, block_edges)
-            for name, value in zip(BLOCK, key):
-                result = result.append_column(name, pa.repeat(value, result.num_rows))
-            return result
-
-        edges = self.edges
-        if self.is_cut:
-            edges = edges.join(seeds.select(*BLOCK).distinct(), BLOCK, "left_semi")
-        # Seeds may stem from the edges, and a cogroup needs columns of their own on each side.
-        seeds = seeds.toDF(*seeds.columns)
-        both = spread_by(seeds, *BLOCK).groupBy(*BLOCK).cogroup(spread_by(edges, *BLOCK).groupBy(*BLOCK))
-        return both.applyInArrow(solve_block, f"{schema}, graph string, block bigint")
+    At each level every region joins the lowest-ranked one that it touches, until none touch. Sorting
+    by the list therefore keeps neighbours together at every scale.
+    """
+    region, levels = ["graph", "region"], []
+    own = edges.withColumn("region", F.col("locality").cast("long"))
+    borders = _borders(own.selectExpr("graph", "explode(array(src, dst)) AS node", "region"), 0)
+    while not borders.isEmpty():
+        levels.append(materialize(borders.groupBy(*region).agg(F.min("rank").alias("parent"))))
+        merged = balanced_join(borders, levels[-1], region).selectExpr(*NODE, "parent AS region")
+        borders, done = _borders(merged, len(levels)), borders
+        release(done)
+    paths = own.selectExpr(*region, "array(region) AS regions").limit(0)
+    for level in reversed(levels):
+        above = balanced_join(level, paths.withColumnRenamed("region", "parent"), ["graph", "parent"], "left")
+        paths = above.selectExpr(*region, "array_append(coalesce(regions, array(parent)), region) AS regions")
+    return balanced_join(own, paths, region, "left").withColumn("regions", F.coalesce("regions", F.array("region")))
 
 
-def run_in_blocks(edges: DataFrame, seeds: DataFrame, run: Callable[[Blocks, DataFrame], DataFrame]) -> DataFrame:
-    """Call `run(blocks, seeds)` for the small graphs and again for the large, so only those pay for more passes.
+@dataclass(frozen=True)
+class Blocks:
+    """Directed edges with their `block`: those of graphs that are `whole` in block 0, and those that are `cut`.
 
-    Edges with the same `locality` stay in one block, so each value must be rare. `edges` is read
-    twice and should be cheap or stored.
+    For the cut graphs, `exits` lists the blocks that leave each node, and `gates` those of the nodes that
+    another block has too.
     """
 
-    def whole(small: DataFrame) -> Blocks:
-        return Blocks(small.selectExpr("* EXCEPT (locality)", "0L AS block"))
-
-    large = edges.groupBy("graph").agg(F.ceil(F.count("*") / BLOCK_EDGES).alias("blocks")).where("blocks > 1")
-    if large.isEmpty():
-        return run(whole(edges), seeds)
-    large = materialize(large)
-    small_edges, small_seeds = (balanced_join(rows, large, ["graph"], "left_anti") for rows in (edges, seeds))
-    cut_edges = materialize(
-        balanced_join(edges, large, ["graph"]).selectExpr(
-            "* EXCEPT (locality, blocks)", "pmod(xxhash64(locality), blocks) AS block"
-        )
-    )
-    cut = Blocks(cut_edges, materialize(cut_edges.selectExpr(*BLOCK, "src AS node").distinct()))
-    large_seeds = balanced_join(seeds, large, ["graph"], "left_semi")
-    return run(whole(small_edges), small_seeds).unionByName(run(cut, large_seeds))
+    whole: DataFrame
+    cut: DataFrame
+    exits: DataFrame
+    gates: DataFrame
+
+    @classmethod
+    def of(cls, edges: DataFrame) -> "Blocks":
+        """Edges that share a `locality` number should be neighbours, like a trip's. `edges` should be stored."""
+        large = materialize(edges.groupBy("graph").count().where(F.col("count") > BLOCK_EDGES))
+        columns = edges.drop("locality").columns
+        whole = balanced_join(edges, large, ["graph"], "left_anti").selectExpr(*columns, "0L AS block")
+        if large.isEmpty():
+            nowhere = whole.selectExpr(*BLOCK, "src AS node").limit(0)
+            return cls(whole, whole.limit(0), nowhere, nowhere)
+        placed = _with_regions(balanced_join(edges, large, ["graph"], "left_semi"))
+        numbered = number_rows(placed, ["graph"], ["regions", "src", F.xxhash64(*columns)], "place")
+        cut = materialize(numbered.selectExpr(*columns, f"(place - 1) DIV {BLOCK_EDGES} AS block"))
+        ends = cut.selectExpr(*BLOCK, "explode(array(src, dst)) AS node").groupBy(*NODE)
+        shared = ends.agg((F.min("block") != F.max("block")).alias("is_shared")).where("is_shared")
+        exits = cut.selectExpr(*BLOCK, "src AS node").distinct()
+        return cls(whole, cut, exits, materialize(balanced_join(exits, shared, NODE, "left_semi")))
+
+    def first_pass(self, values: DataFrame, solve: Solver, schema: str) -> DataFrame:
+        """Store `solve(values, edges)` of every block that leaves a node with a value, with `graph` and `block`."""
+        seeds = balanced_join(values, self.exits, NODE, "left").fillna({"block": 0})
+        return _solve_blocks(seeds, self.whole.unionByName(self.cut), solve, schema)
+
+    def at_gates(self, values: DataFrame) -> DataFrame:
+        """The rows of gates, once for each block that leaves the gate."""
+        return balanced_join(values, self.gates, NODE)
+
+    def next_pass(self, handed: DataFrame, solve: Solver, schema: str, memory: DataFrame | None = None) -> DataFrame:
+        """The same for the blocks that are `handed` rows at their gates. Each also gets its rows of `memory`."""
+        busy = handed.select(*BLOCK).distinct()
+        if memory is not None:
+            handed = handed.unionByName(memory.join(busy, BLOCK, "left_semi"))
+        return _solve_blocks(handed, self.cut.join(busy, BLOCK, "left_semi"), solve, schema)
+
+
+def _solve_blocks(seeds: DataFrame, edges: DataFrame, solve: Solver, schema: str) -> DataFrame:
+    def solve_block(key: tuple, block_seeds: pa.Table, block_edges: pa.Table) -> pa.Table:
+        result = solve(block_seeds, block_edges)
+        for name, value in zip(BLOCK, key):
+            result = result.append_column(name, pa.repeat(value, result.num_rows))
+        return result
+
+    # Seeds may stem from the edges, and a cogroup needs columns of their own on each side.
+    seeds = seeds.toDF(*seeds.columns)
+    both = spread_by(seeds, *BLOCK).groupBy(*BLOCK).cogroup(spread_by(edges, *BLOCK).groupBy(*BLOCK))
+    return materialize(both.applyInArrow(solve_block, f"{schema}, graph string, block bigint"))

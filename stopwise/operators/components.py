@@ -57,7 +57,7 @@ def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"graph": graph.take(row), "node": name.take(row), "root": name.take(root)})
 
 
-def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+def _contract(edges: DataFrame, count: int, seed: int) -> tuple[DataFrame, DataFrame]:
     """Give each node a label from its component, and return the smaller graph that connects the labels."""
     size = CHUNK_EDGES
     # A node has one row for each chunk that it appears in.
@@ -65,6 +65,8 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     stars = materialize(
         edges.select("graph", "src", "dst")
         .repartitionByRange("graph", "src", "dst")
+        # Every cut leaves seams for another pass, so chunks should be full.
+        .coalesce(count // size + 1)
         # In a total order, a task that is run again cuts the very same chunks.
         .sortWithinPartitions("graph", "src", "dst")
         .withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")})
@@ -80,11 +82,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Tasks merge the nodes of bounded chunks of edges. Nodes that appear in several chunks leave seams,
     which form the next, smaller graph. Ranks are drawn anew each time, so the number of passes grows
-    with the logarithm of a component's size and not with its diameter. `edges` is read twice.
+    with the logarithm of a component's size and not with its diameter. `edges` should be cheap or stored.
     """
     levels = []
-    while not levels or not edges.isEmpty():
-        labels, edges = _contract(edges.distinct() if levels else edges, seed=len(levels))
+    while (count := edges.count()) or not levels:
+        labels, edges = _contract(edges.distinct() if levels else edges, count, seed=len(levels))
         levels.append(labels)
     labels = levels.pop()
     for finer in reversed(levels):

@@ -1,60 +1,16 @@
 """Nodes whose removal splits a graph, with the sizes of the pieces.
 
-A graph that fits one task gets a depth-first search. That search cannot be shared out, so larger
-graphs use the method of Tarjan and Vishkin (1985) on a breadth-first tree, in a logarithmic number of joins.
+A depth-first search cannot be shared among tasks, so this is the method of Tarjan and Vishkin (1985) on a
+breadth-first tree. It takes a number of joins that grows with the logarithm of the tree's depth.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.operators.components import NODE, connected_components, with_component
 from stopwise.operators.joins import balanced_join
 from stopwise.operators.shortest_paths import shortest_paths
-from stopwise.workspace import materialize, spread_by
-
-# The most links that one task searches.
-SEARCH_LINKS = 500_000
-
-# A row of this layout says that removing `node` detaches `piece` nodes from the side of the tree's root.
-_PIECES = pa.schema({"graph": pa.string(), "node": pa.string(), "component_size": pa.int64(), "piece": pa.int64()})
-
-
-def _search(root: str, neighbours: dict[str, list[str]], order: dict[str, int]) -> Iterator[tuple[str, int]]:
-    """Number one component's nodes depth first in `order`, yielding each node with the size of a piece it holds."""
-    order[root] = len(order)
-    low = {root: order[root]}
-    path = [(root, iter(neighbours[root]))]
-    while path:
-        node, unexplored = path[-1]
-        other = next(unexplored, None)
-        if other in order:
-            low[node] = min(low[node], order[other])
-        elif other is not None:
-            low[other] = order[other] = len(order)
-            path.append((other, iter(neighbours[other])))
-        elif path.pop() and path:
-            parent = path[-1][0]
-            low[parent] = min(low[parent], low[node])
-            if low[node] >= order[parent]:
-                yield parent, len(order) - order[node]
-
-
-def _pieces_by_search(links: pa.Table) -> pa.Table:
-    neighbours = defaultdict(list)
-    for src, dst in zip(links["src"].to_pylist(), links["dst"].to_pylist()):
-        neighbours[src].append(dst)
-        neighbours[dst].append(src)
-    graph, order, rows = links["graph"][0].as_py(), {}, []
-    for root in neighbours:
-        if root not in order:
-            found = list(_search(root, neighbours, order))
-            size = len(order) - order[root]
-            rows += [{"graph": graph, "node": node, "component_size": size, "piece": piece} for node, piece in found]
-    return pa.Table.from_pylist(rows, _PIECES)
+from stopwise.workspace import materialize, release
 
 
 def _jumps(tree: DataFrame) -> list[DataFrame]:
@@ -104,11 +60,13 @@ def _subtrees(tree: DataFrame, cross: DataFrame, jumps: list[DataFrame]) -> Data
     own = tree.selectExpr(*NODE, "1L AS size", "steps AS low")
     below = total(own.union(cross.selectExpr("graph", "explode(array(src, dst))", "0L", "low")))
     for jump in jumps:
-        below = total(below.union(below.join(jump, NODE).select("graph", "ancestor", "size", "low")))
+        below, done = total(below.union(below.join(jump, NODE).select("graph", "ancestor", "size", "low"))), below
+        release(done)
     return tree.join(below, NODE)
 
 
-def _pieces_by_joins(links: DataFrame) -> DataFrame:
+def _pieces(links: DataFrame) -> DataFrame:
+    """Rows that say that removing `node` detaches `piece` nodes from the side of the tree's root."""
     components = materialize(connected_components(links))
     sizes = components.groupBy("graph", "component").agg(F.count("*").alias("component_size"))
     both_ways = links.union(links.select("graph", "dst", "src", "locality")).withColumn("cost", F.lit(1))
@@ -117,6 +75,7 @@ def _pieces_by_joins(links: DataFrame) -> DataFrame:
     jumps = _jumps(tree)
     cross = _cross_links(links, tree, jumps)
     subtrees = _subtrees(tree, cross, jumps)
+    release(*jumps[1:])
 
     # A node stands for the tree edge above it. Two such edges are in one ring if a cycle holds both.
     in_cycle = subtrees.where("low < steps - 1").select("graph", "node", "via")
@@ -130,7 +89,7 @@ def _pieces_by_joins(links: DataFrame) -> DataFrame:
         .agg(F.sum("size").alias("piece"))
         .join(components, NODE)
         .transform(balanced_join, sizes, ["graph", "component"])
-        .select(*_PIECES.names)
+        .select(*NODE, "component_size", "piece")
     )
 
 
@@ -139,15 +98,7 @@ def cut_nodes(links: DataFrame) -> DataFrame:
 
     `links` has graph, src, dst and locality, with each undirected link once and no loops.
     """
-    links = materialize(links.select("graph", "src", "dst", "locality"))
-    large = links.groupBy("graph").count().where(F.col("count") > SEARCH_LINKS)
-    pieces = (
-        spread_by(balanced_join(links, large, ["graph"], "left_anti"), "graph")
-        .groupBy("graph")
-        .applyInArrow(_pieces_by_search, "graph string, node string, component_size bigint, piece bigint")
-    )
-    if not large.isEmpty():
-        pieces = pieces.unionByName(_pieces_by_joins(materialize(balanced_join(links, large, ["graph"], "left_semi"))))
+    pieces = _pieces(materialize(links.select("graph", "src", "dst", "locality")))
     remainder = F.col("component_size") - 1 - F.sum("piece")
     return (
         pieces.groupBy(*NODE, "component_size")

@@ -26,11 +26,10 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
 
 
 def with_salt(rows: DataFrame, keys: Sequence[str], lot_rows: int) -> DataFrame:
-    """Add a `salt` that deals each non-null key's rows into lots of about `lot_rows`. A smaller key has only salt 0."""
+    """Add a `salt` that deals each non-null key's distinct rows into lots of about `lot_rows`, by their content."""
     lots = rows.groupBy(*keys).agg(F.ceil(F.count("*") / lot_rows).alias("_lots"))
-    # The partition number spreads even identical rows, and stays the same when a task is run again.
-    chance = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    return balanced_join(rows, lots, keys).select(*rows.columns, F.pmod(chance, "_lots").alias("salt"))
+    salt = F.pmod(F.xxhash64(*rows.columns), "_lots").alias("salt")
+    return balanced_join(rows, lots, keys).select(*rows.columns, salt)
 
 
 def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], row_weight: int = 1) -> DataFrame:

@@ -1,32 +1,31 @@
 """PageRank of many graphs at once, run to its fixed point."""
 
-from functools import partial
+import logging
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.operators.blocks import Blocks, number_nodes, run_in_blocks
+from stopwise.operators.blocks import Blocks, number_nodes
 from stopwise.operators.components import NODE
 from stopwise.operators.joins import balanced_join
-from stopwise.workspace import materialize
+from stopwise.workspace import materialize, release, stored_together
 
-# Every node starts with a mass of 1, so these bound the relative error of a score.
-TOLERANCE = 1e-10
-_BLOCK_TOLERANCE = 1e-15
+log = logging.getLogger(__name__)
 
-# A node with more links than this has them dealt out over several blocks.
-LINKS_KEPT_TOGETHER = 256
+# Every node starts with a mass of 1, so these bound the relative error of a score.
+TOLERANCE = 1e-9
+_BLOCK_TOLERANCE = 1e-13
 
 
-def _pass_on(damping: float, seeds: pa.Table, links: pa.Table) -> pa.Table:
+def _pass_on(seeds: pa.Table, links: pa.Table) -> pa.Table:
     """Pass mass along one block's links until it fades or waits at a node with links in other blocks."""
     names, (src, dst, seeded) = number_nodes(links["src"], links["dst"], seeds["node"])
-    out_links = links["out_links"].to_numpy()
-    share = damping / out_links
+    share = links["share"].to_numpy()
     is_local = np.zeros(len(names), bool)
-    is_local[src] = np.bincount(src)[src] == out_links
+    is_local[src] = np.bincount(src)[src] == links["out_links"].to_numpy()
 
     moving = np.bincount(seeded, seeds["waiting"].to_numpy(), len(names))
     received = np.zeros(len(names))
@@ -37,18 +36,31 @@ def _pass_on(damping: float, seeds: pa.Table, links: pa.Table) -> pa.Table:
     return pa.table({"node": names, "mass": received, "waiting": received * ~is_local})
 
 
-def _gather_mass(damping: float, blocks: Blocks, nodes: DataFrame) -> DataFrame:
-    """Each node's `mass`: its own unit and all that ever reaches it."""
-    state = nodes.selectExpr(*NODE, "1D AS mass", "1D AS waiting")
-    due = blocks.address(state)
-    is_due = F.col("waiting") > TOLERANCE
+def _pass_to_gates(seeds: pa.Table, links: pa.Table) -> pa.Table:
+    return _pass_on(seeds, links).filter(pc.field("waiting") > 0).drop_columns("mass")
+
+
+def _received_mass(blocks: Blocks, nodes: DataFrame) -> DataFrame:
+    """Rows whose `mass` adds up to all that ever reaches each node.
+
+    Mass moves linearly. So the passes only follow it from gate to gate, and what it leaves inside the
+    blocks is worked out once at the end, from all that went through each gate.
+    """
+    layout = "node string, mass double, waiting double"
+    first = found = blocks.first_pass(nodes.withColumn("waiting", F.lit(1.0)), _pass_on, layout)
+    handed = []
     while True:
-        passed = blocks.spread(due, partial(_pass_on, damping), "node string, mass double, waiting double")
-        kept = state.withColumn("waiting", F.when(is_due, 0.0).otherwise(F.col("waiting")))
-        totals = kept.unionByName(passed.drop("block")).groupBy(*NODE)
-        state = materialize(totals.agg(F.sum("mass").alias("mass"), F.sum("waiting").alias("waiting")))
-        if not blocks.is_cut or (due := materialize(blocks.address(state.where(is_due)))).isEmpty():
-            return state.drop("waiting")
+        waiting = found.where("waiting > 0").groupBy(*NODE).agg(F.sum("waiting").alias("waiting"))
+        handed.append(materialize(blocks.at_gates(waiting.where(F.col("waiting") > TOLERANCE))))
+        if found is not first:
+            release(found)
+        if handed[-1].isEmpty():
+            break
+        found = blocks.next_pass(handed[-1], _pass_to_gates, "node string, waiting double")
+    log.debug("Mass settled after %d passes", len(handed))
+    rest = blocks.next_pass(stored_together(handed), _pass_on, layout)
+    release(*handed)
+    return first.union(rest).select(*NODE, "mass")
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -58,12 +70,11 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85) -> Data
     among all nodes of its graph. That scales all of a graph's scores alike, so such mass is let go
     here and the scores are normalised once at the end.
     """
-    degrees = links.groupBy("graph", "src").agg(F.count("*").alias("out_links"), F.min("locality").alias("home"))
-    deal = f"pmod(xxhash64(dst), ceil(out_links / {LINKS_KEPT_TOGETHER}))"
-    edges = balanced_join(links, degrees, ["graph", "src"]).selectExpr(
-        "graph", "src", "dst", "out_links", f"xxhash64(home, {deal}) AS locality"
-    )
-    masses = run_in_blocks(materialize(edges), nodes, partial(_gather_mass, damping))
+    degrees = links.groupBy("graph", "src").agg(F.count("*").alias("out_links"), F.min("locality").alias("locality"))
+    edges = balanced_join(links.select("graph", "src", "dst"), degrees, ["graph", "src"])
+    blocks = Blocks.of(materialize(edges.withColumn("share", damping / F.col("out_links"))))
+    parts = _received_mass(blocks, nodes).union(nodes.selectExpr(*NODE, "1D"))
+    masses = parts.groupBy(*NODE).agg(F.sum("mass").alias("mass"))
     return (
         balanced_join(masses, masses.groupBy("graph").agg(F.sum("mass").alias("total")), ["graph"])
         .join(degrees.withColumnRenamed("src", "node"), NODE, "left")

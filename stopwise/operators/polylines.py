@@ -1,57 +1,104 @@
-"""Douglas-Peucker simplification of many polylines."""
+"""Douglas-Peucker simplification of many polylines, of any length.
 
-from collections.abc import Sequence
+A segment is split at its farthest point until all its points lie close to it. Spark splits the long
+segments, with one aggregation per level, and a task finishes each that has become short enough. Both
+follow the same rule with the same arithmetic, so the result does not depend on where the work is done.
+"""
+
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stopwise.operators.joins import balanced_join
 from stopwise.operators.ordering import carry_along, count_before
+from stopwise.sources.tables import union_all
+from stopwise.workspace import materialize
+
+# The most points of a segment that one task takes.
+SEGMENT_POINTS = 20_000
+
+# A zigzag or a spiral sheds one point per split. Below this many levels a segment is therefore split at
+# the farthest point of its middle half, which keeps the number of levels logarithmic.
+FREE_LEVELS = 24
+
 
-# A longer line is simplified in stretches of this many points, each of which keeps its two ends.
-STRETCH_POINTS = 20_000
+def _squared_gap(point: tuple, start: tuple, end: tuple, clip: Callable):
+    """From (x, y) points to their segments, for Spark columns and for arrays alike."""
+    x, y, along_x, along_y = point[0] - start[0], point[1] - start[1], end[0] - start[0], end[1] - start[1]
+    share = clip((x * along_x + y * along_y) / clip(along_x * along_x + along_y * along_y, 1e-300, 1e300), 0.0, 1.0)
+    x, y = x - share * along_x, y - share * along_y
+    return x * x + y * y
 
 
-def _segment_distances(point: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Distances from points to straight segments, all given as complex numbers."""
-    along = end - start
-    share = np.divide(point - start, along, out=np.zeros_like(point), where=along != 0).real
-    return np.abs(start + share.clip(0, 1) * along - point)
+def _is_central(place, first, last):
+    return (4 * place >= 3 * first + last) & (4 * place <= first + 3 * last)
 
 
-def _kept_points(point: np.ndarray, bounds: np.ndarray, tolerance: float) -> np.ndarray:
-    """Mark the points that stay, for lines laid end to end between `bounds`. All segments are split in step."""
-    keep = np.zeros(len(point), bool)
-    keep[bounds[:-1]] = keep[bounds[1:] - 1] = True
-    undecided = np.flatnonzero(~keep)
+def _kept_points(xy: np.ndarray, bounds: np.ndarray, tolerance: float, level: int) -> np.ndarray:
+    """Mark the inner points that stay, for segments laid end to end between `bounds`. All are split in step."""
+    ends = np.zeros(xy.shape[1], bool)
+    ends[bounds[:-1]] = ends[bounds[1:] - 1] = True
+    keep, undecided = ends.copy(), np.flatnonzero(~ends)
     while len(undecided):
         anchors = np.flatnonzero(keep)
         after = np.searchsorted(anchors, undecided)
-        distance = _segment_distances(point[undecided], point[anchors[after - 1]], point[anchors[after]])
+        first, last = anchors[after - 1], anchors[after]
+        gap = _squared_gap(xy[:, undecided], xy[:, first], xy[:, last], np.clip)
+        merit = gap if level < FREE_LEVELS else np.where(_is_central(undecided, first, last), gap, -1)
         _, firsts, segment = np.unique(after, return_index=True, return_inverse=True)
-        worst = np.maximum.reduceat(distance, firsts)[segment]
-        farthest = np.flatnonzero((distance == worst) & (worst > tolerance))
+        is_open = np.maximum.reduceat(gap, firsts)[segment] > tolerance**2
+        farthest = np.flatnonzero(is_open & (merit == np.maximum.reduceat(merit, firsts)[segment]))
         keep[undecided[farthest[np.unique(segment[farthest], return_index=True)[1]]]] = True
-        undecided = undecided[(worst > tolerance) & ~keep[undecided]]
-    return keep
+        undecided, level = undecided[is_open & ~keep[undecided]], level + 1
+    return keep & ~ends
 
 
-def simplify(points: DataFrame, keys: Sequence[str], order: str, tolerance: float) -> DataFrame:
-    """The rows that keep each line within `tolerance` of all its points, measured on plane columns `x` and `y`."""
+def _finish(inner: DataFrame, keys: Sequence[str], tolerance: float, level: int) -> DataFrame:
+    """The inner points that stay in short segments."""
 
     @F.arrow_udf("array<boolean>")
     def kept(x: pa.Array, y: pa.Array) -> pa.Array:
         bounds = x.offsets.to_numpy() - x.offsets[0].as_py()
-        keep = _kept_points(x.flatten().to_numpy() + 1j * y.flatten().to_numpy(), bounds, tolerance)
-        return pa.ListArray.from_arrays(bounds, keep)
-
-    point = F.struct(order, *points.drop(*keys, order).columns)
-    stretches = (
-        carry_along(points, keys, order, place=count_before())
-        .groupBy(*keys, F.floor(F.col("place") / STRETCH_POINTS))
-        .agg(F.sort_array(F.collect_list(point)).alias("point"))
-        .withColumn("is_kept", kept("point.x", "point.y"))
-    )
-    marked = stretches.select(*keys, F.inline(F.arrays_zip("point", "is_kept")))
-    return marked.where("is_kept").select(*keys, "point.*")
+        xy = np.array([x.flatten(), y.flatten()])
+        return pa.ListArray.from_arrays(bounds, _kept_points(xy, bounds, tolerance, level))
+
+    points = F.concat(F.array("first"), F.sort_array(F.collect_list("point")), F.array("last"))
+    segments = inner.groupBy(*keys, "first", "last").agg(points.alias("point"))
+    marked = segments.withColumn("is_kept", kept("point.x", "point.y"))
+    return marked.select(*keys, F.inline(F.arrays_zip("point", "is_kept"))).where("is_kept").drop("is_kept")
+
+
+def _with_pivots(inner: DataFrame, keys: Sequence[str], tolerance: float, level: int) -> DataFrame:
+    """The inner points of the segments that must be split, each with the `pivot` to split at."""
+
+    def clip(value: Column, low: float, high: float) -> Column:
+        return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+    trio, segment = [F.col(name) for name in ("point", "first", "last")], [*keys, "first"]
+    gap = _squared_gap(*((each["x"], each["y"]) for each in trio), clip)
+    merit = gap if level < FREE_LEVELS else F.when(_is_central(*(each["place"] for each in trio)), gap)
+    farthest = F.max(F.struct(merit, -F.col("point.place"), "point"))["point"]
+    pivots = inner.groupBy(*segment).agg(F.when(F.max(gap) > tolerance**2, farthest).alias("pivot"))
+    return balanced_join(inner, pivots.where("pivot IS NOT NULL"), segment)
+
+
+def simplify(points: DataFrame, keys: Sequence[str], order: str, tolerance: float) -> DataFrame:
+    """The rows that keep each line within `tolerance` of all its points, measured on plane columns `x` and `y`."""
+    numbered = carry_along(points, keys, order, place=count_before())
+    numbered = materialize(numbered.select(*keys, F.struct("place", *points.drop(*keys).columns).alias("point")))
+    lines = materialize(numbered.groupBy(*keys).agg(F.min("point").alias("first"), F.max("point").alias("last")))
+    kept = [lines.select(*keys, F.explode(F.array_distinct(F.array("first", "last"))).alias("point"))]
+    is_inner = "first.place < point.place AND point.place < last.place"
+    is_short = F.expr("last.place - first.place") < SEGMENT_POINTS
+    inner, level = balanced_join(numbered, lines, keys).where(is_inner), 0
+    while True:
+        kept.append(materialize(_finish(inner.where(is_short), keys, tolerance, level)))
+        split = materialize(_with_pivots(inner.where(~is_short), keys, tolerance, level))
+        if split.isEmpty():
+            return union_all(kept).select(*keys, "point.*").select(*points.columns)
+        kept.append(split.where("point.place = pivot.place").select(*keys, "point"))
+        halves = "if(point.place > pivot.place, pivot, first) first", "if(point.place > pivot.place, last, pivot) last"
+        inner, level = split.selectExpr(*keys, "point", *halves).where(is_inner), level + 1

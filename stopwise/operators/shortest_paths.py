@@ -1,6 +1,7 @@
 """Least-cost paths from given sources, over plain edges and over edges that open on a timetable."""
 
 import heapq
+import logging
 from functools import partial
 
 import numpy as np
@@ -8,65 +9,65 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.operators.blocks import BLOCK, Blocks, number_nodes, run_in_blocks
+from stopwise.operators.blocks import BLOCK, Blocks, number_nodes
 from stopwise.operators.components import NODE
-from stopwise.workspace import materialize
+from stopwise.workspace import materialize, release, stored_together
+
+log = logging.getLogger(__name__)
 
 # An edge can be entered at first_entry + n * period, up to last_entry. These values stand for "at any time".
 _ALWAYS_OPEN = {"first_entry": -(2**60), "last_entry": 2**60, "period": 1}
 
-_LABEL_SCHEMA = "node string, cost bigint, steps bigint, via string"
+_UNREACHED = (2**62, 0)
+_LABEL = ["node", "cost", "steps", "via"]
+_LABEL_SCHEMA = "node string, cost bigint, steps bigint, via string, is_own boolean"
 
 
 def _settle(step: int, labels: pa.Table, edges: pa.Table) -> pa.Table:
-    """Dijkstra's search through one block: the labels marked `is_new`, and all that they improve."""
+    """Dijkstra's search through one block, from the `is_new` labels that beat what it knew. Gives what improved."""
     names, (src, dst, labelled) = number_nodes(edges["src"], edges["dst"], labels["node"])
     by_src = np.argsort(src)
-    bounds = np.searchsorted(src[by_src], np.arange(len(names) + 1)).tolist()
-    details = [dst, *(edges[column].to_numpy() for column in ("cost", *_ALWAYS_OPEN))]
-    leaving = list(zip(*(column[by_src].tolist() for column in details)))
+    bounds = np.searchsorted(src[by_src], np.arange(len(names) + 1))
+    leaving = np.column_stack([dst, *(edges[column].to_numpy() for column in ("cost", *_ALWAYS_OPEN))])[by_src]
 
-    best = dict(zip(labelled.tolist(), zip(labels["cost"].to_pylist(), labels["steps"].to_pylist())))
-    via = dict.fromkeys(labelled[labels["is_new"].to_numpy()].tolist())
-    queue = sorted((*best[node], node) for node in via)
+    costs, step_counts, is_new = (labels[column].to_numpy() for column in ("cost", "steps", "is_new"))
+    ranked = np.lexsort((is_new, step_counts, costs))
+    least = ranked[np.unique(labelled[ranked], return_index=True)[1]]
+    best = dict(zip(labelled[least].tolist(), zip(costs[least].tolist(), step_counts[least].tolist())))
+    accepted, via = least[is_new[least]], {}
+    queue = sorted((*best[node], node) for node in labelled[accepted].tolist())
     while queue:
         cost, steps, node = heapq.heappop(queue)
         if best[node] < (cost, steps):
             continue
-        for other, length, first, last, period in leaving[bounds[node] : bounds[node + 1]]:
+        for other, length, first, last, period in leaving[bounds[node] : bounds[node + 1]].tolist():
             entry = max(first, cost + (first - cost) % period)
             label = (entry + length, steps + step)
-            if entry <= last and (other not in best or label < best[other]):
+            if entry <= last and label < best.get(other, _UNREACHED):
                 best[other], via[other] = label, node
                 heapq.heappush(queue, (*label, other))
 
     nodes, before = (names.take(pa.array(list(numbers), pa.int64())) for numbers in (via, via.values()))
     costs, step_counts = (pa.array([best[node][part] for node in via], pa.int64()) for part in range(2))
-    return pa.table({"node": nodes, "cost": costs, "steps": step_counts, "via": before})
+    own = pa.table([nodes, costs, step_counts, before], _LABEL)
+    improved = pa.concat_tables([own, labels.select(_LABEL).take(accepted).cast(own.schema)])
+    return improved.append_column("is_own", pa.array(np.arange(len(improved)) < len(own)))
 
 
 def _search(step: int, blocks: Blocks, sources: DataFrame) -> DataFrame:
+    """Every label that was ever an improvement in its block. A pass writes only its own improvements."""
     settle = partial(_settle, step)
-    best = sources.selectExpr(*NODE, "CAST(cost AS BIGINT) AS cost", "0L AS steps", "CAST(NULL AS STRING) AS via")
-    seeds = blocks.address(best).withColumn("is_new", F.lit(True))
-    if not blocks.is_cut:
-        return blocks.spread(seeds, settle, _LABEL_SCHEMA).select(*best.columns)
+    starts = sources.selectExpr(*NODE, "bigint(cost) AS cost", "0L AS steps", "string(NULL) AS via", "true AS is_new")
+    passes = [blocks.first_pass(starts, settle, _LABEL_SCHEMA)]
     while True:
-        found = blocks.spread(seeds, settle, _LABEL_SCHEMA).withColumnRenamed("block", "found_in")
-        # A known label has no block and so wins ties; a label that keeps its block is an improvement.
-        labels = materialize(
-            best.unionByName(found, allowMissingColumns=True)
-            .groupBy(*NODE)
-            .agg(F.min(F.struct("cost", "steps", "found_in", "via")).alias("label"))
-            .select(*NODE, "label.*")
-        )
-        best = labels.drop("found_in")
-        is_new = "coalesce(block != found_in, false) AS is_new"
-        addressed = materialize(blocks.address(labels).selectExpr(*BLOCK, "node", "cost", "steps", is_new))
-        news = addressed.where("is_new").select(*BLOCK)
-        if news.isEmpty():
-            return best
-        seeds = addressed.join(news.distinct(), BLOCK, "left_semi")
+        news = blocks.at_gates(passes[-1].where("is_own").withColumnRenamed("block", "sender")).where("block != sender")
+        handed = materialize(news.selectExpr(*BLOCK, *_LABEL, "true AS is_new"))
+        if handed.isEmpty():
+            log.debug("Paths settled after %d passes", len(passes))
+            return stored_together(passes)
+        known = stored_together(passes).selectExpr(*BLOCK, *_LABEL, "false AS is_new")
+        passes.append(blocks.next_pass(handed, settle, _LABEL_SCHEMA, memory=known))
+        release(handed)
 
 
 def shortest_paths(edges: DataFrame, sources: DataFrame, count_steps: bool = False) -> DataFrame:
@@ -81,5 +82,6 @@ def shortest_paths(edges: DataFrame, sources: DataFrame, count_steps: bool = Fal
         column: F.coalesce(column, F.lit(always)) if column in edges.columns else F.lit(always)
         for column, always in _ALWAYS_OPEN.items()
     }
-    labels = run_in_blocks(edges.withColumns(openings), sources, partial(_search, int(count_steps)))
+    found = _search(int(count_steps), Blocks.of(edges.withColumns(openings)), sources)
+    labels = found.groupBy(*NODE).agg(F.min(F.struct("cost", "steps", "via")).alias("label")).select(*NODE, "label.*")
     return labels if count_steps else labels.drop("steps")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stopwise import defaults
-from stopwise.functions.clock import minute_label, seconds_after_midnight
+from stopwise.functions.clock import minute_label, on_local_clock, seconds_after_midnight
 from stopwise.functions.keys import nulls_last
 from stopwise.operators.joins import balanced_join
 from stopwise.plans.schedule.bands import SERIES, first_run_from, run_series, runs_between
@@ -89,9 +89,10 @@ def time_fields(seconds: Column, now: Column, shown_seconds: Column | None = Non
 def boards_at(
     schedule: BoardSchedule, moment: datetime, limit: int = defaults.BOARD_LENGTH, stop_id: str | None = None
 ) -> DataFrame:
-    """The board of every listed station, or of those with one `stop_id`, at a local wall-clock moment."""
+    """The board of every listed station, or of those with one `stop_id`, at a moment: local, unless it has a zone."""
     if limit < 0:
         raise ValueError(f"A board cannot have {limit} rows.")
+    moment = on_local_clock(moment, defaults.LOCAL_ZONE)
     stations, series = schedule.stations, schedule.series.where(covers(F.lit(moment.date())))
     if stop_id is not None:
         stations, series = (rows.where(F.col("stop_id") == stop_id) for rows in (stations, series))

@@ -1,12 +1,13 @@
 """Answering many board requests at once: a forward as-of join that keeps the next k rows.
 
-Requests never meet the schedule one by one. They are reduced to the distinct seconds asked for at each
-station on each kind of day, merged with such a day's departures into one timeline, and the boards read
-off it are joined back. The work is the sum of requests and departures, not their product, and a station
-that draws most of the traffic costs at most one board for each second of its day.
+Requests never meet the schedule one by one. They are reduced to the distinct moments asked for at each
+station on each kind of day, and merged with such a day's departures into one timeline. The departures
+are numbered and cut into pages of a fixed size, each moment reads the pages that it needs, and those
+pieces are joined back. The work is the sum of requests, departures and answers, and a request for a
+very long board adds only the departures of its own station and day.
 """
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise import defaults
@@ -14,113 +15,140 @@ from stopwise.functions.clock import DAY, local_date, local_second
 from stopwise.functions.keys import nulls_last
 from stopwise.operators.joins import balanced_join
 from stopwise.plans.boards.candidates import SHOWN, TIE_BREAKS, BoardSchedule, time_fields, upcoming
-from stopwise.plans.schedule.bands import shift_series
+from stopwise.plans.schedule.bands import SERIES, shift_series
 from stopwise.plans.schedule.services import PERIOD, covers
 from stopwise.schema import FEED, STATION
 from stopwise.workspace import materialize
 
+PAGE_DEPARTURES = 64
+
 _FEED_DATE = [FEED, "local_date"]
 _STATION_DAY = [*STATION, "model_date"]
-_MOMENT = [*_STATION_DAY, "now"]
+_MOMENT = [*_STATION_DAY, "now", "reach"]
+
+# The leading hash changes no group; it lets the sorts compare numbers instead of keys that begin alike.
+_TIMELINE = ["timeline", *_STATION_DAY]
 
 
 def localize(requests: DataFrame, zone: Column | str = defaults.LOCAL_ZONE) -> DataFrame:
-    """Add each request's `local_date`, its second of that day as `now`, and the board `length` it wants."""
-    return requests.withColumns(
-        {
-            "local_date": local_date("as_of", zone),
-            "now": local_second("as_of", zone),
-            "length": F.coalesce("row_limit", F.lit(defaults.BOARD_LENGTH)),
-        }
-    )
+    """Store each distinct request with its `local_date`, its second of that day as `now`, and the `length` wanted."""
+    local = {
+        "local_date": local_date("as_of", zone),
+        "now": local_second("as_of", zone),
+        "length": F.coalesce("row_limit", F.lit(defaults.BOARD_LENGTH)),
+    }
+    return materialize(requests.distinct().withColumns(local))
 
 
-def _model_dates(periods: DataFrame, requests: DataFrame, days_back: int) -> DataFrame:
-    """Each feed's dates that have requests and service, with the `longest` board wanted and a `model_date`.
+def _with_model_dates(periods: DataFrame, requests: DataFrame, days_back: int) -> DataFrame:
+    """Add what lets requests share an answer: a `model_date`, null without service, and a `reach`.
 
     Dates covered by the same service periods have the same timetable, so the first stands for them all.
+    The reach is the length rounded up to a power of two.
     """
-    dates = requests.groupBy(*_FEED_DATE).agg(F.max("length").alias("longest"))
     digests = (F.bit_xor(F.xxhash64(F.lit(seed), *PERIOD, "days_back")) for seed in range(2))
-    return (
-        balanced_join(periods, dates, [FEED])
+    dates = materialize(
+        balanced_join(periods, requests.select(*_FEED_DATE).distinct(), [FEED])
         .withColumn("days_back", F.explode(F.sequence(F.lit(0), F.lit(days_back))))
         .where(covers(F.date_sub("local_date", "days_back")))
-        .groupBy(*_FEED_DATE, "longest")
+        .groupBy(*_FEED_DATE)
         .agg(F.struct(*digests).alias("kind"))
-        .select(*_FEED_DATE, "longest", F.min("local_date").over(Window.partitionBy(FEED, "kind")).alias("model_date"))
+        .select(*_FEED_DATE, F.min("local_date").over(Window.partitionBy(FEED, "kind")).alias("model_date"))
     )
+    reach = F.expr("if(length > 1, shiftleft(1L, length(bin(length - 1))), length)")
+    return balanced_join(requests, dates, _FEED_DATE, "left").withColumn("reach", reach)
 
 
-def _departures(schedule: BoardSchedule, asked: DataFrame, days_back: int, longest_of_all: int) -> DataFrame:
-    """The departures that some request may be shown, with `tie` ordering those of the same second."""
+def _departures(schedule: BoardSchedule, moments: DataFrame, days_back: int) -> DataFrame:
+    """The departures that some request may be shown."""
     spans = (
-        asked.groupBy(*_STATION_DAY)
-        .agg(F.min("now").alias("earliest"), F.max("now").alias("latest"), F.max("length").alias("longest"))
+        moments.groupBy(*_TIMELINE)
+        .agg(F.min("now").alias("earliest"), F.max("now").alias("latest"), F.max("reach").alias("longest"))
         .join(schedule.stations, STATION)
         .withColumn("days_back", F.explode(F.sequence(F.lit(0), F.lit(days_back))))
     )
     running = balanced_join(schedule.series, spans, STATION).where(covers(F.date_sub("model_date", "days_back")))
-    series = shift_series(running, F.col("days_back") * -DAY).where("last_seconds >= earliest")
-    # No board shows more than `longest` departures of one second, or of all those after the last request.
-    rivals = Window.partitionBy(*_STATION_DAY, F.least("seconds", "latest"))
-    tie = F.row_number().over(rivals.orderBy("seconds", F.desc("days_back"), *nulls_last(TIE_BREAKS)))
-    return (
-        upcoming(series, F.col("earliest"), F.col("latest"), F.col("longest"))
-        .withColumn("tie", tie)
-        # Spark applies a constant bound before the shuffle as well.
-        .where(f"tie <= {longest_of_all} AND tie <= longest")
-        .select(*_STATION_DAY, "seconds", "tie", F.struct("seconds", "tie", "days_back", *SHOWN).alias("departure"))
+    series = materialize(
+        shift_series(running, F.col("days_back") * -DAY)
+        .where("last_seconds >= earliest")
+        .select(*spans.columns, *SERIES, *TIE_BREAKS, "copies")
     )
+    runs = upcoming(series, F.col("earliest"), F.col("latest"), F.col("longest"))
+    # No board shows more than `longest` departures of one second, or of all those after the last request.
+    # Where that is at most a page, the bound is a constant, which Spark applies before the shuffle as well.
+    rivals = Window.partitionBy(*_TIMELINE, F.least("seconds", "latest")).orderBy(*_board_order())
+    is_short = F.col("longest") <= PAGE_DEPARTURES
+    ranked = runs.where(is_short).withColumn("rank", F.row_number().over(rivals))
+    needed = ranked.where(f"rank <= {PAGE_DEPARTURES} AND rank <= longest").drop("rank").union(runs.where(~is_short))
+    return needed.select(*_TIMELINE, "seconds", "days_back", *TIE_BREAKS)
 
 
-def _moment_boards(departures: DataFrame, asked: DataFrame) -> DataFrame:
-    """For each distinct moment asked for, its `board`: a list as long as the longest request there wants.
+def _board_order() -> list[Column]:
+    """By time. A moment, which has no `days_back`, precedes the departures of its second."""
+    return [F.asc("seconds"), F.desc_nulls_first("days_back"), *nulls_last(TIE_BREAKS)]
 
-    A station's day is cut into pages of as many departures as its longest board, so the board of a
-    moment starts on the moment's own page and ends no later than on the next.
-    """
-    moments = asked.groupBy(*_STATION_DAY, F.col("now").alias("seconds")).agg(F.max("length").alias("length"))
-    day = Window.partitionBy(*_STATION_DAY)
-    earlier = day.orderBy("seconds", F.asc_nulls_first("tie")).rowsBetween(Window.unboundedPreceding, -1)
-    whole_day = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    timeline = departures.unionByName(moments, allowMissingColumns=True).withColumns(
-        {"gone": F.count("tie").over(earlier), "page_size": F.max("length").over(whole_day)}
-    )
-    moment = F.expr("if(tie IS NULL, struct(seconds AS now, length, CAST(gone % page_size AS INT) AS skip), NULL)")
-    pages = timeline.groupBy(*_STATION_DAY, F.expr("gone div page_size").alias("page")).agg(
-        F.sort_array(F.collect_list("departure")).alias("departures"), F.collect_list(moment).alias("moments")
+
+def _timeline(schedule: BoardSchedule, requests: DataFrame, days_back: int) -> DataFrame:
+    """Departures, and the distinct moments that have any left, with the number `gone` before them and in `total`."""
+    asked = requests.where("length > 0 AND model_date IS NOT NULL").select(*_MOMENT).distinct()
+    moments = asked.withColumn("timeline", F.xxhash64(*_STATION_DAY))
+    day = Window.partitionBy(*_TIMELINE).orderBy(*_board_order())
+    earlier, all_day = (day.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.unboundedFollowing))
+    return (
+        _departures(schedule, moments, days_back)
+        .unionByName(moments.withColumnRenamed("now", "seconds"), allowMissingColumns=True)
+        .withColumns({"gone": F.count("days_back").over(earlier), "total": F.count("days_back").over(all_day)})
+        .where("gone < total")
     )
-    next_page = F.coalesce(F.lead("departures").over(day.orderBy("page")), F.array())
+
+
+def _pieces(schedule: BoardSchedule, requests: DataFrame, days_back: int) -> DataFrame:
+    """The board of each distinct moment in pieces of at most a page: `board`, and the rows `ahead` of it."""
+    size, is_moment = PAGE_DEPARTURES, F.col("reach").isNotNull()
+    pages = F.expr(f"sequence(gone DIV {size}, (least(gone + coalesce(reach, 1), total) - 1) DIV {size})")
+    departure = F.when(~is_moment, F.struct("gone", "seconds", "days_back", *SHOWN))
+    reader = F.when(is_moment, F.expr(f"struct(seconds AS now, reach, page * {size} - gone AS page_start)"))
+    piece = f"slice(departures, int(1 - least(page_start, 0)), int(least(reach - ahead, {size}))) AS board"
     return (
-        pages.withColumn("departures", F.concat("departures", next_page))
-        .select(*_STATION_DAY, "departures", F.inline("moments"))
-        .selectExpr(*_MOMENT, "slice(departures, skip + 1, least(length, size(departures))) AS board")
+        _timeline(schedule, requests, days_back)
+        .withColumn("page", F.explode(pages))
+        .groupBy(*_TIMELINE, "page")
+        .agg(F.sort_array(F.collect_list(departure)).alias("departures"), F.collect_list(reader).alias("readers"))
+        .select(*_TIMELINE, "departures", F.inline("readers"))
+        .withColumn("ahead", F.expr("int(greatest(page_start, 0))"))
+        .selectExpr("timeline", *_MOMENT, "ahead", piece)
     )
 
 
-def attach_boards(schedule: BoardSchedule, requests: DataFrame, days_back: int = 0) -> DataFrame:
-    """Each distinct localized request with its `board`, a list that is empty if there is nothing to show.
+def board_entries(schedule: BoardSchedule, requests: DataFrame, days_back: int = 0) -> DataFrame:
+    """Each localized request once for every `departure` on its board, with that one's `position`.
 
     `days_back` adds the runs that the service of so many earlier dates still has after midnight.
     """
-    seen = Observation()
-    dates = _model_dates(schedule.periods, requests, days_back).observe(seen, F.max("longest").alias("longest"))
-    modelled = balanced_join(requests, materialize(dates).drop("longest"), _FEED_DATE, "left")
-    asked = modelled.where("length > 0 AND model_date IS NOT NULL")
-    boards = _moment_boards(_departures(schedule, asked, days_back, seen.get["longest"] or 0), asked)
-    own_board = F.expr("coalesce(slice(board, 1, greatest(length, 0)), array())")
-    return balanced_join(modelled.distinct(), boards, _MOMENT, "left").withColumn("board", own_board)
-
-
-def board_rows(answered: DataFrame, *leading: str) -> DataFrame:
-    """One row per request and departure, numbered by `position`. `leading` names request columns to keep."""
-    rows = answered.select("request_id", *leading, "now", F.posexplode("board").alias("place", "departure"))
-    return rows.select(
-        "request_id", *leading, (F.col("place") + 1).alias("position"), *shown_fields(F.col("departure"))
+    modelled = _with_model_dates(schedule.periods, requests, days_back)
+    return (
+        balanced_join(modelled, _pieces(schedule, modelled, days_back).drop("timeline"), _MOMENT)
+        .where("ahead < length")
+        .selectExpr("*", f"posexplode(slice(board, 1, least(length - ahead, {PAGE_DEPARTURES}))) AS (place, departure)")
+        .selectExpr(*requests.columns, "ahead + place + 1 AS position", "departure")
     )
 
 
+def attach_boards(schedule: BoardSchedule, requests: DataFrame) -> DataFrame:
+    """Each localized request with its whole `board` as one list, which is empty if there is nothing to show."""
+    modelled = _with_model_dates(schedule.periods, requests, days_back=0)
+    whole = F.flatten(F.sort_array(F.collect_list(F.struct("ahead", "board")))["board"])
+    boards = _pieces(schedule, modelled, days_back=0).groupBy("timeline", *_MOMENT).agg(whole.alias("board"))
+    own_board = "coalesce(slice(board, 1, least(length, array_size(board))), array()) AS board"
+    return balanced_join(modelled, boards, _MOMENT, "left").selectExpr(*requests.columns, own_board)
+
+
+def board_rows(schedule: BoardSchedule, requests: DataFrame, *leading: str) -> DataFrame:
+    """What riders see of `board_entries`. `leading` names request columns to keep."""
+    entries = board_entries(schedule, requests)
+    return entries.select("request_id", *leading, "position", *shown_fields(F.col("departure")))
+
+
 def shown_fields(departure: Column, wall_clock: bool = False) -> list[Column]:
     """What a rider sees of one entry of a board. On the wall clock, 24:10 reads 00:10."""
     seconds = departure["seconds"]

@@ -11,7 +11,7 @@ from stopwise import defaults
 from stopwise.functions.clock import local_date
 from stopwise.operators.joins import balanced_join
 from stopwise.plans.boards.candidates import BOARD_TABLES, board_schedule
-from stopwise.plans.boards.lookup import attach_boards, board_rows, localize
+from stopwise.plans.boards.lookup import board_rows, localize
 from stopwise.plans.boards.requests import questions
 from stopwise.plans.snapshot.batches import TABLE_BATCH, keep_batches, lineage
 from stopwise.plans.snapshot.typed_tables import conform
@@ -48,14 +48,12 @@ def _editions_by_day(editions: DataFrame, requests: DataFrame) -> DataFrame:
 
 def replay(history: Tables, requests: DataFrame, zone: str = defaults.LOCAL_ZONE) -> DataFrame:
     """Each request's board from the edition in force at its `as_of`, naming the stop-time batch it came from."""
-    requests = requests.withColumn("utc_date", local_date("as_of", "UTC"))
+    requests = localize(requests, zone).withColumn("utc_date", local_date("as_of", "UTC"))
     editions = materialize(feed_editions(history))
     placed = materialize(
         balanced_join(requests, _editions_by_day(editions, requests), [FEED, "utc_date"])
         .where("as_of >= valid_from AND (valid_to IS NULL OR as_of < valid_to)")
-        .selectExpr(
-            "request_id", f"edition AS {FEED}", "stop_id", "as_of", "row_limit", "stop_times AS stop_times_batch_id"
-        )
+        .selectExpr(*requests.drop(FEED).columns, f"edition AS {FEED}", "stop_times AS stop_times_batch_id")
     )
     asked = editions.join(placed.selectExpr(f"{FEED} AS edition").distinct(), "edition")
     used = materialize(asked.unpivot([FEED, "edition"], list(history), "table_name", "batch_id"))
@@ -65,7 +63,7 @@ def replay(history: Tables, requests: DataFrame, zone: str = defaults.LOCAL_ZONE
         .withColumn(FEED, F.col("edition"))
         for table, raw in keep_batches(history, used.drop("edition").distinct()).items()
     }
-    return board_rows(attach_boards(board_schedule(tables), localize(placed, zone)), "stop_times_batch_id")
+    return board_rows(board_schedule(tables), placed, "stop_times_batch_id")
 
 
 def boards_as_published(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,19 @@
 """Jobs that answer the log of board requests. A request delivered more than once is answered once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise import defaults
 from stopwise.functions.clock import is_named_zone, second_label
 from stopwise.operators.joins import balanced_join
 from stopwise.plans.boards.candidates import BOARD_TABLES, BoardSchedule, board_schedule
-from stopwise.plans.boards.lookup import attach_boards, board_rows, localize, shown_fields
+from stopwise.plans.boards.lookup import attach_boards, board_entries, board_rows, localize, shown_fields
 from stopwise.plans.snapshot.batches import with_lineage_names
 from stopwise.plans.snapshot.typed_tables import read_current, read_current_table
 from stopwise.schema import FEED, STATION, Tables
 from stopwise.sources.sinks import set_aside, write_json
 from stopwise.sources.tables import read_raw, read_requests
-from stopwise.workspace import materialize, output_folder
+from stopwise.workspace import output_folder
 
 SCHEDULE_NOTE = "These times come from the published schedule and are not live."
 SHORT_WAIT_SECONDS = 600
@@ -29,20 +29,19 @@ def refused_requests(requests: DataFrame, stops: DataFrame) -> DataFrame:
     listed = stops.select(*STATION, F.lit(True).alias("is_listed")).distinct()
     reason = F.when(F.col("is_listed").isNull(), "unknown_station").when(F.col("row_limit") < 0, "negative_limit")
     judged = balanced_join(requests, listed, STATION, "left").select(*requests.columns, reason.alias("reason"))
-    return judged.where("reason IS NOT NULL").distinct()
+    return judged.where("reason IS NOT NULL")
 
 
 def answer(schedule: BoardSchedule, requests: DataFrame, zone: str = defaults.LOCAL_ZONE) -> DataFrame:
     """Each request's board as rows. Only the service of the request's own local date is searched."""
-    return board_rows(attach_boards(schedule, localize(requests, zone)))
+    return board_rows(schedule, localize(requests, zone))
 
 
 def answer_overnight(schedule: BoardSchedule, requests: DataFrame, zone: str = defaults.LOCAL_ZONE) -> DataFrame:
     """Each request's board with the previous date's runs past midnight, timed by the wall clock."""
-    answered = attach_boards(schedule, localize(requests, zone), days_back=1)
-    return answered.select("*", F.posexplode("board").alias("place", "departure")).select(
+    return board_entries(schedule, localize(requests, zone), days_back=1).select(
         "request_id",
-        (F.col("place") + 1).alias("position"),
+        "position",
         *shown_fields(F.col("departure"), wall_clock=True),
         F.date_sub("local_date", "departure.days_back").alias("service_date"),
     )
@@ -57,24 +56,30 @@ def answer_in_feed_zones(tables: Tables, requests: DataFrame, fallback_zone: str
         .agg(F.min("agency_timezone").alias("time_zone"))
     )
     zoned = balanced_join(requests, zones, [FEED], "left").fillna({"time_zone": fallback_zone})
-    # Looking up a zone row by row is slow, so it is done once.
-    local = materialize(localize(zoned, F.col("time_zone")))
-    return board_rows(attach_boards(board_schedule(tables), local), "time_zone")
+    return board_rows(board_schedule(tables), localize(zoned, F.col("time_zone")), "time_zone")
+
+
+def station_names(stops: DataFrame) -> DataFrame:
+    """Each listed station once, with the least of its names."""
+    return stops.groupBy(*STATION).agg(F.min("name").alias("name"))
+
+
+def document_fields() -> dict[str, Column]:
+    """What a board's document says, from a request with its `board` and its station's `name`."""
+    return {
+        "name": F.col("name"),
+        "source": F.lit("scheduled"),
+        "note": F.lit(SCHEDULE_NOTE),
+        "server_time": second_label(F.col("now")),
+        "departures": F.transform("board", lambda departure: F.struct(*shown_fields(departure))),
+    }
 
 
 def answer_as_documents(tables: Tables, requests: DataFrame, zone: str = defaults.LOCAL_ZONE) -> DataFrame:
     """One nested record per answerable request: the station, the local time and the list of departures."""
-    names = tables["stops"].groupBy(*STATION).agg(F.min("name").alias("name"))
     answered = attach_boards(board_schedule(tables), localize(requests, zone).where("length >= 0"))
-    return balanced_join(answered, names, STATION).select(
-        "request_id",
-        *STATION,
-        "name",
-        F.lit("scheduled").alias("source"),
-        F.lit(SCHEDULE_NOTE).alias("note"),
-        second_label(F.col("now")).alias("server_time"),
-        F.transform("board", lambda departure: F.struct(*shown_fields(departure))).alias("departures"),
-    )
+    named = balanced_join(answered, station_names(tables["stops"]), STATION)
+    return named.select("request_id", *STATION, *(value.alias(name) for name, value in document_fields().items()))
 
 
 def waits_by_station(schedule: BoardSchedule, requests: DataFrame, zone: str = defaults.LOCAL_ZONE) -> DataFrame:
@@ -113,8 +118,10 @@ def departure_boards(spark: SparkSession, data_dir: str, output_dir: str | None
     """Answer every request with its own station, moment and limit, and set aside those that cannot be."""
     tables, requests = _read_inputs(spark, data_dir)
     folder = output_folder(spark, "departure_boards", output_dir)
-    set_aside(refused_requests(requests, tables["stops"]), f"{folder}/refused_requests", "unanswerable requests")
-    return answer(board_schedule(tables), requests)
+    local = localize(requests)
+    refused = refused_requests(local.select(*requests.columns), tables["stops"])
+    set_aside(refused, f"{folder}/refused_requests", "unanswerable requests")
+    return board_rows(board_schedule(tables), local)
 
 
 def overnight_boards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,32 +6,48 @@ from pyspark.sql import functions as F
 from stopwise import defaults
 from stopwise.functions.clock import local_date
 from stopwise.operators.joins import balanced_join
-from stopwise.plans.boards.candidates import BOARD_TABLES, BoardSchedule, board_schedule
-from stopwise.plans.schedule.services import PERIOD, covers
+from stopwise.plans.schedule.services import covers, service_periods
+from stopwise.plans.schedule.timetables import TIMETABLE_TABLES
+from stopwise.plans.service.stations import trip_visits
 from stopwise.plans.snapshot.typed_tables import read_current
-from stopwise.schema import FEED, STATION
+from stopwise.schema import FEED, SERVICE, STATION, TRIP, Tables
 from stopwise.sources.tables import read_requests
+from stopwise.workspace import materialize
 
 
-def compare_with_supply(schedule: BoardSchedule, request_log: DataFrame, zone: str = defaults.LOCAL_ZONE) -> DataFrame:
-    """For each listed station and local date with requests, its distinct `viewers` and its board's `departures`.
+def _daily_departures(tables: Tables, feed_dates: DataFrame) -> DataFrame:
+    """Each station's distinct pairs of trip and second on the given dates. Trips with the same dates count together."""
+    periods = balanced_join(service_periods(tables["calendar"]).distinct(), feed_dates, [FEED])
+    services = periods.where(covers(F.col("local_date"))).select(*SERVICE, "local_date").distinct()
+    running = balanced_join(tables["trips"].select(*TRIP, "service_id").distinct(), services, SERVICE)
+    trips = running.groupBy(*TRIP).agg(F.sort_array(F.collect_set("local_date")).alias("dates"))
+    return (
+        trip_visits(tables, trips)
+        .groupBy(*STATION, "dates")
+        .agg(F.sum(F.size("times")).alias("departures"))
+        .withColumn("local_date", F.explode("dates"))
+        .groupBy(*STATION, "local_date")
+        .agg(F.sum("departures").alias("departures"))
+    )
+
+
+def compare_with_supply(tables: Tables, request_log: DataFrame, zone: str = defaults.LOCAL_ZONE) -> DataFrame:
+    """For each listed station and local date with requests, its distinct `viewers` and its `departures`.
 
-    Departures are counted per service period from the length of each series, and are never made.
+    A departure is a trip at a second, however many repeated rows give it.
     """
-    runs = "CAST(copies AS BIGINT) * ((last_seconds - first_seconds) div headway_secs + 1)"
-    supply = schedule.series.groupBy(*STATION, *PERIOD).agg(F.expr(f"sum({runs}) AS runs"))
     days = request_log.groupBy(F.col("category").alias(FEED), "stop_id", local_date("as_of", zone).alias("local_date"))
+    listed = tables["stops"].select(*STATION).distinct()
+    demand = materialize(days.agg(F.count_distinct("viewer_id").alias("viewers")).join(listed, STATION))
+    supply = _daily_departures(tables, demand.select(FEED, "local_date").distinct())
     return (
-        days.agg(F.count_distinct("viewer_id").alias("viewers"))
-        .join(schedule.stations, STATION)
-        .transform(balanced_join, supply, STATION, "left")
-        .groupBy(*STATION, "local_date", "viewers")
-        .agg(F.sum(F.when(covers(F.col("local_date")), F.col("runs")).otherwise(0)).alias("departures"))
+        demand.join(supply, [*STATION, "local_date"], "left")
+        .fillna({"departures": 0})
         .withColumn("viewers_per_departure", F.try_divide("viewers", "departures"))
     )
 
 
 def demand_and_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each station's daily board viewers with its departures, to find stations where service lags demand."""
-    schedule = board_schedule(read_current(spark, data_dir, *BOARD_TABLES))
-    return compare_with_supply(schedule, read_requests(spark, data_dir))
+    tables = read_current(spark, data_dir, "stops", *TIMETABLE_TABLES)
+    return compare_with_supply(tables, read_requests(spark, data_dir))

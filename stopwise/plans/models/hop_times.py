@@ -4,12 +4,13 @@ The model is linear in logarithms: time is a power of distance, times a factor f
 It is solved in one pass over the hops.
 """
 
+import logging
+
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopwise.functions.clock import DAY
 from stopwise.operators.joins import balanced_join
 from stopwise.plans.geography.stations import with_distance
 from stopwise.plans.models.training import is_held_out
@@ -19,6 +20,8 @@ from stopwise.plans.snapshot.typed_tables import read_current
 from stopwise.schema import LINE, TRIP, Tables
 from stopwise.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # Assumed when there is nothing to learn from.
 FALLBACK_SPEED_M_S = 7.0
 
@@ -26,8 +29,12 @@ FEATURES = ["log_metres", "mode", "route_type"]
 _FEATURE_SLOTS = 512
 
 
-def predict_hop_times(tables: Tables) -> DataFrame:
-    """Every hop of known length and line with its `predicted_seconds`. Times of `is_test` lines are never used."""
+def predict_hop_times(tables: Tables, top_speed_kmh: float = TOP_SPEED_KMH) -> DataFrame:
+    """Every hop of known length and line with its `predicted_seconds`. Times of `is_test` lines are never used.
+
+    Nor are hops faster than `top_speed_kmh` learnt from: swapped coordinates make hops of thousands of
+    kilometres, which would bend the whole fit. They still get a prediction.
+    """
     trip_lines = tables["trips"].groupBy(*TRIP).agg(F.min("route_id").alias("route_id")).where("route_id IS NOT NULL")
     kinds = tables["routes"].groupBy(*LINE).agg(
         F.min(F.upper(F.trim("mode"))).alias("mode"), F.min("route_type").cast("string").alias("route_type")
@@ -39,9 +46,10 @@ def predict_hop_times(tables: Tables) -> DataFrame:
         .select(*TRIP, "stop_sequence", "route_id", "hop_seconds", "distance_m", "mode", "route_type")
     ).withColumns({"is_test": is_held_out(), "log_metres": F.log1p("distance_m"), "log_seconds": F.log("hop_seconds")})
 
-    # Swapped coordinates make hops of thousands of kilometres, which would bend the whole fit.
-    is_example = f"NOT is_test AND hop_seconds > 0 AND distance_m * 3.6 <= hop_seconds * {TOP_SPEED_KMH}D"
+    is_plausible = F.col("distance_m") * 3.6 <= F.col("hop_seconds") * float(top_speed_kmh)
+    is_example = F.expr("NOT is_test AND hop_seconds > 0") & is_plausible
     if hops.where(is_example).isEmpty():
+        log.warning("No hop to learn from; assuming %s m/s everywhere", FALLBACK_SPEED_M_S)
         estimated = hops.withColumn("estimate", F.col("distance_m") / FALLBACK_SPEED_M_S)
     else:
         featured = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=_FEATURE_SLOTS).transform(hops)
@@ -49,10 +57,10 @@ def predict_hop_times(tables: Tables) -> DataFrame:
         estimated = model.transform(featured).withColumn("estimate", F.exp("prediction"))
     return estimated.selectExpr(
         *TRIP, "stop_sequence", "route_id", "hop_seconds", "is_test",
-        f"least(greatest(estimate, 1D), {DAY}D) AS predicted_seconds",
+        "greatest(estimate, 1D) AS predicted_seconds",
     )
 
 
-def hop_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def hop_time_model(spark: SparkSession, data_dir: str, top_speed_kmh: float = TOP_SPEED_KMH) -> DataFrame:
     """Predict every hop's run time, to fill in missing times and to show up scheduled ones that are far off."""
-    return predict_hop_times(read_current(spark, data_dir, "routes", "stops", "trips", "stop_times"))
+    return predict_hop_times(read_current(spark, data_dir, "routes", "stops", "trips", "stop_times"), top_speed_kmh)

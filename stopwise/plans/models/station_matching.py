@@ -2,35 +2,38 @@
 
 Nobody labels matches, but the history does so in passing: versions of one stop id are almost always
 the same station, and two stops joined by a hop never are. A logistic regression learns from those pairs
-how names, positions and neighbours behave, and then judges all nearby stops that have a clue in common.
+how names, positions and neighbours behave, and then judges every pair of stops within a radius. It
+starts from hand-set weights and moves away from them as far as the examples, few or many, warrant.
 """
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.functions.geo import distance_m, is_usable
+from stopwise.functions.keys import scoped_key
 from stopwise.operators.components import connected_components, with_component
 from stopwise.operators.joins import balanced_join
 from stopwise.operators.proximity import close_pairs
+from stopwise.plans.models.training import fit_logistic, linear, sigmoid
 from stopwise.plans.schedule.calls import trip_hops
-from stopwise.plans.snapshot.typed_tables import conform, read_current_table
+from stopwise.plans.snapshot.typed_tables import conform
 from stopwise.schema import FEED, STATION
-from stopwise.sources.tables import read_raw, union_all
+from stopwise.sources.tables import read_raw
 from stopwise.workspace import materialize, side_by_side
 
 SEARCH_RADIUS_M = 250.0
 
-# Each measure of a pair runs from 0 to 1. These weights apply where the history has too few examples to learn from.
-PRIOR_WEIGHTS = {"shared_words": 4.0, "spelling": 4.0, "closeness": 4.0, "shared_neighbours": 3.0}
-PRIOR_INTERCEPT = -6.0
-FEWEST_EXAMPLES = 20
+# Where learning starts, for measures that run from 0 to 1, and about how many examples that start is worth.
+PRIOR_WEIGHTS = {"constant": -6.0, "shared_words": 4.0, "spelling": 4.0, "closeness": 4.0, "shared_neighbours": 3.0}
+PRIOR_STRENGTH = 0.1
 
 _NEIGHBOUR_HASHES = 8
-_CLUE_LETTERS = 4
+_CLOSENESS_M = 125.0
 _VERSION = [*STATION, "name", "lat", "lon"]
 
+# All that the model sees of a version.
+_FACTS = ["text", "words", "position", "neighbours"]
+
 
 def _stop_versions(raw_stops: DataFrame) -> DataFrame:
     """Every name and position that a stop id ever had, keyed by `version`, with the name reduced to plain `text`."""
@@ -52,7 +55,7 @@ def _word_weights(versions: DataFrame) -> DataFrame:
     words = versions.select("text", F.explode(F.split("text", " ")).alias("word")).distinct()
     weights = words.groupBy("word").agg((1 / F.log1p(F.count("*"))).alias("weight"))
     entries = F.sort_array(F.collect_list(F.struct("word", "weight")))
-    return balanced_join(words, weights, ["word"]).groupBy("text").agg(F.map_from_entries(entries).alias("words"))
+    return balanced_join(words, weights, ["word"]).groupBy("text").agg(entries.alias("words"))
 
 
 def _surroundings(links: DataFrame, latest: DataFrame) -> DataFrame:
@@ -63,10 +66,8 @@ def _surroundings(links: DataFrame, latest: DataFrame) -> DataFrame:
     return named.groupBy(FEED, F.col("own").alias("stop_id")).agg(F.array(*minima).alias("neighbours"))
 
 
-def _pairs(rows: DataFrame, one: str, other: str, label: str = "NULL") -> DataFrame:
-    return rows.where(f"{one} != {other}").selectExpr(
-        f"least({one}, {other}) AS a", f"greatest({one}, {other}) AS b", f"CAST({label} AS INT) AS label"
-    )
+def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
+    return rows.where(f"{one} != {other}").selectExpr(f"least({one}, {other}) src", f"greatest({one}, {other}) dst")
 
 
 def _labelled_pairs(versions: DataFrame, links: DataFrame, latest: DataFrame) -> DataFrame:
@@ -75,55 +76,55 @@ def _labelled_pairs(versions: DataFrame, links: DataFrame, latest: DataFrame) ->
     for end in ("from", "to"):
         named = latest.selectExpr(FEED, f"stop_id AS {end}_stop_id", f"version AS {end}_version")
         links = balanced_join(links, named, [FEED, f"{end}_stop_id"])
-    return _pairs(same, "version", "latest", "1").union(_pairs(links, "from_version", "to_version", "0"))
+    different = _pairs(links, "from_version", "to_version").distinct().withColumn("label", F.lit(0))
+    return _pairs(same, "version", "latest").withColumn("label", F.lit(1)).union(different)
 
 
-def _nearby_pairs(described: DataFrame) -> DataFrame:
-    """Close versions that share the start or the end of a word, or a neighbour. Exact twins take part only once."""
-    placed = described.where("position IS NOT NULL").withColumn("twins", F.struct("text", "position"))
-    leaders = placed.groupBy("twins").agg(F.min("version").alias("leader"))
-    led = materialize(
-        balanced_join(placed, leaders, ["twins"]).select("version", "leader", "text", "position", "neighbours")
-    )
-    word_ends = f"word -> array(left(word, {_CLUE_LETTERS}), right(word, {_CLUE_LETTERS}))"
-    clues = f"""concat(
-        flatten(transform(split(coalesce(text, ''), ' '), {word_ends})),
-        coalesce(CAST(slice(neighbours, 1, 2) AS array<string>), array())
-    )"""
-    clued = led.selectExpr("leader", "position", f"explode({clues}) AS clue").where("clue != ''").distinct()
-    nearby = close_pairs(clued, SEARCH_RADIUS_M, sharing=["clue"])
-    return _pairs(nearby, "a.leader", "b.leader").union(_pairs(led, "version", "leader"))
+def _with_facts(pairs: DataFrame, described: DataFrame) -> DataFrame:
+    for end, side in (("src", "a"), ("dst", "b")):
+        facts = described.select(F.col("version").alias(end), F.struct(*_FACTS).alias(side))
+        pairs = balanced_join(pairs, facts, [end])
+    return pairs
 
 
-def _measure(pairs: DataFrame, described: DataFrame) -> DataFrame:
-    for side in "ab":
-        facts = F.struct("text", "words", "position", "neighbours").alias(f"of_{side}")
-        pairs = balanced_join(pairs, described.select(F.col("version").alias(side), facts), [side])
+def _measures() -> list[Column]:
+    """How alike two versions with the facts `a` and `b` are, in the order of PRIOR_WEIGHTS."""
 
     def weight(words: str) -> str:
-        return f"aggregate(map_values({words}), 0D, (sum, weight) -> sum + weight)"
+        return f"aggregate({words}, 0D, (sum, entry) -> sum + entry.weight)"
 
-    shared = weight("map_filter(of_a.words, (word, weight) -> map_contains_key(of_b.words, word))")
+    shared, lighter = weight("array_intersect(a.words, b.words)"), f"least({weight('a.words')}, {weight('b.words')})"
     measures = {
-        "shared_words": F.expr(f"{shared} / least({weight('of_a.words')}, {weight('of_b.words')})"),
-        "spelling": F.expr("1 - levenshtein(of_a.text, of_b.text) / greatest(length(of_a.text), length(of_b.text))"),
-        "closeness": F.exp(distance_m(F.col("of_a.position"), F.col("of_b.position")) * (-2 / SEARCH_RADIUS_M)),
-        "shared_neighbours": F.array_size(F.array_intersect("of_a.neighbours", "of_b.neighbours")) / _NEIGHBOUR_HASHES,
+        "constant": F.lit(1.0),
+        "shared_words": F.expr(f"{shared} / {lighter}"),
+        "spelling": F.expr("1 - levenshtein(a.text, b.text) / greatest(length(a.text), length(b.text))"),
+        "closeness": F.exp(-distance_m(F.col("a.position"), F.col("b.position")) / _CLOSENESS_M),
+        "shared_neighbours": F.array_size(F.array_intersect("a.neighbours", "b.neighbours")) / _NEIGHBOUR_HASHES,
     }
-    return pairs.select("a", "b", "label", *(F.zeroifnull(value).alias(name) for name, value in measures.items()))
+    return [F.zeroifnull(measures[name]).alias(name) for name in PRIOR_WEIGHTS]
 
 
-def _match_probability(measured: DataFrame) -> Column:
+def _learn(labelled: DataFrame, prior_strength: float) -> Column:
     """Fit the labelled pairs, with both labels weighing the same, and return the model as an expression."""
-    examples = measured.where("label IS NOT NULL")
-    different, same = examples.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
-    weights, intercept = PRIOR_WEIGHTS, PRIOR_INTERCEPT
-    if min(different, same) >= FEWEST_EXAMPLES:
-        balanced = examples.withColumn("weight", F.when(F.col("label") == 1, different / same).otherwise(1.0))
-        features = VectorAssembler(inputCols=list(PRIOR_WEIGHTS), outputCol="features").transform(balanced)
-        model = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=30, tol=1e-4).fit(features)
-        weights, intercept = dict(zip(PRIOR_WEIGHTS, model.coefficients.toArray().tolist())), model.intercept
-    return 1 / (1 + F.exp(-sum((F.col(name) * weight for name, weight in weights.items()), F.lit(intercept))))
+    examples = materialize(labelled.select("label", *_measures()))
+    counts = examples.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
+    weight = F.lit([(min(counts) + 1) / (count + 1) for count in counts])[F.col("label")]
+    inputs, prior = list(map(F.col, PRIOR_WEIGHTS)), list(PRIOR_WEIGHTS.values())
+    weights = fit_logistic(examples.withColumn("weight", weight), inputs, prior, prior_strength)
+    return sigmoid(linear(_measures(), weights)).alias("probability")
+
+
+def _likely_pairs(described: DataFrame, probability: Column, radius_m: float) -> DataFrame:
+    """The pairs within the radius that the model accepts. They are judged as they are formed, tile by tile.
+
+    Versions with the very same facts would be judged alike, so one leads for them and the others pair with it.
+    """
+    placed = described.where("position IS NOT NULL").select("version", F.struct(*_FACTS).alias("a"))
+    leaders = materialize(placed.groupBy("a").agg(F.min("version").alias("leader")))
+    twins = balanced_join(placed, leaders, ["a"]).where("version != leader").withColumn("b", F.col("a"))
+    nearby = close_pairs(leaders.select("leader", "a.*"), radius_m).select("a.leader", "b.leader", probability)
+    pairs = nearby.toDF("src", "dst", "probability").union(twins.select("leader", "version", probability))
+    return pairs.where("probability >= 0.5")
 
 
 def _stations(versions: DataFrame, matches: DataFrame) -> DataFrame:
@@ -145,27 +146,35 @@ def _stations(versions: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def match_stations(raw_stops: DataFrame, stop_times: DataFrame) -> DataFrame:
+def match_stations(
+    raw_stops: DataFrame,
+    raw_stop_times: DataFrame,
+    radius_m: float = SEARCH_RADIUS_M,
+    prior_strength: float = PRIOR_STRENGTH,
+) -> DataFrame:
     """Every version of every stop in the history, with the `station_id` of the real station it belongs to.
 
-    `versions` and `feeds` describe that station, and `station_name` is its most recent name.
-    `match_probability` is that of the version's best match; it is null for a version that stands alone.
+    A pair that the history labels is taken as labelled, whatever the model says. `versions` and `feeds`
+    describe the station, and `station_name` is its most recent name. `match_probability` is the model's for
+    the version's best match; it is null for a version that stands alone.
     """
-    links = trip_hops(stop_times).where("from_stop_id != to_stop_id").select(FEED, "from_stop_id", "to_stop_id")
-    versions, links = side_by_side(raw_stops.sparkSession, materialize, [_stop_versions(raw_stops), links.distinct()])
+    stop_times = conform("stop_times", raw_stop_times, keep=["batch_id"])
+    hops = trip_hops(stop_times.withColumn("trip_id", F.expr(scoped_key("batch_id", "trip_id"))))
+    links = hops.where("from_stop_id != to_stop_id").select(FEED, "from_stop_id", "to_stop_id").distinct()
+    versions, links = side_by_side(raw_stops.sparkSession, materialize, [_stop_versions(raw_stops), links])
     newest = F.max(F.struct("last_batch_id", "version", "text"))
     latest = materialize(versions.groupBy(*STATION).agg(newest.alias("newest")).select(*STATION, "newest.*"))
     described = materialize(
         balanced_join(versions, _word_weights(versions), ["text"], "left")
         .transform(balanced_join, _surroundings(links, latest), STATION, "left")
     )
-    pairs = union_all([_labelled_pairs(versions, links, latest), _nearby_pairs(described)])
-    measured = materialize(_measure(pairs.groupBy("a", "b").agg(F.min("label").alias("label")), described))
-    scored = measured.withColumn("probability", _match_probability(measured))
-    matches = scored.where("probability >= 0.5 AND label IS DISTINCT FROM 0")
-    return _stations(versions, matches.selectExpr("'' AS graph", "a AS src", "b AS dst", "probability"))
+    labelled = materialize(_with_facts(_labelled_pairs(versions, links, latest), described))
+    probability = _learn(labelled, prior_strength)
+    judged = _likely_pairs(described, probability, radius_m).join(labelled, ["src", "dst"], "left_anti")
+    matches = judged.union(labelled.where("label = 1").select("src", "dst", probability))
+    return _stations(versions, materialize(matches).withColumn("graph", F.lit("")))
 
 
-def station_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_matching(spark: SparkSession, data_dir: str, radius_m: float = SEARCH_RADIUS_M) -> DataFrame:
     """Give each real station one id across feeds and time, despite other stop ids, spellings, renamings and moves."""
-    return match_stations(read_raw(spark, data_dir, "stops"), read_current_table(spark, data_dir, "stop_times"))
+    return match_stations(read_raw(spark, data_dir, "stops"), read_raw(spark, data_dir, "stop_times"), radius_m)

@@ -1,7 +1,9 @@
 """What the models' training has in common."""
 
 import math
+from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ SEED = 7
 
 _ROWS_PER_PARTITION = 200_000
 
+# A fit has converged when a step promises to lower the loss by less than this.
+_LOSS_TOLERANCE = 1e-4
+
 
 def is_held_out() -> Column:
     """Whether a row's line is kept out of training, to measure a model on: its route_id ends in 3 or 7."""
@@ -19,3 +24,41 @@ def in_fixed_layout(rows: DataFrame, *key: str) -> DataFrame:
     """Partition and order rows by content alone. MLlib draws random numbers per partition, so a fit then repeats."""
     partitions = max(1, math.ceil(rows.count() / _ROWS_PER_PARTITION))
     return rows.repartition(partitions, *key).sortWithinPartitions(*key)
+
+
+def linear(inputs: Sequence[Column], weights: Sequence[float]) -> Column:
+    """The weighted sum of some columns."""
+    return sum((value * float(weight) for value, weight in zip(inputs, weights)), F.lit(0.0))
+
+
+def sigmoid(logit: Column) -> Column:
+    return 1 / (1 + F.exp(-logit))
+
+
+def fit_logistic(examples: DataFrame, inputs: Sequence[Column], prior: Sequence[float], strength: float) -> np.ndarray:
+    """The weights of a logistic regression on rows with `label` and `weight`, pulled towards the `prior` ones.
+
+    The pull is a Gaussian prior with precision `strength`, so many examples outweigh it and none leave it
+    as it is. Each Newton step is one aggregation over all examples; a step that overshoots is halved.
+    """
+    prior, label, weight = np.array(prior, float), F.col("label"), F.col("weight")
+
+    def measure(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        logit, drift = F.col("logit"), weights - prior
+        loss = F.greatest(logit, F.lit(0)) + F.log1p(F.exp(-F.abs(logit))) - label * logit
+        slopes = [(sigmoid(logit) - label) * value for value in inputs]
+        curves = [sigmoid(logit) * sigmoid(-logit) * one * other for one in inputs for other in inputs]
+        totals = (F.zeroifnull(F.sum(weight * term)) for term in [loss, *slopes, *curves])
+        sums = np.array(examples.withColumn("logit", linear(inputs, weights)).agg(*totals).first(), float)
+        gradient = sums[1 : len(prior) + 1] + strength * drift
+        hessian = sums[len(prior) + 1 :].reshape(len(prior), -1) + strength * np.eye(len(prior))
+        return sums[0] + strength * drift @ drift / 2, gradient, -np.linalg.solve(hessian, gradient)
+
+    weights, (loss, gradient, step) = prior, measure(prior)
+    while -gradient @ step > _LOSS_TOLERANCE * max(loss, 1):
+        tried = measure(weights + step)
+        if tried[0] < loss:
+            weights, (loss, gradient, step) = weights + step, tried
+        else:
+            step = step / 2
+    return weights

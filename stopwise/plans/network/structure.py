@@ -14,7 +14,7 @@ from stopwise.workspace import materialize
 
 AS_STATION = [f"graph AS {FEED}", "node AS stop_id"]
 
-# Keeps the edges of a trip in one block of a large graph, unless the trip is very long.
+# The edges of a trip, or of a section of a very long one, are the smallest region of a large graph.
 TRIP_LOCALITY = "xxhash64(trip_id, shiftright(stop_sequence, 14))"
 
 

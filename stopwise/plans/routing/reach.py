@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stopwise import defaults
-from stopwise.functions.clock import seconds_after_midnight
+from stopwise.functions.clock import on_local_clock, seconds_after_midnight
 from stopwise.operators.components import NODE
-from stopwise.operators.joins import balanced_join, with_salt
+from stopwise.operators.joins import balanced_join
 from stopwise.operators.ordering import carry_along, greatest_before, least_after, sum_before
 from stopwise.operators.shortest_paths import shortest_paths
 from stopwise.plans.network.structure import AS_STATION, TRIP_LOCALITY, StopGraph
@@ -23,10 +23,6 @@ from stopwise.workspace import materialize
 # Sets the nodes that are stops apart from those that stand for being aboard.
 _STOP = "stop "
 
-# Up to so many bands of a trip, and so many calls on a ladder, stay in one block of a large graph.
-_BANDS_TOGETHER = 16
-_STEPS_TOGETHER = 16_384
-
 
 def find_hubs(links: DataFrame) -> DataFrame:
     """Each graph's `node` with links (graph, src, dst) to the most other nodes; of equals, the least."""
@@ -109,19 +105,16 @@ def _timetable_edges(calls: DataFrame, tables: Tables, day: date) -> DataFrame:
     """The rides of a day as edges. Those that leave a stop open whenever a run of their trip is there."""
     timed = calls.where("arrival_seconds IS NOT NULL")
     ladders = _ladders(timed)
-    steps = with_salt(ladders, ["graph", "ladder"], _STEPS_TOGETHER).withColumn(
-        "locality", F.expr("xxhash64(ladder) ^ salt")
-    )
+    steps = ladders.withColumn("locality", F.xxhash64("ladder"))
     hops = timed.where("before.arrival_seconds <= arrival_seconds").selectExpr(
         *TRIP, "locality", f"concat('{_STOP}', before.stop_id) AS src", "stop AS dst",
         "arrival_seconds - before.arrival_seconds AS cost", "before.arrival_seconds",
     )
     steps_on = steps.where("NOT steps_off").selectExpr(*TRIP, "locality", "stop", "rung", "0", "arrival_seconds")
-    series = with_salt(day_series(tables, day), TRIP, _BANDS_TOGETHER)
-    timed_series = balanced_join(series, trip_extents(tables["stop_times"]), TRIP)
+    timed_series = balanced_join(day_series(tables, day), trip_extents(tables["stop_times"]), TRIP)
     boardings = balanced_join(hops.union(steps_on), timed_series, TRIP)
     scheduled = shift_series(boardings, F.expr("arrival_seconds - origin_seconds")).selectExpr(
-        f"{FEED} AS graph", "src", "dst", "cost", "locality ^ salt AS locality",
+        f"{FEED} AS graph", "src", "dst", "cost", "locality",
         "first_seconds AS first_entry", "last_seconds AS last_entry", "headway_secs AS period",
     )
 
@@ -139,6 +132,7 @@ def _timetable_edges(calls: DataFrame, tables: Tables, day: date) -> DataFrame:
 
 def arrive_earliest(tables: Tables, moment: datetime) -> DataFrame:
     """The earliest time at which a rider who is at the hub at a local moment can be at each stop."""
+    moment = on_local_clock(moment, defaults.LOCAL_ZONE)
     start = seconds_after_midnight(moment)
     calls, hubs = _linked_calls(tables["stop_times"])
     edges = _timetable_edges(calls, tables, moment.date()).where(f"last_entry IS NULL OR last_entry >= {start}")
@@ -152,6 +146,7 @@ def leave_latest(tables: Tables, deadline: datetime) -> DataFrame:
 
     This is the search for earliest arrivals with every ride reversed and time running backwards.
     """
+    deadline = on_local_clock(deadline, defaults.LOCAL_ZONE)
     end = seconds_after_midnight(deadline)
     calls, hubs = _linked_calls(tables["stop_times"])
     edges = _timetable_edges(calls, tables, deadline.date()).where(f"first_entry IS NULL OR first_entry <= {end}")

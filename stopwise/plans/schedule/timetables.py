@@ -23,9 +23,9 @@ TIMETABLE_TABLES = ("trips", "stop_times", "frequencies", "calendar")
 def series_at_stops(trip_series: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Repeat each series of run origins for every stop time of its trip, with that stop's `offset_seconds`."""
     visits = stop_times.select(*TRIP, "stop_id", "stop_sequence", "arrival_seconds")
-    # If the stop times are small enough to be broadcast, these few rows decide how many tasks make all the runs.
-    timed = spread_by(balanced_join(trip_series, trip_extents(stop_times), TRIP))
-    return balanced_join(timed, visits, TRIP).selectExpr(
+    timed = balanced_join(trip_series, trip_extents(stop_times), TRIP)
+    # Both sides are always shuffled by trip. Were one broadcast, the other's few tasks would make all the runs.
+    return balanced_join(timed, visits.hint("merge"), TRIP).selectExpr(
         *trip_series.columns, "stop_id", "stop_sequence", "arrival_seconds - origin_seconds AS offset_seconds"
     )
 
@@ -78,25 +78,30 @@ def publish_dates(departures: DataFrame, path: str, first_day: date, last_day: d
     return stored.where(F.col("service_date").between(first_day, last_day)).select(*departures.columns)
 
 
-def expand_all_trips(stop_times: DataFrame, frequencies: DataFrame) -> DataFrame:
-    """One row per run and call, timed by departures, for trips with bands and for trips without.
+def trip_starts(calls: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Each trip's first departure as `base`, its `kind`, and the `starts` of its runs; null if it has none.
 
     A trip with any band runs at the bands' distinct origins, ends excluded. Any other trip runs
     once, at its own times. Trips with no departure at all are left out.
     """
-    calls = trip_calls(stop_times)
     bases = (
         calls.where("departure_seconds IS NOT NULL")
         .groupBy(*TRIP)
         .agg(F.min_by("departure_seconds", "stop_sequence").cast("long").alias("base"))
     )
     banded = frequencies.select(*TRIP, F.lit("headway").alias("kind")).distinct()
-    trips = (
+    return (
         bases.join(banded, TRIP, "left")
         .join(distinct_runs(frequencies, end_inclusive=False), TRIP, "left")
         .selectExpr(*TRIP, "base", "coalesce(kind, 'fixed') AS kind", "nvl2(kind, run_origins, array(base)) AS starts")
     )
-    runs = balanced_join(calls, trips, TRIP).withColumn("run_start_seconds", F.explode("starts"))
+
+
+def expand_all_trips(stop_times: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """One row per run of `trip_starts` and call, timed by departures, for trips with bands and for trips without."""
+    calls = trip_calls(stop_times)
+    trips = balanced_join(calls, trip_starts(calls, frequencies), TRIP)
+    runs = trips.withColumn("run_start_seconds", F.explode("starts"))
     return runs.selectExpr(
         *TRIP, "run_start_seconds", "stop_sequence", "stop_id", "kind",
         "run_start_seconds + departure_seconds - base AS departure_seconds",

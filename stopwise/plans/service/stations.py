@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from stopwise import defaults
 from stopwise.functions.clock import hour_of, minute_label
 from stopwise.operators.joins import balanced_join, join_in_tiles
-from stopwise.plans.schedule.bands import distinct_runs
+from stopwise.plans.schedule.bands import distinct_runs, each_run, run_series
+from stopwise.plans.schedule.calls import trip_extents
 from stopwise.plans.schedule.services import running_trips
-from stopwise.plans.schedule.timetables import TIMETABLE_TABLES, series_at_stops
+from stopwise.plans.schedule.timetables import TIMETABLE_TABLES, departure_series
 from stopwise.plans.snapshot.typed_tables import read_current
 from stopwise.schema import FEED, STATION, TRIP, Tables
 from stopwise.workspace import materialize
@@ -29,17 +30,26 @@ QUANTILE_ACCURACY = 1000
 _PLATFORM = [*STATION, "route_id", "direction_id"]
 
 
-def _day_visits(tables: Tables, trips: DataFrame) -> DataFrame:
-    """The timed stop times of some trips, each with its `offset_seconds` and its trip's distinct `run_origins`."""
-    at_stops = series_at_stops(balanced_join(trips, distinct_runs(tables["frequencies"]), TRIP), tables["stop_times"])
-    return at_stops.where("stop_id IS NOT NULL AND offset_seconds IS NOT NULL")
+def trip_visits(tables: Tables, trips: DataFrame) -> DataFrame:
+    """Each row of `trips` at each station where it has a time, with the distinct `times` of all its runs there.
+
+    A trip's runs are joined last and its times are made inside the row, so neither is shuffled per station.
+    """
+    timed = tables["stop_times"].where("stop_id IS NOT NULL AND arrival_seconds IS NOT NULL")
+    visits = timed.groupBy(*STATION, "trip_id").agg(F.collect_set("arrival_seconds").alias("arrivals"))
+    runs = distinct_runs(tables["frequencies"]).join(trip_extents(tables["stop_times"]), TRIP)
+    add_visit = "(times, arrival) -> array_union(times, transform(run_origins, run -> run + arrival - origin_seconds))"
+    times = f"aggregate(arrivals, CAST(array() AS array<bigint>), {add_visit}) AS times"
+    at_stations = balanced_join(visits.hint("merge"), balanced_join(trips, runs, TRIP), TRIP)
+    return at_stations.selectExpr(*trips.columns, "stop_id", times)
 
 
 def _line_times(tables: Tables, day: date, group: Sequence[str]) -> DataFrame:
     """The distinct `times` at which each group departs on a date."""
     trips = running_trips(tables, day).where("route_id IS NOT NULL").select(*TRIP, "route_id", "direction_id")
-    departures = _day_visits(tables, trips.distinct()).withColumn("origin", F.explode("run_origins"))
-    return departures.groupBy(*group).agg(F.expr("sort_array(collect_set(origin + offset_seconds)) AS times"))
+    trip_series = balanced_join(trips.distinct(), run_series(tables["frequencies"]).distinct(), TRIP)
+    series = departure_series(trip_series, tables["stop_times"]).where("stop_id IS NOT NULL")
+    return series.withColumn("time", each_run()).groupBy(*group).agg(F.sort_array(F.collect_set("time")).alias("times"))
 
 
 def _gaps() -> Column:
@@ -63,17 +73,12 @@ def service_span(tables: Tables, day: date) -> DataFrame:
 def hourly_departures(tables: Tables, day: date) -> DataFrame:
     """The distinct departures and lines of each station in each hour that has any, marking its busiest.
 
-    A trip's times at a stop are made distinct inside one row, so single departures are counted and never
-    shuffled. A trip listed under several lines is counted under the first.
+    Single departures are counted and never shuffled. A trip listed under several lines is counted under the first.
     """
     lines = running_trips(tables, day).select(*TRIP, "route_id").distinct()
     trips = balanced_join(lines, lines.groupBy(*TRIP).agg(F.min("route_id").alias("first_line")), TRIP)
-    add_visit = "(times, offset) -> array_union(times, transform(run_origins, origin -> origin + offset))"
     hours = (
-        _day_visits(tables, trips)
-        .groupBy(*STATION, "trip_id", "route_id", "first_line")
-        .agg(F.collect_set("offset_seconds").alias("offsets"), F.any_value("run_origins").alias("run_origins"))
-        .withColumn("times", F.expr(f"aggregate(offsets, CAST(array() AS array<bigint>), {add_visit})"))
+        trip_visits(tables, trips)
         .withColumn("seconds", F.explode_outer("times"))
         .groupBy(*STATION, hour_of(F.col("seconds")).alias("service_hour"), "route_id")
         .agg(F.expr("count_if(route_id <=> first_line) AS departures"))

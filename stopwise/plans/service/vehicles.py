@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stopwise import defaults
-from stopwise.functions.clock import seconds_after_midnight
+from stopwise.functions.clock import on_local_clock, seconds_after_midnight
 from stopwise.operators.joins import balanced_join
 from stopwise.plans.geography.stations import with_positions
 from stopwise.plans.schedule.bands import runs_between
@@ -31,6 +31,7 @@ def _stretches(stop_times: DataFrame) -> DataFrame:
 
 def vehicles_at(tables: Tables, moment: datetime) -> DataFrame:
     """Every run under way at a local moment, placed on the straight line between its last and its next stop."""
+    moment = on_local_clock(moment, defaults.LOCAL_ZONE)
     now = F.lit(seconds_after_midnight(moment))
     series = day_series(tables, moment.date()).where(F.col("first_seconds") <= now)
     origins = runs_between(now - F.col("next_offset") + 1, now - F.col("offset_seconds"))

@@ -4,10 +4,9 @@ A table's current batch is the feed's greatest batch id in that table alone. Loa
 and a table missing from the newest delivery falls back to an older one.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stopwise.functions.keys import is_listed, scoped_key
 from stopwise.operators.joins import balanced_join
 from stopwise.schema import BATCH, FEED, Tables
 from stopwise.sources.tables import read_history, union_all
@@ -15,8 +14,8 @@ from stopwise.workspace import materialize
 
 TABLE_BATCH = ["table_name", *BATCH]
 
-# Up to this many chosen batches are written into the scans as filters; more are joined.
-MAX_LISTED_BATCHES = 10_000
+# Always true. But Spark moves no filter past one that it cannot predict, so later ones stay behind the join.
+_FENCE = "spark_partition_id() >= 0"
 
 _LINEAGE = ["_category", "_batch_id"]
 
@@ -62,25 +61,20 @@ def batch_order(raw: DataFrame) -> DataFrame:
 def keep_batches(history: Tables, chosen: DataFrame) -> Tables:
     """The rows of each table that belong to the chosen (table_name, source_category, batch_id).
 
-    A short list becomes a filter. It reaches the Parquet reader, which then skips superseded
-    batches unread, and it costs no shuffle however large a feed is.
+    The choice is stored and joined, so Spark broadcasts it only while its real size allows. The oldest
+    chosen batch id reaches the Parquet reader, which skips all earlier history unread. What is done with
+    the rows afterwards, such as checking and typing them, is never done for a superseded one.
     """
-    wanted = chosen.selectExpr("table_name", "batch_id", f"{scoped_key(FEED, 'batch_id')} AS key")
-    listed = wanted.limit(MAX_LISTED_BATCHES + 1).collect()
-    if len(listed) > MAX_LISTED_BATCHES:
-        stored = materialize(chosen.selectExpr("table_name", f"{FEED} AS _category", "batch_id AS _batch_id"))
-        return {
-            table: balanced_join(raw, stored.where(F.col("table_name") == table), _LINEAGE, "left_semi")
-            for table, raw in history.items()
-        }
-
-    def filtered(table: str) -> DataFrame:
-        rows = [row for row in listed if row.table_name == table]
-        in_batch = is_listed("_batch_id", (row.batch_id for row in rows))
-        in_feed_batch = is_listed(scoped_key(*_LINEAGE), (row.key for row in rows))
-        return history[table].where(f"_category IS NOT NULL AND {in_batch} AND {in_feed_batch}")
-
-    return {table: filtered(table) for table in history}
+    seen = Observation()
+    named = chosen.selectExpr("table_name", f"{FEED} AS _category", "batch_id AS _batch_id")
+    stored = materialize(named.observe(seen, F.min("_batch_id").alias("oldest")))
+    is_recent = F.col("_batch_id") >= (seen.get["oldest"] or "")
+
+    def kept(table: str) -> DataFrame:
+        wanted = stored.where(F.col("table_name") == table)
+        return balanced_join(history[table].where(is_recent), wanted, _LINEAGE, "left_semi").where(_FENCE)
+
+    return {table: kept(table).select(*raw.columns) for table, raw in history.items()}
 
 
 def current_rows(history: Tables) -> Tables:

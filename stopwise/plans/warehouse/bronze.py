@@ -3,6 +3,7 @@
 Each load writes a new partition of its own in every table and then a marker under `commits`. Readers
 see marked loads only, so a load that stops midway counts for nothing, and nothing stored is ever rewritten.
 Beside the eight tables lie two ledgers: `inventory`, the batches stored, and `verdicts`, the deliveries seen.
+The inventory names each batch's load, so loads that hold only superseded batches are never opened again.
 """
 
 import io
@@ -15,12 +16,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopwise.plans.snapshot.batches import TABLE_BATCH, batch_sizes
+from stopwise.plans.snapshot.batches import TABLE_BATCH, batch_sizes, keep_batches
 from stopwise.schema import BATCH, FEED, TABLES, Tables
 from stopwise.sources import files
-from stopwise.sources.deliveries import judge_deliveries, read_table
+from stopwise.sources.deliveries import unpack
 from stopwise.sources.tables import empty_table, read_history, read_raw
-from stopwise.workspace import materialize, side_by_side, task_count
+from stopwise.workspace import materialize, side_by_side
 
 # The `load` of the batches that were there before the first one.
 ADOPTED = "adopted"
@@ -31,12 +32,6 @@ _SCHEMAS = {
     "verdicts": f"{FEED} string, batch_id string, size_bytes bigint, status string, judged_at timestamp",
 }
 
-_BYTES_PER_TASK = 32 << 20
-_ROWS_PER_TASK = 5_000_000
-
-# Opening a delivery costs about as much as reading this many rows.
-_ROWS_PER_OPENING = 1000
-
 
 def _new_load() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex}"
@@ -63,7 +58,7 @@ class Bronze:
             return
         for table in TABLES:
             files.publish_file(f"{self._folder(table, 'none')}/columns.parquet", _file_without_rows(table))
-        files.publish_file(f"{self.root}/adopted_history", io.BytesIO((history_dir or "").encode()))
+        files.write_note(f"{self.root}/adopted_history", history_dir or "")
         if history_dir:
             sizes = batch_sizes(read_history(self.spark, history_dir))
             self._commit(_new_load(), {"inventory": sizes.withColumn("load", F.lit(ADOPTED))})
@@ -106,25 +101,17 @@ class Bronze:
         if allow_missing:
             settled = settled.where("status != 'missing_column'")
         fresh = materialize(deliveries.join(settled, [*BATCH, "size_bytes"], "left_anti"))
-        size = fresh.agg(F.sum("size_bytes")).first()[0]
-        if size is None:
+        if fresh.isEmpty():
             return
-        now = F.lit(datetime.now(UTC))
-        spread = fresh.repartition(task_count(self.spark, size, _BYTES_PER_TASK))
-        judged = materialize(judge_deliveries(spread, allow_missing))
-        members = judged.select(*BATCH, "delivery", F.explode("records").alias("table_name", "row_count"))
-        wanted = materialize(members.where("row_count > 0").join(self.inventory(), TABLE_BATCH, "left_anti"))
-
-        load = _new_load()
-        parts = {
+        unpacked, load, now = unpack(fresh, allow_missing), _new_load(), F.lit(datetime.now(UTC))
+        members = unpacked.verdicts().select(*BATCH, F.explode("records").alias("table_name", "row_count"))
+        wanted = members.where("row_count > 0").join(self.inventory(), TABLE_BATCH, "left_anti")
+        staged = {table: unpacked.table(table).withColumn("_loaded_at", now) for table in TABLES}
+        ledgers = {
             "inventory": wanted.select(*TABLE_BATCH, "row_count", F.lit(load).alias("load")),
-            "verdicts": judged.select(*BATCH, "size_bytes", "status", now.alias("judged_at")),
+            "verdicts": unpacked.verdicts().select(*BATCH, "size_bytes", "status", now.alias("judged_at")),
         }
-        for table, work in wanted.groupBy("table_name").agg(F.sum(F.col("row_count") + _ROWS_PER_OPENING)).collect():
-            holders = wanted.where(F.col("table_name") == table)
-            tasks = task_count(self.spark, work, _ROWS_PER_TASK)
-            parts[table] = read_table(holders.repartition(tasks), table).withColumn("_loaded_at", now)
-        self._commit(load, parts)
+        self._commit(load, {**keep_batches(staged, wanted), **ledgers})
 
     def _committed(self) -> set[str]:
         return {name for name in files.names_in(f"{self.root}/commits") if not name.endswith(".tmp")}
@@ -137,5 +124,4 @@ class Bronze:
         return f"{self.root}/{table}/load={load}"
 
     def _history_dir(self) -> str:
-        with files.open_file(f"{self.root}/adopted_history") as note:
-            return note.read().decode()
+        return files.read_note(f"{self.root}/adopted_history")

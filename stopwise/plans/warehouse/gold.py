@@ -7,7 +7,7 @@ from stopwise.operators.joins import balanced_join
 from stopwise.plans.catalog.lines import line_table
 from stopwise.plans.catalog.stations import station_table
 from stopwise.plans.schedule.timetables import expand_departures
-from stopwise.plans.warehouse.silver import Silver
+from stopwise.plans.warehouse.silver import Silver, published_batches
 from stopwise.schema import FEED
 from stopwise.sources.sinks import replace_feeds
 from stopwise.sources.tables import read_by_feed
@@ -40,25 +40,33 @@ class Gold:
         return read_by_feed(self.spark, f"{self.root}/dim_stations", f"{STATION_SCHEMA}, stops_batch_id string")
 
     def offer_departures(self) -> DataFrame:
-        """Register the departures view over the typed tables as they are now, and return it."""
-        departures = expand_departures(self.silver.read("trips", "stop_times", "frequencies"))
+        """Register the departures view of the served feeds over the typed tables as they are now, and return it."""
+        typed = self.silver.read("trips", "stop_times", "frequencies")
+        served_trips = balanced_join(typed["trips"], self.lines().select(FEED).distinct(), [FEED], "left_semi")
+        departures = expand_departures({**typed, "trips": served_trips})
         departures.createOrReplaceTempView(DEPARTURES_VIEW)
         return self.spark.table(DEPARTURES_VIEW)
 
-    def replace(self, checks: DataFrame) -> None:
-        """Rewrite the catalogs of the feeds that passed their check, from their stored typed tables."""
-        passed = checks.where("status = 'published'")
-        typed = self.silver.read("routes", "stop_times", "stops")
-        routes, stop_times, stops = (rows.join(passed, FEED, "left_semi") for rows in typed.values())
-
-        def batches(*names: str) -> DataFrame:
-            return passed.select(FEED, *(F.col("tables")[name]["batch_id"].alias(f"{name}_batch_id") for name in names))
+    def replace(self, checks: DataFrame, keep_others: bool = True) -> None:
+        """Rewrite the catalogs of the feeds that passed their check, from their stored typed tables.
 
+        All other feeds keep what they had or, in a full rebuild, are no longer served.
+        """
+        batches = {name: published_batches(checks, name) for name in ("routes", "stop_times", "stops")}
+        typed = self.silver.read(*batches)
+        routes, stop_times, stops = (typed[name].join(batches[name], FEED, "left_semi") for name in batches)
         catalogs = {
-            "dim_lines": balanced_join(line_table(routes, stop_times), batches("routes", "stop_times"), [FEED]),
-            "dim_stations": balanced_join(station_table(stops), batches("stops"), [FEED]),
+            "dim_lines": (line_table(routes, stop_times), ["routes", "stop_times"]),
+            "dim_stations": (station_table(stops), ["stops"]),
         }
-        side_by_side(self.spark, lambda name: replace_feeds(catalogs[name], f"{self.root}/{name}"), catalogs)
+
+        def write(name: str) -> None:
+            rows, sources = catalogs[name]
+            lineage = (F.col("tables")[table]["batch_id"].alias(f"{table}_batch_id") for table in sources)
+            stamped = balanced_join(rows, checks.select(FEED, *lineage), [FEED])
+            replace_feeds(stamped, f"{self.root}/{name}", batches[sources[0]], keep_others)
+
+        side_by_side(self.spark, write, catalogs)
 
     def row_counts(self) -> DataFrame:
         """Each served feed's number of lines, stations and scheduled departures."""

@@ -138,17 +138,23 @@ def silver_rebuild(spark: SparkSession, data_dir: str, output_dir: str | None =
         checks.withColumn("table_name", F.explode(F.lit(list(TABLES))))
         .withColumn("figures", F.try_element_at("tables", "table_name"))
         .join(silver.row_counts(), [FEED, "table_name"], "left")
-        .select(FEED, "table_name", "figures.*", "status", "written_rows")
+        # A refused feed may still have the rows of an earlier run, but this one has written none.
+        .selectExpr(FEED, "table_name", "figures.*", "status", "if(status = 'published', written_rows, 0) written_rows")
         .fillna(0)
     )
 
 
-def gold_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the serving layer of every publishable feed, and count its lines, stations and departures."""
-    folder = output_folder(spark, "gold_build", output_dir)
+def rebuild_serving_layer(spark: SparkSession, data_dir: str, folder: str) -> tuple[Gold, DataFrame]:
+    """A serving layer of just the feeds that a data folder's history can publish, and the checks that chose them."""
     silver, checks = _rebuild_typed(spark, data_dir, folder)
     gold = Gold(silver, f"{folder}/warehouse/gold")
-    gold.replace(checks)
+    gold.replace(checks, keep_others=False)
+    return gold, checks
+
+
+def gold_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild the serving layer of every publishable feed, and count its lines, stations and departures."""
+    gold, checks = rebuild_serving_layer(spark, data_dir, output_folder(spark, "gold_build", output_dir))
     return checks.where("status = 'published'").select(FEED).join(gold.row_counts(), FEED, "left").fillna(0)
 
 

@@ -1,40 +1,108 @@
-"""The three questions that a rider-facing application asks of a warehouse. Naming a feed reads only its files."""
+"""The questions that a rider-facing application asks of a warehouse. Naming a feed reads only its files."""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise import defaults
+from stopwise.functions.clock import on_local_clock
 from stopwise.functions.keys import nulls_last
+from stopwise.operators.joins import balanced_join
 from stopwise.plans.boards.candidates import BOARD_TABLES, board_schedule, boards_at
+from stopwise.plans.boards.lookup import attach_boards, localize
+from stopwise.plans.boards.requests import document_fields, questions, station_names
 from stopwise.plans.catalog.lines import LINE_DETAILS, LINE_ORDER
 from stopwise.plans.catalog.stations import STATION_DETAILS, STATION_ORDER
-from stopwise.plans.warehouse.refresh import Warehouse
-from stopwise.schema import FEED
+from stopwise.plans.warehouse.gold import Gold
+from stopwise.plans.warehouse.refresh import rebuild_serving_layer
+from stopwise.plans.warehouse.silver import Silver
+from stopwise.schema import FEED, REQUEST_SCHEMA, STATION, Tables
+from stopwise.sources import files
+from stopwise.sources.sinks import write_json
+from stopwise.sources.tables import read_requests
+from stopwise.workspace import output_folder
+
+
+def serving_layer(spark: SparkSession, warehouse_dir: str) -> Gold:
+    """The serving layer of an existing warehouse. Nothing is built, and no raw history is read."""
+    if not files.names_in(warehouse_dir) & {"bronze", "gold"}:
+        raise FileNotFoundError(f"There is no warehouse in {warehouse_dir}; run refresh first.")
+    return Gold(Silver(spark, f"{warehouse_dir}/silver"), f"{warehouse_dir}/gold")
 
 
 def _of_feed(rows: DataFrame, feed: str | None) -> DataFrame:
     return rows if feed is None else rows.where(F.col(FEED) == feed)
 
 
-def served_lines(warehouse: Warehouse, feed: str | None = None) -> DataFrame:
+def served_lines(gold: Gold, feed: str | None = None) -> DataFrame:
     """Which lines are there, and how many stations does each serve? By mode, then short name."""
-    lines = _of_feed(warehouse.gold.lines(), feed).select(FEED, *LINE_DETAILS, "num_stations")
+    lines = _of_feed(gold.lines(), feed).select(FEED, *LINE_DETAILS, "num_stations")
     return lines.orderBy(FEED, *nulls_last(LINE_ORDER))
 
 
-def served_stations(warehouse: Warehouse, feed: str | None = None, route_id: str | None = None) -> DataFrame:
+def served_stations(gold: Gold, feed: str | None = None, route_id: str | None = None) -> DataFrame:
     """Which stations are there, on one line if it is named? By name."""
-    stations = _of_feed(warehouse.gold.stations(), feed).select(FEED, *STATION_DETAILS, "route_ids")
+    stations = _of_feed(gold.stations(), feed).select(FEED, *STATION_DETAILS, "route_ids")
     if route_id:
         stations = stations.where(F.array_contains("route_ids", route_id))
     return stations.orderBy(FEED, *nulls_last(STATION_ORDER))
 
 
+def _board_tables(gold: Gold, feed: str | None) -> Tables:
+    """The stored stations, routes and calendar, and the tables that the departures view expands."""
+    tables = {**gold.silver.read(*(set(BOARD_TABLES) - {"stops"})), "stops": gold.stations()}
+    return {name: _of_feed(rows, feed) for name, rows in tables.items()}
+
+
 def served_board(
-    warehouse: Warehouse, stop_id: str, moment: datetime, feed: str | None = None, limit: int = defaults.BOARD_LENGTH
+    gold: Gold, stop_id: str, moment: datetime, feed: str | None = None, limit: int = defaults.BOARD_LENGTH
+) -> DataFrame:
+    """What leaves a station next, as plain rows? Raises `UnknownStation` if no feed lists it."""
+    return boards_at(board_schedule(_board_tables(gold, feed)), moment, limit, stop_id).orderBy(FEED, "position")
+
+
+def served_documents(gold: Gold, request_log: DataFrame, feed: str | None = None) -> DataFrame:
+    """The full answer to each distinct request, or nulls and a `status` of 'unknown_station' or 'bad_limit'.
+
+    The departures are those of the view. Only the runs that some request can be shown are expanded.
+    """
+    tables = _board_tables(gold, feed)
+    answered = attach_boards(board_schedule(tables), localize(questions(request_log)))
+    stations = station_names(tables["stops"]).withColumn("is_served", F.lit(True))
+    status = F.when(F.isnull("is_served"), "unknown_station").when(F.col("length") < 0, "bad_limit").otherwise("ok")
+    fields = (F.when(status == "ok", value).alias(name) for name, value in document_fields().items())
+    named = balanced_join(answered, stations, STATION, "left")
+    return named.select("request_id", *STATION, status.alias("status"), *fields)
+
+
+def served_document(
+    gold: Gold, feed: str, stop_id: str, moment: datetime, limit: int = defaults.BOARD_LENGTH
 ) -> DataFrame:
-    """What leaves a station next, after a local moment? Raises `UnknownStation` if no feed lists it."""
-    tables = {name: _of_feed(rows, feed) for name, rows in warehouse.silver.read(*BOARD_TABLES).items()}
-    return boards_at(board_schedule(tables), moment, limit, stop_id).orderBy(FEED, "position")
+    """The full answer for one station, as request 0. The moment is local, unless it has a zone."""
+    request = (0, feed, stop_id, on_local_clock(moment, defaults.LOCAL_ZONE), limit, None, None)
+    return served_documents(gold, gold.spark.createDataFrame([request], REQUEST_SCHEMA), feed)
+
+
+def warehouse_boards(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    warehouse_dir: str | None = None,
+    feed: str | None = None,
+    stop_id: str | None = None,
+    moment: datetime = defaults.LOCAL_MOMENT,
+    limit: int = defaults.BOARD_LENGTH,
+) -> DataFrame:
+    """Serve every board request from the stored warehouse as one JSON document: its full answer, or why it has none.
+
+    The warehouse is built first, unless `warehouse_dir` names one. With `feed` and `stop_id`, that one
+    station is answered, for `moment` and `limit`, in place of the request log.
+    """
+    if (feed is None) != (stop_id is None):
+        raise ValueError("A station is named by both its feed and its stop id.")
+    folder = output_folder(spark, "warehouse_boards", output_dir)
+    gold = serving_layer(spark, warehouse_dir) if warehouse_dir else rebuild_serving_layer(spark, data_dir, folder)[0]
+    if stop_id is None:
+        return write_json(served_documents(gold, read_requests(spark, data_dir)), f"{folder}/boards")
+    return write_json(served_document(gold, feed, stop_id, moment, limit), f"{folder}/boards")

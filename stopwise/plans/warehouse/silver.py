@@ -36,6 +36,13 @@ def check_feeds(current: Tables) -> DataFrame:
     return figures.groupBy(FEED).agg(status.alias("status"), F.map_from_entries(entries).alias("tables"))
 
 
+def published_batches(checks: DataFrame, table: str) -> DataFrame:
+    """The `batch_id` and the `row_count` in one table of each feed that passed its check."""
+    figures = F.col("tables")[table]
+    batch = figures["batch_id"].alias("batch_id"), figures["source_rows"].alias("row_count")
+    return checks.where("status = 'published'").select(FEED, *batch)
+
+
 class Silver:
     """The typed tables under one folder."""
 
@@ -56,7 +63,11 @@ class Silver:
         """Rewrite all tables of the feeds that passed their check, from the batches that were checked."""
         passed = checks.where("status = 'published'").select(FEED, F.explode("tables").alias("table_name", "figures"))
         raw = keep_batches(history, passed.select("table_name", FEED, "figures.batch_id"))
-        side_by_side(self.spark, lambda name: replace_feeds(conform(name, raw[name]), self._path(name)), TABLES)
+
+        def write(name: str) -> None:
+            replace_feeds(conform(name, raw[name]), self._path(name), published_batches(checks, name))
+
+        side_by_side(self.spark, write, TABLES)
 
     def row_counts(self) -> DataFrame:
         """The `written_rows` of each feed in each stored table."""

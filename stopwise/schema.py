@@ -22,6 +22,10 @@ REQUEST_SCHEMA = (
     "request_id bigint, category string, stop_id string, as_of timestamp, "
     "row_limit int, viewer_id bigint, logged_at timestamp"
 )
+JOURNEY_REQUEST_SCHEMA = (
+    "request_id bigint, from_category string, from_stop_id string, to_category string, to_stop_id string, "
+    "depart_at timestamp"
+)
 
 # The Spark type that each kind of raw text is read as.
 KIND_TYPES = {"text": "string", "int": "int", "number": "double", "flag": "boolean", "date": "date", "clock": "int"}

@@ -5,19 +5,31 @@ A delivery is one batch of one feed. A table of deliveries has `source_category`
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stopwise.schema import BATCH, FEED, TABLES
 from stopwise.sources import members
+from stopwise.workspace import materialize, task_count
 
 BATCH_ID_FORM = "[0-9]{8}T[0-9]{6}Z"
 
 _ARCHIVE_PATH = rf"\Agtfs_static/([^/]+)/({BATCH_ID_FORM})\.zip\z"
 _VERDICT = pa.struct([("status", pa.string()), ("records", pa.map_(pa.string(), pa.int64()))])
 
+_BYTES_PER_TASK = 32 << 20
+
+# The records of all tables are staged in one layout, and each delivery adds one row with its verdict.
+_FIELDS = [f"field_{place}" for place in range(max(len(table.columns) for table in TABLES.values()))]
+_VERDICTS = "verdicts"
+_STAGED = pa.schema(
+    [*((name, pa.string()) for name in ["table_name", *BATCH, *_FIELDS]), ("size_bytes", pa.int64()), *_VERDICT]
+)
+
 
 def archives_among(downloads: DataFrame) -> DataFrame:
     """The downloaded files named gtfs_static/FEED/BATCH.zip, as deliveries. Copies and leftovers are skipped."""
@@ -37,21 +49,48 @@ def judge_deliveries(deliveries: DataFrame, allow_missing: bool = False) -> Data
 
     @F.arrow_udf("struct<status: string, records: map<string, bigint>>")
     def verdict(delivery: pa.Array) -> pa.Array:
-        return pa.array([members.judge(one.as_py(), allow_missing) for one in delivery], _VERDICT)
+        return pa.array([members.Reading(one.as_py(), allow_missing).verdict() for one in delivery], _VERDICT)
 
     # Marked so that a later filter on the status cannot make Spark unpack everything twice.
     judged = deliveries.withColumn("verdict", verdict.asNondeterministic()("delivery"))
     return judged.select(*deliveries.columns, "verdict.*")
 
 
-def read_table(deliveries: DataFrame, table: str) -> DataFrame:
-    """One table's raw rows, with feed and batch id, from deliveries that are sound and hold its file."""
+def _staged_rows(delivery: dict, allow_missing: bool) -> Iterator[pa.RecordBatch]:
+    reading = members.Reading(delivery["delivery"], allow_missing)
+    for table, fields in reading.columns():
+        labels = {"table_name": table, **{name: delivery[name] for name in BATCH}}
+        blank = pa.RecordBatch.from_pylist([labels], _STAGED).take(pa.repeat(0, len(fields[0])))
+        yield pa.record_batch(dict(zip(_STAGED.names, blank.columns)) | dict(zip(_FIELDS, fields)))
+    verdict = dict(zip(_VERDICT.names, reading.verdict()))
+    yield pa.RecordBatch.from_pylist([{**delivery, **verdict, "table_name": _VERDICTS}], _STAGED)
+
+
+@dataclass(frozen=True)
+class Unpacked:
+    """What one pass over some deliveries found, staged in the shared folder."""
+
+    staged: DataFrame
+
+    def verdicts(self) -> DataFrame:
+        """Each delivery's `size_bytes`, `status` and `records`, as `judge_deliveries` gives them."""
+        return self.staged.where(F.col("table_name") == _VERDICTS).select(*BATCH, "size_bytes", *_VERDICT.names)
+
+    def table(self, table: str) -> DataFrame:
+        """A table's raw rows with feed and batch id. A faulty delivery has left here those before its fault."""
+        fields = (f"{field} AS {column}" for field, column in zip(_FIELDS, TABLES[table].columns))
+        rows = self.staged.where(F.col("table_name") == table)
+        return rows.selectExpr(*fields, f"{FEED} AS _category", "batch_id AS _batch_id")
+
+
+def unpack(deliveries: DataFrame, allow_missing: bool = False) -> Unpacked:
+    """Open each of a stored table of deliveries once, and parse each of its files once."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for one in (one for batch in batches for one in batch.to_pylist()):
-            for rows in members.table_batches(one["delivery"], table):
-                feed, batch_id = (pa.repeat(one[column], rows.num_rows) for column in BATCH)
-                yield rows.append_column("_category", feed).append_column("_batch_id", batch_id)
+        for batch in batches:
+            for delivery in batch.to_pylist():
+                yield from _staged_rows(delivery, allow_missing)
 
-    schema = f"{TABLES[table].text_schema}, _category string, _batch_id string"
-    return deliveries.select(*BATCH, "delivery").mapInArrow(read, schema)
+    size = deliveries.agg(F.sum("size_bytes")).first()[0] or 0
+    spread = deliveries.repartition(task_count(deliveries.sparkSession, size, _BYTES_PER_TASK))
+    return Unpacked(materialize(spread.mapInArrow(read, from_arrow_schema(_STAGED)), partition_by="table_name"))

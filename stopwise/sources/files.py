@@ -7,6 +7,8 @@ import os
 import re
 import shutil
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import BinaryIO
 
 from pyarrow import fs
@@ -56,12 +58,32 @@ def open_file(location: str) -> BinaryIO:
     return filesystem.open_input_file(path)
 
 
-def publish_file(location: str, content: BinaryIO) -> None:
+@contextmanager
+def publishing(location: str) -> Iterator[BinaryIO]:
     """Write a file so that readers see all of it or nothing, even if the task dies or runs twice."""
     filesystem, path = resolve(location)
     folder = path.rpartition("/")[0]
     filesystem.create_dir(folder)
     draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
     with filesystem.open_output_stream(draft) as stream:
-        shutil.copyfileobj(content, stream)
+        yield stream
     filesystem.move(draft, path)
+
+
+def publish_file(location: str, content: BinaryIO) -> None:
+    with publishing(location) as stream:
+        shutil.copyfileobj(content, stream)
+
+
+def write_note(location: str, text: str) -> None:
+    """Replace a short text file in one step."""
+    with publishing(location) as stream:
+        stream.write(text.encode())
+
+
+def read_note(location: str) -> str:
+    """The text of such a file; empty if there is none."""
+    if not exists(location):
+        return ""
+    with open_file(location) as note:
+        return note.read().decode()

@@ -16,6 +16,7 @@ from stopwise.sources.tables import file_stream
 from stopwise.workspace import task_count
 
 NEWEST_COPY = "latest.zip"
+DELIVERY_SCHEMA = f"{FEED} string, batch_id string, size_bytes bigint, delivery string"
 
 # Characters that would hide a folder from Spark, read as a pattern, or lead out of the landing folder.
 _UNSAFE = re.compile(r"\A[._]|[\x00-\x1f%/\\:=*?\[\]{}]")
@@ -106,7 +107,7 @@ def list_deliveries(
     return (
         spark.createDataFrame(pa.table({"folder": pa.array(folders, pa.string())}))
         .repartition(task_count(spark, len(folders), _FEEDS_PER_TASK))
-        .mapInArrow(listing, f"{FEED} string, batch_id string, size_bytes bigint, delivery string")
+        .mapInArrow(listing, DELIVERY_SCHEMA)
     )
 
 

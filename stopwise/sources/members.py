@@ -1,4 +1,4 @@
-"""What a task does with one delivery: open its table files, judge them and read their records.
+"""What a task does with one delivery: open its table files, and read and judge their records in one pass.
 
 Spark's CSV reader binds all files of a scan to one header and cannot open a ZIP, while every publisher
 orders its columns differently. Files are streamed, so a task's memory does not grow with their size.
@@ -9,10 +9,11 @@ import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections import deque
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
-from itertools import chain, groupby, islice
+from itertools import chain, islice
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -97,51 +98,66 @@ def _header(records: Iterator[list[str]]) -> list[str]:
     return [name.lower() for name in next(filter(None, records), [])]
 
 
-def _judge_member(stream: BinaryIO, required: Sequence[str]) -> tuple[set[str], int]:
-    """A table file's faults and its number of records. It is read to the end, where a ZIP checks its sum."""
-    records = _records(stream)
-    try:
-        header = _header(records)
-        faults = set() if set(required) <= set(header) else {"missing_column"}
-        count, width = 0, len(header)
-        for width, alike in groupby(map(len, records)):
-            if width:
-                count += sum(alike) // width
-            if width not in (0, len(header)):
-                faults.add("bad_record")
-        ends_inside_quote = width > 0
-        return (faults | {"bad_record"} if ends_inside_quote else faults), count
-    except UnicodeDecodeError:
-        while stream.read(_CHUNK):
-            pass
-        return {"bad_encoding"}, 0
-
-
-def judge(delivery: str | bytes, allow_missing: bool = False) -> tuple[str, dict[str, int] | None]:
-    """A delivery's status and, if that is 'ok', the number of records in each table file it holds."""
-    faults, counts = set(), {}
-    try:
-        with open_members(delivery) as members:
-            for table, open_member in members.items():
-                with open_member() as stream:
-                    found, counts[table] = _judge_member(stream, () if allow_missing else TABLES[table].columns)
-                faults |= found
-    except _UNPACK_ERRORS:
-        faults.add("bad_zip")
-    return (min(faults, key=FAULTS.index), None) if faults else ("ok", counts)
-
-
-def table_batches(delivery: str | bytes, table: str) -> Iterator[pa.RecordBatch]:
-    """One table's records from a sound delivery, in its declared columns. Empty fields and absent columns are null."""
-    with open_members(delivery) as members, members[table]() as stream:
-        records = filter(None, _records(stream))
-        header = _header(records)
-
-        def column(rows: pa.ListArray, name: str) -> pa.Array:
-            if name not in header:
-                return pa.nulls(len(rows), pa.string())
-            fields = pc.list_element(rows, header.index(name))
-            return pc.if_else(pc.equal(fields, ""), None, fields)
-
-        while rows := pa.array(list(islice(records, _RECORDS_PER_BATCH)), pa.list_(pa.string())):
-            yield pa.record_batch({name: column(rows, name) for name in TABLES[table].columns})
+def _declared_fields(records: list[list[str]], header: list[str], table: str) -> list[pa.Array]:
+    rows = pa.array(records, pa.list_(pa.string()))
+
+    def column(name: str) -> pa.Array:
+        if name not in header:
+            return pa.nulls(len(rows), pa.string())
+        fields = pc.list_element(rows, header.index(name))
+        return pc.if_else(pc.equal(fields, ""), None, fields)
+
+    return [column(name) for name in TABLES[table].columns]
+
+
+class Reading:
+    """One pass over a delivery, which reads its records and judges it at the same time.
+
+    With `allow_missing`, a file may lack declared columns, as those of plain GTFS feeds do.
+    """
+
+    def __init__(self, delivery: str | bytes, allow_missing: bool = False):
+        self._allow_missing = allow_missing
+        self._faults: set[str] = set()
+        self._counts: dict[str, int] = {}
+        self._lots = self._read(delivery)
+
+    def columns(self) -> Iterator[tuple[str, list[pa.Array]]]:
+        """Lots of records as a table's name and declared columns, up to the first fault. Empty fields are null."""
+        return ((table, _declared_fields(records, header, table)) for table, header, records in self._lots)
+
+    def verdict(self) -> tuple[str, dict[str, int] | None]:
+        """Read what is left; give the status and, if that is 'ok', the number of records in each table file."""
+        deque(self._lots, maxlen=0)
+        return (min(self._faults, key=FAULTS.index), None) if self._faults else ("ok", self._counts)
+
+    def _read(self, delivery: str | bytes) -> Iterator[tuple[str, list[str], list[list[str]]]]:
+        try:
+            with open_members(delivery) as members:
+                for table, open_member in members.items():
+                    with open_member() as stream:
+                        yield from self._read_member(table, stream)
+        except _UNPACK_ERRORS:
+            self._faults.add("bad_zip")
+
+    def _read_member(self, table: str, stream: BinaryIO) -> Iterator[tuple[str, list[str], list[list[str]]]]:
+        """Even a faulty file is read to its end, where a ZIP checks its sum."""
+        records = _records(stream)
+        try:
+            last = header = _header(records)
+            if not self._allow_missing and not set(TABLES[table].columns) <= set(header):
+                self._faults.add("missing_column")
+            self._counts[table] = 0
+            while lot := list(islice(records, _RECORDS_PER_BATCH)):
+                last, lot = lot[-1], list(filter(None, lot))
+                self._counts[table] += len(lot)
+                if set(map(len, lot)) - {len(header)}:
+                    self._faults.add("bad_record")
+                if lot and not self._faults:
+                    yield table, header, lot
+            if last:
+                self._faults.add("bad_record")
+        except UnicodeDecodeError:
+            self._faults.add("bad_encoding")
+            while stream.read(_CHUNK):
+                pass

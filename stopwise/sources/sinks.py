@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stopwise.operators.joins import with_salt
+from stopwise.operators.joins import balanced_join
 from stopwise.schema import FEED
 from stopwise.workspace import spread_by
 
@@ -26,14 +26,22 @@ def write_json(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).json(path, mode="FAILFAST")
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
-    """Replace the partitions of a table for which `rows` has rows, and leave the others untouched."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+def replace_partitions(rows: DataFrame, path: str, column: str, keep_others: bool = True) -> None:
+    """Replace the partitions of a table for which `rows` has rows. The others stay untouched, or else go."""
+    mode = "dynamic" if keep_others else "static"
+    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(column).parquet(path)
 
 
-def replace_feeds(rows: DataFrame, path: str) -> None:
-    """Replace these feeds' rows in a table partitioned by feed: one file for a small feed, many for a large one."""
-    replace_partitions(spread_by(with_salt(rows, [FEED], ROWS_PER_FILE), FEED, "salt").drop("salt"), path, FEED)
+def replace_feeds(rows: DataFrame, path: str, sizes: DataFrame, keep_others: bool = True) -> None:
+    """Replace feeds' rows in a table partitioned by feed: one file for a small feed, many for a large one.
+
+    `sizes` names each feed to write with its rough `row_count`, so that `rows` is computed only once.
+    """
+    files = sizes.select(FEED, F.ceil(F.col("row_count") / ROWS_PER_FILE).alias("_files"))
+    # The partition number spreads even identical rows, and stays the same when a task is run again.
+    file = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "_files").alias("_file")
+    dealt = balanced_join(rows, files, [FEED]).select(*rows.columns, file)
+    replace_partitions(spread_by(dealt, FEED, "_file").drop("_file"), path, FEED, keep_others)
 
 
 def set_aside(rows: DataFrame, path: str, what: str) -> None:

@@ -1,8 +1,8 @@
 """The Parquet tables of a data folder, always read with their declared schemas.
 
 A data folder holds the load history (`gtfs_<table>.parquet`), the downloaded files
-(`feed_archives.parquet`) and the request log (`board_requests.parquet`). Each may be one file or a
-folder of files.
+(`feed_archives.parquet`) and the request logs (`board_requests.parquet`, `journey_requests.parquet`).
+Each may be one file or a folder of files.
 """
 
 from collections.abc import Iterable
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from stopwise.schema import DOWNLOAD_SCHEMA, FEED, REQUEST_SCHEMA, TABLES, Tables
+from stopwise.schema import DOWNLOAD_SCHEMA, FEED, JOURNEY_REQUEST_SCHEMA, REQUEST_SCHEMA, TABLES, Tables
 from stopwise.sources import files
 
 
@@ -36,6 +36,11 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(REQUEST_SCHEMA).parquet(f"{data_dir}/board_requests.parquet")
 
 
+def read_journey_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of requests for a way from one station to another, repeated deliveries included."""
+    return spark.read.schema(JOURNEY_REQUEST_SCHEMA).parquet(f"{data_dir}/journey_requests.parquet")
+
+
 def file_stream(spark: SparkSession, schema: str, files_per_trigger: int | None = None) -> DataStreamReader:
     """A reader of arriving files that also notices a copied file which has kept an old modification time."""
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")

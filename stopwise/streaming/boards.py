@@ -8,7 +8,8 @@ from stopwise.plans.boards.requests import answer, questions
 from stopwise.plans.snapshot.typed_tables import read_current
 from stopwise.schema import Tables
 from stopwise.sources.tables import stream_requests
-from stopwise.streaming.runner import BatchLog, first_deliveries, start
+from stopwise.streaming.runner import first_deliveries, start
+from stopwise.streaming.stores import BatchLog
 from stopwise.workspace import materialize, output_folder, side_by_side
 
 _ANSWER_SCHEMA = (

@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from stopwise.functions.keys import scoped_key
 from stopwise.schema import FEED, REQUEST_SCHEMA, STATION
 from stopwise.sources.tables import stream_requests
-from stopwise.streaming.runner import BatchLog, first_deliveries, start
+from stopwise.streaming.runner import first_deliveries, start
+from stopwise.streaming.stores import BatchLog
 from stopwise.workspace import output_folder
 
 WINDOW = "15 minutes"
@@ -23,15 +24,19 @@ def late_requests(spark: SparkSession, root: str) -> BatchLog:
     return BatchLog(spark, f"{root}/late_requests", REQUEST_SCHEMA)
 
 
+def _summed(increments: DataFrame) -> DataFrame:
+    windows = increments.groupBy(*STATION, "window_start")
+    return windows.agg(F.sum("requests").alias("requests"), F.sum("viewers").alias("viewers"))
+
+
 def _increments(spark: SparkSession, root: str) -> BatchLog:
     schema = f"{FEED} string, stop_id string, window_start timestamp, requests bigint, viewers bigint"
-    return BatchLog(spark, f"{root}/demand_increments", schema)
+    return BatchLog(spark, f"{root}/demand_increments", schema, fold=_summed)
 
 
 def stored_demand(spark: SparkSession, root: str) -> DataFrame:
     """The counts so far, those of windows still open included."""
-    windows = _increments(spark, root).read().groupBy(*STATION, "window_start")
-    return windows.agg(F.sum("requests").alias("requests"), F.sum("viewers").alias("viewers"))
+    return _summed(_increments(spark, root).read())
 
 
 def start_station_demand(

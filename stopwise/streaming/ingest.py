@@ -1,5 +1,7 @@
 """The warehouse refreshed continuously, as archives land."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,16 +15,23 @@ from stopwise.sources.landing import list_deliveries, watch_archives
 from stopwise.streaming.runner import start
 from stopwise.workspace import output_folder
 
+SWEEP_EVERY = 100
+
 
 def start_ingest(
     warehouse: Warehouse, landing_dir: str, root: str, every: str | None = None, files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    """Watch a landing folder and take each new archive into the warehouse, whose ledgers make a replay harmless."""
+    """Watch a landing folder and take each new archive into the warehouse, whose ledgers make a replay harmless.
+
+    Spark gives no row for an empty file, which must be recorded as rejected too. So the folder is swept for
+    those after a start, when a micro-batch brings nothing else, and once in SWEEP_EVERY micro-batches.
+    """
+    handled = count()
 
     def take_in(archives: DataFrame, _number: int) -> None:
-        # An empty file triggers a micro-batch but yields no row in it, and it too must be recorded as rejected.
-        empty_files = list_deliveries(warehouse.spark, landing_dir).where("size_bytes = 0")
-        warehouse.take_in(archives.unionByName(empty_files))
+        if next(handled) % SWEEP_EVERY == 0 or archives.isEmpty():
+            archives = archives.unionByName(list_deliveries(warehouse.spark, landing_dir).where("size_bytes = 0"))
+        warehouse.take_in(archives)
 
     return start(watch_archives(warehouse.spark, landing_dir, files_per_trigger), root, take_in, every)
 

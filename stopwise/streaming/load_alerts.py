@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stopwise.plans.snapshot.batches import with_lineage_names
 from stopwise.schema import BATCH, FEED
-from stopwise.sources.sinks import write_table
-from stopwise.sources.tables import read_stored, stream_raw
+from stopwise.sources.tables import stream_raw
 from stopwise.streaming.runner import start
+from stopwise.streaming.stores import FeedStore
 from stopwise.workspace import output_folder
 
 SHRUNK_PERCENT = 70
@@ -30,18 +30,27 @@ def judge_sizes(sizes: DataFrame) -> DataFrame:
     return sizes.withColumn("previous_rows", F.lag(rows).over(in_order)).withColumn("status", status)
 
 
+def _statuses(spark: SparkSession, root: str) -> FeedStore:
+    return FeedStore(spark, f"{root}/load_status", _STATUS_SCHEMA)
+
+
 def stored_statuses(spark: SparkSession, root: str) -> DataFrame:
-    return read_stored(spark, f"{root}/load_status", _STATUS_SCHEMA)
+    return _statuses(spark, root).read()
 
 
-def start_load_alerts(raw: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Keep a status for every batch. The state is one counter per batch, so no row is ever too late to correct it."""
-    sizes = with_lineage_names(raw).groupBy(*BATCH).agg(F.count("*").alias("row_count"))
+def _rejudged(stored: DataFrame, grown: DataFrame) -> DataFrame:
+    sizes = stored.select(*grown.columns).union(grown).groupBy(*BATCH).agg(F.max("row_count").alias("row_count"))
+    return judge_sizes(sizes)
 
-    def update(all_sizes: DataFrame, _number: int) -> None:
-        write_table(judge_sizes(all_sizes), f"{root}/load_status")
 
-    return start(sizes, root, update, every, mode="complete")
+def start_load_alerts(raw: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+    """Keep a status for every batch, judging anew only the feeds that gained rows.
+
+    The state is one counter per batch, so no row is ever too late to correct it.
+    """
+    sizes = with_lineage_names(raw).groupBy(*BATCH).agg(F.count("*").alias("row_count"))
+    statuses = _statuses(raw.sparkSession, root)
+    return start(sizes, root, lambda grown, number: statuses.merge(number, grown, _rejudged), every, mode="update")
 
 
 def stream_load_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

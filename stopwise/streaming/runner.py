@@ -1,4 +1,4 @@
-"""What the streaming jobs share: deduplication, the trigger and a sink that is safe to replay."""
+"""What the streaming jobs share: deduplication, the state store and the trigger."""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -6,10 +6,8 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stopwise.sources.tables import read_stored
 from stopwise.workspace import materialize, short_lived_scratch
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -77,20 +75,3 @@ def start(
     with _state_on_disk(spark):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.foreachBatch(each_batch).trigger(**trigger).start()
-
-
-class BatchLog:
-    """A table with one partition per micro-batch. A replayed micro-batch replaces its own rows and no others."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-
-    def write(self, number: int, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/micro_batch={number}")
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all micro-batches, or of those before a number."""
-        rows = read_stored(self.spark, self.path, f"{self.schema}, micro_batch bigint")
-        return (rows if before is None else rows.where(F.col("micro_batch") < before)).drop("micro_batch")

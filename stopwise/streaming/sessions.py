@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from stopwise.schema import FEED, STATION
 from stopwise.sources.tables import stream_requests
 from stopwise.streaming.demand import is_late
-from stopwise.streaming.runner import BatchLog, first_deliveries, start
+from stopwise.streaming.runner import first_deliveries, start
+from stopwise.streaming.stores import BatchLog
 from stopwise.workspace import materialize, output_folder
 
 GAP_SECONDS = 90
@@ -22,16 +23,21 @@ _WATCHER = ["viewer_id", *STATION]
 _SESSION = [*_WATCHER, "started_at", "ended_at", "requests"]
 
 
+def _net(changes: DataFrame) -> DataFrame:
+    """The changes that are left once those that undo each other are gone."""
+    return changes.groupBy(*_SESSION).agg(F.sum("change").cast("int").alias("change")).where("change != 0")
+
+
 def _changes(spark: SparkSession, root: str) -> BatchLog:
     schema = (
         f"viewer_id bigint, {FEED} string, stop_id string, started_at timestamp, ended_at timestamp,"
         " requests bigint, change int"
     )
-    return BatchLog(spark, f"{root}/session_changes", schema)
+    return BatchLog(spark, f"{root}/session_changes", schema, fold=_net)
 
 
 def _standing(changes: DataFrame) -> DataFrame:
-    return changes.groupBy(*_SESSION).agg(F.sum("change").alias("net")).where("net > 0").drop("net")
+    return _net(changes).where("change > 0").drop("change")
 
 
 def stored_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -76,7 +82,7 @@ def start_viewer_sessions(
         if earliest is None:
             return
         # Only sessions near this micro-batch in time can change, and the filter lets the scan skip the rest.
-        near = changes.read(before=number).where(
+        near = changes.before(number).where(
             f"ended_at >= timestamp_micros({earliest - _GAP_MICROS})"
             f" AND started_at <= timestamp_micros({latest + _GAP_MICROS})"
         )

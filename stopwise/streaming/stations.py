@@ -1,44 +1,46 @@
 """The station catalog kept up to date from a stream of raw stop rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stopwise.operators.joins import balanced_join
 from stopwise.plans.catalog.stations import station_table
-from stopwise.plans.snapshot.batches import TABLE_BATCH, batch_sizes, keep_batches, newest
+from stopwise.plans.snapshot.batches import with_lineage_names
 from stopwise.plans.snapshot.typed_tables import conform
 from stopwise.plans.warehouse.gold import STATION_SCHEMA
-from stopwise.schema import BATCH, FEED, TABLES
-from stopwise.sources.sinks import replace_feeds
-from stopwise.sources.tables import read_by_feed, stream_raw
-from stopwise.streaming.runner import BatchLog, start
-from stopwise.workspace import materialize, output_folder
+from stopwise.schema import BATCH, FEED
+from stopwise.sources.tables import stream_raw
+from stopwise.streaming.runner import start
+from stopwise.streaming.stores import FeedStore
+from stopwise.workspace import output_folder
+
+# Beside its stations each feed has one blank row, which names its newest batch even if that has no sound row.
+_IS_STATION = "route_ids IS NOT NULL"
+
+
+def _catalog(spark: SparkSession, root: str) -> FeedStore:
+    return FeedStore(spark, f"{root}/stations", f"{STATION_SCHEMA}, batch_id string")
 
 
 def stored_stations(spark: SparkSession, root: str) -> DataFrame:
     """The catalog as it stands, with the batch that each row comes from."""
-    stored = read_by_feed(spark, f"{root}/stations", f"{STATION_SCHEMA}, batch_id string")
-    return stored.where("route_ids IS NOT NULL")
+    return _catalog(spark, root).read().where(_IS_STATION)
+
+
+def _merged(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stations of each feed's newest batch. The stored ones stand in for its earlier rows, so no log is needed."""
+    batches = stored.select(*BATCH).union(arrived.select(*BATCH)).distinct()
+    newest = batches.groupBy(FEED).agg(F.max("batch_id").alias("batch_id"))
+    earlier = stored.where(_IS_STATION).withColumn("primary_route_id", F.explode_outer("route_ids")).drop("route_ids")
+    stops = balanced_join(conform("stops", arrived, keep=["batch_id"]).unionByName(earlier), newest, BATCH)
+    return station_table(stops, ["batch_id"]).unionByName(newest, allowMissingColumns=True)
 
 
 def start_station_catalog(raw_stops: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Rewrite a feed's stations whenever rows of its newest batch arrive. Rows of older batches are ignored."""
-    spark = raw_stops.sparkSession
-    heads = BatchLog(spark, f"{root}/newest_batches", f"table_name string, {FEED} string, batch_id string")
-    pieces = BatchLog(spark, f"{root}/batch_pieces", TABLES["stops"].raw_schema)
-
-    def update(arrived: DataFrame, number: int) -> None:
-        offered = newest(batch_sizes({"stops": arrived}))
-        touched = materialize(newest(heads.read(before=number).union(offered)).join(offered, TABLE_BATCH, "left_semi"))
-        heads.write(number, touched)
-        pieces.write(number, keep_batches({"stops": arrived}, touched)["stops"])
-
-        whole = conform("stops", keep_batches({"stops": pieces.read()}, touched)["stops"], keep=["batch_id"])
-        stations = materialize(station_table(whole, ["batch_id"]))
-        # A batch without a sound row leaves one blank row, so that the feed's old stations are still replaced.
-        blanks = touched.select(*BATCH).join(stations.select(FEED).distinct(), FEED, "left_anti")
-        replace_feeds(stations.unionByName(blanks, allowMissingColumns=True), f"{root}/stations")
-
-    return start(raw_stops.drop("geometry", "search"), root, update, every)
+    """Rewrite a feed's stations whenever rows of it arrive. Rows of older batches change nothing."""
+    catalog, stops = _catalog(raw_stops.sparkSession, root), with_lineage_names(raw_stops).drop("geometry", "search")
+    return start(stops, root, lambda arrived, number: catalog.merge(number, arrived, _merged), every)
 
 
 def stream_station_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,11 +9,12 @@ import logging
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,9 @@ log = logging.getLogger(__name__)
 
 _block_scratch: ContextVar[str | None] = ContextVar("block_scratch", default=None)
 
+# Where `materialize` put each table that it has returned in this process.
+_stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without naming one."""
@@ -44,40 +48,38 @@ def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> s
     return folder
 
 
-def _new_scratch_folder(shared: str) -> tuple[str, Callable[[], None]]:
-    """A fresh name for a folder of intermediate tables, and the function that removes that folder again."""
-    folder = f"{shared}/stopwise-scratch-{uuid.uuid4().hex}"
+def _remove_scratch(folder: str) -> None:
+    try:
+        filesystem, path = files.resolve(folder)
+        filesystem.delete_dir(path)
+    except (OSError, ValueError) as error:
+        log.debug("Intermediate tables in %s were not removed: %s", folder, error)
 
-    def remove() -> None:
-        try:
-            filesystem, path = files.resolve(folder)
-            filesystem.delete_dir(path)
-        except (OSError, ValueError) as error:
-            log.debug("Intermediate tables in %s were not removed: %s", folder, error)
 
-    return folder, remove
+def _new_scratch_folder(shared: str) -> str:
+    return f"{shared}/stopwise-scratch-{uuid.uuid4().hex}"
 
 
 @cache
 def _process_scratch(shared: str) -> str:
-    folder, remove = _new_scratch_folder(shared)
-    atexit.register(remove)
+    folder = _new_scratch_folder(shared)
+    atexit.register(_remove_scratch, folder)
     return folder
 
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate tables made inside the block when it ends, instead of when the process does."""
-    folder, remove = _new_scratch_folder(shared_folder(spark))
+    folder = _new_scratch_folder(shared_folder(spark))
     token = _block_scratch.set(folder)
     try:
         yield
     finally:
         _block_scratch.reset(token)
-        remove()
+        _remove_scratch(folder)
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into a table in the shared folder, and return it, in the `reader` session if given.
 
     This cuts the lineage, freezes anything that depends on partitioning, and lets Spark choose
@@ -85,8 +87,21 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """
     spark = reader or rows.sparkSession
     path = f"{_block_scratch.get() or _process_scratch(shared_folder(spark))}/{uuid.uuid4().hex}"
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path, partitionBy=partition_by)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _stored_at[stored] = path
+    return stored
+
+
+def stored_together(tables: Sequence[DataFrame]) -> DataFrame:
+    """All rows of some results of `materialize` with one layout, as a single scan however many they are."""
+    return tables[0].sparkSession.read.schema(tables[0].schema).parquet(*(_stored_at[table] for table in tables))
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of `materialize` that nothing will read again."""
+    for table in tables:
+        _remove_scratch(_stored_at.pop(table))
 
 
 def task_count(spark: SparkSession, work: int, full_task: int) -> int:

@@ -1,13 +1,16 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from stopwise.operators import blocks, components, cut_nodes, joins, nearest, ordering, page_rank
+from stopwise.operators import blocks, components, joins, nearest, ordering
+from stopwise.plans.boards import lookup
 from stopwise.plans.history import loads
 from stopwise.plans.network import links
-from stopwise.plans.snapshot import batches
 from stopwise.session import build_session
+from stopwise.sources import archives
 from tests.support import small_feed
+from tests.support.compare import plan_of
 from tests.support.folders import as_history, merge_folders, write_data_folder
 from tests.support.messy_feeds import write_messy_folder
 
@@ -90,7 +93,8 @@ def tiny_groups(monkeypatch):
     monkeypatch.setattr(links, "SECTION_CALLS", 3)
     monkeypatch.setattr(loads, "PAGE_BATCHES", 2)
     monkeypatch.setattr(nearest, "FAN_OUT", 3)
-    monkeypatch.setattr(batches, "MAX_LISTED_BATCHES", 2)
+    monkeypatch.setattr(lookup, "PAGE_DEPARTURES", 3)
+    monkeypatch.setattr(archives, "CHUNK_RECORDS", 5)
 
 
 @pytest.fixture
@@ -98,5 +102,16 @@ def tiny_graphs(monkeypatch):
     """Make a few dozen edges count as too many for one task."""
     monkeypatch.setattr(blocks, "BLOCK_EDGES", 30)
     monkeypatch.setattr(components, "CHUNK_EDGES", 16)
-    monkeypatch.setattr(cut_nodes, "SEARCH_LINKS", 10)
-    monkeypatch.setattr(page_rank, "LINKS_KEPT_TOGETHER", 3)
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The physical plans of everything that the test's jobs write, intermediate tables included."""
+    plans, create = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        plans.append(plan_of(rows))
+        create(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans

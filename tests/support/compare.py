@@ -1,9 +1,7 @@
 """Comparing results as bags of rows, and running the plain SQL statements."""
 
-import io
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from datetime import datetime
 
 import duckdb
@@ -32,9 +30,7 @@ def tuples_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan; once the result has been collected, the one that ran."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def stated(name: str, data_dir: str) -> list[dict]:

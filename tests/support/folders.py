@@ -24,6 +24,8 @@ REQUESTS = pa.schema(
         "logged_at": INSTANT,
     }
 )
+JOURNEY_ENDS = dict.fromkeys(["from_category", "from_stop_id", "to_category", "to_stop_id"], pa.string())
+JOURNEY_REQUESTS = pa.schema({"request_id": pa.int64(), **JOURNEY_ENDS, "depart_at": INSTANT})
 DOWNLOADS = pa.schema({"path": pa.string(), "landed_at": INSTANT, "content": pa.binary()})
 
 
@@ -46,11 +48,13 @@ def write_data_folder(
     history: Mapping[str, Iterable[Sequence]] | None = None,
     requests: Iterable[Sequence] = (),
     downloads: Mapping[str, bytes] | None = None,
+    journeys: Iterable[Sequence] = (),
 ) -> str:
     """A data folder with the given raw rows, requests and downloaded files; what is not given is empty."""
     for table in TABLES:
         write_rows(folder / f"gtfs_{table}.parquet", (history or {}).get(table, []), raw_layout(table))
     write_rows(folder / "board_requests.parquet", requests, REQUESTS)
+    write_rows(folder / "journey_requests.parquet", journeys, JOURNEY_REQUESTS)
     landed = [(path, datetime(2024, 2, 1, tzinfo=UTC), content) for path, content in (downloads or {}).items()]
     write_rows(folder / "feed_archives.parquet", landed, DOWNLOADS)
     return str(folder)
@@ -62,11 +66,15 @@ def merge_folders(folder: Path, data_dirs: Sequence[str]) -> str:
     def merged(name: str) -> list[tuple[int, tuple]]:
         return [(part, row) for part, source in enumerate(data_dirs) for row in read_rows(f"{source}/{name}.parquet")]
 
+    def renumbered(name: str) -> list[tuple]:
+        return [(row[0] * len(data_dirs) + part, *row[1:]) for part, row in merged(name)]
+
     return write_data_folder(
         folder,
         {table: [row for _, row in merged(f"gtfs_{table}")] for table in TABLES},
-        [(row[0] * len(data_dirs) + part, *row[1:]) for part, row in merged("board_requests")],
+        renumbered("board_requests"),
         {path: content for _, (path, _, content) in merged("feed_archives")},
+        renumbered("journey_requests"),
     )
 
 

@@ -132,6 +132,16 @@ def _requests(rng: random.Random) -> list[tuple]:
     return requests
 
 
+def _journey_requests(rng: random.Random) -> list[tuple]:
+    requests = []
+    for number in range(150):
+        feed = rng.choice(list(PLACES))
+        ends = feed, rng.choice(STOPS), rng.choice([feed, feed, feed, *PLACES]), rng.choice([*STOPS, "gone"])
+        depart_at = datetime(2024, 1, rng.choice([8, 8, 13]), tzinfo=UTC) + timedelta(hours=rng.uniform(-8, 4))
+        requests += [(number, *ends, depart_at)] * rng.choice([1, 1, 2])
+    return requests
+
+
 def write_messy_folder(folder: Path, seed: int) -> str:
     rng = random.Random(seed)
     history, downloads = defaultdict(list), {}
@@ -149,4 +159,4 @@ def write_messy_folder(folder: Path, seed: int) -> str:
         damaged = [b"", b"not a zip", _archive(rng, rows, 0)[:-30]]
         downloads[f"gtfs_static/{feed}/20240203T000000Z.zip"] = rng.choice(damaged)
         downloads[f"gtfs_static/{feed}/latest.zip"] = _archive(rng, rows, 0)
-    return write_data_folder(folder, history, _requests(rng), downloads)
+    return write_data_folder(folder, history, _requests(rng), downloads, _journey_requests(rng))

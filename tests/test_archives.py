@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stopwise.plans.quality.export import clean_feed_export
 from stopwise.plans.warehouse.ingest import (
     archive_landing,
     archive_validation,
@@ -23,7 +24,7 @@ from stopwise.sources.tables import read_downloads
 from tests.support import small_feed
 from tests.support.brute_force import unpacked_archives
 from tests.support.compare import assert_same_rows, tuples_of
-from tests.support.folders import write_data_folder, zipped
+from tests.support.folders import as_history, read_rows, write_data_folder, zipped
 
 HEADER = "trip_id,start_time,end_time,headway_secs\n"
 
@@ -55,7 +56,7 @@ def bands(text):
     ],
 )
 def test_verdict(content, status):
-    assert members.judge(content)[0] == status
+    assert members.Reading(content).verdict()[0] == status
 
 
 FIELDS = st.text(alphabet='a0 ,"\\\r\n青', max_size=5)
@@ -67,16 +68,15 @@ def test_any_fields_come_back_exactly_in_any_order_of_columns(records, order):
     text = io.StringIO(newline="")
     header = [*TABLES["frequencies"].columns, "extra"]
     csv.writer(text).writerows([record[place] for place in order] for record in [header, *records])
-    content = bands(text.getvalue())
-    assert members.judge(content) == ("ok", {"frequencies": len(records)})
+    reading = members.Reading(bands(text.getvalue()))
     expected = [[field or None for field in record[:4]] for record in records]
-    batches = members.table_batches(content, "frequencies")
-    assert [list(row.values()) for batch in batches for row in batch.to_pylist()] == expected
+    assert [[field.as_py() for field in row] for _, columns in reading.columns() for row in zip(*columns)] == expected
+    assert reading.verdict() == ("ok", {"frequencies": len(records)})
 
 
 def test_failing_storage_is_not_blamed_on_the_archive(tmp_path):
     with pytest.raises(members.StorageError):
-        members.judge(f"{tmp_path}/vanished.zip")
+        members.Reading(f"{tmp_path}/vanished.zip").verdict()
 
 
 def test_landed_archives_never_change_and_stay_inside_the_landing_folder(spark, tmp_path):
@@ -129,3 +129,24 @@ def test_folders_give_the_same_rows_as_their_archives(spark, data_dir, tmp_path)
             for fields in (tables or {}).get(table, [])
         ]
         assert_same_rows(rows, expected)
+
+
+def test_an_export_is_a_sound_archive_and_explains_every_dropped_row(spark, tmp_path):
+    more_calls = ["T1,6:00:00,6:00:20,S1,1", "T1,7:00:00,,S1, 01", "T1,noon,,S1,3", "T1,,,S9,4", ",,,S1,5"]
+    files = small_feed.edited("calendar.txt", "OLD,", "NEW,")
+    files["stop_times.txt"] += "".join(f"A,0,{call}\n" for call in more_calls)
+    history = as_history(files, "demo", "20240101T000000Z")
+    history["agency"] = [("AG", 'Line\r\nbreak, "quoted"', "", " ", None, "青", *history.pop("shapes")[0][-3:])]
+    found = clean_feed_export(spark, write_data_folder(tmp_path, history), f"{tmp_path}/out")
+
+    agency = ["AG", 'Line\r\nbreak, "quoted"', None, " ", None, "青"]
+    assert tuples_of(found.where("table_name = 'agency'"), "fields") == [(agency,)]
+    counts = {"agency": 1, "routes": 3, "stops": 4, "trips": 4, "stop_times": 6, "calendar": 3, "frequencies": 4}
+    archive = members.Reading(f"{tmp_path}/out/export/demo/20240101T000000Z.zip")
+    assert archive.verdict() == ("ok", counts | {"shapes": 0})
+    reasons = ["malformed", "null_key", "repeated_key", "repeated_key", "unknown_stop_id", "unknown_trip_id"]
+    assert sorted((table, *rest) for _, table, _, *rest in read_rows(tmp_path / "out/dropped_rows")) == [
+        ("frequencies", "unknown_trip_id", 1),
+        *(("stop_times", reason, 1) for reason in reasons),
+        ("trips", "unknown_service_id", 1),
+    ]

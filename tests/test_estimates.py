@@ -1,5 +1,6 @@
 """Sketches and models stay within their promised error, measured against exact counts and held-out rows."""
 
+import itertools
 import math
 import random
 import statistics
@@ -12,15 +13,18 @@ from pyspark.sql import functions as F
 
 from stopwise.plans.demand.forecast import board_demand_forecast, forecast_requests
 from stopwise.plans.demand.sketches import approx_busiest_stations, approx_daily_viewers, busiest_stations
+from stopwise.plans.demand.supply import demand_and_supply
 from stopwise.plans.models.hop_times import hop_time_model
 from stopwise.plans.models.line_modes import line_mode_model
 from stopwise.plans.models.service_clusters import station_service_clusters
-from stopwise.plans.models.station_matching import station_matching
+from stopwise.plans.models.station_matching import match_stations, station_matching
 from stopwise.plans.service.stations import approx_headway_quantiles
-from stopwise.sources.tables import read_requests
+from stopwise.schema import TABLES
+from stopwise.sources.tables import read_raw, read_requests
+from tests.support import small_feed
 from tests.support.brute_force import grouped
 from tests.support.compare import rows_of, stated, tuples_of
-from tests.support.folders import read_rows, write_data_folder
+from tests.support.folders import as_history, read_rows, write_data_folder
 
 FORECAST_START = date(2024, 1, 22)
 
@@ -140,6 +144,93 @@ def test_stops_of_two_feeds_are_matched_but_not_with_their_neighbours(spark, tmp
     assert len(stations) == 60
 
 
-@pytest.mark.parametrize("job", [hop_time_model, line_mode_model, station_service_clusters, station_matching])
-def test_models_cope_with_messy_feeds(spark, messy_dir, job):
-    assert rows_of(job(spark, messy_dir))
+def test_a_renamed_and_moved_stop_stays_one_station_in_the_smallest_history(spark, tmp_path):
+    changed = small_feed.edited("stops.txt", "Birch,3.11,", "Memorial Hall,3.1105,")
+    old, new = as_history(small_feed.FILES, "demo", "20240101T000000Z"), as_history(changed, "demo", "20240102T000000Z")
+    found = rows_of(station_matching(spark, write_data_folder(tmp_path, {name: old[name] + new[name] for name in old})))
+    stations = [sorted(row["name"] for row in versions) for versions in grouped(found, "station_id").values()]
+    assert sorted(stations) == [["Alder"], ["Birch", "Memorial Hall"], ["Cedar"]]
+
+
+def numbered_stops(rng):
+    """A made-up town whose stops stand 45 m apart and are named alike. One feed renumbers them on its last day."""
+    streets = ["".join(rng.choices("abdegiklmnorstu", k=8)).title() for _ in range(12)]
+    history = defaultdict(list)
+    for feed, day in itertools.product(["north", "south"], [1, 2, 3]):
+        lineage = (feed, f"2024010{day}T000000Z", datetime(2024, 1, day, tzinfo=UTC))
+        for (row, street), number in itertools.product(enumerate(streets), range(8)):
+            lat, lon = (str(at + rng.uniform(-4e-5, 4e-5)) for at in (48 + number * 0.0004, 11 + row * 0.01))
+            stop_id = f"{'new' if (feed, day) == ('south', 3) else 'old'}-{row}.{number}"
+            name = f"{street} Street {number}"
+            history["stops"].append((stop_id, name, lat, lon, "BUS", "R", None, "1", "ok", None, *lineage))
+            history["stop_times"].append(("R", "0", street, None, None, stop_id, str(number), *lineage))
+    return history
+
+
+def test_learning_beats_the_starting_weights_on_pairs_that_no_label_covers(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path, numbered_stops(random.Random(4)))
+
+    def precision_and_recall(**options):
+        raw = (read_raw(spark, data_dir, table) for table in ("stops", "stop_times"))
+        stops = sorted(set(tuples_of(match_stations(*raw, **options), "source_category", "stop_id", "station_id")))
+        pairs = Counter((a[2] == b[2], a[1][4:] == b[1][4:]) for a, b in itertools.combinations(stops, 2))
+        return [pairs[True, True] / (pairs[True, True] + pairs[wrong]) for wrong in ((True, False), (False, True))]
+
+    assert min(precision_and_recall()) >= 0.95
+    assert precision_and_recall(prior_strength=1e9)[0] < 0.5
+
+
+def test_the_hop_model_covers_every_hop_with_a_line_and_two_positions(spark, messy_dir):
+    trips = (trip for trip in stated("silver_trips", messy_dir) if trip["route_id"] is not None)
+    lines = grouped(trips, "source_category", "trip_id")
+    placed = grouped(stated("station_positions", messy_dir), "source_category", "stop_id")
+    columns = ["source_category", "trip_id", "stop_sequence", "hop_seconds"]
+    expected = [
+        {name: hop[name] for name in columns} | {"route_id": min(row["route_id"] for row in lines[trip])}
+        for hop in stated("hops", messy_dir)
+        if (trip := (hop["source_category"], hop["trip_id"])) in lines
+        and all((trip[0], hop[end]) in placed for end in ("from_stop_id", "to_stop_id"))
+    ]
+    assert expected
+    assert_same_rows(hop_time_model(spark, messy_dir).select(*columns, "route_id"), expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "statement", "key"),
+    [
+        (line_mode_model, "silver_routes", ["route_id"]),
+        (station_service_clusters, "station_hourly_departures", ["stop_id"]),
+        (station_matching, "typed_stops", ["stop_id", "name", "lat", "lon"]),
+    ],
+)
+def test_models_give_one_row_for_each_subject_of_messy_feeds(spark, messy_dir, job, statement, key):
+    rows = (row for row in stated(statement, messy_dir) if row[key[0]] is not None and row.get("is_sound", True))
+    subjects = [dict(zip(["source_category", *key], values)) for values in grouped(rows, "source_category", *key)]
+    assert subjects
+    assert_same_rows(job(spark, messy_dir).select("source_category", *key), subjects)
+
+
+@pytest.mark.parametrize("job", [hop_time_model, line_mode_model])
+def test_no_prediction_depends_on_the_answers_of_held_out_lines(spark, data_dir, tmp_path, job):
+    history = {table: read_rows(f"{data_dir}/gtfs_{table}.parquet") for table in TABLES}
+    found = job(spark, data_dir).drop("hop_seconds", "known_mode")
+    held_out = set(tuples_of(found.where("is_test"), *found.columns[:2]))
+    if job is hop_time_model:
+        history["stop_times"] = [
+            (*row[:3], row[4], row[3], *row[5:]) if (row[-3], row[2]) in held_out else row
+            for row in history["stop_times"]
+        ]
+    else:
+        history["routes"] = [
+            (*row[:8], "ZEPPELIN", *row[9:]) if (row[-3], row[0]) in held_out else row for row in history["routes"]
+        ]
+    assert held_out
+    assert_same_rows(job(spark, write_data_folder(tmp_path, history)).select(*found.columns), rows_of(found))
+
+
+def test_repeated_rows_add_no_supply(spark, tmp_path):
+    history = {table: rows * 2 for table, rows in as_history(small_feed.FILES, "demo", "20240101T000000Z").items()}
+    as_of = datetime(2024, 1, 8, tzinfo=UTC)
+    found = demand_and_supply(spark, write_data_folder(tmp_path, history, [(1, "demo", "S2", as_of, None, 7, as_of)]))
+    # The amber line's two bands share their 08:10 run, which leaves three; the blue line has two.
+    assert tuples_of(found) == [("demo", "S2", date(2024, 1, 8), 1, 5, 0.2)]

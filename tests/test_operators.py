@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from stopwise.operators import polylines
+from stopwise.operators import blocks, polylines
 from stopwise.operators.components import connected_components
 from stopwise.operators.cut_nodes import cut_nodes
 from stopwise.operators.joins import balanced_join, join_in_tiles
@@ -126,7 +126,7 @@ def test_page_rank_through_several_blocks(spark, rng, tiny_graphs):
     assert scores == pytest.approx({(graph, node): ranks[graph][node] for graph in graphs for node in nodes}, rel=1e-8)
 
 
-def test_cut_nodes_by_joins_and_by_search(spark, rng, tiny_graphs):
+def test_cut_nodes_in_one_block_and_in_several(spark, rng, tiny_graphs):
     graphs = {"large": [*sparse_links(rng, 26, 4), ("x", "y"), ("y", "z")], "small": sparse_links(rng, 8, 1)}
     links = [(graph, *link, place // 8) for graph, pairs in graphs.items() for place, link in enumerate(pairs)]
     found = cut_nodes(table_of(spark, links, "graph string, src string, dst string, locality int"))
@@ -168,9 +168,34 @@ def test_similar_sets_are_all_found(spark, rng, tiny_groups):
     assert tuples_of(similar_sets(members, Fraction(3, 5), min_size=3), "a", "b", "shared") == expected
 
 
-def test_a_long_line_is_simplified_in_stretches(spark, monkeypatch):
-    monkeypatch.setattr(polylines, "STRETCH_POINTS", 10)
-    points = [("line", place, float(place), 9.0 if place == 14 else 0.0) for place in range(21)]
-    rows = table_of(spark, points, "key string, place int, x double, y double")
-    kept = polylines.simplify(rows, ["key"], "place", 0.5)
-    assert [place for (place,) in tuples_of(kept, "place")] == [0, 9, 10, 13, 14, 15, 19, 20]
+def test_blocks_follow_the_network_whatever_the_names_are(spark, rng, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_EDGES", 100)
+    chain = itertools.pairwise(f"n{number}" for number in rng.sample(range(401), 401))
+    edges = [("chain", *link, place // 10 * 7919 % 1000) for place, link in enumerate(chain)]
+    cut = blocks.Blocks.of(table_of(spark, edges, "graph string, src string, dst string, locality int"))
+    assert tuples_of(cut.cut.groupBy("block").count()) == [(block, 100) for block in range(4)]
+    # Dealt out by chance, three in four of the 39 joints between localities would be gates.
+    assert cut.gates.count() <= 14
+
+
+def kept_places(spark, lines: dict[str, list[tuple]], tolerance: float) -> dict[str, list[int]]:
+    points = [(key, place, *map(float, point)) for key, line in lines.items() for place, point in enumerate(line)]
+    rows = table_of(spark, points, "key string, number int, x double, y double")
+    kept = tuples_of(polylines.simplify(rows, ["key"], "number", tolerance), "key", "number")
+    return {key: [place for other, place in kept if other == key] for key in lines}
+
+
+def test_a_very_long_straight_line_keeps_its_two_ends(spark):
+    assert kept_places(spark, {"line": [(n, 2 * n) for n in range(50_000)]}, 0.5) == {"line": [0, 49_999]}
+
+
+def test_simplified_lines_do_not_depend_on_the_size_of_a_task(spark, rng, monkeypatch):
+    walk = list(zip(*(itertools.accumulate(rng.uniform(-1, 1.2) for _ in range(120)) for _ in "xy")))
+    zigzag = [(3 * n, n % 2 * 9) for n in range(60)]
+    lines = {"walk": walk, "loop": [*walk[:50], walk[0]], "zigzag": zigzag, "dot": [(0, 0)]}
+    assert len(kept_places(spark, lines, 1.0)["walk"]) == brute_force.douglas_peucker_count(walk, 1.0)
+    monkeypatch.setattr(polylines, "FREE_LEVELS", 2)
+    in_one_task = kept_places(spark, lines, 1.0)
+    monkeypatch.setattr(polylines, "SEGMENT_POINTS", 25)
+    assert kept_places(spark, lines, 1.0) == in_one_task
+    assert (in_one_task["zigzag"], in_one_task["dot"]) == (list(range(60)), [0])

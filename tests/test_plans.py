@@ -1,5 +1,6 @@
 """Properties of the physical plans and of intermediate storage that matter on a cluster."""
 
+from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,12 +9,15 @@ from pyspark.sql import functions as F
 
 from stopwise.jobs import all_jobs
 from stopwise.operators.joins import balanced_join
+from stopwise.plans.boards.lookup import PAGE_DEPARTURES
+from stopwise.plans.boards.requests import departure_boards
 from stopwise.plans.schedule.timetables import scheduled_departures
 from stopwise.plans.snapshot.typed_tables import read_current_table
 from stopwise.sources import sinks
 from stopwise.workspace import materialize, shared_folder, short_lived_scratch
-from tests.support.compare import plan_of
-from tests.support.folders import write_data_folder
+from tests.support import small_feed
+from tests.support.compare import assert_same_rows, plan_of, stated
+from tests.support.folders import as_history, write_data_folder
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -22,6 +26,7 @@ STEERED_JOBS = [
     "approx_busiest_stations",
     "board_demand_forecast",
     "boards_as_published",
+    "clean_feed_export",
     "critical_stations",
     "dated_timetable",
     "earliest_arrivals",
@@ -30,6 +35,7 @@ STEERED_JOBS = [
     "incremental_refresh",
     "journey_options",
     "line_mode_model",
+    "simplified_shapes",
     "station_complexes",
     "station_matching",
     "station_rank",
@@ -37,6 +43,7 @@ STEERED_JOBS = [
     "stop_shape_distances",
     "stream_ingest",
     "stream_viewer_sessions",
+    "warehouse_boards",
 ]
 
 
@@ -57,24 +64,38 @@ def test_a_hot_key_is_split_where_a_plain_join_would_send_it_to_one_task(spark,
     assert "skew=true" in plan_of(balanced) and "skew=true" not in plan_of(plain)
 
 
-def test_the_scan_skips_superseded_batches_and_unused_columns(spark, small_dir, settings):
-    settings({"spark.sql.maxMetadataStringLength": "1000"})
-    plan = plan_of(read_current_table(spark, small_dir, "stops").select("name"))
-    assert "EqualTo(_batch_id,20240101T000000Z)" in plan
-    assert "geometry" not in plan and "Exchange" not in plan
+def test_rows_are_typed_after_the_batch_selection_and_the_scan_skips_what_it_can(spark, small_dir, settings):
+    for threshold in ("10m", "-1"):
+        settings({"spark.sql.maxMetadataStringLength": "1000", "spark.sql.autoBroadcastJoinThreshold": threshold})
+        after, _, before = plan_of(read_current_table(spark, small_dir, "stops").select("name")).partition("LeftSemi")
+        assert "RLIKE" in after and "RLIKE" not in before
+        assert "GreaterThanOrEqual(_batch_id,20240101T000000Z)" in before and "geometry" not in before
+
+
+def test_one_endless_board_changes_neither_the_plan_nor_the_other_boards(spark, tmp_path, stored_plans):
+    history = as_history(small_feed.edited("frequencies.txt", "08:25:00,600", "09:00:00,1"), "demo", "20240101T000000Z")
+    as_of = datetime(2024, 1, 8, tzinfo=UTC)
+    asked = [("S1", 2**31 - 1), ("S1", None), ("S2", 3)]
+    requests = [(number, "demo", stop, as_of, limit, None, as_of) for number, (stop, limit) in enumerate(asked)]
+    data_dir = write_data_folder(tmp_path, history, requests)
+    boards = departure_boards(spark, data_dir)
+    assert f"row_number(), {PAGE_DEPARTURES}, Partial" in plan_of(boards)
+    assert sum(plan.count("request_id:bigint,category") for plan in [*stored_plans, plan_of(boards)]) == 1
+    assert_same_rows(boards, stated("departure_boards", data_dir))
 
 
 def test_departures_are_made_after_the_last_shuffle(spark, small_dir, settings):
     settings(NO_BROADCASTS)
     above_runs, _, below_runs = plan_of(scheduled_departures(spark, small_dir)).partition("Generate")
     assert "Exchange" not in above_runs and "Exchange" in below_runs and "Generate" not in below_runs
+    assert "RoundRobin" not in below_runs
 
 
 def test_a_small_feed_is_stored_as_one_file_and_a_large_one_as_several(spark, tmp_path, settings, monkeypatch):
     settings({"spark.sql.shuffle.partitions": "32"})
     monkeypatch.setattr(sinks, "ROWS_PER_FILE", 100)
     rows = spark.range(500).selectExpr("if(id < 90, 'small', 'large') AS source_category", "id")
-    sinks.replace_feeds(rows, str(tmp_path))
+    sinks.replace_feeds(rows, str(tmp_path), rows.groupBy("source_category").agg(F.count("*").alias("row_count")))
     small, large = (len(list(tmp_path.glob(f"source_category={feed}/*.parquet"))) for feed in ("small", "large"))
     assert small == 1 and 1 < large <= 5
 

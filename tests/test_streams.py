@@ -1,6 +1,7 @@
 """Streams give the batch answer however their input is ordered and grouped, across a stop and a replay."""
 
 import random
+from types import SimpleNamespace
 
 import pytest
 
@@ -8,6 +9,7 @@ from stopwise.plans.boards.candidates import BOARD_TABLES
 from stopwise.plans.snapshot.typed_tables import read_current
 from stopwise.plans.warehouse.refresh import Warehouse
 from stopwise.sources.tables import stream_raw, stream_requests
+from stopwise.streaming import ingest, stores
 from stopwise.streaming.boards import answer_table, start_boards, stream_boards
 from stopwise.streaming.demand import late_requests, start_station_demand, stored_demand
 from stopwise.streaming.ingest import current_lines, start_ingest
@@ -15,7 +17,7 @@ from stopwise.streaming.load_alerts import start_load_alerts, stored_statuses
 from stopwise.streaming.sessions import start_viewer_sessions, stored_sessions
 from stopwise.streaming.stations import start_station_catalog, stored_stations
 from tests.support import small_feed
-from tests.support.compare import assert_same_rows, stated, tuples_of
+from tests.support.compare import assert_same_rows, stated, table_of, tuples_of
 from tests.support.folders import REQUESTS, as_history, land, raw_layout, read_rows, write_rows
 
 
@@ -27,8 +29,9 @@ def forget_last_commit(root):
 
 
 @pytest.fixture
-def trickle(messy_dir, tmp_path):
+def trickle(messy_dir, tmp_path, monkeypatch):
     """Feed one table of the messy folder, shuffled, to `start(data_dir, root)` in three runs; return the root."""
+    monkeypatch.setattr(stores, "FAN_IN", 2)
 
     def run(name, layout, start):
         rows = read_rows(f"{messy_dir}/{name}.parquet")
@@ -113,3 +116,42 @@ def test_a_late_archive_enters_the_history_but_is_not_served(spark, tmp_path):
     amber = current_lines(warehouse).where("route_id = 'RA'")
     assert tuples_of(amber, "long_name", "bronze_rows") == [("Apricot Line", 2 * rows_per_archive)]
     assert tuples_of(warehouse.bronze.rejected(), "batch_id", "status") == [("20240103T000000Z", "bad_zip")]
+
+
+def test_the_landing_folder_is_not_listed_again_for_every_micro_batch(spark, tmp_path, monkeypatch):
+    for day in range(1, 5):
+        land(tmp_path / "landing", "demo", day, small_feed.FILES)
+    taken, sweeps, list_deliveries = [], [], ingest.list_deliveries
+    monkeypatch.setattr(ingest, "list_deliveries", lambda *where: sweeps.append(where) or list_deliveries(*where))
+    warehouse = SimpleNamespace(spark=spark, take_in=lambda archives: taken.append(archives.count()))
+    start_ingest(warehouse, f"{tmp_path}/landing", str(tmp_path), files_per_trigger=1).awaitTermination()
+    assert (taken, len(sweeps)) == ([1] * 4, 1)
+
+
+def test_a_log_is_read_from_few_segments_however_many_micro_batches_it_has(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "FAN_IN", 3)
+    log, segments = stores.BatchLog(spark, str(tmp_path), "id bigint"), []
+    for number in [*range(10), *range(9, 29)]:
+        log.write(number, spark.range(number, number + 1, numPartitions=1))
+        segments.append(len({file.rpartition("/")[0] for file in log.read().inputFiles()}))
+    assert tuples_of(log.read()) == [(number,) for number in range(29)] and log.before(28).count() == 28
+    assert (max(segments), segments[-1]) == (7, 3)
+
+
+def test_a_micro_batch_reads_only_its_own_feeds_and_a_replay_repairs_them(spark, tmp_path):
+    layout = "source_category string, n int"
+    store = stores.FeedStore(spark, f"{tmp_path}/table", layout)
+
+    def merge(number, rows):
+        store.merge(number, table_of(spark, rows, layout), lambda stored, arrived: stored.union(arrived))
+
+    def garble(feed):
+        # The damage is made up for the test: reading this file would fail.
+        next(tmp_path.glob(f"table/source_category={feed}/*.parquet")).write_text("garbled")
+
+    merge(0, [("busy", 1), ("quiet", 1)])
+    garble("quiet")
+    merge(1, [("busy", 2)])
+    garble("busy")
+    merge(1, [("busy", 2)])
+    assert tuples_of(store.read().where("source_category = 'busy'")) == [("busy", 1), ("busy", 2)]

@@ -1,6 +1,7 @@
 """The stored layers: what they hold after a load, a rerun, a refusal and a crash."""
 
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
@@ -8,7 +9,15 @@ from stopwise.plans.history.versions import restore, stop_time_compaction
 from stopwise.plans.snapshot.batches import with_lineage_names
 from stopwise.plans.warehouse.gold import Gold
 from stopwise.plans.warehouse.ingest import bronze_append
-from stopwise.plans.warehouse.refresh import Warehouse, feed_refresh, incremental_refresh, refresh
+from stopwise.plans.warehouse.refresh import (
+    Warehouse,
+    feed_refresh,
+    gold_build,
+    incremental_refresh,
+    refresh,
+    silver_rebuild,
+)
+from stopwise.plans.warehouse.serving import served_board, serving_layer, warehouse_boards
 from stopwise.sources import files
 from stopwise.sources.landing import list_deliveries
 from stopwise.sources.tables import read_raw
@@ -16,7 +25,7 @@ from stopwise.streaming.ingest import stream_ingest
 from tests.support import small_feed
 from tests.support.brute_force import history_after_load
 from tests.support.compare import assert_same_rows, rows_of, stated, tuples_of
-from tests.support.folders import land, read_rows, write_data_folder
+from tests.support.folders import as_history, land, read_rows, write_data_folder
 
 
 def served(catalog, history_dir, *batch_tables):
@@ -142,3 +151,29 @@ def test_compacted_stop_times_restore_the_whole_history(spark, data_dir, tmp_pat
     restored = restore(ranges, spark.read.parquet(f"{tmp_path}/stop_time_batches"))
     history = with_lineage_names(read_raw(spark, data_dir, "stop_times"))
     assert_same_rows(restored, rows_of(history.select(*restored.columns)))
+
+
+def test_a_rebuild_into_the_same_folder_serves_nothing_of_a_feed_that_turned_malformed(spark, tmp_path):
+    def history_with(name, **feeds):
+        loads = [as_history(feed_files, feed, "20240101T000000Z") for feed, feed_files in feeds.items()]
+        return write_data_folder(tmp_path / name, {table: loads[0][table] + loads[1][table] for table in loads[0]})
+
+    out, malformed = f"{tmp_path}/out", small_feed.edited("trips.txt", ",0,", ",north,")
+    gold_build(spark, history_with("before", steady=small_feed.FILES, fickle=small_feed.FILES), out)
+    after = history_with("after", steady=small_feed.FILES, fickle=malformed)
+    assert_same_rows(silver_rebuild(spark, after, out), stated("silver_rebuild", after))
+    assert tuples_of(gold_build(spark, after, out)) == [("steady", 3, 3, 14)]
+    gold = serving_layer(spark, f"{out}/warehouse")
+    for rows in (gold.lines(), gold.stations(), spark.table("scheduled_departures")):
+        assert set(tuples_of(rows, "source_category")) == {("steady",)}
+
+
+def test_one_board_is_served_from_the_warehouse_alone_for_a_moment_in_any_zone(spark, small_dir, tmp_path):
+    gold_build(spark, small_dir, str(tmp_path))
+    moment, warehouse_dir = datetime.fromisoformat("2024-01-07 19:15:07.9-05:00"), f"{tmp_path}/warehouse"
+    question = {"warehouse_dir": warehouse_dir, "feed": "demo", "stop_id": "S2", "moment": moment, "limit": 2}
+    (document,) = rows_of(warehouse_boards(spark, f"{tmp_path}/no_history", **question))
+    assert (document["status"], document["name"], document["server_time"]) == ("ok", "Birch", "08:15:07")
+    assert [departure["scheduled_time"] for departure in document["departures"]] == ["08:22", "23:50"]
+    rows = served_board(serving_layer(spark, warehouse_dir), "S2", moment, limit=2)
+    assert tuples_of(rows, "scheduled_time") == [("08:22",), ("23:50",)]
