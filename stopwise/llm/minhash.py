@@ -79,10 +79,6 @@ class Similarity:
             bounds[compared] = int(plausible.argmax())
         return bounds
 
-    def first_shared_band(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """For pairs of signatures, the first band in which they agree wholly."""
-        return (left == right).reshape(len(left), self.bands, self.band_values).all(axis=2).argmax(axis=1)
-
     def spanning_links(self, sets: list[np.ndarray], partners: list[np.ndarray]) -> Iterator[tuple[int, int]]:
         """Compare each set exactly with its `partners`, and give just enough links to connect what is alike.
 

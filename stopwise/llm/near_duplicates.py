@@ -1,11 +1,13 @@
 """Near-duplicate detection by MinHash bands, sequential Bayesian pruning and exact confirmation.
 
-Documents with equal shingle sets first become one node. Nodes that share a band meet in tiles of
-bounded size, where pairs are pruned by their signatures. Only nodes with a surviving partner fetch
-their text, once per tile, and each tile gives just the links that connect it. Pairs never become rows.
-
-A bucket too large for a tile is first cut into overlapping slices, which connects a crowd of near
-copies in linear time. Then every member outside the bucket's largest component is compared with all
+Documents with equal shingle sets first become one node. Nodes that share a band share a bucket. The
+buckets of a group of near copies hold much the same nodes in every band, so they are joined into one
+pool. A pool's nodes meet in tiles of bounded size, where pairs are pruned by their signatures. Only nodes
+with a surviving partner fetch their text, once per tile, and each tile gives just the links that connect
+it. Pairs never become rows.
+
+A pool too large for a tile is first cut into overlapping slices, which connects a crowd of near
+copies in linear time. Then every member outside the pool's largest component is compared with all
 members of other components, so the cutting loses no link.
 """
 
@@ -16,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.llm.batches import (
@@ -36,14 +38,15 @@ from stopwise.operators.components import connected_components
 from stopwise.operators.joins import balanced_join
 from stopwise.workspace import task_count
 
-# The nodes in a slice of a bucket. A long text counts as one node for every NODE_BYTES, which bounds a tile's text.
+# The nodes in a slice of a pool. A long text counts as one node for every NODE_BYTES, which bounds a tile's text.
 SLICE_NODES = 512
 NODE_BYTES = 8192
 
 # One node in this many also visits the parent of its slice, so that the slices of a crowd overlap as a tree.
 _VISITOR_SHARE = 16
 _PAIRS_AT_ONCE = 100_000
-_SEATS_PER_TASK = 10_000
+_SEATS_PER_TASK = 2_500
+_POOL = ["pivot", "bucket"]
 
 
 def _sketch(texts: pa.Array, similarity: Similarity) -> pa.Array:
@@ -62,30 +65,26 @@ def _members_of(batch: pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray]:
     return batch["members"].flatten(), offsets_of(batch["members"].value_lengths().to_numpy())
 
 
-def _prune(batch: pa.RecordBatch, similarity: Similarity, bounds: dict[int, int]) -> Iterator[pa.RecordBatch]:
+def _prune(batch: pa.RecordBatch, bounds: dict[int, int]) -> Iterator[pa.RecordBatch]:
     """Give a row for each member that is in a surviving pair, with the places of the partners that it asked about.
 
-    In a tile, a member that `asks` is paired with every member of higher `rank` that `answers`. A pair
-    is left to the first band that it shares.
+    In a tile, a member that `asks` is paired with every member of higher `rank` that `answers`.
     """
     members, offsets = _members_of(batch)
     tile_of = np.repeat(np.arange(len(batch)), np.diff(offsets))
     asking, answering = (np.flatnonzero(members.field(role).to_numpy(False)) for role in ("asks", "answers"))
     first_asking, first_answering = np.searchsorted(asking, offsets), np.searchsorted(answering, offsets)
     signatures = bytes_of(members.field("signature"))[0].reshape(len(members), -1)
-    rank, band, answers = members.field("rank").to_numpy(), batch["band"].to_numpy(), np.diff(first_answering)
+    rank, answers = members.field("rank").to_numpy(), np.diff(first_answering)
     for tiles in stretches(np.diff(first_asking) * answers, _PAIRS_AT_ONCE):
         left = asking[first_asking[tiles.start] : first_asking[tiles.stop]]
         right = answering[ranges(first_answering[tile_of[left]], answers[tile_of[left]])]
         pairs = np.column_stack([np.repeat(left, answers[tile_of[left]]), right])
         left, right = plausible_pairs(signatures, pairs[rank[pairs[:, 0]] < rank[right]], bounds).T
-        owned = similarity.first_shared_band(signatures[left], signatures[right]) == band[tile_of[left]]
-        left, right = left[owned], right[owned]
         involved = np.union1d(left, right)
         yield pa.record_batch(
             {
                 "tile": batch["tile"].take(tile_of[involved]),
-                "band": band[tile_of[involved]],
                 "node": members.field("node").take(involved),
                 "place": involved.astype(np.int32),
                 "partners": as_lists(right.astype(np.int32), np.append(np.searchsorted(left, involved), len(left))),
@@ -108,72 +107,94 @@ def _confirm(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[pa.Recor
 
 
 def _links(seats: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The confirmed links in tiles that are stored as rows (`tile`, `band`, `node`, `rank`, `asks`, `answers`)."""
+    """The confirmed links in tiles that are stored as rows (`tile`, `node`, `rank`, `asks`, `answers`)."""
     tasks = task_count(seats.sparkSession, seats.count(), _SEATS_PER_TASK)
 
     def by_tile(rows: DataFrame, *member: str) -> DataFrame:
         members = F.sort_array(F.collect_list(F.struct(*member))).alias("members")
-        return rows.repartition(tasks, "tile").groupBy("tile", "band").agg(members)
+        return rows.repartition(tasks, "tile").groupBy("tile").agg(members)
 
-    prune = each_batch(partial(_prune, similarity=similarity, bounds=similarity.pruning_bounds()))
+    prune = each_batch(partial(_prune, bounds=similarity.pruning_bounds()))
     with_signatures = by_tile(seats.join(candidates, "node"), "node", "rank", "asks", "answers", "signature")
-    survivors = with_signatures.mapInArrow(prune, "tile string, band int, node long, place int, partners array<int>")
+    survivors = with_signatures.mapInArrow(prune, "tile string, node long, place int, partners array<int>")
     with_texts = by_tile(survivors.join(candidates, "node"), "place", "node", "partners", "text")
     return store(with_texts.mapInArrow(each_batch(partial(_confirm, similarity=similarity)), "src long, dst long"))
 
 
 def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row for each node and band whose `bucket` holds another node too, with the bucket's number of `slices`."""
+    """A row for each node and each `bucket` that it shares with another, with the `mass`: the weight of all in it."""
     width = similarity.band_values
     banded = nodes.withColumn("band", F.explode(F.lit(list(range(similarity.bands))))).select(
-        "node", "weight", "band", F.xxhash64(F.substring("signature", F.col("band") * width + 1, width)).alias("bucket")
+        "node", "weight", F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width)).alias("bucket")
     )
-    sizes = banded.groupBy("band", "bucket").agg(F.count("*").alias("nodes"), _slices(F.col("weight")).alias("slices"))
-    return balanced_join(banded, sizes.where("nodes > 1").drop("nodes"), ["band", "bucket"])
+    sizes = banded.groupBy("bucket").agg(F.count("*").alias("nodes"), F.sum("weight").alias("mass"))
+    return balanced_join(banded, sizes.where("nodes > 1").drop("nodes"), ["bucket"])
+
 
+def _pools(buckets: DataFrame) -> DataFrame:
+    """A row for each node and pool, with the pool's number of `slices`. Every bucket lies wholly inside a pool.
 
-def _slices(weight: Column) -> Column:
-    return F.ceil(F.sum(weight) / SLICE_NODES)
+    A bucket's `pivot` is the member with the most company over all bands, and so the most central one. The
+    buckets of one pivot are one pool, unless they overlap so little that they have fewer pairs apart.
+    """
+    company = F.sum("mass").over(Window.partitionBy("node"))
+    central = F.max(F.struct("company", "node"))["node"].alias("pivot")
+    pivots = buckets.withColumn("company", company).groupBy("bucket").agg(central)
+    members = store(
+        balanced_join(buckets, pivots, ["bucket"])
+        .groupBy("pivot", "node", "weight")
+        .agg(F.collect_list(F.struct("bucket", "mass")).alias("apart"), F.sum("mass").alias("company"))
+    )
+    joined = (
+        members.groupBy("pivot")
+        .agg(F.sum("weight").alias("mass"), F.expr("sum(double(company) * weight) AS pairs_apart"))
+        .where((F.col("mass") <= SLICE_NODES) | (F.pow("mass", 2) <= F.col("pairs_apart")))
+        .selectExpr("pivot", "array(struct(0L AS bucket, mass)) AS together")
+    )
+    pools = balanced_join(members, joined, ["pivot"], "left")
+    pools = pools.select("pivot", "node", "weight", F.inline(F.coalesce("together", "apart")))
+    return pools.withColumn("slices", F.ceil(F.col("mass") / SLICE_NODES)).drop("mass")
 
 
 def _slice_among(slices: str) -> Column:
-    return F.pmod(F.xxhash64("node", "band"), slices)
+    return F.pmod(F.xxhash64("node", *_POOL), slices)
+
 
+def _all_of(slices: str) -> Column:
+    return F.sequence(F.lit(0), F.col(slices) - 1)
 
-def _seats_in_slices(buckets: DataFrame) -> DataFrame:
-    """Every slice as a tile. Of tiles with the same nodes, only that of the first band has pairs of its own."""
+
+def _seats_in_slices(pools: DataFrame) -> DataFrame:
+    """Every slice as a tile in which all meet all. The pivot sits in each."""
     own = _slice_among("slices")
-    visits = (own > 0) & (F.pmod(F.xxhash64("band", "node"), F.lit(_VISITOR_SHARE)) == 0)
-    slices = F.when(visits, F.array(own, F.shiftright(own, 1))).otherwise(F.array(own))
+    visits = (own > 0) & (F.pmod(F.xxhash64(*_POOL, "node"), F.lit(_VISITOR_SHARE)) == 0)
+    slices = (
+        F.when(F.col("node") == F.col("pivot"), _all_of("slices"))
+        .when(visits, F.array(own, F.shiftright(own, 1)))
+        .otherwise(F.array(own))
+    )
     return (
-        buckets.withColumn("slice", F.explode(slices))
-        .groupBy("band", "bucket", "slice")
-        .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-        .groupBy("nodes")
-        .agg(F.min(F.struct("band", "bucket", "slice")).alias("first"))
-        .select("first.*", F.explode("nodes").alias("node"))
-        .select(F.concat_ws(":", "band", "bucket", "slice").alias("tile"), "band", "node", F.col("node").alias("rank"))
+        pools.withColumn("slice", F.explode(slices))
+        .select(F.concat_ws(":", *_POOL, "slice").alias("tile"), "node", F.col("node").alias("rank"))
         .withColumns({"asks": F.lit(True), "answers": F.lit(True)})
     )
 
 
 def _seats_across_slices(crowds: DataFrame, labels: DataFrame) -> DataFrame:
-    """Tiles in which the members outside each bucket's largest component meet all of its members."""
-    bucket = ["band", "bucket"]
+    """Tiles in which the members outside each pool's largest component meet all of its members."""
     members = crowds.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    parts = members.groupBy(*bucket, "label").agg(F.sum("weight").alias("weight"))
-    divided = parts.groupBy(*bucket).agg(
+    parts = members.groupBy(*_POOL, "label").agg(F.sum("weight").alias("weight"))
+    divided = parts.groupBy(*_POOL).agg(
         F.max(F.struct("weight", "label"))["label"].alias("core"),
         F.ceil((F.sum("weight") - F.max("weight")) / SLICE_NODES).alias("outer_slices"),
     )
-    members = store(balanced_join(members, divided.where("outer_slices > 0"), bucket))
+    members = store(balanced_join(members, divided.where("outer_slices > 0"), _POOL))
 
     def seated(rows: DataFrame, asks: bool) -> DataFrame:
         own, other = ("outer_slices", "slices") if asks else ("slices", "outer_slices")
         place = {own: _slice_among(own), other: F.col("other")}
-        return rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col(other) - 1))).select(
-            F.concat_ws(":", *bucket, place["outer_slices"], place["slices"]).alias("tile"),
-            "band",
+        return rows.withColumn("other", F.explode(_all_of(other))).select(
+            F.concat_ws(":", *_POOL, place["outer_slices"], place["slices"]).alias("tile"),
             "node",
             F.when(F.col("label") != F.col("core"), F.col("label")).otherwise(np.iinfo(np.int64).max).alias("rank"),
             F.lit(asks).alias("asks"),
@@ -190,11 +211,11 @@ def _labels(links: DataFrame) -> DataFrame:
 
 def _connect(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
     """A common `label` for the nodes of each component that has more than one."""
-    buckets = store(_shared_buckets(nodes, similarity))
+    pools = store(_pools(store(_shared_buckets(nodes, similarity))))
     texts = docs.select(document_key().alias("key"), "text")
-    candidates = store(nodes.join(buckets, "node", "left_semi").join(texts, "key").dropDuplicates(["key"]))
-    links = _links(store(_seats_in_slices(buckets)), candidates, similarity)
-    labels, crowds = _labels(links), buckets.where("slices > 1")
+    candidates = store(nodes.join(pools, "node", "left_semi").join(texts, "key").dropDuplicates(["key"]))
+    links = _links(_seats_in_slices(pools), candidates, similarity)
+    labels, crowds = _labels(links), pools.where("slices > 1")
     if crowds.isEmpty():
         return labels
     more = _links(_seats_across_slices(crowds, labels), candidates, similarity)

@@ -46,6 +46,16 @@ def test_crowds_chains_and_borderline_pairs_match_brute_force(spark, monkeypatch
     assert classes(documents(spark, rows), size) == expected
 
 
+def test_a_crowd_is_one_pool_and_buckets_that_barely_overlap_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SLICE_NODES", 4)
+    crowd = {bucket: set(range(20)) - {bucket} for bucket in range(1, 11)}
+    spokes = {bucket: {100, *range(10 * bucket, 10 * bucket + 5)} for bucket in range(11, 16)}
+    rows = [(node, 1, bucket, len(nodes)) for bucket, nodes in (crowd | spokes).items() for node in nodes]
+    pools = near_duplicates._pools(spark.createDataFrame(rows, "node long, weight long, bucket long, mass long"))
+    found = pools.toPandas().groupby(["pivot", "bucket"]).node.apply(sorted).tolist()
+    assert found == [list(range(20)), *map(sorted, spokes.values())]
+
+
 def test_the_threshold_itself_links(spark):
     words = [f"w{number}" for number in range(300)]
     texts = [words[:101], words[:81], words[150:251], words[150:230]]
