@@ -2,7 +2,7 @@
 
 Nobody labels matches, but the history does so in passing: versions of one stop id are almost always
 the same station, and two stops joined by a hop never are. A logistic regression learns from those pairs
-how names, positions and neighbours behave, and then judges every pair of stops within a radius. It
+how names and positions behave, and then judges every pair of stops within a radius. It
 starts from hand-set weights and moves away from them as far as the examples, few or many, warrant.
 """
 
@@ -105,8 +105,12 @@ def _measures() -> list[Column]:
 
 
 def _learn(labelled: DataFrame, prior_strength: float) -> Column:
-    """Fit the labelled pairs, with both labels weighing the same, and return the model as an expression."""
-    examples = materialize(labelled.select("label", *_measures()))
+    """Fit the labelled pairs, with both labels weighing the same, and return the model as an expression.
+
+    Versions of one stop id have the same neighbours by construction, so that measure would give the label
+    away and crowd out the others. It is hidden from the fit, and keeps its starting weight.
+    """
+    examples = materialize(labelled.select("label", *_measures()).withColumn("shared_neighbours", F.lit(0.0)))
     counts = examples.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
     weight = F.lit([(min(counts) + 1) / (count + 1) for count in counts])[F.col("label")]
     inputs, prior = list(map(F.col, PRIOR_WEIGHTS)), list(PRIOR_WEIGHTS.values())
