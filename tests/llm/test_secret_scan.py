@@ -96,7 +96,8 @@ def test_pattern_findings_match_the_plain_patterns(spark, tmp_path):
         found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
         return sorted(found, key=lambda span: span[1])
 
-    parts = ["Token", "API_KEY", "paſſwd", "secret", "=", " : ", '"', "AKIA", "ABCD1234", "0123456789ab", "🙂", "\n"]
+    parts = ["Token", "API_KEY", "paſſwd", "secret", "=", " : ", '"', "AKIA", "ABCD1234", "0123456789ab"]
+    parts += ["🙂", "\n"]
     chance = random.Random(0)
     texts = [None, "", *("".join(chance.choices(parts, k=40)) for _ in range(300))]
     documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")

@@ -10,7 +10,10 @@ from stopwise.llm.vocabulary import read_tokenizer_json, tokenizer_file
 from tests.llm import corpus
 from tests.llm.corpus import ODD_ROWS, documents
 
-PARTS = ["<|endoftext|>", "<|endof", "'ll", "'", "l", "'s", " ", "  ", "\n", "\n\n", "word", "12", "é", "東京", "🙂", "!?"]
+PARTS = [
+    "<|endoftext|>", "<|endof", "'ll", "'", "l", "'s", " ", "  ", "\n", "\n\n",
+    "word", "12", "é", "東京", "🙂", "!?",
+]
 
 
 @pytest.fixture(scope="module")
