@@ -41,7 +41,8 @@ def _judge_rows(table: str, raw: DataFrame) -> DataFrame:
     nulls_last = F.struct(*(part for name in layout.columns for part in (F.isnull(name), F.col(name))))
     firsts = rows.where("reason IS NULL").groupBy(FEED, "key").agg(F.min(nulls_last).alias("first"))
     reason = F.coalesce("reason", F.when(nulls_last != F.col("first"), "repeated_key")).alias("reason")
-    return materialize(balanced_join(rows, firsts, [FEED, "key"], "left").select(FEED, *layout.columns, "copies", reason))
+    compared = balanced_join(rows, firsts, [FEED, "key"], "left")
+    return materialize(compared.select(FEED, *layout.columns, "copies", reason))
 
 
 def _judge_reference(rows: DataFrame, target: str, targets: DataFrame) -> DataFrame:

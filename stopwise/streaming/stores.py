@@ -34,7 +34,9 @@ class BatchLog:
     Segments that were merged are no longer read, but stay where they are for readers that have them open.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, fold: Callable[[DataFrame], DataFrame] | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, fold: Callable[[DataFrame], DataFrame] | None = None
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
