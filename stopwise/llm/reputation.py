@@ -98,7 +98,14 @@ def host_reputation(outcomes: DataFrame, compound_suffixes: Sequence[str] = COMP
 
 
 def lower_bound(alpha: Column, beta: Column, z: float) -> Column:
-    """A lower quantile of a beta distribution, `z` standard scores out, by Wilson's skew-aware approximation."""
-    mass = alpha + beta
-    spread = z * F.sqrt(alpha * beta / mass + z * z / 4)
-    return F.greatest((alpha + z * z / 2 - spread) / (mass + z * z), F.lit(0.0))
+    """A lower quantile of a beta distribution, `z` standard scores out, by Paulson's approximation (1942).
+
+    The odds are a ratio of two gamma variables, whose cube roots are nearly normal. That holds even for
+    the weak and skewed posterior of a host that has no labelled page.
+    """
+    bad_variance, good_variance = 1 / (9 * alpha), 1 / (9 * beta)
+    bad_mean, good_mean = 1 - bad_variance, 1 - good_variance
+    bad_root = bad_mean**2 - z * z * bad_variance
+    good_root = bad_mean * good_mean + z * F.sqrt(good_variance * bad_root + bad_variance * good_mean**2)
+    bad, good = alpha * bad_root**3, beta * F.greatest(good_root, F.lit(0.0)) ** 3
+    return F.when((bad_mean > 0) & (bad_root > 0), bad / (bad + good)).otherwise(0.0)

@@ -70,7 +70,7 @@ def test_the_prior_is_estimated_from_the_hosts(spark):
     assert found["h0.example.com"] == pytest.approx((alpha + bad[0], beta + 30 - bad[0]))
 
 
-@pytest.mark.parametrize("alpha, beta", [(5, 5), (40, 3), (3, 60)])
+@pytest.mark.parametrize("alpha, beta", [(5, 5), (40, 3), (3, 60), (2, 1), (0.1, 1.9)])
 def test_the_bound_is_close_to_the_true_quantile(spark, alpha, beta):
     bound = spark.range(1).select(lower_bound(F.lit(alpha), F.lit(beta), 1.645)).first()[0]
     assert bound == pytest.approx(np.quantile(np.random.default_rng(0).beta(alpha, beta, 100_000), 0.05), abs=0.03)
