@@ -4,6 +4,9 @@ A source whose target is 1.4 times its size gives every document once, and a sec
 probability 0.4. The cube method draws those extra copies so that the source's word and document totals
 are met. It flies in blocks of bounded size, and what they leave undecided flies again in merged blocks,
 until one small landing per source remains. Only ids and sizes take part; texts are joined at the end.
+
+Twins, rows that are equal in id, source and text, fly as one unit and share its copies evenly, so a
+flood of them never meets in one task.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.llm.cube import LANDING_UNITS, fly, land
@@ -65,7 +68,7 @@ class Recipe:
 
 def _targets(units: DataFrame, recipe: Recipe) -> DataFrame:
     """One row per source. The words per unit of weight rise until no further source reaches its limit."""
-    totals = units.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
+    totals = units.groupBy("source").agg(F.expr("sum(size * twins) AS source_size"), F.count("*").alias("units"))
     sources = store(recipe.weigh(totals))
     limit, weight = F.col("source_size") * float(recipe.max_repeats), F.col("weight")
     level = 0.0
@@ -104,22 +107,39 @@ def _draw(units: DataFrame, seed: int) -> DataFrame:
         units = flown.withColumn("blocks", F.ceil(F.col("blocks") / fan_in))
 
 
-def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    sized = docs.select(document_key("source").alias("key"), "source", word_count("text").alias("size"))
-    units = store(sized.select("key.*", "source", "size"))
+def _sized(docs: DataFrame) -> DataFrame:
+    return store(docs.select(document_key("source").alias("key"), "source", word_count("text").alias("size")))
+
+
+def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
+    """One row per `key`, with its number of `twins` and the `copies` that they give together."""
+    units = sized.groupBy("key.doc_id", "key.content", "source", "size").agg(F.count("*").alias("twins"))
     # A struct is equal to itself even where the source is null.
     stratum = F.struct("source")
     targets = _targets(units, recipe).withColumn("stratum", stratum).drop("source")
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) * F.col("twins")
     units = balanced_join(units.withColumn("stratum", stratum), targets, ["stratum"]).select(
         *units.columns,
         "source_size",
         "target",
-        F.floor(rate).alias("sure"),
-        (rate - F.floor(rate)).alias("chance"),
-        F.ceil(F.col("documents") / BLOCK_UNITS).alias("blocks"),
+        F.floor(expected).alias("sure"),
+        (expected - F.floor(expected)).alias("chance"),
+        F.ceil(F.col("units") / BLOCK_UNITS).alias("blocks"),
     )
-    return _draw(units, recipe.seed).withColumn("copies", F.expr("CAST(sure + chance AS INT)"))
+    drawn = _draw(units, recipe.seed).withColumn("copies", F.expr("sure + bigint(chance)"))
+    key = F.struct("doc_id", "content").alias("key")
+    return drawn.select(key, "source", "size", "source_size", "target", "twins", "copies")
+
+
+def _with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Join rows to the plan by `key`, and give each its own share of the `copies`."""
+    is_even = F.col("copies") % F.col("twins") == 0
+    shares = balanced_join(rows, plan.where(is_even), ["key"]).withColumn("twin", F.lit(1))
+    uneven = plan.where(~is_even)
+    if not uneven.isEmpty():
+        tied = store(balanced_join(rows, uneven, ["key"]).withColumn("serial", F.monotonically_increasing_id()))
+        shares = shares.unionByName(number_rows(tied, ["key"], ["serial"], "twin").drop("serial"))
+    return shares.withColumn("copies", F.expr("CAST((copies + twins - twin) DIV twins AS INT)"))
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -128,15 +148,13 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     A null source is a source, a null text has size 0, and a source without words is left out. Null ids
     and repeated rows are documents like any other. The same rows give the same plan however they are laid out.
     """
-    return _plan(docs, recipe).select("doc_id", "source", "size", "source_size", "target", "copies")
+    sized = _sized(docs)
+    planned = _with_copies(sized.select("key"), _plan(sized, recipe))
+    return planned.select("key.doc_id", "source", "size", "source_size", "target", "copies")
 
 
 def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows of `docs`, unchanged, each as many times as `plan_mix` says."""
-    plan = _plan(docs, recipe).groupBy(F.struct("doc_id", "content").alias("key"))
-    wanted = plan.agg(F.sum("copies").alias("copies"), F.count("*").alias("twins")).where("copies > 0")
-    # Rows that are equal in id, source and text share their copies evenly.
-    twin = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    rows = boxed(docs, key=document_key("source")).join(wanted, "key").withColumn("twin", twin)
-    copies = F.expr("CAST((copies + twins - twin) DIV twins AS INT)")
-    return unboxed(rows.select("row", F.explode(F.array_repeat(F.lit(0), copies))))
+    wanted = _plan(_sized(docs), recipe).where("copies > 0").select("key", "twins", "copies")
+    rows = _with_copies(boxed(docs, key=document_key("source")), wanted)
+    return unboxed(rows.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))))

@@ -62,6 +62,25 @@ def test_a_hot_source_is_balanced_across_blocks_and_reruns_agree(spark, monkeypa
     assert again.sort_values("doc_id", ignore_index=True).equals(plan)
 
 
+def test_a_flood_of_twins_flies_as_one_unit_and_shares_its_copies_evenly(spark, monkeypatch):
+    balance = mixing._balance
+
+    def bounded_balance(block, seed):
+        if len(block) > 128:
+            raise MemoryError("A block outgrew its bound.")
+        return balance(block, seed)
+
+    monkeypatch.setattr(mixing, "BLOCK_UNITS", 64)
+    monkeypatch.setattr(mixing, "_balance", bounded_balance)
+    rows = [(0, "a b c")] * 1000 + [(doc_id, "w " * (doc_id % 9)) for doc_id in range(1, 200)]
+    marked = [(*row, "web", mark) for mark, row in enumerate(rows)]
+    docs = spark.createDataFrame(marked, f"{corpus.DOCUMENTS}, mark long")
+    mixed = mix(docs, Recipe(named_weights({"web": 1}), volume=1.25)).collect()
+    assert Counter(Counter(row.mark for row in mixed if row.doc_id == 0).values()) == {1: 750, 2: 250}
+    target = 1.25 * sum(len(words_of(text)) for _, text in rows)
+    assert sum(len(words_of(row.text)) for row in mixed) == pytest.approx(target, abs=2)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = corpus.with_clashes(documents(spark, ODD_ROWS))
     plan = plan_mix(docs, TRAINING_MIX).collect()
