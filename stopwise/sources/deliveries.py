@@ -14,6 +14,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from stopwise.schema import BATCH, FEED, TABLES
 from stopwise.sources import members
+from stopwise.sources.folders import PlainFiles, find_plain_files
+from stopwise.sources.tables import union_all
 from stopwise.workspace import materialize, task_count
 
 BATCH_ID_FORM = "[0-9]{8}T[0-9]{6}Z"
@@ -22,6 +24,7 @@ _ARCHIVE_PATH = rf"\Agtfs_static/([^/]+)/({BATCH_ID_FORM})\.zip\z"
 _VERDICT = pa.struct([("status", pa.string()), ("records", pa.map_(pa.string(), pa.int64()))])
 
 _BYTES_PER_TASK = 32 << 20
+_IS_FOLDER = "typeof(delivery) = 'string' AND NOT endswith(delivery, '.zip')"
 
 # The records of all tables are staged in one layout, and each delivery adds one row with its verdict.
 _FIELDS = [f"field_{place}" for place in range(max(len(table.columns) for table in TABLES.values()))]
@@ -57,7 +60,7 @@ def judge_deliveries(deliveries: DataFrame, allow_missing: bool = False) -> Data
 
 
 def _staged_rows(delivery: dict, allow_missing: bool) -> Iterator[pa.RecordBatch]:
-    reading = members.Reading(delivery["delivery"], allow_missing)
+    reading = members.Reading(delivery["delivery"], allow_missing, delivery.get("counted") or ())
     for table, fields in reading.columns():
         labels = {"table_name": table, **{name: delivery[name] for name in BATCH}}
         blank = pa.RecordBatch.from_pylist([labels], _STAGED).take(pa.repeat(0, len(fields[0])))
@@ -68,9 +71,10 @@ def _staged_rows(delivery: dict, allow_missing: bool) -> Iterator[pa.RecordBatch
 
 @dataclass(frozen=True)
 class Unpacked:
-    """What one pass over some deliveries found, staged in the shared folder."""
+    """What one pass over some deliveries found, staged in the shared folder. Plain files are read where they lie."""
 
     staged: DataFrame
+    plain: PlainFiles | None
 
     def verdicts(self) -> DataFrame:
         """Each delivery's `size_bytes`, `status` and `records`, as `judge_deliveries` gives them."""
@@ -80,17 +84,21 @@ class Unpacked:
         """A table's raw rows with feed and batch id. A faulty delivery has left here those before its fault."""
         fields = (f"{field} AS {column}" for field, column in zip(_FIELDS, TABLES[table].columns))
         rows = self.staged.where(F.col("table_name") == table)
-        return rows.selectExpr(*fields, f"{FEED} AS _category", "batch_id AS _batch_id")
+        streamed = rows.selectExpr(*fields, f"{FEED} AS _category", "batch_id AS _batch_id")
+        return union_all([streamed, *self.plain.scans(table)]) if self.plain else streamed
 
 
 def unpack(deliveries: DataFrame, allow_missing: bool = False) -> Unpacked:
-    """Open each of a stored table of deliveries once, and parse each of its files once."""
+    """Parse each file of a stored table of deliveries once: with Spark's CSV reader where it can, else as a stream."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for delivery in batch.to_pylist():
                 yield from _staged_rows(delivery, allow_missing)
 
-    size = deliveries.agg(F.sum("size_bytes")).first()[0] or 0
-    spread = deliveries.repartition(task_count(deliveries.sparkSession, size, _BYTES_PER_TASK))
-    return Unpacked(materialize(spread.mapInArrow(read, from_arrow_schema(_STAGED)), partition_by="table_name"))
+    size, has_folders = deliveries.agg(F.sum("size_bytes"), F.bool_or(F.expr(_IS_FOLDER))).first()
+    plain = find_plain_files(deliveries.where(_IS_FOLDER), allow_missing) if has_folders else None
+    if plain:
+        deliveries = deliveries.join(plain.records(), list(BATCH), "left")
+    spread = deliveries.repartition(task_count(deliveries.sparkSession, size or 0, _BYTES_PER_TASK))
+    return Unpacked(materialize(spread.mapInArrow(read, from_arrow_schema(_STAGED)), partition_by="table_name"), plain)

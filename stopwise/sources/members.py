@@ -1,7 +1,7 @@
 """What a task does with one delivery: open its table files, and read and judge their records in one pass.
 
-Spark's CSV reader binds all files of a scan to one header and cannot open a ZIP, while every publisher
-orders its columns differently. Files are streamed, so a task's memory does not grow with their size.
+Spark's CSV reader cannot open a ZIP, share out a file with line breaks inside quotes, or say why a file
+is faulty. Files are streamed, so a task's memory does not grow with their size.
 """
 
 import csv
@@ -10,8 +10,8 @@ import lzma
 import zipfile
 import zlib
 from collections import deque
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, suppress
 from functools import partial
 from itertools import chain, islice
 from typing import BinaryIO
@@ -98,6 +98,14 @@ def _header(records: Iterator[list[str]]) -> list[str]:
     return [name.lower() for name in next(filter(None, records), [])]
 
 
+def read_headers(folder: str) -> Iterator[tuple[str, list[str]]]:
+    """Each table of a folder with its file's column names in lower case, unless the file's start is not UTF-8."""
+    with open_members(folder) as members:
+        for table, open_member in members.items():
+            with open_member() as stream, suppress(UnicodeDecodeError):
+                yield table, _header(_records(stream))
+
+
 def _declared_fields(records: list[list[str]], header: list[str], table: str) -> list[pa.Array]:
     rows = pa.array(records, pa.list_(pa.string()))
 
@@ -113,13 +121,14 @@ def _declared_fields(records: list[list[str]], header: list[str], table: str) ->
 class Reading:
     """One pass over a delivery, which reads its records and judges it at the same time.
 
-    With `allow_missing`, a file may lack declared columns, as those of plain GTFS feeds do.
+    With `allow_missing`, a file may lack declared columns, as those of plain GTFS feeds do. `counted`
+    gives the tables whose files are known to be sound, with their numbers of records; those are not read.
     """
 
-    def __init__(self, delivery: str | bytes, allow_missing: bool = False):
+    def __init__(self, delivery: str | bytes, allow_missing: bool = False, counted: Iterable[tuple[str, int]] = ()):
         self._allow_missing = allow_missing
         self._faults: set[str] = set()
-        self._counts: dict[str, int] = {}
+        self._counts = dict(counted)
         self._lots = self._read(delivery)
 
     def columns(self) -> Iterator[tuple[str, list[pa.Array]]]:
@@ -135,8 +144,9 @@ class Reading:
         try:
             with open_members(delivery) as members:
                 for table, open_member in members.items():
-                    with open_member() as stream:
-                        yield from self._read_member(table, stream)
+                    if table not in self._counts:
+                        with open_member() as stream:
+                            yield from self._read_member(table, stream)
         except _UNPACK_ERRORS:
             self._faults.add("bad_zip")
 
