@@ -6,18 +6,19 @@ how names and positions behave, and then judges every pair of stops within a rad
 starts from hand-set weights and moves away from them as far as the examples, few or many, warrant.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.functions.geo import distance_m, is_usable
-from stopwise.functions.keys import scoped_key
-from stopwise.operators.components import connected_components, with_component
+from stopwise.operators.components import connected_components
 from stopwise.operators.joins import balanced_join
 from stopwise.operators.proximity import close_pairs
 from stopwise.plans.models.training import fit_logistic, linear, sigmoid
-from stopwise.plans.schedule.calls import trip_hops
+from stopwise.plans.schedule.calls import adjacent_stops
 from stopwise.plans.snapshot.typed_tables import conform
-from stopwise.schema import FEED, STATION
+from stopwise.schema import BATCH, FEED, STATION
 from stopwise.sources.tables import read_raw
 from stopwise.workspace import materialize, side_by_side
 
@@ -30,123 +31,163 @@ PRIOR_STRENGTH = 0.1
 _NEIGHBOUR_HASHES = 8
 _CLOSENESS_M = 125.0
 _VERSION = [*STATION, "name", "lat", "lon"]
+_CUBE_RADII = 8
 
 # All that the model sees of a version.
-_FACTS = ["text", "words", "position", "neighbours"]
+_FACTS = ["text", "word_counts", "position", "neighbours"]
+
+
+def _version_key() -> Column:
+    """A version's lasting name. It is long and does not compress, so joins go by the number `version` instead."""
+    return F.unhex(F.sha1(F.to_json(F.struct(*_VERSION)))).alias("key")
+
+
+def _plain_text() -> Column:
+    return F.nullif(F.trim(F.regexp_replace(F.lower("name"), r"[^\p{L}\p{M}\p{N}]+", " ")), F.lit("")).alias("text")
+
+
+def _words(text: str) -> str:
+    return f"sort_array(array_distinct(split({text}, ' ')))"
 
 
 def _stop_versions(raw_stops: DataFrame) -> DataFrame:
-    """Every name and position that a stop id ever had, keyed by `version`, with the name reduced to plain `text`."""
+    """Every name and position that a stop id ever had, with a number, `version`, that holds once they are stored."""
     stops = conform("stops", raw_stops, keep=["batch_id"]).where("stop_id IS NOT NULL")
     versions = stops.groupBy(*_VERSION).agg(
         F.min("batch_id").alias("first_batch_id"), F.max("batch_id").alias("last_batch_id")
     )
-    return versions.withColumns(
-        {
-            "version": F.sha1(F.to_json(F.struct(*_VERSION))),
-            "text": F.nullif(F.trim(F.regexp_replace(F.lower("name"), r"[^\p{L}\p{M}\p{N}]+", " ")), F.lit("")),
-            "position": F.when(is_usable(F.col("lat"), F.col("lon")), F.struct("lat", "lon")),
-        }
-    )
+    return versions.withColumn("version", F.monotonically_increasing_id())
+
 
+def _word_counts(versions: DataFrame) -> DataFrame:
+    """For each text's words in order, the number of texts that have them."""
+    words = versions.select(_plain_text()).distinct().selectExpr("text", f"explode({_words('text')}) AS word")
+    counts = materialize(words.groupBy("word").agg(F.count("*").alias("texts")))
+    in_order = F.sort_array(F.collect_list(F.struct("word", "texts")))["texts"]
+    return balanced_join(words, counts, ["word"]).groupBy("text").agg(in_order.alias("word_counts"))
 
-def _word_weights(versions: DataFrame) -> DataFrame:
-    """Each text's `words` with their weights. A word in many names, such as "park", says little."""
-    words = versions.select("text", F.explode(F.split("text", " ")).alias("word")).distinct()
-    weights = words.groupBy("word").agg((1 / F.log1p(F.count("*"))).alias("weight"))
-    entries = F.sort_array(F.collect_list(F.struct("word", "weight")))
-    return balanced_join(words, weights, ["word"]).groupBy("text").agg(entries.alias("words"))
 
+def _latest_hops(links: DataFrame, latest: DataFrame) -> DataFrame:
+    """Each link between the latest versions of its two stops, `src` and `dst`, with their texts."""
+    for stop, end in (("from_stop_id", "src"), ("to_stop_id", "dst")):
+        named = latest.selectExpr(FEED, f"stop_id AS {stop}", f"latest AS {end}", f"text AS {end}_text")
+        links = balanced_join(links, named, [FEED, stop], "left").drop(stop)
+    return links.drop(FEED)
 
-def _surroundings(links: DataFrame, latest: DataFrame) -> DataFrame:
+
+def _surroundings(hops: DataFrame) -> DataFrame:
     """For each stop id, a MinHash of its neighbours' names, which has the same size for a hub as for a terminus."""
-    both_ways = links.selectExpr(FEED, "stack(2, from_stop_id, to_stop_id, to_stop_id, from_stop_id) AS (own, stop_id)")
-    minima = [F.min(F.xxhash64(F.lit(seed), "text")) for seed in range(_NEIGHBOUR_HASHES)]
-    named = balanced_join(both_ways, latest.where("text IS NOT NULL"), STATION)
-    return named.groupBy(FEED, F.col("own").alias("stop_id")).agg(F.array(*minima).alias("neighbours"))
+    named = hops.selectExpr("stack(2, src, dst_text, dst, src_text) AS (latest, text)").dropna()
+    # Each place holds the winning name's own hash. Most stops have two neighbours, so the list compresses well.
+    winners = [F.min_by(F.xxhash64("text"), F.xxhash64(F.lit(seed), "text")) for seed in range(_NEIGHBOUR_HASHES)]
+    return named.repartition("latest").groupBy("latest").agg(F.array(*winners).alias("neighbours"))
 
 
-def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
-    return rows.where(f"{one} != {other}").selectExpr(f"least({one}, {other}) src", f"greatest({one}, {other}) dst")
+def _describe(versions: DataFrame, latest: DataFrame, hops: DataFrame) -> DataFrame:
+    """Each version's facts, and the `latest` version of its stop id."""
+    position = F.when(is_usable(F.col("lat"), F.col("lon")), F.struct("lat", "lon")).alias("position")
+    return (
+        versions.select(*STATION, "version", _plain_text(), position)
+        .transform(balanced_join, latest.drop("text"), STATION, "left")
+        .transform(balanced_join, _word_counts(versions), ["text"], "left")
+        .transform(balanced_join, _surroundings(hops), ["latest"], "left")
+        .select("version", "latest", *_FACTS)
+    )
 
 
-def _labelled_pairs(versions: DataFrame, links: DataFrame, latest: DataFrame) -> DataFrame:
-    """Each version with its id's latest, labelled 1, and the two ends of each hop, labelled 0."""
-    same = balanced_join(versions, latest.selectExpr(*STATION, "version AS latest"), STATION)
-    for end in ("from", "to"):
-        named = latest.selectExpr(FEED, f"stop_id AS {end}_stop_id", f"version AS {end}_version")
-        links = balanced_join(links, named, [FEED, f"{end}_stop_id"])
-    different = _pairs(links, "from_version", "to_version").distinct().withColumn("label", F.lit(0))
-    return _pairs(same, "version", "latest").withColumn("label", F.lit(1)).union(different)
+def _pair(one: str, other: str) -> list[Column]:
+    return [F.least(one, other).alias("src"), F.greatest(one, other).alias("dst")]
 
 
-def _with_facts(pairs: DataFrame, described: DataFrame) -> DataFrame:
-    for end, side in (("src", "a"), ("dst", "b")):
-        facts = described.select(F.col("version").alias(end), F.struct(*_FACTS).alias(side))
-        pairs = balanced_join(pairs, facts, [end])
-    return pairs
+def _labelled_pairs(described: DataFrame, hops: DataFrame) -> DataFrame:
+    """The measures of each version with its id's latest, labelled 1, and of the two ends of each hop, labelled 0."""
+    facts = described.select("version", "latest", F.struct(*_FACTS).alias("a"))
+    newest = facts.where("version = latest").drop("latest")
+    same = facts.where("version != latest").withColumn("label", F.lit(1))
+    ends = hops.selectExpr("src AS version", "dst AS latest", "0 AS label")
+    pairs = same.unionByName(balanced_join(ends, newest, ["version"]))
+    both = balanced_join(pairs, newest.toDF("latest", "b"), ["latest"])
+    return both.select(*_pair("version", "latest"), "label", *_measures())
 
 
 def _measures() -> list[Column]:
     """How alike two versions with the facts `a` and `b` are, in the order of PRIOR_WEIGHTS."""
 
-    def weight(words: str) -> str:
-        return f"aggregate({words}, 0D, (sum, entry) -> sum + entry.weight)"
+    def weight(counts: str) -> str:
+        """A word in many names, such as "park", says little."""
+        return f"aggregate({counts}, 0D, (sum, texts) -> sum + zeroifnull(1 / log1p(texts)))"
 
-    shared, lighter = weight("array_intersect(a.words, b.words)"), f"least({weight('a.words')}, {weight('b.words')})"
+    in_both = "(word, texts) -> if(contains(' ' || b.text || ' ', ' ' || word || ' '), texts, NULL)"
+    shared = weight(f"zip_with({_words('a.text')}, a.word_counts, {in_both})")
     measures = {
         "constant": F.lit(1.0),
-        "shared_words": F.expr(f"{shared} / {lighter}"),
+        "shared_words": F.expr(f"{shared} / least({weight('a.word_counts')}, {weight('b.word_counts')})"),
         "spelling": F.expr("1 - levenshtein(a.text, b.text) / greatest(length(a.text), length(b.text))"),
         "closeness": F.exp(-distance_m(F.col("a.position"), F.col("b.position")) / _CLOSENESS_M),
-        "shared_neighbours": F.array_size(F.array_intersect("a.neighbours", "b.neighbours")) / _NEIGHBOUR_HASHES,
+        "shared_neighbours": sum(
+            F.expr(f"int(a.neighbours[{place}] = b.neighbours[{place}])") for place in range(_NEIGHBOUR_HASHES)
+        ) / _NEIGHBOUR_HASHES,
     }
     return [F.zeroifnull(measures[name]).alias(name) for name in PRIOR_WEIGHTS]
 
 
-def _learn(labelled: DataFrame, prior_strength: float) -> Column:
-    """Fit the labelled pairs, with both labels weighing the same, and return the model as an expression.
+def _learn(labelled: DataFrame, prior_strength: float) -> Sequence[float]:
+    """Fit the labelled pairs, with both labels weighing the same, and return the weights of the measures.
 
     Versions of one stop id have the same neighbours by construction, so that measure would give the label
     away and crowd out the others. It is hidden from the fit, and keeps its starting weight.
     """
-    examples = materialize(labelled.select("label", *_measures()).withColumn("shared_neighbours", F.lit(0.0)))
+    examples = labelled.withColumn("shared_neighbours", F.lit(0.0))
     counts = examples.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
     weight = F.lit([(min(counts) + 1) / (count + 1) for count in counts])[F.col("label")]
     inputs, prior = list(map(F.col, PRIOR_WEIGHTS)), list(PRIOR_WEIGHTS.values())
-    weights = fit_logistic(examples.withColumn("weight", weight), inputs, prior, prior_strength)
-    return sigmoid(linear(_measures(), weights)).alias("probability")
+    return fit_logistic(examples.withColumn("weight", weight), inputs, prior, prior_strength)
 
 
-def _likely_pairs(described: DataFrame, probability: Column, radius_m: float) -> DataFrame:
+def _likely_pairs(described: DataFrame, versions: DataFrame, probability: Column, radius_m: float) -> DataFrame:
     """The pairs within the radius that the model accepts. They are judged as they are formed, tile by tile.
 
-    Versions with the very same facts would be judged alike, so one leads for them and the others pair with it.
+    Versions with the very same facts would be judged alike, so the one with the least key leads for them and
+    the others pair with it. Such twins are first sought by a digest, so that only their facts are shuffled.
     """
     placed = described.where("position IS NOT NULL").select("version", F.struct(*_FACTS).alias("a"))
-    leaders = materialize(placed.groupBy("a").agg(F.min("version").alias("leader")))
-    twins = balanced_join(placed, leaders, ["a"]).where("version != leader").withColumn("b", F.col("a"))
-    nearby = close_pairs(leaders.select("leader", "a.*"), radius_m).select("a.leader", "b.leader", probability)
-    pairs = nearby.toDF("src", "dst", "probability").union(twins.select("leader", "version", probability))
-    return pairs.where("probability >= 0.5")
+    placed = placed.withColumn("digest", F.xxhash64("a"))
+    repeated = materialize(placed.groupBy("digest").count().where("count > 1"))
+    marked = balanced_join(placed, repeated, ["digest"], "left").drop("digest")
+    alike = materialize(marked.where("count IS NOT NULL").drop("count"))
+    keyed = versions.join(alike, "version").select("a", "version", _version_key())
+    leaders = materialize(keyed.groupBy("a").agg(F.min_by("version", "key").alias("leader")))
+    twins = balanced_join(alike, leaders, ["a"]).where("version != leader").withColumn("b", F.col("a"))
+    points = leaders.select("leader", "a.*").union(marked.where("count IS NULL").select("version", "a.*"))
+    nearby = close_pairs(points, radius_m, cube_radii=_CUBE_RADII).select(*_pair("a.leader", "b.leader"), probability)
+    return nearby.union(twins.select(*_pair("leader", "version"), probability)).where("probability >= 0.5")
 
 
 def _stations(versions: DataFrame, matches: DataFrame) -> DataFrame:
     """The versions that matches connect, as stations named after their least version key."""
-    nodes = versions.withColumns({"graph": F.lit(""), "node": F.col("version")})
-    members = materialize(with_component(nodes, connected_components(matches)))
-    stations = members.groupBy("component").agg(
-        F.min("version").alias("station_id"),
+    edges = matches.selectExpr("'' AS graph", "string(src) AS src", "string(dst) AS dst")
+    components = connected_components(edges).selectExpr("bigint(node) AS version", "bigint(component) AS component")
+    ends = matches.selectExpr("explode(array(src, dst)) AS version", "probability")
+    strongest = ends.groupBy("version").agg(F.max("probability").alias("match_probability"))
+    members = materialize(versions.join(components.join(strongest, "version"), "version", "left"))
+    matched = members.where("component IS NOT NULL")
+    stations = matched.groupBy("component").agg(
+        F.min(_version_key()).alias("key"),
         F.max(F.when(F.col("name").isNotNull(), F.struct("last_batch_id", "name")))["name"].alias("station_name"),
         F.count("*").alias("versions"),
-        F.count_distinct(FEED).alias("feeds"),
+        F.array_size(F.collect_set(FEED)).cast("long").alias("feeds"),
     )
-    ends = matches.selectExpr("explode(array(src, dst)) AS version", "probability")
-    strongest = ends.groupBy("version").agg(F.max("probability").alias("match_probability"))
-    return (
-        balanced_join(members, stations, ["component"])
-        .join(strongest, "version", "left")
-        .select(*_VERSION, "first_batch_id", "last_batch_id", *stations.drop("component").columns, "match_probability")
+    alone = members.where("component IS NULL").withColumns(
+        {
+            "key": _version_key(),
+            "station_name": F.col("name"),
+            "versions": F.lit(1),
+            "feeds": F.isnotnull(FEED).cast("long"),
+        }
+    )
+    return balanced_join(matched, stations, ["component"]).unionByName(alone).selectExpr(
+        *_VERSION, "first_batch_id", "last_batch_id",
+        "lower(hex(key)) AS station_id", "station_name", "versions", "feeds", "match_probability",
     )
 
 
@@ -163,20 +204,21 @@ def match_stations(
     the version's best match; it is null for a version that stands alone.
     """
     stop_times = conform("stop_times", raw_stop_times, keep=["batch_id"])
-    hops = trip_hops(stop_times.withColumn("trip_id", F.expr(scoped_key("batch_id", "trip_id"))))
-    links = hops.where("from_stop_id != to_stop_id").select(FEED, "from_stop_id", "to_stop_id").distinct()
-    versions, links = side_by_side(raw_stops.sparkSession, materialize, [_stop_versions(raw_stops), links])
-    newest = F.max(F.struct("last_batch_id", "version", "text"))
-    latest = materialize(versions.groupBy(*STATION).agg(newest.alias("newest")).select(*STATION, "newest.*"))
-    described = materialize(
-        balanced_join(versions, _word_weights(versions), ["text"], "left")
-        .transform(balanced_join, _surroundings(links, latest), STATION, "left")
+    parts = [lambda: materialize(_stop_versions(raw_stops)), lambda: adjacent_stops(stop_times, [*BATCH, "trip_id"])]
+    versions, links = side_by_side(raw_stops.sparkSession, lambda part: part(), parts)
+    newest = F.max(F.struct("last_batch_id", _version_key(), "version", _plain_text())).alias("newest")
+    latest = versions.groupBy(*STATION).agg(newest).selectExpr(*STATION, "newest.version AS latest", "newest.text")
+    latest = materialize(latest)
+    hops = materialize(_latest_hops(links, latest))
+    described = materialize(_describe(versions, latest, hops))
+    labelled = materialize(_labelled_pairs(described, hops))
+    weights = _learn(labelled, prior_strength)
+    from_facts, from_measures = (
+        sigmoid(linear(inputs, weights)).alias("probability") for inputs in (_measures(), map(F.col, PRIOR_WEIGHTS))
     )
-    labelled = materialize(_with_facts(_labelled_pairs(versions, links, latest), described))
-    probability = _learn(labelled, prior_strength)
-    judged = _likely_pairs(described, probability, radius_m).join(labelled, ["src", "dst"], "left_anti")
-    matches = judged.union(labelled.where("label = 1").select("src", "dst", probability))
-    return _stations(versions, materialize(matches).withColumn("graph", F.lit("")))
+    judged = _likely_pairs(described, versions, from_facts, radius_m).join(labelled, ["src", "dst"], "left_anti")
+    matches = judged.union(labelled.where("label = 1").select("src", "dst", from_measures))
+    return _stations(versions, materialize(matches))
 
 
 def station_matching(spark: SparkSession, data_dir: str, radius_m: float = SEARCH_RADIUS_M) -> DataFrame:
