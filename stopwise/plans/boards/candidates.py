@@ -15,9 +15,9 @@ from stopwise import defaults
 from stopwise.functions.clock import minute_label, on_local_clock, seconds_after_midnight
 from stopwise.functions.keys import nulls_last
 from stopwise.operators.joins import balanced_join
-from stopwise.plans.schedule.bands import SERIES, first_run_from, run_series, runs_between
+from stopwise.plans.schedule.bands import SERIES, first_run_from, run_series, runs_between, shift_series
+from stopwise.plans.schedule.calls import trip_extents
 from stopwise.plans.schedule.services import PERIOD, covers, service_periods
-from stopwise.plans.schedule.timetables import departure_series
 from stopwise.plans.snapshot.typed_tables import read_current
 from stopwise.schema import FEED, LINE, SERVICE, STATION, TRIP, Tables
 
@@ -38,12 +38,20 @@ class BoardSchedule(NamedTuple):
     """All that boards are read from.
 
     `stations` has each listed station once and `periods` each feed's different service periods.
-    `series` has, for each stop, the series of departures with their line, period and `copies`.
+    `trip_series` has each trip's series of run origins with their line, period and `copies`, and `visits` its
+    timed stops. The two are joined only for the stops that are asked for.
     """
 
     stations: DataFrame
     periods: DataFrame
-    series: DataFrame
+    trip_series: DataFrame
+    visits: DataFrame
+
+    def series_at(self, visits: DataFrame) -> DataFrame:
+        """The series of departures at some of the `visits`, which keep any columns that were added to them."""
+        # Both sides are always shuffled by trip. Were one broadcast, the other's few tasks would make all the runs.
+        at_stops = balanced_join(self.trip_series, visits.hint("merge"), TRIP)
+        return shift_series(at_stops, F.col("arrival_seconds") - F.col("origin_seconds"))
 
 
 def _counted(rows: DataFrame, name: str) -> DataFrame:
@@ -59,12 +67,15 @@ def board_schedule(tables: Tables) -> BoardSchedule:
         .transform(balanced_join, _counted(routes, "route_rows"), LINE)
         .transform(balanced_join, _counted(periods, "calendar_rows"), SERVICE)
         .transform(balanced_join, _counted(run_series(tables["frequencies"]), "band_rows"), TRIP)
+        .transform(balanced_join, trip_extents(tables["stop_times"]), TRIP)
         .withColumn("copies", F.expr("trip_rows * route_rows * calendar_rows * band_rows"))
     )
+    timed = tables["stop_times"].where("arrival_seconds IS NOT NULL")
     return BoardSchedule(
         tables["stops"].select(*STATION).distinct(),
         periods.select(FEED, *PERIOD).distinct(),
-        departure_series(trip_series, tables["stop_times"]).select(*STATION, *SERIES, *TIE_BREAKS, *PERIOD, "copies"),
+        trip_series.select(*TRIP, "origin_seconds", *SERIES, *SHOWN, *PERIOD, "copies"),
+        timed.select(*TRIP, "stop_id", "stop_sequence", "arrival_seconds"),
     )
 
 
@@ -93,7 +104,7 @@ def boards_at(
     if limit < 0:
         raise ValueError(f"A board cannot have {limit} rows.")
     moment = on_local_clock(moment, defaults.LOCAL_ZONE)
-    stations, series = schedule.stations, schedule.series.where(covers(F.lit(moment.date())))
+    stations, series = schedule.stations, schedule.series_at(schedule.visits).where(covers(F.lit(moment.date())))
     if stop_id is not None:
         stations, series = (rows.where(F.col("stop_id") == stop_id) for rows in (stations, series))
         if stations.isEmpty():

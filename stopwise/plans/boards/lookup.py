@@ -1,13 +1,13 @@
 """Answering many board requests at once: a forward as-of join that keeps the next k rows.
 
-Requests never meet the schedule one by one. They are reduced to the distinct moments asked for at each
-station on each kind of day, and merged with such a day's departures into one timeline. The departures
-are numbered and cut into pages of a fixed size, each moment reads the pages that it needs, and those
-pieces are joined back. The work is the sum of requests, departures and answers, and a request for a
-very long board adds only the departures of its own station and day.
+Requests never meet the schedule one by one. Those for one station on one kind of day are merged with such a
+day's departures into a timeline. The departures are numbered and cut into pages, and each request reads the
+pages that it needs. Only requests and series are shuffled: single departures and finished boards, which are
+many times larger, stay in the task that makes them. The requests for a crowded station are dealt into lots,
+each with a timeline of its own, and so are those for very long boards.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from stopwise import defaults
@@ -18,16 +18,21 @@ from stopwise.plans.boards.candidates import SHOWN, TIE_BREAKS, BoardSchedule, t
 from stopwise.plans.schedule.bands import SERIES, shift_series
 from stopwise.plans.schedule.services import PERIOD, covers
 from stopwise.schema import FEED, STATION
-from stopwise.workspace import materialize
+from stopwise.workspace import materialize, task_count
 
 PAGE_DEPARTURES = 64
 
+# About the most requests that share a timeline.
+LOT_REQUESTS = 100_000
+
+# Departures and requests together.
+_ROWS_PER_TASK = 400_000
+
 _FEED_DATE = [FEED, "local_date"]
-_STATION_DAY = [*STATION, "model_date"]
-_MOMENT = [*_STATION_DAY, "now", "reach"]
+_STATION_DAY = [*STATION, "model_date", "reach"]
 
 # The leading hash changes no group; it lets the sorts compare numbers instead of keys that begin alike.
-_TIMELINE = ["timeline", *_STATION_DAY]
+_TIMELINE = ["timeline", *_STATION_DAY, "lot"]
 
 
 def localize(requests: DataFrame, zone: Column | str = defaults.LOCAL_ZONE) -> DataFrame:
@@ -41,10 +46,10 @@ def localize(requests: DataFrame, zone: Column | str = defaults.LOCAL_ZONE) -> D
 
 
 def _with_model_dates(periods: DataFrame, requests: DataFrame, days_back: int) -> DataFrame:
-    """Add what lets requests share an answer: a `model_date`, null without service, and a `reach`.
+    """Add what lets requests share a timeline: a `model_date` and a `reach`.
 
     Dates covered by the same service periods have the same timetable, so the first stands for them all.
-    The reach is the length rounded up to a power of two.
+    The reach is the length rounded up to a power of two, and at least a page.
     """
     digests = (F.bit_xor(F.xxhash64(F.lit(seed), *PERIOD, "days_back")) for seed in range(2))
     dates = materialize(
@@ -55,68 +60,97 @@ def _with_model_dates(periods: DataFrame, requests: DataFrame, days_back: int) -
         .agg(F.struct(*digests).alias("kind"))
         .select(*_FEED_DATE, F.min("local_date").over(Window.partitionBy(FEED, "kind")).alias("model_date"))
     )
-    reach = F.expr("if(length > 1, shiftleft(1L, length(bin(length - 1))), length)")
-    return balanced_join(requests, dates, _FEED_DATE, "left").withColumn("reach", reach)
+    reach = F.expr(f"if(length > {PAGE_DEPARTURES}, shiftleft(1L, length(bin(length - 1))), {PAGE_DEPARTURES})")
+    shared = {"model_date": F.coalesce("model_date", "local_date"), "reach": reach}
+    return balanced_join(requests, dates, _FEED_DATE, "left").withColumns(shared)
 
 
-def _departures(schedule: BoardSchedule, moments: DataFrame, days_back: int) -> DataFrame:
-    """The departures that some request may be shown."""
-    spans = (
-        moments.groupBy(*_TIMELINE)
-        .agg(F.min("now").alias("earliest"), F.max("now").alias("latest"), F.max("reach").alias("longest"))
-        .join(schedule.stations, STATION)
-        .withColumn("days_back", F.explode(F.sequence(F.lit(0), F.lit(days_back))))
+def _stored_with_total(rows: DataFrame, amount: Column) -> tuple[DataFrame, int]:
+    tally = Observation()
+    stored = materialize(rows.observe(tally, F.sum(amount).alias("total")))
+    return stored, int(tally.get["total"] or 0)
+
+
+def _spans(modelled: DataFrame) -> DataFrame:
+    """For each station and kind of day, when and how much is asked, and the number of `lots` that this takes."""
+    return modelled.groupBy(*_STATION_DAY).agg(
+        F.min("now").alias("earliest"),
+        F.max("now").alias("latest"),
+        F.max("length").alias("longest"),
+        F.count("*").alias("requests"),
+        F.ceil(F.count("*") / LOT_REQUESTS).alias("lots"),
     )
-    running = balanced_join(schedule.series, spans, STATION).where(covers(F.date_sub("model_date", "days_back")))
-    series = materialize(
-        shift_series(running, F.col("days_back") * -DAY)
-        .where("last_seconds >= earliest")
-        .select(*spans.columns, *SERIES, *TIE_BREAKS, "copies")
+
+
+def _wanted_series(schedule: BoardSchedule, spans: DataFrame, days_back: int) -> DataFrame:
+    """The series with departures that some request may be shown."""
+    listed = spans.where("longest > 0").drop("requests").join(schedule.stations, STATION)
+    running = (
+        schedule.series_at(balanced_join(schedule.visits, listed, STATION))
+        .withColumn("days_back", F.explode(F.sequence(F.lit(0), F.lit(days_back))))
+        .where(covers(F.date_sub("model_date", "days_back")))
     )
-    runs = upcoming(series, F.col("earliest"), F.col("latest"), F.col("longest"))
-    # No board shows more than `longest` departures of one second, or of all those after the last request.
-    # Where that is at most a page, the bound is a constant, which Spark applies before the shuffle as well.
-    rivals = Window.partitionBy(*_TIMELINE, F.least("seconds", "latest")).orderBy(*_board_order())
-    is_short = F.col("longest") <= PAGE_DEPARTURES
-    ranked = runs.where(is_short).withColumn("rank", F.row_number().over(rivals))
-    needed = ranked.where(f"rank <= {PAGE_DEPARTURES} AND rank <= longest").drop("rank").union(runs.where(~is_short))
-    return needed.select(*_TIMELINE, "seconds", "days_back", *TIE_BREAKS)
+    left = shift_series(running, F.col("days_back") * -DAY).where("last_seconds >= earliest")
+    return left.select(*listed.columns, "days_back", *SERIES, *TIE_BREAKS, "copies")
+
+
+def _board_order(seconds: Column | str) -> list[Column | str]:
+    """By time. A request, which has no `days_back`, precedes the departures of its second."""
+    return [seconds, F.desc_nulls_first("days_back"), *nulls_last(TIE_BREAKS)]
 
 
-def _board_order() -> list[Column]:
-    """By time. A moment, which has no `days_back`, precedes the departures of its second."""
-    return [F.asc("seconds"), F.desc_nulls_first("days_back"), *nulls_last(TIE_BREAKS)]
+def _within_reach(series: DataFrame) -> DataFrame:
+    """Of the series that begin after a station's last request, only the first `longest` can be on a board.
+
+    Where that is at most a page, the bound is a constant, which Spark applies before the shuffle as well.
+    """
+    is_late = F.expr(f"first_seconds >= latest AND longest <= {PAGE_DEPARTURES}")
+    rivals = Window.partitionBy(*_STATION_DAY).orderBy(*_board_order("first_seconds"))
+    ranked = series.where(is_late).withColumn("rank", F.row_number().over(rivals))
+    return ranked.where(f"rank <= {PAGE_DEPARTURES} AND rank <= longest").drop("rank").union(series.where(~is_late))
 
 
 def _timeline(schedule: BoardSchedule, requests: DataFrame, days_back: int) -> DataFrame:
-    """Departures, and the distinct moments that have any left, with the number `gone` before them and in `total`."""
-    asked = requests.where("length > 0 AND model_date IS NOT NULL").select(*_MOMENT).distinct()
-    moments = asked.withColumn("timeline", F.xxhash64(*_STATION_DAY))
-    day = Window.partitionBy(*_TIMELINE).orderBy(*_board_order())
-    earlier, all_day = (day.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.unboundedFollowing))
-    return (
-        _departures(schedule, moments, days_back)
-        .unionByName(moments.withColumnRenamed("now", "seconds"), allowMissingColumns=True)
-        .withColumns({"gone": F.count("days_back").over(earlier), "total": F.count("days_back").over(all_day)})
-        .where("gone < total")
+    """Departures, and each `request` among them, with the number of departures `gone` before them and in `total`."""
+    modelled = _with_model_dates(schedule.periods, requests, days_back)
+    spans, asked = _stored_with_total(_spans(modelled), F.col("requests"))
+    runs = "least((last_seconds - first_seconds) / headway_secs + 1, (latest - earliest) / headway_secs + longest)"
+    most_departures = F.expr(f"{runs} * least(copies, longest) * lots")
+    series, offered = _stored_with_total(_wanted_series(schedule, spans, days_back), most_departures)
+
+    crowded = materialize(spans.where("lots > 1").select(*_STATION_DAY, "lots"))
+    # A request travels as a series with a single run, at its own second.
+    readers = balanced_join(modelled, crowded, _STATION_DAY, "left").select(
+        *_STATION_DAY,
+        F.pmod(F.xxhash64(*requests.columns), F.coalesce("lots", F.lit(1))).alias("lot"),
+        F.struct(*requests.drop(*STATION).columns).alias("request"),
     )
+    as_one_run = dict.fromkeys(["first_seconds", "last_seconds", "earliest", "latest"], F.zeroifnull("request.now"))
+    as_one_run |= dict.fromkeys(["headway_secs", "longest", "copies"], F.lit(1))
+    merged = (
+        _within_reach(series)
+        .withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)))
+        .unionByName(readers, allowMissingColumns=True)
+        .repartition(task_count(requests.sparkSession, asked + offered, _ROWS_PER_TASK), *_STATION_DAY, "lot")
+        .withColumns({name: F.coalesce(name, value) for name, value in as_one_run.items()})
+        .withColumn("timeline", F.xxhash64(*_STATION_DAY, "lot"))
+    )
+    day = Window.partitionBy(*_TIMELINE).orderBy(*_board_order("seconds"))
+    earlier, all_day = (day.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.unboundedFollowing))
+    counts = {"gone": F.count("days_back").over(earlier), "total": F.count("days_back").over(all_day)}
+    return upcoming(merged, F.col("earliest"), F.col("latest"), F.col("longest")).withColumns(counts)
 
 
-def _pieces(schedule: BoardSchedule, requests: DataFrame, days_back: int) -> DataFrame:
-    """The board of each distinct moment in pieces of at most a page: `board`, and the rows `ahead` of it."""
-    size, is_moment = PAGE_DEPARTURES, F.col("reach").isNotNull()
-    pages = F.expr(f"sequence(gone DIV {size}, (least(gone + coalesce(reach, 1), total) - 1) DIV {size})")
-    departure = F.when(~is_moment, F.struct("gone", "seconds", "days_back", *SHOWN))
-    reader = F.when(is_moment, F.expr(f"struct(seconds AS now, reach, page * {size} - gone AS page_start)"))
-    piece = f"slice(departures, int(1 - least(page_start, 0)), int(least(reach - ahead, {size}))) AS board"
+def _read_pages(timeline: DataFrame, first_page: str, last_page: str) -> DataFrame:
+    """Put each row on a range of pages, and return each request once for each `page`, with its `departures`."""
+    is_request = F.col("request").isNotNull()
+    departure = F.when(~is_request, F.struct("gone", "seconds", "days_back", *SHOWN))
+    reader = F.when(is_request, F.struct("request.*", "gone"))
     return (
-        _timeline(schedule, requests, days_back)
-        .withColumn("page", F.explode(pages))
+        timeline.withColumn("page", F.explode(F.expr(f"sequence({first_page}, {last_page})")))
         .groupBy(*_TIMELINE, "page")
         .agg(F.sort_array(F.collect_list(departure)).alias("departures"), F.collect_list(reader).alias("readers"))
-        .select(*_TIMELINE, "departures", F.inline("readers"))
-        .withColumn("ahead", F.expr("int(greatest(page_start, 0))"))
-        .selectExpr("timeline", *_MOMENT, "ahead", piece)
+        .select(*STATION, "reach", "page", "departures", F.inline("readers"))
     )
 
 
@@ -125,22 +159,27 @@ def board_entries(schedule: BoardSchedule, requests: DataFrame, days_back: int =
 
     `days_back` adds the runs that the service of so many earlier dates still has after midnight.
     """
-    modelled = _with_model_dates(schedule.periods, requests, days_back)
+    size = PAGE_DEPARTURES
+    timeline = _timeline(schedule, requests.where("length > 0"), days_back).where("gone < total")
+    last_read = "least(gone + coalesce(request.length, 1), total) - 1"
+    piece = f"slice(departures, int(1 + greatest(gone - page * {size}, 0)), int(least(length - ahead, {size})))"
     return (
-        balanced_join(modelled, _pieces(schedule, modelled, days_back).drop("timeline"), _MOMENT)
-        .where("ahead < length")
-        .selectExpr("*", f"posexplode(slice(board, 1, least(length - ahead, {PAGE_DEPARTURES}))) AS (place, departure)")
+        _read_pages(timeline, f"gone DIV {size}", f"({last_read}) DIV {size}")
+        .withColumn("ahead", F.expr(f"int(greatest(page * {size} - gone, 0))"))
+        .selectExpr(*requests.columns, "ahead", f"posexplode({piece}) AS (place, departure)")
         .selectExpr(*requests.columns, "ahead + place + 1 AS position", "departure")
     )
 
 
 def attach_boards(schedule: BoardSchedule, requests: DataFrame) -> DataFrame:
-    """Each localized request with its whole `board` as one list, which is empty if there is nothing to show."""
-    modelled = _with_model_dates(schedule.periods, requests, days_back=0)
-    whole = F.flatten(F.sort_array(F.collect_list(F.struct("ahead", "board")))["board"])
-    boards = _pieces(schedule, modelled, days_back=0).groupBy("timeline", *_MOMENT).agg(whole.alias("board"))
-    own_board = "coalesce(slice(board, 1, least(length, array_size(board))), array()) AS board"
-    return balanced_join(modelled, boards, _MOMENT, "left").selectExpr(*requests.columns, own_board)
+    """Each localized request with its whole `board` as one list, which is empty if there is nothing to show.
+
+    Pages are as long as the reach here, and run on into the next, so that every board lies within a single one.
+    """
+    timeline = _timeline(schedule, requests, days_back=0)
+    pages = _read_pages(timeline, "greatest(gone - longest + 1, 0) DIV reach", "gone DIV reach")
+    board = "slice(departures, int(gone % reach + 1), least(greatest(length, 0), array_size(departures))) AS board"
+    return pages.selectExpr(*requests.columns, board)
 
 
 def board_rows(schedule: BoardSchedule, requests: DataFrame, *leading: str) -> DataFrame:

@@ -77,9 +77,9 @@ def document_fields() -> dict[str, Column]:
 
 def answer_as_documents(tables: Tables, requests: DataFrame, zone: str = defaults.LOCAL_ZONE) -> DataFrame:
     """One nested record per answerable request: the station, the local time and the list of departures."""
-    answered = attach_boards(board_schedule(tables), localize(requests, zone).where("length >= 0"))
-    named = balanced_join(answered, station_names(tables["stops"]), STATION)
-    return named.select("request_id", *STATION, *(value.alias(name) for name, value in document_fields().items()))
+    named = localize(balanced_join(requests, station_names(tables["stops"]), STATION), zone)
+    answered = attach_boards(board_schedule(tables), named.where("length >= 0"))
+    return answered.select("request_id", *STATION, *(value.alias(name) for name, value in document_fields().items()))
 
 
 def waits_by_station(schedule: BoardSchedule, requests: DataFrame, zone: str = defaults.LOCAL_ZONE) -> DataFrame:
@@ -138,7 +138,7 @@ def agency_time_boards(spark: SparkSession, data_dir: str) -> DataFrame:
 def board_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one JSON document per request, ready for a display, that says its times are scheduled and not live."""
     folder = output_folder(spark, "board_documents", output_dir)
-    return write_json(answer_as_documents(*_read_inputs(spark, data_dir)), f"{folder}/boards")
+    return write_json(answer_as_documents(*_read_inputs(spark, data_dir)), f"{folder}/boards", compressed=True)
 
 
 def request_waits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from stopwise.workspace import spread_by
 log = logging.getLogger(__name__)
 
 ROWS_PER_FILE = 5_000_000
+RECORDS_PER_GZIP_FILE = 200_000
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -20,9 +21,13 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_json(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a folder of JSON records, one a line with nulls spelled out, and return them as stored."""
-    rows.write.mode("overwrite").json(path, ignoreNullFields=False)
+def write_json(rows: DataFrame, path: str, compressed: bool = False) -> DataFrame:
+    """Replace a folder of JSON records, one a line with nulls spelled out, and return them as stored.
+
+    `compressed` files are gzipped. Such a file is read by a single task, so they are kept short.
+    """
+    packing = {"compression": "gzip", "maxRecordsPerFile": RECORDS_PER_GZIP_FILE} if compressed else {}
+    rows.write.mode("overwrite").options(**packing).json(path, ignoreNullFields=False)
     return rows.sparkSession.read.schema(rows.schema).json(path, mode="FAILFAST")
 
 

@@ -1,5 +1,6 @@
 """Answers worked out by hand on one small feed."""
 
+import gzip
 import json
 from collections import Counter
 from datetime import UTC, date, datetime
@@ -75,7 +76,8 @@ def test_documents_spell_out_nulls_and_empty_lists(spark, tmp_path):
     files = small_feed.edited("stops.txt", "S3,Cedar", "S3,")
     data_dir = folder_with(tmp_path, files, [request_at(1, "S3", "2024-01-13 09:30:07")])
     board_documents(spark, data_dir, f"{tmp_path}/out")
-    [document] = json_records(tmp_path / "out/boards")
+    parts = (tmp_path / "out/boards").glob("*.json.gz")
+    [document] = [json.loads(line) for part in parts for line in gzip.decompress(part.read_bytes()).splitlines()]
     assert (document["name"], document["server_time"], document["departures"]) == (None, "09:30:07", [])
 
 
