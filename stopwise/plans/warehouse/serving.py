@@ -1,4 +1,4 @@
-"""The questions that a rider-facing application asks of a warehouse. Naming a feed reads only its files."""
+"""The questions that a rider-facing application asks of a warehouse. Naming a feed narrows every scan to it."""
 
 from datetime import datetime
 
@@ -68,12 +68,11 @@ def served_documents(gold: Gold, request_log: DataFrame, feed: str | None = None
     The departures are those of the view. Only the runs that some request can be shown are expanded.
     """
     tables = _board_tables(gold, feed)
-    answered = attach_boards(board_schedule(tables), localize(questions(request_log)))
     stations = station_names(tables["stops"]).withColumn("is_served", F.lit(True))
+    named = localize(balanced_join(questions(request_log), stations, STATION, "left"))
     status = F.when(F.isnull("is_served"), "unknown_station").when(F.col("length") < 0, "bad_limit").otherwise("ok")
     fields = (F.when(status == "ok", value).alias(name) for name, value in document_fields().items())
-    named = balanced_join(answered, stations, STATION, "left")
-    return named.select("request_id", *STATION, status.alias("status"), *fields)
+    return attach_boards(board_schedule(tables), named).select("request_id", *STATION, status.alias("status"), *fields)
 
 
 def served_document(
@@ -104,5 +103,5 @@ def warehouse_boards(
     folder = output_folder(spark, "warehouse_boards", output_dir)
     gold = serving_layer(spark, warehouse_dir) if warehouse_dir else rebuild_serving_layer(spark, data_dir, folder)[0]
     if stop_id is None:
-        return write_json(served_documents(gold, read_requests(spark, data_dir)), f"{folder}/boards")
+        return write_json(served_documents(gold, read_requests(spark, data_dir)), f"{folder}/boards", compressed=True)
     return write_json(served_document(gold, feed, stop_id, moment, limit), f"{folder}/boards")

@@ -14,6 +14,7 @@ from tests.support.folders import as_history, write_data_folder
 # Each job with the statement that gives its rows.
 BOARD_JOBS = {
     "board_documents": "board_documents",
+    "warehouse_boards": "warehouse_boards",
 }
 
 
