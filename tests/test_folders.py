@@ -84,3 +84,12 @@ def test_one_large_file_is_shared_among_tasks(spark, tmp_path, settings):
     (scan,) = unpacked.plain.scans("frequencies")
     assert scan.select(F.spark_partition_id()).distinct().count() > 5
     assert_read_like_streams(unpacked, tmp_path, contents)
+
+
+def test_of_many_folders_only_the_large_ones_are_listed_for_spark(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("stopwise.sources.deliveries._BYTES_PER_TASK", 5000)
+    contents = {f"small {number}": f"{HEADER}\nT{number},a,b,c" for number in range(40)}
+    contents["large"] = HEADER + "\nT1,a,b,c" * 1000
+    unpacked = unpack(list_deliveries(spark, land(tmp_path, contents), unpacked=True))
+    assert unpacked.plain.locations == {("frequencies", 4): [f"{tmp_path}/large/{BATCH_ID}/frequencies.txt"]}
+    assert_read_like_streams(unpacked, tmp_path, contents)
