@@ -9,8 +9,7 @@ from stopwise.plans.catalog.stations import station_table
 from stopwise.plans.schedule.timetables import expand_departures
 from stopwise.plans.warehouse.silver import Silver, published_batches
 from stopwise.schema import FEED
-from stopwise.sources.sinks import replace_feeds
-from stopwise.sources.tables import read_by_feed
+from stopwise.sources.feed_tables import FeedTable
 from stopwise.workspace import side_by_side
 
 DEPARTURES_VIEW = "scheduled_departures"
@@ -32,12 +31,14 @@ class Gold:
         self.spark = silver.spark
         self.silver = silver
         self.root = root
+        self._lines = FeedTable(self.spark, f"{root}/dim_lines", _LINE_SCHEMA)
+        self._stations = FeedTable(self.spark, f"{root}/dim_stations", f"{STATION_SCHEMA}, stops_batch_id string")
 
     def lines(self) -> DataFrame:
-        return read_by_feed(self.spark, f"{self.root}/dim_lines", _LINE_SCHEMA)
+        return self._lines.read()
 
     def stations(self) -> DataFrame:
-        return read_by_feed(self.spark, f"{self.root}/dim_stations", f"{STATION_SCHEMA}, stops_batch_id string")
+        return self._stations.read()
 
     def offer_departures(self) -> DataFrame:
         """Register the departures view of the served feeds over the typed tables as they are now, and return it."""
@@ -56,15 +57,15 @@ class Gold:
         typed = self.silver.read(*batches)
         routes, stop_times, stops = (typed[name].join(batches[name], FEED, "left_semi") for name in batches)
         catalogs = {
-            "dim_lines": (line_table(routes, stop_times), ["routes", "stop_times"]),
-            "dim_stations": (station_table(stops), ["stops"]),
+            self._lines: (line_table(routes, stop_times), ["routes", "stop_times"]),
+            self._stations: (station_table(stops), ["stops"]),
         }
 
-        def write(name: str) -> None:
-            rows, sources = catalogs[name]
+        def write(catalog: FeedTable) -> None:
+            rows, sources = catalogs[catalog]
             lineage = (F.col("tables")[table]["batch_id"].alias(f"{table}_batch_id") for table in sources)
             stamped = balanced_join(rows, checks.select(FEED, *lineage), [FEED])
-            replace_feeds(stamped, f"{self.root}/{name}", batches[sources[0]], keep_others)
+            catalog.replace(stamped, batches[sources[0]], keep_others)
 
         side_by_side(self.spark, write, catalogs)
 

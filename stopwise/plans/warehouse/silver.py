@@ -1,4 +1,4 @@
-"""The typed layer: six dimension and two fact tables, partitioned by feed."""
+"""The typed layer: six dimension and two fact tables, in which feeds are replaced whole."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from stopwise.plans.snapshot.batches import TABLE_BATCH, keep_batches, with_lineage_names
 from stopwise.plans.snapshot.typed_tables import conform, is_sound_row
 from stopwise.schema import BATCH, FEED, TABLES, Tables
-from stopwise.sources.sinks import replace_feeds
-from stopwise.sources.tables import read_by_feed, stack_tables
+from stopwise.sources.feed_tables import FeedTable
+from stopwise.sources.tables import stack_tables
 from stopwise.workspace import side_by_side
 
 CHECK_SCHEMA = (
@@ -53,11 +53,7 @@ class Silver:
     def read(self, *names: str) -> Tables:
         """The named tables, or all eight, as stored now. Any transformation in this library accepts them."""
         names = names or tuple(TABLES)
-
-        def stored(name: str) -> DataFrame:
-            return read_by_feed(self.spark, self._path(name), TABLES[name].typed_schema)
-
-        return dict(zip(names, side_by_side(self.spark, stored, names)))
+        return dict(zip(names, side_by_side(self.spark, FeedTable.read, map(self._table, names))))
 
     def replace(self, history: Tables, checks: DataFrame) -> None:
         """Rewrite all tables of the feeds that passed their check, from the batches that were checked."""
@@ -65,7 +61,7 @@ class Silver:
         raw = keep_batches(history, passed.select("table_name", FEED, "figures.batch_id"))
 
         def write(name: str) -> None:
-            replace_feeds(conform(name, raw[name]), self._path(name), published_batches(checks, name))
+            self._table(name).replace(conform(name, raw[name]), published_batches(checks, name))
 
         side_by_side(self.spark, write, TABLES)
 
@@ -74,5 +70,5 @@ class Silver:
         stored = stack_tables({name: rows.select(FEED) for name, rows in self.read().items()})
         return stored.groupBy(FEED, "table_name").agg(F.count("*").alias("written_rows"))
 
-    def _path(self, name: str) -> str:
-        return f"{self.root}/{TABLES[name].typed_name}"
+    def _table(self, name: str) -> FeedTable:
+        return FeedTable(self.spark, f"{self.root}/{TABLES[name].typed_name}", TABLES[name].typed_schema)
