@@ -15,6 +15,7 @@ from tests.support.folders import as_history, write_data_folder
 BOARD_JOBS = {
     "board_documents": "board_documents",
     "warehouse_boards": "warehouse_boards",
+    "boards_as_published": "boards_as_published",
 }
 
 
