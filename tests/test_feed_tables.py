@@ -12,6 +12,7 @@ SCHEMA = "source_category string, edition int"
 
 REFRESH_JOBS = [
     "stream_ingest",
+    "feed_refresh",
 ]
 
 
