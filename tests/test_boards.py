@@ -16,6 +16,7 @@ BOARD_JOBS = {
     "board_documents": "board_documents",
     "warehouse_boards": "warehouse_boards",
     "boards_as_published": "boards_as_published",
+    "stream_boards": "departure_boards",
 }
 
 
