@@ -17,6 +17,7 @@ BOARD_JOBS = {
     "warehouse_boards": "warehouse_boards",
     "boards_as_published": "boards_as_published",
     "stream_boards": "departure_boards",
+    "departure_boards": "departure_boards",
 }
 
 
