@@ -18,6 +18,7 @@ BOARD_JOBS = {
     "boards_as_published": "boards_as_published",
     "stream_boards": "departure_boards",
     "departure_boards": "departure_boards",
+    "agency_time_boards": "agency_time_boards",
 }
 
 
