@@ -19,6 +19,7 @@ BOARD_JOBS = {
     "stream_boards": "departure_boards",
     "departure_boards": "departure_boards",
     "agency_time_boards": "agency_time_boards",
+    "overnight_boards": "overnight_boards",
 }
 
 
