@@ -1,7 +1,8 @@
 """Repeated snapshots folded into ranges of batches."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,10 +50,24 @@ def station_versions(raw_stops: DataFrame) -> DataFrame:
     )
 
 
+def _count_close_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows of each Arrow batch with their `copies`, so that a flood is not shuffled to a single task."""
+    columns = rows.columns
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = pa.table(batch).group_by(columns, use_threads=False).aggregate([([], "count_all")])
+            yield from counts.rename_columns({"count_all": "copies"}).select([*columns, "copies"]).to_batches()
+
+    return rows.mapInArrow(counted, rows.selectExpr("*", "CAST(NULL AS BIGINT) AS copies").schema)
+
+
 def compact(table: str, raw: DataFrame, batches: DataFrame) -> DataFrame:
     """A raw table as distinct rows, each with its `copies` per batch and a range of batches that hold that many."""
     columns = TABLES[table].columns
-    sightings = with_lineage_names(raw).groupBy(*BATCH, *columns).agg(F.count("*").alias("copies"))
+    # All batches of a content meet in one task, so counting, ordering and folding them share a single shuffle.
+    by_content = _count_close_copies(with_lineage_names(raw).select(*BATCH, *columns)).repartition(FEED, *columns)
+    sightings = by_content.groupBy(*BATCH, *columns).agg(F.sum("copies").alias("copies"))
     return unbroken_series(sightings, [*columns, "copies"], batches).drop("next_batch_id")
 
 
