@@ -27,9 +27,11 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
 
 def with_salt(rows: DataFrame, keys: Sequence[str], lot_rows: int) -> DataFrame:
     """Add a `salt` that deals each non-null key's distinct rows into lots of about `lot_rows`, by their content."""
-    lots = rows.groupBy(*keys).agg(F.ceil(F.count("*") / lot_rows).alias("_lots"))
-    salt = F.pmod(F.xxhash64(*rows.columns), "_lots").alias("salt")
-    return balanced_join(rows, lots, keys).select(*rows.columns, salt)
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / lot_rows).alias("_lots"))
+    # Stored, the few crowded keys are known to be small and are broadcast, so the rows are not shuffled for this.
+    crowded = materialize(sizes.where("_lots > 1"))
+    salt = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_lots", F.lit(1))).alias("salt")
+    return balanced_join(rows, crowded, keys, "left").dropna(subset=list(keys)).select(*rows.columns, salt)
 
 
 def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], row_weight: int = 1) -> DataFrame:

@@ -36,20 +36,25 @@ def _judge_rows(table: str, raw: DataFrame) -> DataFrame:
         .withColumns(blanks_as_null)
         .groupBy(FEED, *layout.columns, F.when(~sound, "malformed").when(lacks_key, "null_key").alias("reason"))
         .agg(F.count("*").alias("copies"))
-        .withColumn("key", F.struct(*(value.alias(name) for name, value in key.items())))
-    )
+    ).withColumn("key", F.struct(*(value.alias(name) for name, value in key.items())))
+    # Few keys have rival rows. They are found by a digest, so that only their rows are shuffled whole.
+    eligible = rows.where("reason IS NULL").withColumn("digest", F.xxhash64(FEED, "key"))
+    contested = materialize(eligible.groupBy("digest").count().where("count > 1").select("digest"))
+    rivals = balanced_join(eligible, contested, ["digest"], "left_semi")
     nulls_last = F.struct(*(part for name in layout.columns for part in (F.isnull(name), F.col(name))))
-    firsts = rows.where("reason IS NULL").groupBy(FEED, "key").agg(F.min(nulls_last).alias("first"))
+    firsts = materialize(rivals.groupBy(FEED, "key").agg(F.min(nulls_last).alias("first")))
     reason = F.coalesce("reason", F.when(nulls_last != F.col("first"), "repeated_key")).alias("reason")
     compared = balanced_join(rows, firsts, [FEED, "key"], "left")
     return materialize(compared.select(FEED, *layout.columns, "copies", reason))
 
 
 def _judge_reference(rows: DataFrame, target: str, targets: DataFrame) -> DataFrame:
+    """Give a `reason` to the rows that point to nothing. They are joined with the few unknown ids, not all known."""
     column = TABLES[target].key[0]
-    kept = targets.where("reason IS NULL").select(FEED, column, F.lit(True).alias("is_known")).distinct()
-    reason = F.coalesce("reason", F.when(F.isnull("is_known"), f"unknown_{column}"))
-    return balanced_join(rows, kept, [FEED, column], "left").withColumn("reason", reason).select(*rows.columns)
+    named, kept = (side.select(FEED, column).distinct() for side in (rows, targets.where("reason IS NULL")))
+    unknown = materialize(named.join(kept, [FEED, column], "left_anti").withColumn("is_unknown", F.lit(True)))
+    reason = F.coalesce("reason", F.when(F.isnull(column) | F.col("is_unknown"), f"unknown_{column}"))
+    return balanced_join(rows, unknown, [FEED, column], "left").withColumn("reason", reason).select(*rows.columns)
 
 
 def _as_lists(tables: Tables, *more: str) -> DataFrame:
