@@ -62,12 +62,13 @@ def board_schedule(tables: Tables) -> BoardSchedule:
     """Join the typed BOARD_TABLES into the form that boards are read from."""
     routes = tables["routes"].selectExpr(*LINE, "short_name AS line_short_name", "long_name AS line_long_name", "color")
     periods = service_periods(tables["calendar"])
+    # The joins that widen or multiply a trip's row come last.
     trip_series = (
         _counted(tables["trips"].select(*TRIP, "route_id", "service_id", "headsign"), "trip_rows")
-        .transform(balanced_join, _counted(routes, "route_rows"), LINE)
+        .transform(balanced_join, trip_extents(tables["stop_times"]), TRIP)
         .transform(balanced_join, _counted(periods, "calendar_rows"), SERVICE)
+        .transform(balanced_join, _counted(routes, "route_rows"), LINE)
         .transform(balanced_join, _counted(run_series(tables["frequencies"]), "band_rows"), TRIP)
-        .transform(balanced_join, trip_extents(tables["stop_times"]), TRIP)
         .withColumn("copies", F.expr("trip_rows * route_rows * calendar_rows * band_rows"))
     )
     timed = tables["stop_times"].where("arrival_seconds IS NOT NULL")

@@ -35,14 +35,19 @@ _STATION_DAY = [*STATION, "model_date", "reach"]
 _TIMELINE = ["timeline", *_STATION_DAY, "lot"]
 
 
-def localize(requests: DataFrame, zone: Column | str = defaults.LOCAL_ZONE) -> DataFrame:
-    """Store each distinct request with its `local_date`, its second of that day as `now`, and the `length` wanted."""
+def in_local_time(requests: DataFrame, zone: Column | str = defaults.LOCAL_ZONE) -> DataFrame:
+    """Replace `as_of` by its `local_date` and its second of that day as `now`, and `row_limit` by a `length`."""
     local = {
         "local_date": local_date("as_of", zone),
         "now": local_second("as_of", zone),
         "length": F.coalesce("row_limit", F.lit(defaults.BOARD_LENGTH)),
     }
-    return materialize(requests.distinct().withColumns(local))
+    return requests.withColumns(local).drop("as_of", "row_limit")
+
+
+def localize(requests: DataFrame, zone: Column | str = defaults.LOCAL_ZONE) -> DataFrame:
+    """Store each distinct request `in_local_time`."""
+    return materialize(in_local_time(requests.distinct(), zone))
 
 
 def _with_model_dates(periods: DataFrame, requests: DataFrame, days_back: int) -> DataFrame:

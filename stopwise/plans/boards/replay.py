@@ -1,7 +1,7 @@
 """Past requests answered from the schedule that was loaded at their time.
 
 An edition of a feed is a span of time in which none of its tables changes batch. Each edition that
-some request falls into is given a name and then treated as a feed of its own.
+some request falls into is given a number and then treated as a feed of its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -35,7 +35,6 @@ def feed_editions(history: Tables) -> DataFrame:
         .groupBy(FEED, *history)
         .agg(F.min("known_at").alias("valid_from"))
         .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(FEED).orderBy("valid_from")))
-        .withColumn("edition", F.concat_ws("@", FEED, F.unix_micros("valid_from")))
     )
 
 
@@ -43,17 +42,20 @@ def _editions_by_day(editions: DataFrame, requests: DataFrame) -> DataFrame:
     """The editions in force on each `utc_date` with requests, so that a request is compared with those alone."""
     day = F.col("utc_date")
     overlaps = day.between(local_date("valid_from", "UTC"), F.coalesce(local_date("valid_to", "UTC"), day))
-    return requests.select(FEED, "utc_date").distinct().join(editions, FEED).where(overlaps)
+    days = requests.select(FEED, "utc_date").distinct().join(editions, FEED).where(overlaps)
+    # Stored, they are broadcast while their real size allows, and the requests are not shuffled to meet them.
+    return materialize(days.select(FEED, "utc_date", "valid_from", "valid_to", "edition", "stop_times"))
 
 
 def replay(history: Tables, requests: DataFrame, zone: str = defaults.LOCAL_ZONE) -> DataFrame:
     """Each request's board from the edition in force at its `as_of`, naming the stop-time batch it came from."""
-    requests = localize(requests, zone).withColumn("utc_date", local_date("as_of", "UTC"))
-    editions = materialize(feed_editions(history))
-    placed = materialize(
-        balanced_join(requests, _editions_by_day(editions, requests), [FEED, "utc_date"])
+    dated = requests.withColumn("utc_date", local_date("as_of", "UTC"))
+    editions = materialize(feed_editions(history).withColumn("edition", F.monotonically_increasing_id()))
+    placed = (
+        balanced_join(dated, _editions_by_day(editions, dated), [FEED, "utc_date"])
         .where("as_of >= valid_from AND (valid_to IS NULL OR as_of < valid_to)")
         .selectExpr(*requests.drop(FEED).columns, f"edition AS {FEED}", "stop_times AS stop_times_batch_id")
+        .transform(localize, zone)
     )
     asked = editions.join(placed.selectExpr(f"{FEED} AS edition").distinct(), "edition")
     used = materialize(asked.unpivot([FEED, "edition"], list(history), "table_name", "batch_id"))

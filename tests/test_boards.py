@@ -39,3 +39,20 @@ def test_single_departures_are_never_shuffled(spark, tmp_path, name):
 def test_dealing_a_crowded_station_into_lots_changes_nothing(spark, messy_dir, monkeypatch, name):
     monkeypatch.setattr(lookup, "LOT_REQUESTS", 2)
     assert_same_rows(all_jobs()[name](spark, messy_dir), stated(name, messy_dir))
+
+
+def shuffles_per_request(spark, folder, name: str) -> float:
+    """Answer many requests to the small feed, and count the rows shuffled for each."""
+    moments = (datetime(2024, 1, 8, tzinfo=UTC) + timedelta(seconds=number / 3) for number in range(3000))
+    requests = [(number, "demo", "S1", as_of, 1, None, as_of) for number, as_of in enumerate(moments)]
+    data_dir = write_data_folder(folder, as_history(small_feed.FILES, "demo", "20240101T000000Z"), requests)
+    with spending(spark) as spent:
+        found = rows_of(all_jobs()[name](spark, data_dir))
+    assert_same_rows(found, stated(BOARD_JOBS[name], data_dir))
+    assert len(found) == len(requests)
+    return spent["shuffled_rows"] / len(requests)
+
+
+def test_requests_are_not_shuffled_to_find_their_edition(spark, tmp_path, stored_plans):
+    assert shuffles_per_request(spark, tmp_path, "boards_as_published") < 2.5
+    assert not any("as_of:timestamp" in plan and "request_id:bigint,source" in plan for plan in stored_plans)
