@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stopwise.plans.boards.candidates import BOARD_TABLES, BoardSchedule, board_schedule
-from stopwise.plans.boards.requests import answer, questions
+from stopwise.plans.boards.lookup import board_rows, in_local_time
+from stopwise.plans.boards.requests import questions
 from stopwise.plans.snapshot.typed_tables import read_current
 from stopwise.schema import Tables
 from stopwise.sources.tables import stream_requests
@@ -33,9 +34,11 @@ def start_boards(
     schedule = BoardSchedule(*side_by_side(requests.sparkSession, materialize, board_schedule(tables)))
 
     def answer_batch(new_requests: DataFrame, number: int) -> None:
-        answers.write(number, answer(schedule, questions(new_requests)))
+        # A micro-batch arrives stored and without repeats.
+        answers.write(number, board_rows(schedule, new_requests))
 
-    return start(first_deliveries(requests, ["request_id"], horizon), root, answer_batch, every)
+    needed = requests.drop("viewer_id") if horizon else requests.drop("viewer_id", "logged_at")
+    return start(in_local_time(questions(first_deliveries(needed, ["request_id"], horizon))), root, answer_batch, every)
 
 
 def stream_boards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

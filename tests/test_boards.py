@@ -56,3 +56,7 @@ def shuffles_per_request(spark, folder, name: str) -> float:
 def test_requests_are_not_shuffled_to_find_their_edition(spark, tmp_path, stored_plans):
     assert shuffles_per_request(spark, tmp_path, "boards_as_published") < 2.5
     assert not any("as_of:timestamp" in plan and "request_id:bigint,source" in plan for plan in stored_plans)
+
+
+def test_a_stream_drops_repeated_requests_only_once(spark, tmp_path):
+    assert shuffles_per_request(spark, tmp_path, "stream_boards") < 2.5
