@@ -7,13 +7,13 @@ from stopwise import defaults
 from stopwise.functions.clock import is_named_zone, second_label
 from stopwise.operators.joins import balanced_join
 from stopwise.plans.boards.candidates import BOARD_TABLES, BoardSchedule, board_schedule
-from stopwise.plans.boards.lookup import attach_boards, board_entries, board_rows, localize, shown_fields
+from stopwise.plans.boards.lookup import attach_boards, board_entries, board_rows, in_local_time, localize, shown_fields
 from stopwise.plans.snapshot.batches import with_lineage_names
 from stopwise.plans.snapshot.typed_tables import read_current, read_current_table
 from stopwise.schema import FEED, STATION, Tables
 from stopwise.sources.sinks import set_aside, write_json
 from stopwise.sources.tables import read_raw, read_requests
-from stopwise.workspace import output_folder
+from stopwise.workspace import materialize, output_folder
 
 SCHEDULE_NOTE = "These times come from the published schedule and are not live."
 SHORT_WAIT_SECONDS = 600
@@ -26,9 +26,12 @@ def questions(request_log: DataFrame) -> DataFrame:
 
 def refused_requests(requests: DataFrame, stops: DataFrame) -> DataFrame:
     """The requests that cannot be answered, with the `reason`: 'unknown_station' or 'negative_limit'."""
-    listed = stops.select(*STATION, F.lit(True).alias("is_listed")).distinct()
-    reason = F.when(F.col("is_listed").isNull(), "unknown_station").when(F.col("row_limit") < 0, "negative_limit")
-    judged = balanced_join(requests, listed, STATION, "left").select(*requests.columns, reason.alias("reason"))
+    asked, listed = (rows.select(*STATION).distinct() for rows in (requests, stops))
+    # Stored, the unknown stations are broadcast while their real size allows, so no request is shuffled for this.
+    unknown = materialize(asked.join(listed, STATION, "left_anti").withColumn("is_unknown", F.lit(True)))
+    is_unknown = F.col("is_unknown") | F.isnull(FEED) | F.isnull("stop_id")
+    reason = F.when(is_unknown, "unknown_station").when(F.col("row_limit") < 0, "negative_limit")
+    judged = balanced_join(requests, unknown, STATION, "left").select(*requests.columns, reason.alias("reason"))
     return judged.where("reason IS NOT NULL")
 
 
@@ -118,10 +121,9 @@ def departure_boards(spark: SparkSession, data_dir: str, output_dir: str | None
     """Answer every request with its own station, moment and limit, and set aside those that cannot be."""
     tables, requests = _read_inputs(spark, data_dir)
     folder = output_folder(spark, "departure_boards", output_dir)
-    local = localize(requests)
-    refused = refused_requests(local.select(*requests.columns), tables["stops"])
-    set_aside(refused, f"{folder}/refused_requests", "unanswerable requests")
-    return board_rows(board_schedule(tables), local)
+    asked = materialize(requests.distinct())
+    set_aside(refused_requests(asked, tables["stops"]), f"{folder}/refused_requests", "unanswerable requests")
+    return board_rows(board_schedule(tables), in_local_time(asked))
 
 
 def overnight_boards(spark: SparkSession, data_dir: str) -> DataFrame:

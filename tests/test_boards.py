@@ -6,8 +6,9 @@ import pytest
 
 from stopwise.jobs import all_jobs
 from stopwise.plans.boards import lookup
+from stopwise.plans.boards.requests import refused_requests
 from tests.support import small_feed
-from tests.support.compare import assert_same_rows, rows_of, stated
+from tests.support.compare import assert_same_rows, rows_of, stated, table_of, tuples_of
 from tests.support.costs import spending
 from tests.support.folders import as_history, write_data_folder
 
@@ -60,3 +61,15 @@ def test_requests_are_not_shuffled_to_find_their_edition(spark, tmp_path, stored
 
 def test_a_stream_drops_repeated_requests_only_once(spark, tmp_path):
     assert shuffles_per_request(spark, tmp_path, "stream_boards") < 2.5
+
+
+def test_refusing_a_few_requests_does_not_shuffle_the_others(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    stops = spark.range(1000).selectExpr("'demo' AS source_category", "concat('S', id) AS stop_id")
+    odd = [(-1, "demo", "X", -1), (-2, "demo", None, 1), (-3, None, "S1", 1), (-4, "demo", "S1", -1)]
+    requests = table_of(spark, odd, "request_id bigint, source_category string, stop_id string, row_limit int")
+    requests = requests.union(spark.range(20_000).selectExpr("id", "'demo'", "concat('S', id % 5)", "int(id % 3)"))
+    with spending(spark) as spent:
+        refused = tuples_of(refused_requests(requests, stops), "request_id", "reason")
+    assert refused == [(-4, "negative_limit"), *((number, "unknown_station") for number in (-3, -2, -1))]
+    assert spent["shuffled_rows"] < 5000
