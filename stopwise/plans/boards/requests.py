@@ -52,7 +52,8 @@ def answer_overnight(schedule: BoardSchedule, requests: DataFrame, zone: str = d
 
 def answer_in_feed_zones(tables: Tables, requests: DataFrame, fallback_zone: str = defaults.LOCAL_ZONE) -> DataFrame:
     """Each request's board by the wall clock of its feed: the least valid zone that the feed's operators name."""
-    zones = (
+    # Stored, the zones are known to be few however long the history is, and the requests are not shuffled by feed.
+    zones = materialize(
         tables["agency"]
         .where(is_named_zone(F.col("agency_timezone")))
         .groupBy(FEED)

@@ -1,6 +1,7 @@
 """What answering board requests shuffles. The requests are made up for the tests."""
 
 from datetime import UTC, datetime, timedelta
+from hashlib import sha256
 
 import pytest
 
@@ -42,11 +43,12 @@ def test_dealing_a_crowded_station_into_lots_changes_nothing(spark, messy_dir, m
     assert_same_rows(all_jobs()[name](spark, messy_dir), stated(name, messy_dir))
 
 
-def shuffles_per_request(spark, folder, name: str) -> float:
+def shuffles_per_request(spark, folder, name: str, other_files: dict[str, str] | None = None) -> float:
     """Answer many requests to the small feed, and count the rows shuffled for each."""
     moments = (datetime(2024, 1, 8, tzinfo=UTC) + timedelta(seconds=number / 3) for number in range(3000))
     requests = [(number, "demo", "S1", as_of, 1, None, as_of) for number, as_of in enumerate(moments)]
-    data_dir = write_data_folder(folder, as_history(small_feed.FILES, "demo", "20240101T000000Z"), requests)
+    history = as_history(small_feed.FILES | (other_files or {}), "demo", "20240101T000000Z")
+    data_dir = write_data_folder(folder, history, requests)
     with spending(spark) as spent:
         found = rows_of(all_jobs()[name](spark, data_dir))
     assert_same_rows(found, stated(BOARD_JOBS[name], data_dir))
@@ -73,3 +75,10 @@ def test_refusing_a_few_requests_does_not_shuffle_the_others(spark, settings):
         refused = tuples_of(refused_requests(requests, stops), "request_id", "reason")
     assert refused == [(-4, "negative_limit"), *((number, "unknown_station") for number in (-3, -2, -1))]
     assert spent["shuffled_rows"] < 5000
+
+
+def test_requests_are_not_shuffled_to_find_their_zone(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    header, operator = small_feed.FILES["agency.txt"].splitlines()[:2]
+    operators = "\n".join([header, *(f"{sha256(bytes(number)).hexdigest()}{operator}" for number in range(5000))])
+    assert shuffles_per_request(spark, tmp_path, "agency_time_boards", {"agency.txt": operators}) < 2.5
