@@ -50,11 +50,15 @@ def localize(requests: DataFrame, zone: Column | str = defaults.LOCAL_ZONE) -> D
     return materialize(in_local_time(requests.distinct(), zone))
 
 
+def _reach(length: str) -> Column:
+    """A board's length rounded up to a power of two, and at least a page."""
+    return F.expr(f"if({length} > {PAGE_DEPARTURES}, shiftleft(1L, length(bin({length} - 1))), {PAGE_DEPARTURES})")
+
+
 def _with_model_dates(periods: DataFrame, requests: DataFrame, days_back: int) -> DataFrame:
     """Add what lets requests share a timeline: a `model_date` and a `reach`.
 
     Dates covered by the same service periods have the same timetable, so the first stands for them all.
-    The reach is the length rounded up to a power of two, and at least a page.
     """
     digests = (F.bit_xor(F.xxhash64(F.lit(seed), *PERIOD, "days_back")) for seed in range(2))
     dates = materialize(
@@ -65,8 +69,7 @@ def _with_model_dates(periods: DataFrame, requests: DataFrame, days_back: int) -
         .agg(F.struct(*digests).alias("kind"))
         .select(*_FEED_DATE, F.min("local_date").over(Window.partitionBy(FEED, "kind")).alias("model_date"))
     )
-    reach = F.expr(f"if(length > {PAGE_DEPARTURES}, shiftleft(1L, length(bin(length - 1))), {PAGE_DEPARTURES})")
-    shared = {"model_date": F.coalesce("model_date", "local_date"), "reach": reach}
+    shared = {"model_date": F.coalesce("model_date", "local_date"), "reach": _reach("length")}
     return balanced_join(requests, dates, _FEED_DATE, "left").withColumns(shared)
 
 
@@ -87,11 +90,29 @@ def _spans(modelled: DataFrame) -> DataFrame:
     )
 
 
+def _series_by_span(schedule: BoardSchedule, spans: DataFrame) -> DataFrame:
+    """Each span with every series at its station.
+
+    A stop time travels to its trip once, with a whole year of its station's spans as one flat list of numbers,
+    which is much smaller than a row or a struct for each.
+    """
+    names = ["day_number", "earliest", "latest", "longest", "lots"]
+    packed = F.flatten(F.collect_list(F.array(*names).cast("array<int>"))).alias("spans")
+    years = spans.withColumn("day_number", F.unix_date("model_date")).groupBy(*STATION, F.year("model_date"))
+    return (
+        schedule.series_at(balanced_join(schedule.visits, years.agg(packed).select(*STATION, "spans"), STATION))
+        .withColumn("span", F.explode(F.expr(f"sequence(0, size(spans) - 1, {len(names)})")))
+        .withColumns({name: F.get("spans", F.col("span") + place) for place, name in enumerate(names)})
+        .withColumns({name: F.col(name).cast("long") for name in ("earliest", "latest", "lots")})
+        .withColumns({"model_date": F.date_from_unix_date("day_number"), "reach": _reach("longest")})
+    )
+
+
 def _wanted_series(schedule: BoardSchedule, spans: DataFrame, days_back: int) -> DataFrame:
     """The series with departures that some request may be shown."""
     listed = spans.where("longest > 0").drop("requests").join(schedule.stations, STATION)
     running = (
-        schedule.series_at(balanced_join(schedule.visits, listed, STATION))
+        _series_by_span(schedule, listed)
         .withColumn("days_back", F.explode(F.sequence(F.lit(0), F.lit(days_back))))
         .where(covers(F.date_sub("model_date", "days_back")))
     )

@@ -1,5 +1,6 @@
 """The small feed with many more stop times. It is made up for the tests."""
 
+from collections.abc import Sequence
 from pathlib import Path
 
 from tests.support import small_feed
@@ -8,7 +9,7 @@ from tests.support.folders import as_history, write_data_folder
 STOP_TIMES = 6000
 
 
-def write_busy_folder(folder: Path) -> str:
+def write_busy_folder(folder: Path, requests: Sequence[tuple] = ()) -> str:
     """A data folder in which three trips circle through the three stations."""
     header = small_feed.FILES["stop_times.txt"].splitlines()[0]
     calls = [
@@ -17,4 +18,4 @@ def write_busy_folder(folder: Path) -> str:
         for number in range(STOP_TIMES // 3)
     ]
     files = {**small_feed.FILES, "stop_times.txt": "\n".join([header, *calls])}
-    return write_data_folder(folder, as_history(files, "demo", "20240101T000000Z"))
+    return write_data_folder(folder, as_history(files, "demo", "20240101T000000Z"), requests)

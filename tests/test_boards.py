@@ -9,6 +9,7 @@ from stopwise.jobs import all_jobs
 from stopwise.plans.boards import lookup
 from stopwise.plans.boards.requests import refused_requests
 from tests.support import small_feed
+from tests.support.busy_feed import STOP_TIMES, write_busy_folder
 from tests.support.compare import assert_same_rows, rows_of, stated, table_of, tuples_of
 from tests.support.costs import spending
 from tests.support.folders import as_history, write_data_folder
@@ -82,3 +83,16 @@ def test_requests_are_not_shuffled_to_find_their_zone(spark, tmp_path, settings)
     header, operator = small_feed.FILES["agency.txt"].splitlines()[:2]
     operators = "\n".join([header, *(f"{sha256(bytes(number)).hexdigest()}{operator}" for number in range(5000))])
     assert shuffles_per_request(spark, tmp_path, "agency_time_boards", {"agency.txt": operators}) < 2.5
+
+
+def test_stop_times_are_not_shuffled_again_for_each_kind_of_day(spark, tmp_path):
+    def shuffled_rows(days: int) -> int:
+        moments = (datetime(2024, 1, 8, tzinfo=UTC) + timedelta(days=number) for number in range(days))
+        requests = [(number, "demo", "S1", as_of, 1, None, as_of) for number, as_of in enumerate(moments)]
+        data_dir = write_busy_folder(tmp_path / str(days), requests)
+        with spending(spark) as spent:
+            boards = all_jobs()["overnight_boards"](spark, data_dir)
+        assert_same_rows(boards, stated("overnight_boards", data_dir))
+        return spent["shuffled_rows"]
+
+    assert shuffled_rows(days=7) - shuffled_rows(days=1) < STOP_TIMES / 10
