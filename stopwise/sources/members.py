@@ -10,12 +10,13 @@ import lzma
 import zipfile
 import zlib
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from functools import partial
 from itertools import chain, islice
 from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -34,6 +35,9 @@ _RECORDS_PER_BATCH = 10_000
 # For each table that a delivery holds, a function that opens its file.
 Members = dict[str, Callable[[], BinaryIO]]
 
+# A file's header and some of its records.
+Lot = tuple[list[str], list[list[str]]]
+
 
 class StorageError(Exception):
     """The storage failed, which says nothing about the delivery: the task must fail and be tried again."""
@@ -106,13 +110,14 @@ def read_headers(folder: str) -> Iterator[tuple[str, list[str]]]:
                 yield table, _header(_records(stream))
 
 
-def _declared_fields(records: list[list[str]], header: list[str], table: str) -> list[pa.Array]:
-    rows = pa.array(records, pa.list_(pa.string()))
+def declared_fields(table: str, lots: Sequence[Lot]) -> list[pa.Array]:
+    """A table's declared columns over some lots, each read by its own header. Empty and absent fields are null."""
+    rows = pa.array(list(chain.from_iterable(records for _, records in lots)), pa.list_(pa.string()))
+    starts, sizes = rows.offsets.to_numpy()[:-1], [len(records) for _, records in lots]
 
     def column(name: str) -> pa.Array:
-        if name not in header:
-            return pa.nulls(len(rows), pa.string())
-        fields = pc.list_element(rows, header.index(name))
+        places = np.repeat([header.index(name) if name in header else -1 for header, _ in lots], sizes)
+        fields = rows.values.take(pa.array(starts + places, mask=places < 0))
         return pc.if_else(pc.equal(fields, ""), None, fields)
 
     return [column(name) for name in TABLES[table].columns]
@@ -133,7 +138,11 @@ class Reading:
 
     def columns(self) -> Iterator[tuple[str, list[pa.Array]]]:
         """Lots of records as a table's name and declared columns, up to the first fault. Empty fields are null."""
-        return ((table, _declared_fields(records, header, table)) for table, header, records in self._lots)
+        return ((table, declared_fields(table, [lot])) for table, lot in self.lots())
+
+    def lots(self) -> Iterator[tuple[str, Lot]]:
+        """The same records as their files have them."""
+        return ((table, (header, records)) for table, header, records in self._lots)
 
     def verdict(self) -> tuple[str, dict[str, int] | None]:
         """Read what is left; give the status and, if that is 'ok', the number of records in each table file."""

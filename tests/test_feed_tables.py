@@ -3,7 +3,7 @@
 import pytest
 
 from stopwise.jobs import all_jobs
-from stopwise.sources import feed_tables, files
+from stopwise.sources import deliveries, feed_tables, files
 from tests.support import small_feed
 from tests.support.compare import table_of, tuples_of
 from tests.support.folders import write_data_folder, zipped
@@ -46,3 +46,19 @@ def test_feeds_move_between_own_and_shared_files_and_a_crash_changes_nothing(spa
             patch.setattr(files, "write_note", crash)
             replace("abcd", -1)
         assert tuples_of(table.read()) == sorted(expected.items())
+
+
+@pytest.mark.parametrize(("held_records", "batch_count"), [(1000, 2), (50, 5)])
+def test_small_archives_share_batches_and_keep_their_own_headers(monkeypatch, held_records, batch_count):
+    monkeypatch.setattr(deliveries, "_HELD_RECORDS", held_records)
+    layouts = ["agency_id,agency_name\n{0},a\n{0},", "extra,Agency_Name,agency_id\nx,a,{0}\nx,,{0}"]
+    archives = [
+        {"source_category": str(feed), "batch_id": "b", "delivery": zipped({"agency.txt": layout.format(feed)})}
+        for feed, layout in enumerate(layouts * 50)
+    ]
+    *records, verdicts = batches = list(deliveries._staged_rows(archives, allow_missing=True))
+    columns = ["source_category", "field_0", "field_1", "field_2"]
+    found = [tuple(row.values()) for batch in records for row in batch.select(columns).to_pylist()]
+    assert found == [(str(feed), str(feed), name, None) for feed in range(100) for name in ("a", None)]
+    assert verdicts["records"].to_pylist() == [[("agency", 2)]] * 100
+    assert len(batches) == batch_count
