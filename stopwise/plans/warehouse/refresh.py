@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.operators.joins import balanced_join
-from stopwise.plans.snapshot.batches import current_rows, keep_batches
+from stopwise.plans.snapshot.batches import TABLE_BATCH, current_rows, keep_batches
 from stopwise.plans.warehouse.bronze import ADOPTED, Bronze
 from stopwise.plans.warehouse.gold import Gold
 from stopwise.plans.warehouse.ingest import land_downloads
-from stopwise.plans.warehouse.silver import CHECK_SCHEMA, Silver, check_feeds
+from stopwise.plans.warehouse.silver import CHECK_SCHEMA, Silver, batch_figures, check_feeds
 from stopwise.schema import FEED, TABLES
 from stopwise.sources.landing import list_deliveries
 from stopwise.sources.tables import read_history, read_stored, union_all
@@ -58,21 +58,25 @@ class Warehouse:
         """Check the feeds that gained raw rows, and replace the typed and serving rows of those that pass.
 
         A refused feed keeps what it had. Checks are logged last, so an interrupted run is simply done again.
+        A stored batch never changes, so one that a feed falls back to is judged by its logged figures.
         """
         inventory = self.bronze.inventory()
         sizes = inventory.groupBy(FEED).agg(F.sum("row_count").alias("bronze_rows"))
         pending = sizes.join(self.checks(), [FEED, "bronze_rows"], "left_anti")
-        batches = (
+        if pending.isEmpty():
+            return
+        batches = materialize(
             inventory.join(pending, FEED, "left_semi")
             .groupBy("table_name", FEED)
             .agg(F.max("batch_id").alias("batch_id"), F.max_by("load", "batch_id").alias("load"))
+            .join(batch_figures(self.checks()), TABLE_BATCH, "left")
         )
-        loads = [row.load for row in batches.select("load").distinct().collect()]
-        if not loads:
-            return
-        history = self.bronze.history(loads)
-        checks = materialize(check_feeds(keep_batches(history, batches)).join(pending, FEED))
-        self.silver.replace(history, checks)
+        is_new = F.isnull("source_rows")
+        loads = dict(batches.groupBy("load").agg(F.bool_or(is_new)).collect())
+        unread = self.bronze.history([load for load, has_new in loads.items() if has_new])
+        judged = check_feeds(keep_batches(unread, batches.where(is_new)), counted=batches.where(~is_new))
+        checks = materialize(judged.join(pending, FEED))
+        self.silver.replace(self.bronze.history(loads), checks)
         self.gold.replace(checks)
         checks.write.mode("append").parquet(self._check_log)
 

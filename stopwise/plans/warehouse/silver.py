@@ -16,10 +16,11 @@ CHECK_SCHEMA = (
 )
 
 
-def check_feeds(current: Tables) -> DataFrame:
+def check_feeds(current: Tables, counted: DataFrame | None = None) -> DataFrame:
     """Judge each feed's current raw batches: one row with its `status` and the figures of its `tables`.
 
     A feed is published whole or not at all, since a timetable with holes would look right and be wrong.
+    `counted` has the `batch_figures` of further current batches, which an earlier check has read already.
     """
     flagged = {
         table: with_lineage_names(raw).select(*BATCH, (~is_sound_row(table)).alias("is_malformed"))
@@ -27,6 +28,8 @@ def check_feeds(current: Tables) -> DataFrame:
     }
     batches = stack_tables(flagged).groupBy(*TABLE_BATCH)
     figures = batches.agg(F.count("*").alias("source_rows"), F.count_if("is_malformed").alias("malformed_rows"))
+    if counted is not None:
+        figures = figures.union(counted.select(*figures.columns))
     status = (
         F.when(F.count("*") < len(TABLES), "missing_table")
         .when(F.sum("malformed_rows") > 0, "malformed")
@@ -36,6 +39,12 @@ def check_feeds(current: Tables) -> DataFrame:
     return figures.groupBy(FEED).agg(status.alias("status"), F.map_from_entries(entries).alias("tables"))
 
 
+def batch_figures(checks: DataFrame) -> DataFrame:
+    """The `source_rows` and `malformed_rows` of each batch of a table that some check has seen."""
+    tables = checks.select(FEED, F.explode("tables").alias("table_name", "figures"))
+    return tables.select("table_name", FEED, "figures.*").dropDuplicates(TABLE_BATCH)
+
+
 def published_batches(checks: DataFrame, table: str) -> DataFrame:
     """The `batch_id` and the `row_count` in one table of each feed that passed its check."""
     figures = F.col("tables")[table]

@@ -6,7 +6,7 @@ from stopwise.jobs import all_jobs
 from stopwise.sources import deliveries, feed_tables, files
 from tests.support import small_feed
 from tests.support.compare import table_of, tuples_of
-from tests.support.folders import write_data_folder, zipped
+from tests.support.folders import as_history, write_data_folder, zipped
 
 SCHEMA = "source_category string, edition int"
 
@@ -62,3 +62,17 @@ def test_small_archives_share_batches_and_keep_their_own_headers(monkeypatch, he
     assert found == [(str(feed), str(feed), name, None) for feed in range(100) for name in ("a", None)]
     assert verdicts["records"].to_pylist() == [[("agency", 2)]] * 100
     assert len(batches) == batch_count
+
+
+def test_the_history_is_not_checked_again_when_a_feed_falls_back_to_it(spark, tmp_path, settings, stored_plans):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    # The headway is deliberately corrupted.
+    old = {"sound": small_feed.FILES, "spoilt": small_feed.edited("frequencies.txt", "08:25:00,600", "08:25:00,x")}
+    sound, spoilt = (as_history(content, feed, "20240101T000000Z") for feed, content in old.items())
+    only_stops = zipped({"stops.txt": small_feed.FILES["stops.txt"]})
+    downloads = {f"gtfs_static/{feed}/20240201T000000Z.zip": only_stops for feed in old}
+    history = {table: [*sound[table], *spoilt[table]] for table in sound}
+    served = all_jobs()["incremental_refresh"](spark, write_data_folder(tmp_path, history, downloads=downloads))
+    found = tuples_of(served, "source_category", "stops_batch_id", "refreshed")
+    assert found == [("sound", "20240201T000000Z", True)] * 3
+    assert sum("is_malformed" in plan and "gtfs_stop_times.parquet" in plan for plan in stored_plans) == 1
